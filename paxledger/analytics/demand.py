@@ -48,7 +48,8 @@ def demand_trend(daily: DataFrame, dates: DateRange) -> DataFrame:
     series = Window.partitionBy("destination_country").orderBy(F.unix_date("local_arrival_date"))
 
     def total(days: int, days_ago: int = 0) -> Column:
-        return F.sum("passengers").over(series.rangeBetween(1 - days - days_ago, -days_ago))
+        frame = series.rangeBetween(1 - days - days_ago, -days_ago)
+        return F.coalesce(F.sum("passengers").over(frame), F.lit(0))
 
     totals = {
         "last_7_days": total(7),

@@ -4,32 +4,47 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Batches = Iterator[pa.RecordBatch]
+from paxledger.session import ship_with_tasks
 
-_TALLY_SCHEMA = """
-    json_path string, json_type string, occurrences bigint, line_count bigint,
-    first_received bigint, last_received bigint
-"""
+ship_with_tasks(__name__)
+
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+_TALLY_COLUMNS = {
+    "json_path": "string",
+    "json_type": "string",
+    "occurrences": "bigint",
+    "line_count": "bigint",
+    "first_received": "bigint",
+    "last_received": "bigint",
+}
 
 
 def schema_inventory(lines: DataFrame) -> DataFrame:
     """Every path and JSON type below the top of the lines that are one strict object.
 
     A path joins keys with dots and marks array elements with ``[]``. A new, misspelt or wrongly
-    typed field shows as a rare row or one whose ``first_received`` is recent.
+    typed field shows as a rare row, or as one whose ``first_received`` is recent.
 
-    No built-in function walks a document of unknown depth, so tasks do it in Python. Each sends
-    on one tally per path and Arrow batch, not one row per value.
+    No built-in function walks a document of unknown depth, so tasks do it in Python. They send on
+    one tally per path and Arrow batch, not one row per value.
     """
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in _TALLY_COLUMNS.items())
     return (
         lines.select("raw_line", F.unix_micros("received_at"))
-        .mapInArrow(_path_counter(), _TALLY_SCHEMA)
+        .mapInArrow(_tally_paths, schema)
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -40,41 +55,37 @@ def schema_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def _path_counter() -> Callable[[Batches], Batches]:
-    """The task function. As a closure it is shipped whole, so executors need not have the package."""
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def paths_of(line: str, decoder: json.JSONDecoder) -> Counter[tuple[str, str]]:
-        try:
-            document = decoder.decode(line)
-        except (ValueError, RecursionError):
-            return Counter()
-        found = list(document.items()) if isinstance(document, dict) else []
-        for path, value in found:
-            if isinstance(value, dict):
-                found += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif isinstance(value, list):
-                found += [(f"{path}[]", child) for child in value]
-        return Counter((path, kinds.get(type(value), "number")) for path, value in found)
-
-    def count_paths(batches: Batches) -> Batches:
-        decoder = json.JSONDecoder(parse_constant=refuse, parse_int=float)
-        for batch in batches:
-            tallies: dict[tuple[str, str], tuple[int, int, int, int]] = {}
-            for line, time in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                for key, count in paths_of(line, decoder).items():
-                    values, holders, first, last = tallies.get(key, (0, 0, time, time))
-                    tallies[key] = values + count, holders + 1, min(first, time), max(last, time)
-            # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
-            rows = [
-                (path.encode(errors="replace").decode(), kind, *tally)
-                for (path, kind), tally in tallies.items()
-            ]
-            if rows:
-                columns = [pa.array(column) for column in zip(*rows, strict=True)]
-                yield pa.record_batch(columns, [field.split()[0] for field in _TALLY_SCHEMA.split(",")])
-
-    return count_paths
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _typed_paths(line: str, decoder: json.JSONDecoder) -> Counter[tuple[str, str]]:
+    try:
+        document = decoder.decode(line)
+    except (ValueError, RecursionError):
+        return Counter()
+    values = list(document.items()) if isinstance(document, dict) else []
+    # The list grows while it is read, so the loop reaches every depth.
+    for path, value in values:
+        if isinstance(value, dict):
+            values += [(f"{path}.{key}", child) for key, child in value.items()]
+        elif isinstance(value, list):
+            values += [(f"{path}[]", child) for child in value]
+    return Counter([(path, _JSON_TYPES[type(value)]) for path, value in values])
+
+
+def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=float)
+    for batch in batches:
+        tallies: dict[tuple[str, str], tuple[int, int, int, int]] = {}
+        for line, time in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for key, count in _typed_paths(line, decoder).items():
+                values, lines, first, last = tallies.get(key) or (0, 0, time, time)
+                tallies[key] = values + count, lines + 1, min(first, time), max(last, time)
+        # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
+        rows = [
+            (path.encode(errors="replace").decode(), json_type, *tally)
+            for (path, json_type), tally in tallies.items()
+        ]
+        if rows:
+            yield pa.record_batch(dict(zip(_TALLY_COLUMNS, zip(*rows, strict=True), strict=True)))

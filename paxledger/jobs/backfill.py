@@ -27,7 +27,7 @@ def backfill(
     which exist nowhere else, so the new content of each month is staged inside the table's folder
     before any is overwritten. If a run stops after that, the next backfill completes it first.
     """
-    warehouse.require_table(spark, table)
+    warehouse.require_table(spark, table, BOOKINGS)
     location = warehouse.table_location(spark, table)
     staging_root = f"{location}/{_STAGING_FOLDER}"
     for name in filesystem.list_names(spark, staging_root):

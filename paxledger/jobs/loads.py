@@ -54,7 +54,7 @@ def set_up_warehouse(spark: SparkSession, bookings_table: str, airports_table: s
 
 def load_table(spark: SparkSession, feed: Feed, input_path: str | list[str], table: str) -> None:
     """Replace the rows of ``table``, which must exist, and create or replace its error twin."""
-    warehouse.require_table(spark, table)
+    warehouse.require_table(spark, table, feed.spec)
     with cached(feed.check(files.read_lines(spark, input_path))) as checked:
         warehouse.replace_rows(table, feed.rows(checked), feed.spec)
         quarantine(checked, table)
@@ -70,7 +70,7 @@ def load_typed_rows(rows: DataFrame, spec: TableSpec, table: str) -> None:
 
     Rows that break a required column or a length limit go to the error twin, as JSON.
     """
-    warehouse.require_table(rows.sparkSession, table)
+    warehouse.require_table(rows.sparkSession, table, spec)
     checked = rows.withColumn("error", warehouse.broken_constraint(spec))
     warehouse.replace_rows(table, checked.where(F.col("error").isNull()), spec)
     quarantine(checked.withColumn("raw_line", files.as_json_line(*spec.names)), table)

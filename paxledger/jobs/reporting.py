@@ -10,7 +10,7 @@ from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.destinations import HOME_MARKET, Market
 from paxledger.functions.times import DateRange, calendar_labels
 from paxledger.functions.zones import local_time
-from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
+from paxledger.schemas import AIRPORTS, ARRIVAL_MONTH, BOOKINGS
 from paxledger.sources import files, warehouse
 
 
@@ -25,6 +25,8 @@ def run_report(
 ) -> DataFrame:
     """The destination report over two catalog tables, for dates written as YYYYMMDD."""
     dates = DateRange.parse(start, end)
+    warehouse.require_table(spark, bookings_table, BOOKINGS)
+    warehouse.require_table(spark, airports_table, AIRPORTS)
     tables = spark.table(bookings_table), spark.table(airports_table)
     return destinations.destination_report(*tables, dates, market, latest_status)
 

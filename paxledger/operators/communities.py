@@ -23,10 +23,8 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFra
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
     )
     both_ways = edges.select(F.inline(ends), "weight")
-    links = Stored(
-        both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight")),
-        total=F.sum("weight"),
-    )
+    links = Stored(both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    (total,) = links.rows.agg(F.sum("weight").cast("double")).first()
     heaviest = F.min(F.struct(-F.col("weight"), "target"))["target"]
     nodes = links.rows.groupBy("source").agg(
         F.sum("weight").alias("degree"), heaviest.alias("target")
@@ -35,14 +33,13 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFra
     members = Stored(_connected_parts(degrees, nodes.select(F.inline(ends))))
 
     may_be_split = False
-    while links.count:
-        proposals = _proposals(links.rows, members.rows, float(links.metrics["total"]))
-        changes = Stored(
-            _compatible(proposals.where(F.col("gain") > min_gain)), moves=F.count("mover")
-        )
-        if changes.count:
+    while total:
+        proposals = _proposals(links.rows, members.rows, total)
+        changes = Stored(_compatible(proposals.where(F.col("gain") > min_gain)))
+        count, moves = changes.rows.agg(F.count("*"), F.count("mover")).first()
+        if count:
             members = members.replaced_by(_applied(members.rows, changes.rows))
-            may_be_split |= changes.metrics["moves"] > 0
+            may_be_split |= moves > 0
         elif may_be_split:
             # A move can take away the only bridge between two parts. Parting them never lowers
             # the modularity, but may open up further gains.

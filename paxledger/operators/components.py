@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     graph = Stored(_simplified(links))
     passes: list[Stored] = []
-    while graph.count:
+    while not graph.rows.isEmpty():
         passes.append(Stored(_merge_targets(graph.rows, salt=len(passes))))
         contracted = _renamed(_renamed(graph.rows, "node", passes[-1]), "other", passes[-1])
         graph = graph.replaced_by(_simplified(contracted))

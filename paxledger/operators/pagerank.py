@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paxledger.sources.scratch import Stored
@@ -35,19 +35,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     graph = Stored(shares.unionByName(loops, allowMissingColumns=True))
 
     scores = graph.rows.where(F.col("share").isNull()).select("source", F.lit(1.0).alias("score"))
-    if not graph.count:
+    if graph.rows.isEmpty():
         return scores.toDF("node", "rank")
 
     metrics = _progress_metrics()
-    history = Stored(_iterate(scores, graph.rows), **metrics)
+    history = Stored(_iterate(scores, graph.rows))
     while True:
-        mix, total, residual = _best_mix(history.metrics)
+        mix, total, residual = _best_mix(history.rows.agg(*metrics).first())
         score = sum(F.col("scores")[step + 1] * float(weight) for step, weight in enumerate(mix))
         scores = history.rows.select("source", score.alias("score"))
         if 2 * residual * damping / (1 - damping) <= tolerance * total:
             graph.release()
             return scores.select("source", F.col("score") / total).toDF("node", "rank")
-        history = history.replaced_by(_iterate(scores, graph.rows), **metrics)
+        history = history.replaced_by(_iterate(scores, graph.rows))
 
 
 def _iterate(scores: DataFrame, graph: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _iterate(scores: DataFrame, graph: DataFrame) -> DataFrame:
     return rows
 
 
-def _progress_metrics() -> dict[str, Column]:
+def _progress_metrics() -> list[Column]:
     """Sums over the nodes: each step's scores, and products of the changes that steps made."""
     change = "(scores[{0} + 1] - scores[{0}])".format
     last = _STEPS_PER_WRITE
@@ -74,10 +74,10 @@ def _progress_metrics() -> dict[str, Column]:
     for one, other in _STEP_PAIRS:
         metrics[f"product_{one}_{other}"] = f"sum({change(one)} * {change(other)} / scores[{last}])"
     metrics["last_change"] = f"sum(abs{change(last - 1)})"
-    return {name: F.expr(metric) for name, metric in metrics.items()}
+    return [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
 
 
-def _best_mix(metrics: dict[str, float]) -> tuple[np.ndarray, float, float]:
+def _best_mix(metrics: Row) -> tuple[np.ndarray, float, float]:
     """Weights for the steps, the sum of the mixed scores, and a bound on their total residual."""
     totals = np.array([metrics[f"total_{step}"] for step in range(_STEPS_PER_WRITE)])
     mix, residual = np.eye(_STEPS_PER_WRITE)[-1], metrics["last_change"]

@@ -33,7 +33,7 @@ def least_labels(
 
     kept = F.when(F.col("is_loop"), F.col("label"))
     offered = kept.otherwise(extend(F.col("label")))
-    improved = F.count_if(~F.col("label").eqNullSafe(F.col("previous")))
+    improved = ~F.col("label").eqNullSafe(F.col("previous"))
     while True:
         rows = labels.rows
         for _ in range(_STEPS_PER_WRITE):
@@ -44,7 +44,7 @@ def least_labels(
                 .agg(F.min(offered).alias("label"), F.min(kept).alias("previous"))
                 .where(F.col("label").isNotNull())
             )
-        labels = labels.replaced_by(rows, improved=improved)
-        if not labels.metrics["improved"]:
+        labels = labels.replaced_by(rows)
+        if labels.rows.where(improved).isEmpty():
             graph.release()
             return labels.rows.select("node", "label")

@@ -1 +1,49 @@
-"""Models."""
+"""Forecasts, scores, segments and suggestions learned from the bookings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paxledger.analytics.destinations import daily_counts, reported_rows
+from paxledger.models import (
+    cancellations,
+    durations,
+    forecast,
+    recommendations,
+    route_demand,
+    segments,
+)
+from paxledger.plans.dates import FORECAST_DAYS, TRAINING_CUTOFF
+from paxledger.sources.dataset import bookings_and_airports, read_table
+
+
+def forecast_country_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter's daily passengers per destination country: the forecast beside the true count."""
+    daily = daily_counts(reported_rows(*bookings_and_airports(spark, data_dir)))
+    return forecast.forecast_daily_passengers(daily, FORECAST_DAYS)
+
+
+def predict_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each later leg was to be cancelled when it was booked, and whether it was."""
+    return cancellations.cancellation_risk(*bookings_and_airports(spark, data_dir), TRAINING_CUTOFF)
+
+
+def estimate_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted durations for flights without an arrival, and for later flights as a check."""
+    return durations.predicted_durations(*bookings_and_airports(spark, data_dir), TRAINING_CUTOFF)
+
+
+def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of travellers by age, how early they book and how often they fly."""
+    return segments.segment_travellers(read_table(spark, data_dir, "bookings"))
+
+
+def recommend_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three countries for each traveller that they have not flown to."""
+    tables = bookings_and_airports(spark, data_dir)
+    return recommendations.suggest_countries(*tables, TRAINING_CUTOFF)
+
+
+def estimate_new_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly passengers for each route that KL could open from its hub, by season and weekday."""
+    return route_demand.new_route_demand(*bookings_and_airports(spark, data_dir))

@@ -1,10 +1,11 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and getting code to its executors."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, cloudpickle
 from pyspark.sql import SparkSession
 
 # Results never depend on these; the library also runs in a session that has none of them.
@@ -25,3 +26,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions inside the tasks that use them, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

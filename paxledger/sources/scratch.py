@@ -6,8 +6,7 @@ import contextlib
 import tempfile
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from paxledger.sources.filesystem import OwnFolder
 
@@ -47,28 +46,22 @@ class Stored:
     """An intermediate result, written to the shared folder to cut its lineage.
 
     ``rows`` reads it back. Unlike ``checkpoint()``, files tell the planner their true size, so it
-    broadcasts them only when they are small and splits skewed joins against them. ``count`` and
-    any named ``metrics`` are aggregated during the write, which spares loops a job per step.
+    broadcasts them only when they are small, and splits skewed joins against them.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = OwnFolder.under(spark, shared_folder(spark), "stored")
-        observation = Observation()
-        aggregates = [metric.alias(name) for name, metric in metrics.items()]
-        observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
-        observed.write.parquet(self._folder.path)
         self._folder.remove_at_exit()
-        self.metrics = observation.get
-        self.count: int = self.metrics["count"]
+        rows.write.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def release(self) -> None:
         """Free the storage. Nothing derived from ``rows`` can be computed afterwards."""
         self._folder.remove()
 
-    def replaced_by(self, rows: DataFrame, **metrics: Column) -> Stored:
+    def replaced_by(self, rows: DataFrame) -> Stored:
         """Store the next state of a loop, then release this one."""
-        successor = Stored(rows, **metrics)
+        successor = Stored(rows)
         self.release()
         return successor

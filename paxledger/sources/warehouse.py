@@ -44,16 +44,17 @@ def sql_text(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
-def create_database(spark: SparkSession, name: str, folder: str) -> None:
-    location = sql_text(filesystem.qualified(spark, folder))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {location}")
+def database_in(spark: SparkSession, folder: str) -> str:
+    """The name of a database whose tables lie in the folder; always the same for one folder."""
+    location = filesystem.qualified(spark, folder)
+    name = f"paxledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+    return name
 
 
 def scratch_database(spark: SparkSession) -> str:
     """The name of a new, empty database whose files last as long as the application."""
-    name = f"paxledger_{uuid.uuid4().hex}"
-    create_database(spark, name, new_workspace(spark, "database"))
-    return name
+    return database_in(spark, new_workspace(spark, "database"))
 
 
 def create_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
@@ -82,9 +83,7 @@ def declare_table(
     """
     if spark.catalog.tableExists(table):
         return
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    location = f"{home}/{name.lower()}"
+    location = _default_location(spark, table)
     has_data = bool(filesystem.list_names(spark, location))
     filesystem.make_folder(spark, location)
     clauses = [
@@ -103,9 +102,13 @@ def declare_table(
         spark.catalog.recoverPartitions(table)
 
 
-def require_table(spark: SparkSession, table: str) -> None:
-    if not spark.catalog.tableExists(table):
+def require_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
+    """Fail unless the table is in the catalog, or an earlier session has left its folder."""
+    if spark.catalog.tableExists(table):
+        return
+    if not filesystem.exists(spark, _default_location(spark, table)):
         raise MissingTableError(f"table {table} does not exist; create the warehouse tables first")
+    create_table(spark, table, spec)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -199,6 +202,12 @@ def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFr
     return stored.agg(F.array(*map(facts, spec.names)).alias("facts")).select(F.inline("facts"))
 
 
+def _default_location(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home}/{name.lower()}"
+
+
 def _column_definition(column: ColumnSpec) -> str:
     data_type = f"varchar({column.max_length})" if column.max_length else column.data_type
     return f"{column.name} {data_type} COMMENT {sql_text(column.description)}"
