@@ -134,10 +134,13 @@ def check_booking_lines(lines: DataFrame) -> DataFrame:
 
 def booking_rows(checked: DataFrame, *carried: str) -> DataFrame:
     """Flatten accepted lines to the booking columns, after the ``carried`` columns of the line."""
-    accepted_products = F.when(F.col("error").isNull(), F.col("products"))
+    # From a bare list column, Spark would infer a filter that parses every line again.
+    products, passengers = (
+        F.when(F.col("error").isNull(), F.col(name)) for name in ("products", "passengers")
+    )
     return (
-        checked.select(*carried, "event_time", "passengers", F.inline(accepted_products))
-        .select("*", F.inline("passengers"))
+        checked.select(*carried, "error", "event_time", "passengers", F.inline(products))
+        .select("*", F.inline(passengers))
         .select(*carried, *BOOKINGS.names)
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = rf',((?:"{_QUOTED_CONTENT}"?)?+[^,]*+)'
-_ENCLOSING_QUOTES = rf'\A"({_QUOTED_CONTENT})"?'
+_QUOTED_PART = rf'\A"({_QUOTED_CONTENT})"?'
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 
@@ -24,9 +24,9 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Take off enclosing quotes and undouble the ones inside. Backslashes are plain text."""
-    content = F.regexp_replace(field, _ENCLOSING_QUOTES, "$1")
-    undoubled = F.replace(content, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+    content = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    stray_rest = F.regexp_replace(field, _QUOTED_PART, "")
+    return F.when(field.startswith('"'), F.concat(content, stray_rest)).otherwise(field)
 
 
 def parse_number(text: Column) -> Column:

@@ -65,10 +65,13 @@ def write_csv_file(report: DataFrame, path: str, order: str) -> None:
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``write_csv_file`` wrote, with each row's position as ``line_no``."""
+    """Read what ``write_csv_file`` wrote, with each row's position as ``line_no``.
+
+    Reports have no null text, so an empty field is empty text.
+    """
     # A multi-line file is never split, so the ids count its rows from 0.
     rows = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
-    return rows.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
+    return rows.fillna("").withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def keep_timestamp_statistics(spark: SparkSession) -> None:

@@ -1,15 +1,37 @@
-"""Every ready-made query that SQL can state, against DuckDB."""
+"""Every ready-made query, against DuckDB where SQL can state its result."""
 
 import pytest
 
+from paxledger.operators.joins import BROADCAST_BYTES_SETTING
+from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING
 from paxledger.plans import all_queries, duckdb_sql
+from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if duckdb_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def awkward_data(spark, tmp_path_factory):
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     assert_matches_sql(QUERIES[name](spark, data_dir), duckdb_sql(QUERIES[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_awkward_rows_with_sliced_keys_and_no_broadcasts(
+    spark, set_conf, awkward_data, name
+):
+    set_conf(HOT_KEY_ROWS_SETTING, 6)
+    set_conf(BROADCAST_BYTES_SETTING, -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(QUERIES[name](spark, awkward_data), duckdb_sql(QUERIES[name]), awkward_data)
+
+
+def test_every_query_says_what_it_does():
+    assert all(query.__doc__ for query in QUERIES.values())
