@@ -33,18 +33,25 @@ def share_within(amount: str, *group: str) -> Column:
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*group))
 
 
+def without_gaps(daily: DataFrame, dates: DateRange) -> DataFrame:
+    """``daily_counts`` with a zero for each of its countries on the ``dates`` that it lacks."""
+    # Each country's first row brings the calendar along, so that ``daily`` is computed only once.
+    place = F.row_number().over(Window.partitionBy("destination_country").orderBy("passengers"))
+    calendar = F.when(F.col("place") == 1, dates.days()).otherwise(F.array())
+    days = F.posexplode(F.concat(F.array("local_arrival_date"), calendar))
+    return (
+        daily.withColumn("place", place)
+        .select("destination_country", "passengers", days.alias("index", "local_arrival_date"))
+        .groupBy("destination_country", "local_arrival_date")
+        .agg(F.sum(F.when(F.col("index") == 0, F.col("passengers")).otherwise(0)).alias("passengers"))
+    )
+
+
 def demand_trend(daily: DataFrame, dates: DateRange) -> DataFrame:
     """``daily_counts`` as a gap-free series with moving totals and growth on the year before.
 
     Totals reach back before ``dates``. A country's window holds one row per calendar day.
     """
-    keys = ["destination_country", "local_arrival_date"]
-    calendar = (
-        daily.select("destination_country")
-        .distinct()
-        .select("*", F.explode(dates.days()).alias("local_arrival_date"))
-        .withColumn("passengers", F.lit(0))
-    )
     series = Window.partitionBy("destination_country").orderBy(F.unix_date("local_arrival_date"))
 
     def total(days: int, days_ago: int = 0) -> Column:
@@ -57,9 +64,7 @@ def demand_trend(daily: DataFrame, dates: DateRange) -> DataFrame:
         "year_before_28_days": total(28, YEAR_IN_DAYS),
     }
     return (
-        calendar.unionByName(daily)
-        .groupBy(*keys)
-        .agg(F.sum("passengers").alias("passengers"))
+        without_gaps(daily, dates)
         .withColumns(totals)
         .where(F.col("local_arrival_date").between(dates.start, dates.end))
         .withColumn("growth", F.try_divide("last_28_days", "year_before_28_days") - 1)

@@ -1,4 +1,9 @@
-"""Journeys: a passenger's confirmed legs, chained where one connects to the next."""
+"""Journeys: a passenger's confirmed legs, chained where one connects to the next.
+
+A leg connects if it leaves the previous leg's destination within ``LONGEST_LAYOVER`` of that leg's
+arrival, and does not fly straight back. Any other leg starts a journey. Legs that lack an airport
+or a time are left out.
+"""
 
 from __future__ import annotations
 
@@ -11,97 +16,19 @@ from paxledger.analytics.legs import LEG, ROUTE, all_known, confirmed_legs_with_
 from paxledger.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, season
 from paxledger.functions.zones import local_date
 from paxledger.operators.medians import median_summary
-from paxledger.operators.timeline import Timeline
+from paxledger.operators.timeline import Steps, Timeline, along_timelines
 
 LONGEST_LAYOVER = DAY
 TIGHT_LAYOVER = HOUR
 LONGEST_STAY = 60 * DAY
 
 _TIMES = ["departure_date", "arrival_date"]
+_TRAVEL_ORDER = Timeline(["uci"], _TIMES, ties=[*ROUTE, "operating_airline"])
 
 
-class Itineraries:
-    """Each passenger's confirmed legs in travel order; legs without an airport or time are left out.
-
-    A leg connects if it leaves the previous leg's destination within ``LONGEST_LAYOVER`` of that
-    leg's arrival, and does not fly straight back. Any other leg starts a journey. In ``legs``,
-    ``previous`` is the leg before and ``layover`` the wait, null unless the leg connects.
-    """
-
-    def __init__(self, bookings: DataFrame) -> None:
-        identified = bookings.where(all_known(*ROUTE, "departure_date"))
-        self._timeline = Timeline(bookings, ["uci"], _TIMES, [*ROUTE, "operating_airline"])
-        legs = confirmed_legs_with_arrival(identified).where(all_known("arrival_date"))
-        legs = self._timeline.with_previous(
-            legs, "previous", F.struct("operating_airline", *ROUTE, "arrival_date")
-        )
-        wait = micros_between("previous.arrival_date", "departure_date")
-        connects = (
-            (F.col("origin_airport") == F.col("previous.destination_airport"))
-            & (F.col("destination_airport") != F.col("previous.origin_airport"))
-            & wait.between(0, LONGEST_LAYOVER)
-        )
-        self.legs = legs.withColumn("layover", F.when(connects, wait))
-
-    def journeys(self) -> DataFrame:
-        """One row per journey, numbered per passenger, with its ends and its ``itinerary``."""
-        stops = F.sort_array(F.collect_list(F.struct(*_TIMES, *ROUTE)))
-        first, last = F.element_at("stops", 1), F.element_at("stops", -1)
-        return (
-            self._numbered_legs()
-            .groupBy("uci", "journey_no")
-            .agg(stops.alias("stops"))
-            .select(
-                "uci",
-                "journey_no",
-                first["origin_airport"].alias("origin_airport"),
-                last["destination_airport"].alias("destination_airport"),
-                first["departure_date"].alias("departure_date"),
-                last["arrival_date"].alias("arrival_date"),
-                F.array_size("stops").alias("legs"),
-                F.concat_ws("-", first["origin_airport"], "stops.destination_airport").alias(
-                    "itinerary"
-                ),
-            )
-        )
-
-    def progress(self) -> DataFrame:
-        """``legs`` with the ``start`` of their journey, and whether they are its last.
-
-        ``start`` has the first leg's ``origin_airport``, ``departure_date`` and ``previous``.
-        ``legs_so_far`` counts the journey's legs up to this one. A row that ``ends_journey`` thus
-        describes the whole journey, without the journey's legs ever being gathered.
-        """
-        timeline, starts = self._timeline, F.col("layover").isNull()
-        legs = timeline.with_running_sum(self.legs, "leg_no", F.lit(1))
-        start = F.struct("leg_no", "origin_airport", "departure_date", "previous")
-        legs = timeline.with_running_max(legs, "start", F.when(starts, start))
-        legs = timeline.with_next(legs, "next_layover", F.col("layover"))
-        return legs.withColumns(
-            {
-                "legs_so_far": F.col("leg_no") - F.col("start.leg_no") + 1,
-                "ends_journey": F.col("next_layover").isNull(),
-            }
-        )
-
-    def stays(self) -> DataFrame:
-        """Journeys that the next one reverses in time: ``destination_airport``, ``arrived``, ``left``."""
-        ends = self.progress().where("ends_journey")
-        returns = self._timeline.with_previous(ends, "came_from", F.col("start.origin_airport"))
-        stays = returns.where(
-            (F.col("start.origin_airport") == F.col("start.previous.destination_airport"))
-            & (F.col("destination_airport") == F.col("came_from"))
-        ).select(
-            F.col("start.origin_airport").alias("destination_airport"),
-            F.col("start.previous.arrival_date").alias("arrived"),
-            F.col("start.departure_date").alias("left"),
-        )
-        return stays.where(micros_between("arrived", "left").between(1, LONGEST_STAY))
-
-    def _numbered_legs(self) -> DataFrame:
-        starts = F.col("layover").isNull().cast("int")
-        numbered = self._timeline.with_running_sum(self.legs, "journey_no", starts)
-        return numbered.withColumn("journey_no", F.col("journey_no").cast("int"))
+def journeys(bookings: DataFrame) -> DataFrame:
+    """One row per journey, numbered per passenger, with its ends and its ``itinerary``."""
+    return _in_travel_order(bookings, _chained)
 
 
 def transfer_summary(bookings: DataFrame) -> DataFrame:
@@ -109,8 +36,8 @@ def transfer_summary(bookings: DataFrame) -> DataFrame:
     keys = ["transfer_airport", "inbound_airline", "outbound_airline"]
     layover = F.col("layover")
     transfers = (
-        Itineraries(bookings)
-        .legs.where(layover.isNotNull())
+        _in_travel_order(bookings, _with_layover)
+        .where(layover.isNotNull())
         .select("origin_airport", "previous.operating_airline", "operating_airline", layover)
         .toDF(*keys, "layover")
     )
@@ -128,7 +55,7 @@ def transfer_summary(bookings: DataFrame) -> DataFrame:
 
 def stay_summary(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """The local nights that round-trip passengers spend per country and season of arrival."""
-    stays = Itineraries(bookings).stays()
+    stays = _in_travel_order(bookings, _stays)
     arrived, left = (local_date(instant, "destination_zone") for instant in ("arrived", "left"))
     return (
         join_airport(stays, one_per_code(airports), "destination", "country", "zone")
@@ -147,38 +74,28 @@ def stay_summary(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 def missing_direct_routes(
     bookings: DataFrame, airports: DataFrame, market: Market = HOME_MARKET
 ) -> DataFrame:
-    """Routes from the origin country that passengers connect on and the airline does not fly.
-
-    One pass yields both sides: every leg is direct traffic on its own route, and the last leg of
-    a journey with a connection is also indirect traffic from where the journey began.
-    """
+    """Routes from the origin country that passengers connect on and the airline does not fly."""
     primary = one_per_code(airports)
-    indirect = F.col("ends_journey") & (F.col("legs_so_far") > 1)
-    origins = F.array("origin_airport", F.when(indirect, F.col("start.origin_airport")))
-    traffic = (
-        Itineraries(bookings)
-        .progress()
-        .select(
-            F.posexplode(origins).alias("kind", "origin_airport"),
-            "destination_airport",
-            "operating_airline",
-            "uci",
-            "legs_so_far",
+    home = in_country(primary, market.origin_country)
+    direct = (
+        _timed_legs(join_airport(bookings, home, "origin"))
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("direct_legs"),
+            F.bool_or(F.col("operating_airline") == market.airline).alias("is_flown"),
         )
     )
-    is_direct, is_own = F.col("kind") == 0, F.col("operating_airline") == market.airline
     routes = (
-        join_airport(traffic, in_country(primary, market.origin_country), "origin")
-        .where(F.col("origin_airport") != F.col("destination_airport"))
+        join_airport(journeys(bookings), home, "origin")
+        .where((F.col("legs") > 1) & (F.col("origin_airport") != F.col("destination_airport")))
         .groupBy(*ROUTE)
         .agg(
-            F.count_if(~is_direct).alias("journeys"),
-            F.count_distinct(F.when(~is_direct, F.col("uci"))).alias("travellers"),
-            F.avg(F.when(~is_direct, F.col("legs_so_far"))).alias("average_legs"),
-            F.count_if(is_direct).alias("rival_direct_passengers"),
-            F.bool_or(is_direct & is_own).alias("is_flown"),
+            F.count("*").alias("journeys"),
+            F.count_distinct("uci").alias("travellers"),
+            F.avg("legs").alias("average_legs"),
         )
-        .where((F.col("journeys") > 0) & ~F.col("is_flown"))
+        .join(direct, ROUTE, "left")
+        .where(~F.col("is_flown").eqNullSafe(True))
     )
     # One row per pair of known airports at most, whatever the number of bookings.
     demand_rank = F.rank().over(Window.orderBy(F.desc("journeys")))
@@ -188,7 +105,7 @@ def missing_direct_routes(
         "journeys",
         "travellers",
         "average_legs",
-        "rival_direct_passengers",
+        F.coalesce("direct_legs", F.lit(0)).alias("rival_direct_passengers"),
         demand_rank.alias("demand_rank"),
     )
 
@@ -199,7 +116,10 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     Legs are never paired. Each adds one to a running count when it departs and takes one off when
     it arrives, so the count at a departure is the number of legs in the air.
     """
-    timeline = Timeline(bookings.withColumnRenamed("departure_date", "moment"), ["uci"], ["moment"])
+
+    def count_airborne(moments: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_running_sum(moments, "airborne", F.col("change"))
+
     changes = F.array(
         F.struct(F.col("departure_date").alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col("arrival_date").alias("moment"), F.lit(-1).alias("change")),
@@ -210,7 +130,70 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
         .select("*", F.inline(changes))
     )
     return (
-        timeline.with_running_sum(moments, "airborne", F.col("change"))
+        along_timelines(moments, Timeline(["uci"], ["moment"]), count_airborne, bookings)
         .where((F.col("change") == 1) & (F.col("airborne") > 1))
         .select(*LEG, "arrival_date", (F.col("airborne") - 1).alias("overlapping_legs"))
     )
+
+
+def _timed_legs(bookings: DataFrame) -> DataFrame:
+    identified = bookings.where(all_known(*ROUTE, "departure_date"))
+    return confirmed_legs_with_arrival(identified).where(all_known("arrival_date"))
+
+
+def _in_travel_order(bookings: DataFrame, steps: Steps) -> DataFrame:
+    return along_timelines(_timed_legs(bookings), _TRAVEL_ORDER, steps, bookings)
+
+
+def _with_layover(legs: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the ``previous`` leg and the ``layover`` after it, which is null unless they connect."""
+    previous = F.struct("operating_airline", *ROUTE, "arrival_date")
+    wait = micros_between("previous.arrival_date", "departure_date")
+    connects = (
+        (F.col("origin_airport") == F.col("previous.destination_airport"))
+        & (F.col("destination_airport") != F.col("previous.origin_airport"))
+        & wait.between(0, LONGEST_LAYOVER)
+    )
+    legs = timeline.with_previous(legs, "previous", previous)
+    return legs.withColumn("layover", F.when(connects, wait))
+
+
+def _chained(legs: DataFrame, timeline: Timeline) -> DataFrame:
+    starts = F.col("layover").isNull().cast("int")
+    leg = F.struct(*_TIMES, *ROUTE)
+    first, last = F.min(leg), F.max(leg)
+    # Only the itinerary gathers a journey's legs, and Spark skips it where it is not selected.
+    stops = F.sort_array(F.collect_list(leg))["destination_airport"]
+    return (
+        timeline.with_running_sum(_with_layover(legs, timeline), "journey_no", starts)
+        .groupBy("uci", F.col("journey_no").cast("int").alias("journey_no"))
+        .agg(
+            first["origin_airport"].alias("origin_airport"),
+            last["destination_airport"].alias("destination_airport"),
+            first["departure_date"].alias("departure_date"),
+            last["arrival_date"].alias("arrival_date"),
+            F.count("*").cast("int").alias("legs"),
+            F.concat_ws("-", first["origin_airport"], stops).alias("itinerary"),
+        )
+    )
+
+
+def _stays(legs: DataFrame, timeline: Timeline) -> DataFrame:
+    """Where passengers ``arrived`` and ``left`` again for the place that they had come from."""
+    legs = _with_layover(legs, timeline)
+    start = F.struct(*_TIMES, *ROUTE, "operating_airline", "previous")
+    legs = timeline.with_running_max(legs, "start", F.when(F.col("layover").isNull(), start))
+    legs = timeline.with_next(legs, "next_layover", F.col("layover"))
+    last_legs = legs.where(F.col("next_layover").isNull())
+    turning_point = F.col("start.origin_airport")
+    return (
+        timeline.with_previous(last_legs, "came_from", turning_point)
+        .where(turning_point == F.col("start.previous.destination_airport"))
+        .where(F.col("destination_airport") == F.col("came_from"))
+        .select(
+            turning_point.alias("destination_airport"),
+            F.col("start.previous.arrival_date").alias("arrived"),
+            F.col("start.departure_date").alias("left"),
+        )
+        .where(micros_between("arrived", "left").between(1, LONGEST_STAY))
+    )

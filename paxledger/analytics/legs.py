@@ -19,6 +19,10 @@ ROUTE = ["origin_airport", "destination_airport"]
 AIRLINE_ROUTE = ["operating_airline", *ROUTE]
 FLIGHT = [*AIRLINE_ROUTE, "departure_date"]
 LEG = ["uci", *FLIGHT]
+LEG_SCHEMA = """
+    uci string, operating_airline string, origin_airport string, destination_airport string,
+    departure_date timestamp
+"""
 
 
 def is_confirmed() -> Column:

@@ -19,7 +19,9 @@ from paxledger.analytics.legs import (
 )
 from paxledger.functions.codes import CANCELLED
 from paxledger.functions.times import DAY, HOUR, micros_between, utc_month
-from paxledger.operators.timeline import Timeline
+from paxledger.operators.joins import narrowed
+from paxledger.operators.timeline import Steps, Timeline, along_timelines
+from paxledger.sources.scratch import Stored
 
 LATE_CANCELLATION = 7 * DAY
 LONGEST_RESCHEDULING = DAY
@@ -34,24 +36,20 @@ def status_periods(bookings: DataFrame) -> DataFrame:
     Of several rows at one event time, the smallest status counts. ``observations`` is the number
     of event times in the period.
     """
-    timeline = Timeline(bookings, LEG, ["event_time"])
-    rows = (
-        ignoring_status_case(bookings)
-        .groupBy(*LEG, "event_time")
-        .agg(F.min("booking_status").alias("booking_status"))
-    )
-    rows = timeline.with_previous(rows, "previous_status", F.col("booking_status"))
-    rows = timeline.with_next(rows, "next_time", F.col("event_time"))
-    changed = ~F.col("booking_status").eqNullSafe(F.col("previous_status"))
-    return (
-        timeline.with_running_sum(rows, "period_no", changed.cast("int"))
-        .groupBy(*LEG, F.col("period_no").cast("int").alias("period_no"), "booking_status")
-        .agg(
-            F.min("event_time").alias("valid_from"),
-            F.max_by("next_time", "event_time").alias("valid_to"),
-            F.count("*").alias("observations"),
+
+    def periods(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        rows = timeline.with_next(_with_change_flag(rows, timeline), "next", F.col("event_time"))
+        return (
+            timeline.with_running_sum(rows, "period_no", F.col("is_change").cast("int"))
+            .groupBy(*LEG, F.col("period_no").cast("int").alias("period_no"), "booking_status")
+            .agg(
+                F.min("event_time").alias("valid_from"),
+                F.max_by("next", "event_time").alias("valid_to"),
+                F.count("*").alias("observations"),
+            )
         )
-    )
+
+    return _along_statuses(bookings, periods)
 
 
 def transition_summary(bookings: DataFrame) -> DataFrame:
@@ -59,22 +57,21 @@ def transition_summary(bookings: DataFrame) -> DataFrame:
 
     A null ``to_status`` stands for legs that stay as they are.
     """
-    timeline = Timeline(bookings, LEG, ["event_time"])
-    rows = (
-        ignoring_status_case(bookings)
-        .groupBy(*LEG, "event_time")
-        .agg(F.min("booking_status").alias("from_status"))
-    )
-    rows = timeline.with_previous(rows, "previous_status", F.col("from_status"))
-    starts = rows.where(~F.col("from_status").eqNullSafe(F.col("previous_status")))
-    starts = timeline.with_next(starts, "next", F.struct("from_status", "event_time"))
+
+    def transitions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        changes = _with_change_flag(rows, timeline).where("is_change")
+        return timeline.with_next(changes, "next", F.struct("booking_status", "event_time")).select(
+            "operating_airline",
+            F.col("booking_status").alias("from_status"),
+            F.col("next.booking_status").alias("to_status"),
+            (micros_between("event_time", "next.event_time") / HOUR).alias("hours"),
+        )
+
     origin = ["operating_airline", "from_status"]
     return (
-        starts.groupBy(*origin, F.col("next.from_status").alias("to_status"))
-        .agg(
-            F.count("*").alias("transitions"),
-            F.avg(micros_between("event_time", "next.event_time") / HOUR).alias("average_hours"),
-        )
+        _along_statuses(bookings, transitions)
+        .groupBy(*origin, "to_status")
+        .agg(F.count("*").alias("transitions"), F.avg("hours").alias("average_hours"))
         .withColumn("share", share_within("transitions", *origin))
         .select(*origin, "to_status", "transitions", "share", "average_hours")
     )
@@ -113,20 +110,25 @@ def match_undated_cancellations(bookings: DataFrame) -> DataFrame:
     This as-of join pairs nothing: both kinds of row go on one timeline, along which the latest
     confirmation is carried forward. A null airport matches nothing.
     """
+
+    def carry_forward(moments: DataFrame, timeline: Timeline) -> DataFrame:
+        confirmation = F.struct(F.col("event_time").alias("confirmed_at"), "departure_date")
+        dated = F.when(all_known("departure_date"), confirmation)
+        return timeline.with_running_max(moments, "match", dated)
+
     confirms = is_confirmed() & all_known(*ROUTE, "departure_date")
     cancels = (F.col("booking_status") == CANCELLED) & F.col("departure_date").isNull()
-    relevant = ignoring_status_case(bookings).where(confirms | cancels)
-    moments = relevant.groupBy(*_UNDATED_LEG, "event_time").agg(
-        F.min("departure_date").alias("departure_date"), F.bool_or(cancels).alias("cancels")
-    )
-    confirmation = F.when(
-        F.col("departure_date").isNotNull(),
-        F.struct(F.col("event_time").alias("confirmed_at"), "departure_date"),
+    rows = ignoring_status_case(bookings)
+    cancellations = Stored(rows.where(cancels).select(*_UNDATED_LEG, "event_time").distinct()).rows
+    confirmations = (
+        narrowed(rows.where(confirms), cancellations, _UNDATED_LEG)
+        .groupBy(*_UNDATED_LEG, "event_time")
+        .agg(F.min("departure_date").alias("departure_date"))
     )
+    moments = confirmations.unionByName(cancellations, allowMissingColumns=True)
     return (
-        Timeline(bookings, _UNDATED_LEG, ["event_time"])
-        .with_running_max(moments, "match", confirmation)
-        .where("cancels")
+        along_timelines(moments, Timeline(_UNDATED_LEG, ["event_time"]), carry_forward, bookings)
+        .where(F.col("departure_date").isNull())
         .select(*_UNDATED_LEG, F.col("event_time").alias("cancelled_at"), "match.*")
     )
 
@@ -137,25 +139,45 @@ def rescheduled_legs(bookings: DataFrame) -> DataFrame:
     A chain's original departure is that of its first event, and its current departure and status
     those of its latest.
     """
-    timeline = Timeline(bookings, _UNDATED_LEG, ["departure_date"])
     departure = F.col("departure_date")
+    continues = micros_between("previous_departure", departure) <= LONGEST_RESCHEDULING
+    original = F.min(F.struct("first_event", departure))
+    current = F.min(F.struct("latest", (-F.unix_micros(departure)).alias("_later"), departure))
+
+    def chains(legs: DataFrame, timeline: Timeline) -> DataFrame:
+        legs = timeline.with_previous(legs, "previous_departure", departure)
+        chain_start = F.when(continues, None).otherwise(departure)
+        return (
+            timeline.with_running_max(legs, "earliest_departure", chain_start)
+            .groupBy(*_UNDATED_LEG, "earliest_departure")
+            .agg(
+                F.count("*").alias("departures"),
+                original["departure_date"].alias("original_departure"),
+                current["departure_date"].alias("current_departure"),
+                current["latest"]["booking_status"].alias("current_status"),
+            )
+            .where(F.col("departures") > 1)
+        )
+
     legs = (
         bookings.where(all_known(*ROUTE, "departure_date"))
         .groupBy(*LEG)
         .agg(F.min("event_time").alias("first_event"), F.min(precedence()).alias("latest"))
     )
-    legs = timeline.with_previous(legs, "previous_departure", departure)
-    continues = micros_between("previous_departure", departure) <= LONGEST_RESCHEDULING
-    chain_start = F.when(continues, None).otherwise(departure)
-    current = F.min(F.struct("latest", (-F.unix_micros(departure)).alias("_later"), departure))
-    return (
-        timeline.with_running_max(legs, "earliest_departure", chain_start)
-        .groupBy(*_UNDATED_LEG, "earliest_departure")
-        .agg(
-            F.count("*").alias("departures"),
-            F.min(F.struct("first_event", departure))["departure_date"].alias("original_departure"),
-            current["departure_date"].alias("current_departure"),
-            current["latest"]["booking_status"].alias("current_status"),
-        )
-        .where(F.col("departures") > 1)
+    return along_timelines(legs, Timeline(_UNDATED_LEG, ["departure_date"]), chains, bookings)
+
+
+def _along_statuses(bookings: DataFrame, steps: Steps) -> DataFrame:
+    """Run the steps over each leg's status at each of its event times."""
+    observations = (
+        ignoring_status_case(bookings)
+        .groupBy(*LEG, "event_time")
+        .agg(F.min("booking_status").alias("booking_status"))
     )
+    return along_timelines(observations, Timeline(LEG, ["event_time"]), steps, bookings)
+
+
+def _with_change_flag(observations: DataFrame, timeline: Timeline) -> DataFrame:
+    status = F.col("booking_status")
+    compared = timeline.with_previous(observations, "previous_status", status)
+    return compared.withColumn("is_change", ~status.eqNullSafe(F.col("previous_status")))

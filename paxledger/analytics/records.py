@@ -12,7 +12,7 @@ from paxledger.analytics.demand import share_within
 from paxledger.analytics.legs import ROUTE, all_known
 from paxledger.functions import codes
 from paxledger.operators.components import connected_components
-from paxledger.operators.timeline import Timeline
+from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKINGS
 from paxledger.sources.scratch import Stored
 
@@ -142,7 +142,12 @@ def segment_changes(events: DataFrame) -> DataFrame:
         .select("record_id", *_VERSION_ORDER, segments.alias("segments"))
         .distinct()
     )
-    timeline = Timeline(events, ["record_id"], _VERSION_ORDER)
+    paired = along_timelines(
+        versions,
+        Timeline(["record_id"], _VERSION_ORDER),
+        lambda rows, timeline: timeline.with_previous(rows, "earlier", F.col("segments")),
+        sample_from=events,
+    )
     sides = F.map_zip_with(
         F.map_from_entries("earlier"),
         F.map_from_entries("segments"),
@@ -161,8 +166,7 @@ def segment_changes(events: DataFrame) -> DataFrame:
         .when(differ("departure", "arrival"), "retimed")
     )
     return (
-        timeline.with_previous(versions, "earlier", F.col("segments"))
-        .select("event_id", "record_id", F.explode(sides).alias("segment_no", "sides"))
+        paired.select("event_id", "record_id", F.explode(sides).alias("segment_no", "sides"))
         .select(
             "event_id",
             "segment_no",

@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.destinations import COUNTRY_DAY, HOME_MARKET, Market, market_rows
-from paxledger.analytics.legs import LEG, precedence
-from paxledger.functions.codes import CONFIRMED
+from paxledger.analytics.legs import LEG_SCHEMA, all_known, is_confirmed
 from paxledger.functions.zones import local_date
-from paxledger.operators.joins import broadcast_if_small, join_matching_nulls
-from paxledger.sources.scratch import cached
-from paxledger.sources.versioned import Journal, Periods, Snapshots
-
-_STATE = ["event_time", "booking_status", "arrival_date", *COUNTRY_DAY]
-_CHANGES_SCHEMA = """
-    uci string, operating_airline string, origin_airport string, destination_airport string,
-    departure_date timestamp, event_time timestamp, booking_status string, arrival_date timestamp,
-    local_arrival_date date, destination_country string,
-    withdrawn struct<local_arrival_date: date, destination_country: string>
+from paxledger.jobs.merges import LatestLegs
+from paxledger.sources.scratch import Stored, cached
+from paxledger.sources.versioned import Snapshots
+
+_COUNTRY_DAY_SCHEMA = "local_arrival_date date, destination_country string"
+_LEGS_SCHEMA = f"""
+    {LEG_SCHEMA}, event_time timestamp, booking_status string, arrival_date timestamp,
+    {_COUNTRY_DAY_SCHEMA}
 """
-_COUNTS_SCHEMA = "local_arrival_date date, destination_country string, passengers bigint"
 
 
 class DailyArrivals:
     """The market's confirmed legs per local arrival date and country, kept right incrementally.
 
-    A journal holds every row that became its leg's latest, with the day and country that it took
-    the leg away from. Counts follow from the journal as plus and minus ones. Rows that are stale
-    or repeated add nothing to it, so applying a delivery twice is harmless, and a stop between the
-    two writes is made good by the next call.
+    Whenever a row becomes its leg's latest, it adds to the count that it belongs to, and the row
+    that it replaced is taken off its own. Stale and repeated rows replace nothing, so applying a
+    delivery twice is harmless, and a stop between the two writes is made good by the next call.
     """
 
     def __init__(
@@ -41,69 +36,35 @@ class DailyArrivals:
         market: Market = HOME_MARKET,
         grain: str = "month",
     ) -> None:
-        self._airports = one_per_code(airports)
+        self._airports = Stored(one_per_code(airports)).rows
         self._market = market
-        self._periods = Periods("departure_date", grain)
-        self._changes = Journal(spark, f"{folder}/changes", _CHANGES_SCHEMA, self._periods)
-        self._counts = Snapshots(spark, f"{folder}/counts", _COUNTS_SCHEMA)
+        ties = ["arrival_date", *COUNTRY_DAY]
+        self._legs = LatestLegs(spark, f"{folder}/legs", _LEGS_SCHEMA, ties, grain)
+        self._counts = Snapshots(spark, f"{folder}/counts", f"{_COUNTRY_DAY_SCHEMA}, passengers long")
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
     def apply(self, bookings: DataFrame) -> None:
-        """Take in booking rows. Only the journal's periods in which they depart are read."""
-        version = self._changes.next_version()
-        with cached(self._latest_per_leg(bookings)) as delivered:
-            touched = self._periods.touched_by(delivered)
-            journal = self._changes.read(periods=touched.__contains__)
-            legs = broadcast_if_small(delivered.select(*LEG))
-            known = join_matching_nulls(journal, legs, LEG, "left_semi")
-            self._changes.append(version, self._periods.gathered(_news(known, delivered)))
-        unapplied = self._changes.read_since(self._counts.next_version())
+        # Airline and airports identify a leg, so rows outside the market can never matter.
+        rows = market_rows(bookings.drop("age", "passenger_type"), self._airports, self._market)
+        rows = join_airport(rows, self._airports, "destination", "country", "zone")
+        rows = rows.withColumn("local_arrival_date", local_date("arrival_date", "destination_zone"))
+        with cached(rows):
+            version = self._legs.merge(rows)
+        unapplied = self._legs.changes.read_since(self._counts.next_version())
         self._counts.publish(version, _adjusted(self._counts.read(), unapplied))
 
-    def _latest_per_leg(self, bookings: DataFrame) -> DataFrame:
-        latest = (
-            market_rows(bookings, self._airports, self._market)
-            .groupBy(*LEG)
-            .agg(F.min(precedence("arrival_date")).alias("latest"))
-            .select(*LEG, "latest.*")
-        )
-        return (
-            join_airport(latest, self._airports, "destination", "country", "zone")
-            .withColumn("local_arrival_date", local_date("arrival_date", "destination_zone"))
-            .select(*LEG, *_STATE)
-        )
-
-
-def _counted_under(state: Column) -> Column:
-    """The day and country that a leg in this state counts for, or null."""
-    counts = (state["booking_status"] == CONFIRMED) & state["local_arrival_date"].isNotNull()
-    return F.when(counts, F.struct(*(state[name].alias(name) for name in COUNTRY_DAY)))
-
-
-def _news(known: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered rows that outrank all known rows of their leg."""
-    state = precedence("arrival_date", *COUNTRY_DAY)
-    return (
-        known.select(*LEG, *_STATE, F.lit(True).alias("is_known"))
-        .unionByName(delivered, allowMissingColumns=True)
-        .groupBy(*LEG)
-        .agg(F.min(state).alias("new"), F.min(F.when(F.col("is_known"), state)).alias("old"))
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-        .select(*LEG, "new.*", _counted_under(F.col("old")).alias("withdrawn"))
-    )
-
 
 def _adjusted(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    moves = F.create_map(F.lit(1), _counted_under(F.struct(*_STATE)), F.lit(-1), "withdrawn")
-    differences = (
-        changes.select(F.explode(moves).alias("passengers", "cell"))
-        .where(F.col("cell").isNotNull())
-        .select("cell.*", "passengers")
-    )
+    names = ["booking_status", *COUNTRY_DAY]
+    added = F.struct(*names, F.lit(1).alias("passengers"))
+    withdrawn = F.struct(*(f"replaced.{name}" for name in names), F.lit(-1).alias("passengers"))
     return (
-        counts.unionByName(differences)
+        changes.select(F.inline(F.array(added, withdrawn)))
+        .where(is_confirmed() & all_known("local_arrival_date"))
+        .drop("booking_status")
+        .unionByName(counts)
         .groupBy(*COUNTRY_DAY)
         .agg(F.sum("passengers").alias("passengers"))
         .where(F.col("passengers") != 0)

@@ -5,47 +5,74 @@ Each merge becomes visible as a whole or not at all, and merging the same rows a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paxledger.analytics.legs import LEG, precedence
 from paxledger.cleaning.airports import airport_rows, check_airport_lines
 from paxledger.cleaning.rejects import rejected_lines
+from paxledger.operators.joins import broadcast_if_small, join_matching_nulls, narrowed
 from paxledger.schemas import AIRPORT_LINES_SCHEMA, AIRPORTS, BOOKING_UPDATES_SCHEMA
 from paxledger.sources.scratch import cached
 from paxledger.sources.versioned import Journal, Periods, Snapshots
 
 
 class LatestLegs:
-    """One row per passenger leg: its latest, with the lowest ``batch_no`` that delivered it.
+    """One row per passenger leg: the latest of all that were ever merged, in whatever order.
 
-    The winner is a minimum over all rows ever merged, so the order of merges does not matter. The
-    departure is part of a leg's identity, so a leg never leaves its period, and a merge rewrites
-    only the periods in which the delivery has legs.
+    A merge rewrites nothing. It appends the delivered rows that outrank what is stored, each with
+    the row that it ``replaced``, and for that reads only the periods in which they depart. Rows
+    tied on event time and status are ranked by ``ties``, which must name all further columns.
     """
 
-    _TIES = ("arrival_date", "age", "passenger_type", "batch_no")
-
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str = BOOKING_UPDATES_SCHEMA,
+        ties: Sequence[str] = ("arrival_date", "age", "passenger_type", "batch_no"),
+        grain: str = "month",
+    ) -> None:
+        columns = StructType.fromDDL(schema)
+        self._names = columns.fieldNames()
+        self._state = ["event_time", "booking_status", *ties]
+        self._rank = precedence(*ties)
         self._periods = Periods("departure_date", grain)
-        self._table = Snapshots(spark, folder, BOOKING_UPDATES_SCHEMA, self._periods)
+        columns.add("replaced", StructType([columns[name] for name in self._state]))
+        self.changes = Journal(spark, folder, columns, self._periods)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def merge(self, delivery: DataFrame, batch_no: int) -> None:
-        touched = self._periods.touched_by(delivery)
-        stored = self._table.read(periods=touched.__contains__)
-        # Reduced on its own first, the delivery has no leg that could swamp a range.
-        delivered = self._winners(delivery.withColumn("batch_no", F.lit(batch_no)))
-        # One range shuffle both groups the legs and gives each task few periods to write.
-        rivals = stored.unionByName(delivered).repartitionByRange("departure_date", *LEG[:-1])
-        self._table.publish(self._table.next_version(), self._winners(rivals))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        kept = (f"latest.{name}" for name in ("event_time", "booking_status", *self._TIES))
-        latest = F.min(precedence(*self._TIES)).alias("latest")
-        return rows.groupBy(*LEG).agg(latest).select(*LEG, *kept)
+        """The current rows. The first delivery is only shuffled if the later ones are large."""
+        first, later = self.changes.read(before=1), self.changes.read_since(1)
+        changed_legs = broadcast_if_small(later.select(*LEG))
+        unchanged = join_matching_nulls(first, changed_legs, LEG, "left_anti")
+        changed = later.groupBy(*LEG).agg(F.min(self._rank).alias("new")).select(*LEG, "new.*")
+        return unchanged.select(*self._names).union(changed.select(*self._names))
+
+    def merge(self, delivery: DataFrame) -> int:
+        """Merge rows that have the table's columns, and return the version of ``changes`` made."""
+        version = self.changes.next_version()
+        rivals = delivery.select(*self._names, F.lit(False).alias("is_stored"))
+        if version:
+            touched = self._periods.touched_by(delivery)
+            stored = narrowed(self.changes.read(periods=touched.__contains__), delivery, LEG)
+            rivals = rivals.union(stored.select(*self._names, F.lit(True)))
+        old, new = F.col("old"), F.col("new")
+        replaced = F.when(old.isNotNull(), F.struct(*(f"old.{name}" for name in self._state)))
+        winners = (
+            rivals.groupBy(*LEG)
+            .agg(
+                F.min(self._rank).alias("new"),
+                F.min(F.when(F.col("is_stored"), self._rank)).alias("old"),
+            )
+            .where(~new.eqNullSafe(old))
+            .select(*LEG, "new.*", replaced.alias("replaced"))
+        )
+        self.changes.append(version, winners)
+        return version
 
 
 class AirportDimension:

@@ -1,16 +1,17 @@
 """Ordered windows that stay parallel when one key holds much of the data.
 
 A window sends all rows of a key to one task, and bookings have keys that no task can take, such
-as the passenger id of unnamed seats. A ``Timeline`` finds such keys in a sample and cuts each into
-slices of consecutive rows. Windows run per slice, and what a slice needs from the others, a single
-value, is worked out from per-slice totals. The sample only decides where to cut, so the results
-are exact. Without hot keys, every operation is a plain window.
+as the passenger id of unnamed seats. ``along_timelines`` finds such keys in a sample and sets their
+rows aside. All other keys go through plain windows. A hot key is cut into slices of consecutive
+rows, windows run per slice, and the one value that a slice needs from the others is worked out from
+per-slice totals. Samples only decide where to cut, so the results are exact.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,42 +26,20 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # thousandth of the rows, and goes through its window uncut.
 _MAX_HOT_KEYS = 1_000
 _MAX_CUTS = 8_000
-_SAMPLES_PER_HOT_KEY = 20
+_SAMPLES_PER_HOT_KEY = 50
 _SEED = 1
 
-_SLICE = "_slice"
-
-Scan = Callable[[Column, WindowSpec], Column]
-
 
+@dataclass(frozen=True)
 class Timeline:
     """The rows of each ``keys`` value, ordered by ``times`` and then ``ties``, nulls first.
 
-    ``times`` are timestamp or integer columns. ``source`` is what gets sampled, once, on
-    construction; the raw table will do, even if the operations are applied to aggregates of it.
-    They may add a ``_slice`` column, which lets consecutive operations share one shuffle.
+    ``times`` are timestamp or integer columns.
     """
 
-    def __init__(
-        self,
-        source: DataFrame,
-        keys: Sequence[str],
-        times: Sequence[str],
-        ties: Sequence[str] = (),
-    ) -> None:
-        self._keys = list(keys)
-        self._order = [*times, *ties]
-        types = dict(source.dtypes)
-        key_hash = F.xxhash64(*keys)
-        position = F.array(
-            key_hash,
-            *(F.unix_micros(time) if types[time] == "timestamp" else F.col(time) for time in times),
-        )
-        cuts = _sample_cuts(source, key_hash, position)
-        self.is_sliced = bool(cuts)
-        if self.is_sliced:
-            self._is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-            self._slice = F.when(self._is_hot, _cuts_passed(position, cuts))
+    keys: Sequence[str]
+    times: Sequence[str]
+    ties: Sequence[str] = ()
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the ``value`` of the row before; null for a key's first row."""
@@ -72,28 +51,26 @@ class Timeline:
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a never null ``value`` up to this row and those that tie with it."""
-        return self._with_scan(
-            rows,
-            name,
+        scan = _Scan(
             within=lambda window: F.sum(value).over(window),
             total=F.sum(value),
             across=lambda total, window: F.sum(total).over(_preceding(window)),
             combine=lambda within, carried: within + F.coalesce(carried, F.lit(0)),
         )
+        return self._with_scan(rows, name, scan)
 
     def with_running_max(
         self, rows: DataFrame, name: str, value: Column, include_current: bool = True
     ) -> DataFrame:
         """Add the greatest non-null ``value`` up to this row and its ties, or before this row."""
         frame = (lambda window: window) if include_current else _preceding
-        return self._with_scan(
-            rows,
-            name,
+        scan = _Scan(
             within=lambda window: F.max(value).over(frame(window)),
             total=F.max(value),
             across=lambda total, window: F.max(total).over(_preceding(window)),
             combine=F.greatest,
         )
+        return self._with_scan(rows, name, scan)
 
     def _with_neighbour(
         self,
@@ -105,40 +82,75 @@ class Timeline:
     ) -> DataFrame:
         # The struct tells a neighbour whose value is null from no neighbour in the slice.
         boxed = F.struct(value.alias("value"))
-        return self._with_scan(
-            rows,
-            name,
+        scan = _Scan(
             within=lambda window: shift(boxed).over(window),
-            total=at_edge(boxed, F.struct(*self._order)),
+            total=at_edge(boxed, F.struct(*self.times, *self.ties)),
             across=lambda total, window: shift(total).over(window),
             combine=F.coalesce,
-        ).withColumn(name, F.col(name)["value"])
+        )
+        return self._with_scan(rows, name, scan).withColumn(name, F.col(name)["value"])
 
-    def _with_scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        total: Column,
-        across: Scan,
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """``combine`` what is found ``within`` a slice with what is carried ``across`` totals."""
-        by_key = Window.partitionBy(*self._keys)
-        if not self.is_sliced:
-            return rows.withColumn(name, within(by_key.orderBy(*self._order)))
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
-        slice_keys = [*self._keys, _SLICE]
-        totals = rows.where(self._is_hot).groupBy(*slice_keys).agg(total.alias("_carried"))
-        carried = across(F.col("_carried"), by_key.orderBy(_SLICE))
+    def _with_scan(self, rows: DataFrame, name: str, scan: _Scan) -> DataFrame:
+        window = Window.partitionBy(*self.keys).orderBy(*self.times, *self.ties)
+        return rows.withColumn(name, scan.within(window))
+
+
+Steps = Callable[[DataFrame, Timeline], DataFrame]
+
+
+def along_timelines(
+    rows: DataFrame, timeline: Timeline, steps: Steps, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The result of ``steps(rows, timeline)``, computed without any key filling a task.
+
+    ``steps`` must treat each key by itself, and do everything that depends on order through the
+    timeline that it is handed. If ``rows`` is costly, name the table that it comes from as
+    ``sample_from``; that need only have the key columns.
+    """
+    conf = rows.sparkSession.conf
+    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    key_hash = F.xxhash64(*timeline.keys)
+    hot_keys = _hot_keys(rows if sample_from is None else sample_from, key_hash, hot_rows)
+    if not hot_keys:
+        return steps(rows, timeline)
+    ordinary = steps(rows.where(~key_hash.isin(hot_keys)), timeline)
+    hot = Stored(rows.where(key_hash.isin(hot_keys))).rows
+    slice_no = _slice_number(hot, key_hash, timeline.times, rows_per_slice=hot_rows / 4)
+    sliced = _SlicedTimeline(timeline.keys, timeline.times, timeline.ties, slice_no=slice_no)
+    return ordinary.union(steps(hot, sliced).select(*ordinary.columns))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A window function in four parts.
+
+    It finds a value ``within`` a slice. Each slice also has a ``total``, from which a value is
+    carried ``across`` to the other slices, where it is ``combine``-d with their own.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    total: Column
+    across: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True, kw_only=True)
+class _SlicedTimeline(Timeline):
+    slice_no: Column
+
+    def _with_scan(self, rows: DataFrame, name: str, scan: _Scan) -> DataFrame:
+        # The column stays on the rows, so that consecutive scans share one shuffle.
+        if "_slice" not in rows.columns:
+            rows = rows.withColumn("_slice", self.slice_no)
+        keys = [*self.keys, "_slice"]
+        totals = rows.groupBy(*keys).agg(scan.total.alias("_carried"))
+        carried = scan.across(F.col("_carried"), Window.partitionBy(*self.keys).orderBy("_slice"))
         # One row per slice, so at most _MAX_CUTS + _MAX_HOT_KEYS.
         carries = F.broadcast(Stored(totals.withColumn("_carried", carried)).rows)
-        by_slice = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        scanned = rows.withColumn(name, within(by_slice))
+        scanned = Timeline(keys, self.times, self.ties)._with_scan(rows, name, scan)
         return (
-            join_matching_nulls(scanned, carries, slice_keys, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
+            join_matching_nulls(scanned, carries, keys, "left")
+            .withColumn(name, scan.combine(F.col(name), F.col("_carried")))
             .drop("_carried")
         )
 
@@ -147,37 +159,33 @@ def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(source: DataFrame, key_hash: Column, position: Column) -> list[list[int | None]]:
-    """Sorted positions of randomly chosen rows of the hot keys: more where rows are denser."""
-    conf = source.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
+    """The hashes of the keys that seem to have at least so many rows."""
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    hits_by_key = dict(
-        source.sample(fraction, _SEED)
-        .groupBy(key_hash)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not hits_by_key:
-        return []
-    rows_to_cut = sum(hits_by_key.values()) / fraction
-    rows_per_slice = max(hot_rows / 4, rows_to_cut / _MAX_CUTS, 1)
+    hits = rows.sample(fraction, _SEED).groupBy(key_hash).count()
+    hottest = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    return [key for key, _ in hottest.take(_MAX_HOT_KEYS)]
+
+
+def _slice_number(
+    rows: DataFrame, key_hash: Column, times: Sequence[str], rows_per_slice: float
+) -> Column:
+    """A number that never falls along a key's timeline, and rises every so many rows.
+
+    It counts the randomly chosen rows, or cuts, that sort at or before a row, by binary search.
+    """
+    types = dict(rows.dtypes)
+    numbers = (F.unix_micros(time) if types[time] == "timestamp" else time for time in times)
+    position = F.array(key_hash, *numbers)
     chosen = (
-        source.where(key_hash.isin(list(hits_by_key)))
-        .sample(1 / rows_per_slice, _SEED)
+        rows.sample(1 / max(rows_per_slice, rows.count() / _MAX_CUTS, 1), _SEED)
         .select(position.alias("position"))
         .orderBy(F.xxhash64("position"))
         .limit(_MAX_CUTS)
     )
-    return chosen.agg(F.sort_array(F.collect_set("position"))).first()[0]
-
-
-def _cuts_passed(position: Column, cuts: list[list[int | None]]) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
+    (cuts,) = chosen.agg(F.sort_array(F.collect_set("position"))).first()
     constant = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    strides = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride

@@ -10,7 +10,7 @@ from paxledger.sources.dataset import bookings_and_airports, read_table
 
 def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger's connecting legs as journeys from true origin to final destination."""
-    return journeys.Itineraries(read_table(spark, data_dir, "bookings")).journeys()
+    return journeys.journeys(read_table(spark, data_dir, "bookings"))
 
 
 def new_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

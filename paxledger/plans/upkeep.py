@@ -23,9 +23,9 @@ from paxledger.sources.scratch import Stored, new_workspace
 def merge_booking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger leg's latest row, after merging the later deliveries one by one."""
     legs = LatestLegs(spark, new_workspace(spark, "latest-legs"))
-    legs.merge(read_table(spark, data_dir, "bookings"), batch_no=0)
-    for batch_no, delivery in _deliveries(spark, data_dir):
-        legs.merge(delivery, batch_no)
+    legs.merge(read_table(spark, data_dir, "bookings").withColumn("batch_no", F.lit(0)))
+    for delivery in _deliveries(spark, data_dir):
+        legs.merge(delivery)
     return legs.read()
 
 
@@ -43,7 +43,7 @@ def refresh_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = DailyArrivals(spark, new_workspace(spark, "daily-arrivals"), airports)
     arrivals.apply(bookings)
     before = Stored(arrivals.read().withColumnRenamed("passengers", "passengers_before")).rows
-    for _, delivery in _deliveries(spark, data_dir):
+    for delivery in _deliveries(spark, data_dir):
         arrivals.apply(delivery)
     after = arrivals.read().withColumnRenamed("passengers", "passengers_after")
     return before.join(after, ["local_arrival_date", "destination_country"], "full").fillna(0)
@@ -97,7 +97,7 @@ def _clustered_bookings(spark: SparkSession, data_dir: str) -> str:
     return table
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
+def _deliveries(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     updates = read_table(spark, data_dir, "booking_updates")
     for (batch_no,) in sorted(updates.select("batch_no").distinct().collect()):
-        yield batch_no, updates.where(F.col("batch_no") == batch_no)
+        yield updates.where(F.col("batch_no") == batch_no)

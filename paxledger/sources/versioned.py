@@ -48,10 +48,6 @@ class Periods:
         periods = [self.of(instant) for instant in instants] or [self.of()]
         return {row[0] for row in rows.select(F.explode(F.array(*periods))).distinct().collect()}
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each period's rows together for writing, over several tasks if it is large."""
-        return rows.withColumn("period", self.of()).hint("rebalance", "period").drop("period")
-
 
 class _VersionedTable:
     def __init__(
@@ -87,7 +83,9 @@ class _VersionedTable:
         keep_timestamp_statistics(rows.sparkSession)
         rows = rows.select(*self._empty.columns)
         if self._periods:
-            writer = rows.withColumn("period", self._periods.of()).write.partitionBy("period")
+            # Rebalancing gives a small period one file, and a large one many tasks.
+            rows = rows.withColumn("period", self._periods.of()).hint("rebalance", "period")
+            writer = rows.write.partitionBy("period")
         else:
             writer = rows.write
         writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")

@@ -7,14 +7,21 @@ around its own events, and only the keys that it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxledger.analytics.legs import LEG, ROUTE, all_known, ignoring_status_case, is_confirmed
+from paxledger.analytics.legs import (
+    LEG,
+    LEG_SCHEMA,
+    ROUTE,
+    all_known,
+    ignoring_status_case,
+    is_confirmed,
+)
 from paxledger.functions.codes import CANCELLED, CONFIRMED
 from paxledger.functions.times import DAY, MINUTE, micros_between, shifted, utc_date
-from paxledger.operators.joins import broadcast_if_small
-from paxledger.operators.timeline import Timeline
+from paxledger.operators.joins import broadcast_if_small, narrowed
+from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKING_EVENTS_SCHEMA, BOOKINGS
 from paxledger.sources.inbox import Inbox
 from paxledger.sources.scratch import cached
@@ -23,10 +30,6 @@ from paxledger.streaming.live import LiveResult, checkpoint_in
 
 SESSION_GAP = 30 * MINUTE
 
-_LEG_SCHEMA = """
-    uci string, operating_airline string, origin_airport string, destination_airport string,
-    departure_date timestamp
-"""
 _SESSIONS_SCHEMA = """
     record_id bigint, session_start timestamp, session_end timestamp, event_count bigint,
     last_event_id bigint, last_envelope_number int
@@ -42,7 +45,7 @@ def live_distinct_events(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["event_id"])) as delivered:
-            events.append(batch_id, periods.gathered(_unseen(delivered, events, periods, batch_id)))
+            events.append(batch_id, _unseen(delivered, events, periods, batch_id))
 
     stream = inbox.rows(spark, BOOKING_EVENTS_SCHEMA)
     return LiveResult(inbox.start(stream, append, checkpoint_in(folder)), events.read)
@@ -56,30 +59,18 @@ def live_quick_cancellations(
     It is raised by the batch that brings the second of the two, whichever that is.
     """
     periods = Periods("event_time", grain)
-    marks_schema = f"{_LEG_SCHEMA}, booking_status string, event_time timestamp"
+    marks_schema = f"{LEG_SCHEMA}, booking_status string, event_time timestamp"
     marks = Journal(spark, f"{folder}/marks", marks_schema, periods)
-    alerts_schema = f"{_LEG_SCHEMA}, confirmed_at timestamp, cancelled_at timestamp"
+    alerts_schema = f"{LEG_SCHEMA}, confirmed_at timestamp, cancelled_at timestamp"
     alerts = Journal(spark, f"{folder}/alerts", alerts_schema)
     around = [shifted("event_time", offset) for offset in (-DAY, 0, DAY)]
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as delivered:
-            touched = periods.touched_by(delivered, *around)
-            days = F.explode(F.array(*map(utc_date, around))).alias("day")
-            wanted = broadcast_if_small(delivered.select(*LEG, days).distinct())
-            known = (
-                marks.read(before=batch_id, periods=touched.__contains__)
-                .withColumn("day", utc_date("event_time"))
-                .join(wanted, [*LEG, "day"], "left_semi")
-            )
-            both = (
-                known.unionByName(delivered, allowMissingColumns=True)
-                .groupBy(*delivered.columns)
-                .agg((F.count("day") == 0).alias("is_new"))
-            )
-            with cached(both):
-                alerts.append(batch_id, _quick_cancellations(both))
-                marks.append(batch_id, periods.gathered(both.where("is_new")))
+        marks.append(batch_id, batch.distinct())
+        delivered = marks.read_since(batch_id)
+        touched = periods.touched_by(delivered, *around)
+        known = narrowed(marks.read(before=batch_id, periods=touched.__contains__), delivered, LEG)
+        alerts.append(batch_id, _new_quick_cancellations(known, delivered))
 
     stream = (
         ignoring_status_case(inbox.rows(spark, BOOKINGS.schema))
@@ -105,8 +96,7 @@ def live_edit_sessions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as delivered:
-            fresh = _unseen(delivered, seen, event_periods, batch_id)
-            seen.append(batch_id, event_periods.gathered(fresh))
+            seen.append(batch_id, _unseen(delivered, seen, event_periods, batch_id))
         _extend_sessions(sessions, session_periods, seen.read_since(batch_id), batch_id)
 
     stream = (
@@ -121,31 +111,26 @@ def live_edit_sessions(
 def _unseen(events: DataFrame, journal: Journal, periods: Periods, batch_id: int) -> DataFrame:
     """The events whose id no batch before this one has put into the journal."""
     stored = journal.read(before=batch_id, periods=periods.touched_by(events).__contains__)
-    # Narrowed to the batch's ids first, the journal is scanned but need not be shuffled.
-    ids = broadcast_if_small(events.select("event_id"))
-    repeated = stored.select("event_id").join(ids, "event_id", "left_semi")
-    return events.join(repeated, "event_id", "left_anti")
+    ids = narrowed(stored.select("event_id"), events, ["event_id"])
+    return events.join(ids, "event_id", "left_anti")
 
 
-def _quick_cancellations(marks: DataFrame) -> DataFrame:
-    """Confirmations and cancellations that belong together, where at least one ``is_new``."""
+def _new_quick_cancellations(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Confirmations and cancellations that belong together, unless both were known already."""
+    marks = known.withColumn("is_known", F.lit(True)).union(delivered.select("*", F.lit(False)))
     day = utc_date("event_time")
-    confirmations = marks.where(is_confirmed()).select(
-        *LEG,
-        day.alias("day"),
-        F.col("event_time").alias("confirmed_at"),
-        F.col("is_new").alias("newly_confirmed"),
-    )
-    cancellations = marks.where(~is_confirmed()).select(
-        *LEG,
-        F.explode(F.array(day, F.date_sub(day, 1))).alias("day"),
-        F.col("event_time").alias("cancelled_at"),
-        F.col("is_new").alias("newly_cancelled"),
+    confirmations = marks.where(is_confirmed()).select(*LEG, day, "event_time", "is_known")
+    # Joining on the day as well keeps a busy leg from meeting all of its own rows.
+    cancellations = marks.where(F.col("booking_status") == CANCELLED).select(
+        *LEG, F.explode(F.array(day, F.date_sub(day, 1))), "event_time", "is_known"
     )
     return (
-        confirmations.join(cancellations, [*LEG, "day"])
+        confirmations.toDF(*LEG, "day", "confirmed_at", "knew_confirmation")
+        .join(cancellations.toDF(*LEG, "day", "cancelled_at", "knew_cancellation"), [*LEG, "day"])
         .where(micros_between("confirmed_at", "cancelled_at").between(1, DAY))
-        .where("newly_confirmed OR newly_cancelled")
+        .groupBy(*LEG, "confirmed_at", "cancelled_at")
+        .agg(F.bool_or(F.col("knew_confirmation") & F.col("knew_cancellation")).alias("was_raised"))
+        .where(~F.col("was_raised"))
     )
 
 
@@ -164,17 +149,17 @@ def _extend_sessions(sessions: Snapshots, periods: Periods, events: DataFrame, v
         touched = periods.touched_by(pieces)
         rewritten = sessions.read(before=version, periods=touched.__contains__)
         others = rewritten.join(records, "record_id", "left_anti")
-        merged = others.unionByName(_joined_up(pieces))
-        sessions.publish(version, periods.gathered(merged), covered=touched)
+        joined = along_timelines(pieces, Timeline(["record_id"], ["session_start"]), _joined_up)
+        sessions.publish(version, others.unionByName(joined), covered=touched)
 
 
-def _joined_up(pieces: DataFrame) -> DataFrame:
+def _joined_up(pieces: DataFrame, timeline: Timeline) -> DataFrame:
     """Join a record's sessions wherever they overlap or lie within the gap of each other."""
-    timeline = Timeline(pieces, ["record_id"], ["session_start"])
-    pieces = timeline.with_running_max(pieces, "reached", F.col("session_end"), include_current=False)
+    end = F.col("session_end")
+    pieces = timeline.with_running_max(pieces, "reached", end, include_current=False)
     continues = micros_between("reached", "session_start") <= SESSION_GAP
     opening = F.when(continues, None).otherwise(F.col("session_start"))
-    last: Column = F.max(F.struct("session_end", "last_envelope_number", "last_event_id"))
+    last = F.max(F.struct(end, "last_envelope_number", "last_event_id"))
     return (
         timeline.with_running_max(pieces, "opened", opening)
         .groupBy("record_id", F.col("opened").alias("session_start"))

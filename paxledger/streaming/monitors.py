@@ -64,7 +64,7 @@ def live_activity(
         with cached(batch) as changed:
             stored = activity.read(periods=periods.touched_by(changed).__contains__)
             merged = stored.join(changed, keys, "left_anti").unionByName(changed)
-            activity.publish(activity.next_version(), periods.gathered(merged))
+            activity.publish(activity.next_version(), merged)
 
     status = F.col("booking_status")
     counts = (

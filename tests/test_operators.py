@@ -16,7 +16,7 @@ from paxledger.operators.medians import median_summary
 from paxledger.operators.nearest import nearest_targets
 from paxledger.operators.pagerank import pagerank
 from paxledger.operators.paths import least_labels
-from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING, Timeline
+from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING, Timeline, along_timelines
 from paxledger.plans.network import airport_communities, airport_importance
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -53,11 +53,20 @@ def test_timeline(spark, set_conf, hot_key_rows):
         for tie in range(3000)
     ]
     source = spark.createDataFrame(rows, "key string, time int, tie int, value int")
-    timeline, value = Timeline(source, ["key"], ["time"], ["tie"]), F.col("value")
-    result = timeline.with_previous(source, "previous", value)
-    result = timeline.with_next(result, "next", value)
-    result = timeline.with_running_sum(result, "sum", F.coalesce(value, F.lit(0)))
-    result = timeline.with_running_max(result, "max", value, include_current=False)
+
+    def steps(rows, timeline):
+        value = F.col("value")
+        rows = timeline.with_previous(rows, "previous", value)
+        rows = timeline.with_next(rows, "next", value)
+        rows = timeline.with_running_sum(rows, "sum", F.coalesce(value, F.lit(0)))
+        rows = timeline.with_running_max(rows, "max", value, include_current=False)
+        windows = rows.groupBy(*{"key", "_slice"} & set(rows.columns)).count()
+        largest_windows.append(windows.agg(F.max("count")).first()[0])
+        return rows
+
+    largest_windows = []
+    result = along_timelines(source, Timeline(["key"], ["time"], ["tie"]), steps)
+    assert (max(largest_windows) < 400) == (hot_key_rows == 200)
 
     expected = []
     for key in {row[0] for row in rows}:
@@ -68,11 +77,7 @@ def test_timeline(spark, set_conf, hot_key_rows):
             before = [known for known in values[:place] if known is not None]
             total, highest = sum(before) + (row[3] or 0), max(before, default=None)
             expected.append((*row, values[place - 1], values[place + 1], total, highest))
-    assert_same_rows(result.drop("_slice"), expected)
-
-    assert timeline.is_sliced == (hot_key_rows == 200)
-    if timeline.is_sliced:
-        assert result.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 400
+    assert_same_rows(result, expected)
 
 
 def test_medians(spark):

@@ -81,18 +81,21 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_leg_merges_are_atomic_repeatable_and_in_any_order(spark, tmp_path):
     undated = booking(uci="undated", departure_date=None)
     cancelled = booking(booking_status="CANCELLED", event_time="2019-05-02")
-    legs = LatestLegs(spark, str(tmp_path))
-    legs.merge(frame(spark, "bookings", [booking(), booking(age=None), undated]), 0)
 
+    def merge(batch_no, *rows):
+        delivery = frame(spark, "booking_updates", [row | {"batch_no": batch_no} for row in rows])
+        return LatestLegs(spark, str(tmp_path)).merge(delivery)
+
+    legs = LatestLegs(spark, str(tmp_path))
+    merge(0, booking(), booking(age=None), undated)
     with stopped_at(filesystem, "make_marker"):
-        legs.merge(frame(spark, "bookings", [cancelled]), 2)
+        merge(2, cancelled)
     assert_same_rows(legs.read(), [(*booking().values(), 0), (*undated.values(), 0)])
 
-    legs = LatestLegs(spark, str(tmp_path))
     for batch_no in (2, 1, 2):
-        legs.merge(frame(spark, "bookings", [cancelled, booking()]), batch_no)
+        version = merge(batch_no, cancelled, booking())
     assert_same_rows(legs.read(), [(*cancelled.values(), 1), (*undated.values(), 0)])
-    assert sum("version=0" in path for path in legs.read().inputFiles()) == 1
+    assert legs.changes.read_since(version).isEmpty()
 
 
 def test_an_airport_delivery_is_merged_once(spark, tmp_path):
