@@ -27,7 +27,7 @@ def one_per_code(airports: DataFrame) -> DataFrame:
 
 
 def describe(airports: DataFrame, *attributes: str) -> DataFrame:
-    """Each airport's ``code`` and attributes: stored columns, a usable ``zone`` or a ``position``."""
+    """Each airport's ``code`` and attributes: stored columns, ``zone`` or ``position``."""
     columns = (_DERIVED[name]().alias(name) if name in _DERIVED else name for name in attributes)
     return airports.select(F.col("iata").alias("code"), *columns)
 
@@ -35,7 +35,7 @@ def describe(airports: DataFrame, *attributes: str) -> DataFrame:
 def join_airport(
     rows: DataFrame, airports: DataFrame, role: str, *attributes: str, how: str = "inner"
 ) -> DataFrame:
-    """Join on ``<role>_airport``, adding ``<role>_<attribute>`` for each attribute of ``describe``."""
+    """Join on ``<role>_airport``, adding the attributes of ``describe`` as ``<role>_<name>``."""
     names = (f"{role}_{name}" for name in ("airport", *attributes))
     lookup = describe(airports, *attributes).toDF(*names)
     return rows.join(broadcast_if_small(lookup), f"{role}_airport", how)

@@ -14,12 +14,12 @@ from paxledger.analytics.legs import (
     AIRLINE_ROUTE,
     LEG,
     ROUTE,
-    all_known,
     confirmed_legs,
     ends_in,
     is_confirmed,
 )
 from paxledger.functions.codes import CONFIRMED
+from paxledger.functions.columns import all_known, share_within, sum_if
 from paxledger.functions.times import DAY, DateRange, calendar_labels, micros_between, utc_date
 from paxledger.functions.zones import local_date
 
@@ -28,11 +28,6 @@ YEAR_IN_DAYS = 364
 CURVE_DAYS = (0, 1, 3, 7, 14, 30, 60, 90, 180)
 
 
-def share_within(amount: str, *group: str) -> Column:
-    """A row's part of its group's total. Meant for aggregates with few rows per group."""
-    return F.col(amount) / F.sum(amount).over(Window.partitionBy(*group))
-
-
 def without_gaps(daily: DataFrame, dates: DateRange) -> DataFrame:
     """``daily_counts`` with a zero for each of its countries on the ``dates`` that it lacks."""
     # Each country's first row brings the calendar along, so that ``daily`` is computed only once.
@@ -43,7 +38,7 @@ def without_gaps(daily: DataFrame, dates: DateRange) -> DataFrame:
         daily.withColumn("place", place)
         .select("destination_country", "passengers", days.alias("index", "local_arrival_date"))
         .groupBy("destination_country", "local_arrival_date")
-        .agg(F.sum(F.when(F.col("index") == 0, F.col("passengers")).otherwise(0)).alias("passengers"))
+        .agg(sum_if(F.col("index") == 0, "passengers").alias("passengers"))
     )
 
 
@@ -138,7 +133,7 @@ def lead_time_curve(
 
 
 def market_shares(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """Every airline's passengers between two countries, by local season and weekday of departure."""
+    """Each airline's passengers between two countries, by local season and weekday of leaving."""
     primary = one_per_code(airports)
     legs = confirmed_legs(bookings.where(all_known(*ROUTE, "departure_date")))
     legs = join_airport(legs, primary, "origin", "country", "zone")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import in_country, join_airport, one_per_code
 from paxledger.analytics.legs import confirmed_legs_with_arrival, is_confirmed
-from paxledger.cleaning.rejects import first_failure
+from paxledger.analytics.lifecycle import settled_legs
 from paxledger.functions import codes
+from paxledger.functions.columns import first_failure
 from paxledger.functions.times import (
     WEEKDAYS,
     DateRange,
@@ -41,7 +42,7 @@ HOME_MARKET = Market()
 
 
 def market_rows(bookings: DataFrame, airports: DataFrame, market: Market) -> DataFrame:
-    """The airline's rows, once for each airport of the origin country that has their origin code."""
+    """The airline's rows, once for each airport in the origin country that has their code."""
     own = bookings.where(F.col("operating_airline") == market.airline)
     return join_airport(own, in_country(airports, market.origin_country), "origin")
 
@@ -126,6 +127,18 @@ def destination_report(
     return cells.withColumn("row_no", F.row_number().over(order)).orderBy("row_no")
 
 
+def settled_report(
+    bookings: DataFrame,
+    airports: DataFrame,
+    dates: DateRange | None = None,
+    market: Market = HOME_MARKET,
+) -> DataFrame:
+    """The main report over ``settled_legs``: the nearest to seats that the bookings allow."""
+    primary = one_per_code(airports)
+    legs = settled_legs(market_rows(bookings, primary, market))
+    return destination_report(legs, primary, dates, market)
+
+
 def daily_report(reported: DataFrame) -> DataFrame:
     """The dated counts beneath the main report, newest day first."""
     order = Window.orderBy(

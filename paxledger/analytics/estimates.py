@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.destinations import HOME_MARKET, Market, cell_counts, reported_rows
-from paxledger.analytics.legs import ROUTE, all_known, is_confirmed
+from paxledger.analytics.legs import ROUTE, is_confirmed
+from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, micros_between, utc_date, utc_month
 from paxledger.sources.scratch import Stored
 
@@ -18,19 +19,20 @@ HLL_LOG_SIZE = 14
 THETA_LOG_SIZE = 13
 
 LEAD_TIME_PERCENTS = (10, 50, 90, 99)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A quantile's rank is off by 0.14% at most, 99 times in 100.
+KLL_SIZE = 2_048
+
+_MERGERS_PER_GROUP = 256
 
 
 def monthly_traveller_sketches(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Per destination country and UTC arrival month: its rows, and a ``sketch`` of who flew."""
-    return (
-        _visits(bookings.where(all_known("arrival_date")), airports)
-        .groupBy("destination_country", utc_month("arrival_date").alias("month"))
-        .agg(
-            F.count("*").alias("booking_rows"),
-            F.hll_sketch_agg(_traveller(), HLL_LOG_SIZE).alias("sketch"),
-        )
+    visits = _visits(bookings.where(all_known("arrival_date")), airports)
+    return _sketched(
+        visits.withColumn("month", utc_month("arrival_date")),
+        ["destination_country", "month"],
+        build=F.hll_sketch_agg(_traveller(), HLL_LOG_SIZE),
+        merge=F.hll_union_agg("sketch"),
     )
 
 
@@ -54,10 +56,14 @@ def shared_travellers(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     Travellers are never paired or even shuffled. Each country is reduced to one theta sketch, and
     each result row intersects two of them.
     """
+    countries = _sketched(
+        _visits(bookings, airports),
+        ["destination_country"],
+        build=F.theta_sketch_agg(_traveller(), THETA_LOG_SIZE),
+        merge=F.theta_union_agg("sketch", THETA_LOG_SIZE),
+    )
     sketches = Stored(
-        _visits(bookings, airports)
-        .groupBy("destination_country")
-        .agg(F.theta_sketch_agg(_traveller(), THETA_LOG_SIZE).alias("sketch"))
+        countries.drop("booking_rows")
         .withColumn("travellers", F.theta_sketch_estimate("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("destination_country")))
     ).rows
@@ -76,20 +82,17 @@ def shared_travellers(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 def lead_time_quantiles(bookings: DataFrame) -> DataFrame:
     """Per route, quantiles of the days between a confirmation and its departure."""
     lead = micros_between("event_time", "departure_date") / DAY
-    fractions = [percent / 100 for percent in LEAD_TIME_PERCENTS]
-    columns = {
-        f"p{percent}_days": F.col("days")[index] for index, percent in enumerate(LEAD_TIME_PERCENTS)
-    }
-    return (
-        _dated_confirmations(bookings)
-        .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("booking_rows"),
-            F.percentile_approx(lead, fractions, QUANTILE_ACCURACY).alias("days"),
-        )
-        .withColumns(columns)
-        .drop("days")
+    routes = _sketched(
+        _dated_confirmations(bookings),
+        ROUTE,
+        build=F.kll_sketch_agg_double(lead, KLL_SIZE),
+        merge=F.kll_merge_agg_double("sketch", KLL_SIZE),
     )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_days")
+        for percent in LEAD_TIME_PERCENTS
+    )
+    return routes.select(*ROUTE, "booking_rows", *quantiles)
 
 
 def busiest_routes(bookings: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -101,15 +104,19 @@ def busiest_routes(bookings: DataFrame, min_share: float = 0.002) -> DataFrame:
     error = min_share / 4
     cutoff = min_share - error
     # The sketch overestimates by at most 3.5 times the rows over its capacity.
-    capacity = math.ceil(3.5 / error)
-    route = F.to_json(F.array(*ROUTE))
-    top = F.call_function("approx_top_k", route, F.lit(math.ceil(2 / min_share)), F.lit(capacity))
+    capacity = F.lit(math.ceil(3.5 / error))
+    years = _sketched(
+        _dated_confirmations(bookings).withColumn(
+            "departure_year", F.year(utc_date("departure_date"))
+        ),
+        ["departure_year"],
+        build=F.call_function("approx_top_k_accumulate", F.to_json(F.array(*ROUTE)), capacity),
+        merge=F.call_function("approx_top_k_combine", F.col("sketch"), capacity),
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
     ends = F.from_json("item", "array<string>")
     return (
-        _dated_confirmations(bookings)
-        .groupBy(F.year(utc_date("departure_date")).alias("departure_year"))
-        .agg(F.count("*").alias("year_rows"), top.alias("top"))
-        .select("departure_year", "year_rows", F.inline("top"))
+        years.select("departure_year", F.col("booking_rows").alias("year_rows"), F.inline(top))
         .where(F.col("count") >= cutoff * F.col("year_rows"))
         .select(
             "departure_year",
@@ -125,10 +132,11 @@ def report_preview(
 ) -> DataFrame:
     """The destination report from a random one in so many rows, with a standard error.
 
-    ``bookings`` must be read from Parquet. A row is drawn by its content and its place in its
+    ``bookings`` must be read from Parquet. A row is drawn by a hash of its place in its
     file, so a rerun draws the same rows on any cluster, and copies are drawn independently.
     """
-    draw = F.xxhash64("arrival_date", *ROUTE, bookings.metadataColumn("_metadata")["row_index"])
+    place = bookings.metadataColumn("_metadata")
+    draw = F.xxhash64("arrival_date", place["file_name"], place["row_index"])
     sample = bookings.where(F.pmod(draw, F.lit(one_in)) == 0)
     sampled = F.col("sampled_rows")
     return (
@@ -139,6 +147,21 @@ def report_preview(
     )
 
 
+def _sketched(rows: DataFrame, keys: list[str], build: Column, merge: Column) -> DataFrame:
+    """Each group's ``booking_rows`` and ``sketch``.
+
+    Every input split builds a sketch per group. Those of a million splits are too much for one
+    task, so they are merged in two steps.
+    """
+    return (
+        rows.withColumn("merger", F.spark_partition_id() % _MERGERS_PER_GROUP)
+        .groupBy(*keys, "merger")
+        .agg(F.count("*").alias("booking_rows"), build.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("booking_rows").alias("booking_rows"), merge.alias("sketch"))
+    )
+
+
 def _visits(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     confirmed = bookings.where(is_confirmed())
     return join_airport(confirmed, one_per_code(airports), "destination", "country")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import in_country, join_airport, one_per_code
 from paxledger.analytics.destinations import HOME_MARKET, Market
-from paxledger.analytics.legs import LEG, ROUTE, all_known, confirmed_legs_with_arrival
+from paxledger.analytics.legs import LEG, ROUTE, confirmed_legs_with_arrival
+from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, season
 from paxledger.functions.zones import local_date
 from paxledger.operators.medians import median_summary

@@ -29,14 +29,6 @@ def is_confirmed() -> Column:
     return F.col("booking_status") == CONFIRMED
 
 
-def all_known(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    known = F.lit(True)
-    for column in columns:
-        known &= F.col(column).isNotNull()
-    return known
-
-
 def ignoring_status_case(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("booking_status", F.upper("booking_status"))
 

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
-from paxledger.analytics.demand import share_within
 from paxledger.analytics.legs import (
     AIRLINE_ROUTE,
     LEG,
     ROUTE,
-    all_known,
     ends_in,
     ignoring_status_case,
     is_confirmed,
     precedence,
 )
 from paxledger.functions.codes import CANCELLED
+from paxledger.functions.columns import all_known, share_within
 from paxledger.functions.times import DAY, HOUR, micros_between, utc_month
 from paxledger.operators.joins import narrowed
 from paxledger.operators.timeline import Steps, Timeline, along_timelines
@@ -139,32 +138,60 @@ def rescheduled_legs(bookings: DataFrame) -> DataFrame:
     A chain's original departure is that of its first event, and its current departure and status
     those of its latest.
     """
+    original = F.min(F.struct("first_event", "departure_date"))
+    return _chains(
+        bookings,
+        F.count("*").alias("departures"),
+        original["departure_date"].alias("original_departure"),
+        _current()["departure_date"].alias("current_departure"),
+        _current()["booking_status"].alias("current_status"),
+    ).where(F.col("departures") > 1)
+
+
+def settled_legs(bookings: DataFrame) -> DataFrame:
+    """Each real leg once, in its current state, with the status upper-cased.
+
+    Counting by latest status still takes a moved departure for a second leg, and misses the
+    cancellations that come without one. Here those are first given the departure that they match,
+    and each chain of moved departures is then reduced to its latest row.
+    """
+    dated_cancellations = (
+        match_undated_cancellations(bookings)
+        .withColumnRenamed("cancelled_at", "event_time")
+        .withColumn("booking_status", F.lit(CANCELLED))
+    )
+    rows = ignoring_status_case(bookings).unionByName(
+        Stored(dated_cancellations).rows, allowMissingColumns=True
+    )
+    state = (f"current.{name}" for name in ("booking_status", "departure_date", "arrival_date"))
+    return _chains(rows, _current().alias("current")).select(*_UNDATED_LEG, *state)
+
+
+def _chains(bookings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate each chain's legs, which have their ``first_event`` and their latest state."""
     departure = F.col("departure_date")
     continues = micros_between("previous_departure", departure) <= LONGEST_RESCHEDULING
-    original = F.min(F.struct("first_event", departure))
-    current = F.min(F.struct("latest", (-F.unix_micros(departure)).alias("_later"), departure))
 
-    def chains(legs: DataFrame, timeline: Timeline) -> DataFrame:
+    def chained(legs: DataFrame, timeline: Timeline) -> DataFrame:
         legs = timeline.with_previous(legs, "previous_departure", departure)
         chain_start = F.when(continues, None).otherwise(departure)
-        return (
-            timeline.with_running_max(legs, "earliest_departure", chain_start)
-            .groupBy(*_UNDATED_LEG, "earliest_departure")
-            .agg(
-                F.count("*").alias("departures"),
-                original["departure_date"].alias("original_departure"),
-                current["departure_date"].alias("current_departure"),
-                current["latest"]["booking_status"].alias("current_status"),
-            )
-            .where(F.col("departures") > 1)
-        )
+        legs = timeline.with_running_max(legs, "earliest_departure", chain_start)
+        return legs.groupBy(*_UNDATED_LEG, "earliest_departure").agg(*aggregates)
 
+    latest = F.min(precedence("arrival_date"))
     legs = (
         bookings.where(all_known(*ROUTE, "departure_date"))
         .groupBy(*LEG)
-        .agg(F.min("event_time").alias("first_event"), F.min(precedence()).alias("latest"))
+        .agg(F.min("event_time").alias("first_event"), latest.alias("latest"))
+        .select(*LEG, "first_event", "latest.*")
     )
-    return along_timelines(legs, Timeline(_UNDATED_LEG, ["departure_date"]), chains, bookings)
+    return along_timelines(legs, Timeline(_UNDATED_LEG, ["departure_date"]), chained, bookings)
+
+
+def _current() -> Column:
+    """Aggregate: a chain's latest leg. Ties go to the smallest status, then the last departure."""
+    newest, latest = (-F.unix_micros(time) for time in ("event_time", "departure_date"))
+    return F.min(F.struct(newest, "booking_status", latest, "departure_date", "arrival_date"))
 
 
 def _along_statuses(bookings: DataFrame, steps: Steps) -> DataFrame:

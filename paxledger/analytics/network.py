@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paxledger.analytics.airports import describe, in_country, one_per_code, with_distance
 from paxledger.analytics.destinations import HOME_MARKET, Market
 from paxledger.analytics.legs import ROUTE, is_confirmed
+from paxledger.functions.columns import sum_if
 from paxledger.functions.times import MINUTE, micros_between, shifted, utc_midnight
 from paxledger.operators.communities import modularity_communities
 from paxledger.operators.nearest import nearest_targets
@@ -27,7 +28,7 @@ _AS_EDGE = {"origin_airport": "source", "destination_airport": "target"}
 
 def flown_rows(bookings: DataFrame) -> DataFrame:
     """The rows that are exactly CONFIRMED and lead from one code to another."""
-    return bookings.where(is_confirmed() & (F.col("origin_airport") != F.col("destination_airport")))
+    return bookings.where(is_confirmed()).where("origin_airport <> destination_airport")
 
 
 def weighted_routes(bookings: DataFrame) -> DataFrame:
@@ -39,16 +40,13 @@ def weighted_routes(bookings: DataFrame) -> DataFrame:
 def importance(bookings: DataFrame) -> DataFrame:
     """Every airport's PageRank in the flow of passengers, and its traffic in and out."""
     routes = Stored(weighted_routes(bookings)).rows
-
-    def traffic(end: str) -> Column:
-        return F.sum(F.when(F.col(end) == F.col("node"), F.col("weight")).otherwise(0))
-
+    arrives = F.col("node") == F.col("target")
     return (
         routes.withColumn("node", F.explode(F.array("source", "target")))
         .groupBy("node")
-        .agg(traffic("target").alias("inbound"), traffic("source").alias("outbound"))
+        .agg(sum_if(arrives, "weight").alias("in"), sum_if(~arrives, "weight").alias("out"))
         .join(pagerank(routes), "node")
-        .select("node", "rank", "inbound", "outbound")
+        .select("node", "rank", "in", "out")
         .toDF("airport_code", "importance", "inbound_passengers", "outbound_passengers")
     )
 
@@ -162,7 +160,8 @@ def catchment(bookings: DataFrame, airports: DataFrame, market: Market = HOME_MA
     no_traffic = {"rival_passengers": 0, "is_served": False}
     places = Stored(known.join(arrivals, "code", "left").fillna(no_traffic)).rows
     unserved = places.where(~F.col("is_served") & (F.col("airport_type") == "airport"))
-    return unserved.join(nearest_targets(unserved, places.where("is_served")), "code", "left").select(
+    neighbours = nearest_targets(unserved, places.where("is_served"))
+    return unserved.join(neighbours, "code", "left").select(
         F.col("code").alias("iata"),
         "country",
         "rival_passengers",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import with_distance
-from paxledger.analytics.legs import FLIGHT, all_known
+from paxledger.analytics.legs import FLIGHT
 from paxledger.cleaning.bookings import check_booking_lines, rows_per_line
 from paxledger.functions import codes
+from paxledger.functions.columns import all_known, sum_if
 from paxledger.functions.times import HOUR, MINUTE, micros_between, utc_date
 
 LATE_AFTER = HOUR
@@ -24,16 +25,12 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     """
     digested = lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256)))
     accepted = F.col("error").isNull()
-
-    def over_accepted(amount: Column) -> Column:
-        return F.sum(F.when(accepted, amount).otherwise(0))
-
     tallies = {
         "line_count": F.count("*"),
         "rejected_lines": F.count("error"),
         "booking_rows": F.sum(rows_per_line()),
-        "dropped_passengers": over_accepted(F.col("dropped_passengers")),
-        "dropped_products": over_accepted(F.col("dropped_products")),
+        "dropped_passengers": sum_if(accepted, "dropped_passengers"),
+        "dropped_products": sum_if(accepted, "dropped_products"),
         "late_lines": F.count_if(
             accepted & (micros_between("event_time", "received_at") > LATE_AFTER)
         ),
@@ -66,7 +63,8 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
 def flight_problems(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """The booked flights whose times or airports cannot be right, each with its first problem."""
     keys = [*FLIGHT, "arrival_date"]
-    flights = bookings.where(all_known(*keys)).groupBy(*keys).agg(F.count("*").alias("booking_rows"))
+    complete = bookings.where(all_known(*keys))
+    flights = complete.groupBy(*keys).agg(F.count("*").alias("booking_rows"))
     minutes = micros_between("departure_date", "arrival_date") / MINUTE
     problem = (
         F.when(F.col("origin_airport") == F.col("destination_airport"), "same_airport")

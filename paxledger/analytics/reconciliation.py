@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxledger.analytics.airports import describe, in_country, join_airport, with_primary_flag
-from paxledger.analytics.destinations import (
-    CELL,
-    HOME_MARKET,
-    Market,
-    labelled,
-    with_local_arrival,
+from paxledger.analytics.airports import (
+    describe,
+    in_country,
+    join_airport,
+    one_per_code,
+    with_primary_flag,
 )
+from paxledger.analytics.destinations import CELL, HOME_MARKET, Market, labelled, with_local_arrival
 from paxledger.analytics.legs import LEG, ROUTE, is_confirmed, precedence
-from paxledger.cleaning.rejects import first_failure
 from paxledger.functions.codes import CONFIRMED
+from paxledger.functions.columns import all_known, first_failure, sum_if
 from paxledger.functions.times import DateRange
+from paxledger.operators.nearest import nearest_targets
 from paxledger.schemas import BOOKINGS
+from paxledger.sources.scratch import Stored
 
 
 def code_audit(bookings: DataFrame, airports: DataFrame) -> DataFrame:
@@ -50,6 +52,42 @@ def code_audit(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     return uses.join(matches, "airport_code", "left").fillna(unmatched)
 
 
+def zone_suggestions(
+    bookings: DataFrame, airports: DataFrame, market: Market = HOME_MARKET
+) -> DataFrame:
+    """Booked destinations without a usable zone, each with that of the nearest airport with one.
+
+    ``confirmed_rows`` counts arrivals on any airline, and ``lost_passengers`` those of the market,
+    which the report would gain if the zone were filled in.
+    """
+    primary = Stored(one_per_code(airports)).rows
+    arriving = bookings.where(is_confirmed() & all_known("arrival_date"))
+    from_home = F.col("origin_country") == market.origin_country
+    in_market = from_home & (F.col("operating_airline") == market.airline)
+    traffic = (
+        join_airport(arriving, primary, "origin", "country", how="left")
+        .groupBy(F.col("destination_airport").alias("code"))
+        .agg(F.count("*").alias("confirmed_rows"), F.count_if(in_market).alias("lost_passengers"))
+    )
+    places = describe(primary, "country", "zone", "position")
+    zoned, unzoned = places.where(all_known("zone")), places.where(F.col("zone").isNull())
+    donors = zoned.select("code", "zone").toDF("nearest", "suggested_zone")
+    neighbours = nearest_targets(unzoned, zoned).join(donors, "nearest")
+    return (
+        unzoned.join(traffic, "code")
+        .join(neighbours, "code", "left")
+        .select(
+            F.col("code").alias("iata"),
+            "country",
+            "confirmed_rows",
+            "lost_passengers",
+            "suggested_zone",
+            F.col("nearest").alias("taken_from"),
+            "distance_km",
+        )
+    )
+
+
 def exclusion_funnel(
     bookings: DataFrame, airports: DataFrame, dates: DateRange, market: Market = HOME_MARKET
 ) -> DataFrame:
@@ -81,11 +119,11 @@ def exclusion_funnel(
             (destinations > 0, "no_zone"),
         ]
     )
-    joined_rows = F.when(F.col("outcome") == "counted", origins * destinations).otherwise(0)
+    joined_rows = sum_if(F.col("outcome") == "counted", origins * destinations)
     return (
         rows.withColumn("outcome", F.coalesce(exclusion, F.lit("counted")))
         .groupBy("outcome")
-        .agg(F.count("*").alias("booking_rows"), F.sum(joined_rows).alias("report_passengers"))
+        .agg(F.count("*").alias("booking_rows"), joined_rows.alias("report_passengers"))
     )
 
 
@@ -115,19 +153,15 @@ def overcount(bookings: DataFrame, airports: DataFrame, market: Market = HOME_MA
     )
     routes = join_airport(routes, home, "origin", "is_primary")
     routes = join_airport(routes, flagged, "destination", "is_primary", "country", "zone")
-
-    def between_primaries(name: str) -> Column:
-        both = F.col("origin_is_primary") & F.col("destination_is_primary")
-        return F.sum(F.when(both, F.col(name)).otherwise(0))
-
+    between_primaries = F.col("origin_is_primary") & F.col("destination_is_primary")
     return (
         routes.where(F.col("destination_zone").isNotNull() & (F.col("rows") > 0))
         .groupBy("destination_country")
         .agg(
             F.sum("rows").alias("reported"),
-            between_primaries("rows").alias("single_airport"),
-            between_primaries("distinct").alias("distinct_rows"),
-            between_primaries("latest").alias("latest_only"),
+            sum_if(between_primaries, "rows").alias("single_airport"),
+            sum_if(between_primaries, "distinct").alias("distinct_rows"),
+            sum_if(between_primaries, "latest").alias("latest_only"),
         )
     )
 

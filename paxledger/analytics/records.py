@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
-from paxledger.analytics.demand import share_within
-from paxledger.analytics.legs import ROUTE, all_known
+from paxledger.analytics.legs import ROUTE
 from paxledger.functions import codes
+from paxledger.functions.columns import all_known, share_within, sum_if
 from paxledger.operators.components import connected_components
 from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKINGS
@@ -95,12 +95,9 @@ def seats_per_flight(events: DataFrame) -> DataFrame:
     def flight_of(product: Column) -> Column:
         return F.struct(*(product["flight"][name] for name in _NUMBERED_FLIGHT))
 
-    def seats_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("size")).otherwise(0))
-
     size, products = F.array_size(_party()).alias("size"), _confirmed_products().alias("products")
     by_cabin = (
-        seats_if(F.col("transport_class") == letter).alias(f"{cabin}_seats")
+        sum_if(F.col("transport_class") == letter, "size").alias(f"{cabin}_seats")
         for cabin, letter in CABINS.items()
     )
     is_codeshare = F.col("marketing_airline") != F.col("operating_airline")
@@ -115,33 +112,14 @@ def seats_per_flight(events: DataFrame) -> DataFrame:
             F.sum("size").alias("seats"),
             F.count("*").alias("parties"),
             *by_cabin,
-            seats_if(is_codeshare).alias("codeshare_seats"),
+            sum_if(is_codeshare, "size").alias("codeshare_seats"),
         )
     )
 
 
 def segment_changes(events: DataFrame) -> DataFrame:
     """What each event changed about each segment, compared with the record's version before."""
-    numbered = F.filter(
-        "products", lambda product: product["segment_no"].isNotNull() & product["flight"].isNotNull()
-    )
-    segments = F.transform(
-        _first_of_each(F.col("products"), lambda product: product["segment_no"]),
-        lambda product: F.struct(
-            product["segment_no"],
-            F.struct(
-                product["booking_status"].alias("status"),
-                *(product["flight"][name].alias(name) for name in ROUTE),
-                product["flight"]["departure_date"].alias("departure"),
-                product["flight"]["arrival_date"].alias("arrival"),
-            ),
-        ),
-    )
-    versions = (
-        events.withColumn("products", F.coalesce(numbered, F.array()))
-        .select("record_id", *_VERSION_ORDER, segments.alias("segments"))
-        .distinct()
-    )
+    versions = events.select("record_id", *_VERSION_ORDER, _segments().alias("segments")).distinct()
     paired = along_timelines(
         versions,
         Timeline(["record_id"], _VERSION_ORDER),
@@ -156,7 +134,8 @@ def segment_changes(events: DataFrame) -> DataFrame:
     old, new = F.col("sides.old"), F.col("sides.new")
 
     def differ(*fields: str) -> Column:
-        return F.array(*(old[field] for field in fields)) != F.array(*(new[field] for field in fields))
+        before, after = (F.array(*(side[field] for field in fields)) for side in (old, new))
+        return before != after
 
     change_type = (
         F.when(old.isNull(), "added")
@@ -216,7 +195,36 @@ def _confirmed_products() -> Column:
     return F.filter("products", lambda product: product["booking_status"] == codes.CONFIRMED)
 
 
+def _segments() -> Column:
+    """An event's numbered flights, as pairs of the segment number and what can change about it."""
+
+    def is_numbered(product: Column) -> Column:
+        return product["segment_no"].isNotNull() & product["flight"].isNotNull()
+
+    def pair(product: Column) -> Column:
+        flight = product["flight"]
+        state = F.struct(
+            product["booking_status"].alias("status"),
+            *(flight[name].alias(name) for name in ROUTE),
+            flight["departure_date"].alias("departure"),
+            flight["arrival_date"].alias("arrival"),
+        )
+        return F.struct(product["segment_no"], state)
+
+    numbered = F.coalesce(F.filter("products", is_numbered), F.array())
+    return F.transform(_first_of_each(numbered, lambda product: product["segment_no"]), pair)
+
+
 def _first_of_each(elements: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements whose key no earlier element has."""
-    keys = F.transform(elements, key)
-    return F.filter(elements, lambda one, index: F.array_position(keys, key(one)) == index + 1)
+    """The elements whose key no earlier element has, in the order of their keys."""
+
+    def entry(element: Column, index: Column) -> Column:
+        return F.struct(key(element).alias("key"), index.alias("index"), element.alias("element"))
+
+    def firsts(entries: Column) -> Column:
+        return F.filter(
+            entries, lambda one, at: (at == 0) | (one["key"] != F.get(entries, at - 1)["key"])
+        )
+
+    # Passing the sorted entries through a lambda sorts them once, not once per element.
+    return F.transform(F.array(F.sort_array(F.transform(elements, entry))), firsts)[0]["element"]

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxledger.cleaning.rejects import first_failure, with_error, without_accepted_text
+from paxledger.cleaning.rejects import with_error, without_accepted_text
 from paxledger.functions import codes, csv_fields
+from paxledger.functions.columns import first_failure
 from paxledger.functions.zones import is_zone_name
 from paxledger.schemas import AIRPORTS, MEASURE
 
@@ -93,8 +94,10 @@ def check_airport_lines(lines: DataFrame) -> DataFrame:
     Adds the airport columns and ``error`` (null if the line is accepted). Pass the result to
     ``airport_rows`` and ``rejected_lines``.
     """
-    checks = [(F.col("raw_line") != "", INVALID_CSV)]
-    checks += [(F.col(rule.column).isNotNull(), rule.error) for rule in AIRPORT_FIELDS if rule.error]
+    checks = [
+        (F.col("raw_line") != "", INVALID_CSV),
+        *((F.col(rule.column).isNotNull(), rule.error) for rule in AIRPORT_FIELDS if rule.error),
+    ]
     return without_accepted_text(with_error(_decode(lines).drop("fields"), first_failure(checks)))
 
 

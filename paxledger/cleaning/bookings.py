@@ -17,8 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxledger.cleaning.rejects import first_failure, with_error, without_accepted_text
+from paxledger.cleaning.rejects import with_error, without_accepted_text
 from paxledger.functions import codes, json_values
+from paxledger.functions.columns import first_failure
 from paxledger.functions.json_values import JsonValue
 from paxledger.functions.times import parse_instant
 from paxledger.schemas import BOOKINGS
@@ -180,7 +181,10 @@ def check_with_dictionary_spellings(lines: DataFrame) -> DataFrame:
     def status(value: JsonValue) -> Column:
         return F.when(_usual_spelling(value.text).isNotNull(), value.text).otherwise(_status(value))
 
-    rules = [replace(rule, read=status) if rule.read is _status else rule for rule in PRODUCT_FIELDS]
+    rules = [
+        replace(rule, read=status) if rule.column == "booking_status" else rule
+        for rule in PRODUCT_FIELDS
+    ]
     return _drop_unusable_elements(_decode(parsed, passengers, _products(rules)))
 
 

@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_failure(checks: Iterable[tuple[Column, str]]) -> Column:
-    """The label of the first check that does not hold, or null. A null check does not hold."""
-    return F.coalesce(*(F.when(~check.eqNullSafe(True), label) for check, label in checks))
-
-
 def with_error(lines: DataFrame, error: Column) -> DataFrame:
     """Set the ``error`` column in a way that is cheap to filter on.
 

@@ -14,7 +14,6 @@ from paxledger.jobs import loads, reporting
 from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_run import run_daily
 from paxledger.plans import all_queries
-from paxledger.schemas import AIRPORTS, BOOKINGS
 from paxledger.session import build_session
 from paxledger.sources import warehouse
 from paxledger.sources.files import keep_timestamp_statistics

@@ -39,7 +39,7 @@ def backfill(
     kept = spark.table(table).where(dates.touches(F.col(ARRIVAL_MONTH)) & ~in_range)
     content = kept.select(*BOOKINGS.names).union(reloaded.select(*BOOKINGS.names))
 
-    staging = filesystem.OwnFolder.under(spark, staging_root, "run")
+    staging = filesystem.OwnFolder(spark, staging_root, "run")
     files.keep_timestamp_statistics(spark)
     content.withColumn(ARRIVAL_MONTH, utc_month("arrival_date")).write.parquet(
         staging.path, partitionBy=ARRIVAL_MONTH

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.destinations import COUNTRY_DAY, HOME_MARKET, Market, market_rows
-from paxledger.analytics.legs import LEG_SCHEMA, all_known, is_confirmed
+from paxledger.analytics.legs import LEG_SCHEMA, is_confirmed
+from paxledger.functions.columns import all_known
 from paxledger.functions.zones import local_date
 from paxledger.jobs.merges import LatestLegs
 from paxledger.sources.scratch import Stored, cached
 from paxledger.sources.versioned import Snapshots
 
 _COUNTRY_DAY_SCHEMA = "local_arrival_date date, destination_country string"
+_COUNTS_SCHEMA = f"{_COUNTRY_DAY_SCHEMA}, passengers bigint"
 _LEGS_SCHEMA = f"""
     {LEG_SCHEMA}, event_time timestamp, booking_status string, arrival_date timestamp,
     {_COUNTRY_DAY_SCHEMA}
@@ -40,7 +42,7 @@ class DailyArrivals:
         self._market = market
         ties = ["arrival_date", *COUNTRY_DAY]
         self._legs = LatestLegs(spark, f"{folder}/legs", _LEGS_SCHEMA, ties, grain)
-        self._counts = Snapshots(spark, f"{folder}/counts", f"{_COUNTRY_DAY_SCHEMA}, passengers long")
+        self._counts = Snapshots(spark, f"{folder}/counts", _COUNTS_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._counts.read()

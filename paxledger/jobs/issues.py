@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paxledger.cleaning.bookings import check_with_dictionary_spellings, recovered_rows
 from paxledger.jobs.loads import quarantine
 from paxledger.sources import warehouse
+from paxledger.sources.files import in_full_files
 from paxledger.sources.scratch import cached
 
 
@@ -17,7 +18,7 @@ def counts_table(table: str) -> str:
 
 def log_issues(issues: DataFrame, table: str) -> None:
     """Store a feed's field issues in ``table``, and their numbers in its ``counts_table``."""
-    warehouse.create_or_replace(table, issues)
+    warehouse.create_or_replace(table, in_full_files(issues))
     stored = issues.sparkSession.table(table)
     counts = stored.groupBy("field_name", "problem", "effect").agg(F.count("*").alias("issues"))
     warehouse.create_or_replace(counts_table(table), counts)
@@ -30,5 +31,5 @@ def recover_bookings(lines: DataFrame, table: str, *carried: str) -> None:
     its error twin. Both keep the ``carried`` columns of their line.
     """
     with cached(check_with_dictionary_spellings(lines.select(*carried, "raw_line"))) as checked:
-        warehouse.create_or_replace(table, recovered_rows(checked, *carried))
+        warehouse.create_or_replace(table, in_full_files(recovered_rows(checked, *carried)))
         quarantine(checked, table, *carried)

@@ -62,7 +62,8 @@ def load_table(spark: SparkSession, feed: Feed, input_path: str | list[str], tab
 
 def quarantine(checked: DataFrame, table: str, *carried: str) -> None:
     """Make the rejects among checked lines the content of the error twin of ``table``."""
-    warehouse.create_or_replace(warehouse.error_table(table), rejected_lines(checked, *carried))
+    rejects = files.in_full_files(rejected_lines(checked, *carried))
+    warehouse.create_or_replace(warehouse.error_table(table), rejects)
 
 
 def load_typed_rows(rows: DataFrame, spec: TableSpec, table: str) -> None:
@@ -86,7 +87,8 @@ def export_files(
     """Write the clean rows and the rejects as JSON lines, replacing this feed's last export."""
     with cached(feed.check(files.read_lines(spark, input_path))) as checked:
         files.write_json_lines(feed.rows(checked), clean_folder, feed.name)
-        files.write_json_lines(rejected_lines(checked), reject_folder, f"{feed.name}_error")
+        rejects = files.in_full_files(rejected_lines(checked))
+        files.write_json_lines(rejects, reject_folder, f"{feed.name}_error")
 
 
 def read_export(

@@ -1,6 +1,6 @@
 """Tables that deliveries are merged into.
 
-Each merge becomes visible as a whole or not at all, and merging the same rows again changes nothing.
+A merge becomes visible as a whole or not at all, and repeating it changes nothing.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ class AirportDimension:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{AIRPORTS.schema}, change_type string, changed_columns string"
         self._table = Snapshots(spark, f"{folder}/airports", schema)
-        self.rejects = Journal(spark, f"{folder}/rejects", f"{AIRPORT_LINES_SCHEMA}, error string")
+        rejects_schema = f"{AIRPORT_LINES_SCHEMA}, error string"
+        self._rejects = Snapshots(spark, f"{folder}/rejects", rejects_schema)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*AIRPORTS.names)
@@ -93,12 +94,17 @@ class AirportDimension:
         """
         return self._table.read()
 
+    def last_rejects(self) -> DataFrame:
+        """The unusable lines of the last raw delivery."""
+        return self._rejects.read()
+
     def merge_lines(self, lines: DataFrame) -> None:
-        """Merge a raw delivery. Of its accepted lines for one id, the last by ``line_id`` counts."""
+        """Merge a raw delivery. Of an id's accepted lines, the last by ``line_id`` counts."""
         with cached(check_airport_lines(lines)) as checked:
-            self.rejects.append(self._table.next_version(), rejected_lines(checked, "line_id"))
+            self._rejects.publish(self._rejects.next_version(), rejected_lines(checked, "line_id"))
             last = F.max_by(F.struct(*AIRPORTS.names), "line_id").alias("last")
-            self.merge(airport_rows(checked, "line_id").groupBy("airport_id").agg(last).select("last.*"))
+            by_id = airport_rows(checked, "line_id").groupBy("airport_id")
+            self.merge(by_id.agg(last).select("last.*"))
 
     def merge(self, airports: DataFrame) -> None:
         """Merge typed airports, among which rows with the same id are copies."""

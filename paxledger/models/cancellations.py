@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
-from paxledger.analytics.legs import LEG, all_known, ends_in, ignoring_status_case
+from paxledger.analytics.legs import LEG, ends_in, ignoring_status_case
 from paxledger.functions import codes
+from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, micros_between, utc_midnight
 from paxledger.sources.scratch import Stored
 

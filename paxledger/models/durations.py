@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
-from paxledger.analytics.legs import FLIGHT, ROUTE, all_known
+from paxledger.analytics.legs import FLIGHT, ROUTE
+from paxledger.functions.columns import all_known
 from paxledger.functions.geo import great_circle_km
 from paxledger.functions.times import DAY, MINUTE, SECOND, micros_between, utc_midnight
 from paxledger.operators.medians import median_summary

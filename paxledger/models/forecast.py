@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.analytics.demand import YEAR_IN_DAYS
+from paxledger.functions.columns import sum_if
 from paxledger.functions.times import DateRange
 from paxledger.sources.scratch import Stored
 
@@ -40,9 +41,6 @@ def forecast_daily_passengers(daily: DataFrame, days: DateRange) -> DataFrame:
     days_ahead = F.datediff(date, F.lit(days.start))
     is_past = days_ahead < 0
 
-    def past(amount: Column) -> Column:
-        return F.sum(F.when(is_past, amount).otherwise(0))
-
     counts = Stored(daily.where(date <= days.end)).rows
     (first_day,) = counts.where(is_past).agg(F.min(date)).first()
     calendar = DateRange(first_day or days.start, days.end)
@@ -63,8 +61,8 @@ def forecast_daily_passengers(daily: DataFrame, days: DateRange) -> DataFrame:
     expected = F.col("expected")
     for keys, prior in _FACTORS:
         cell = Window.partitionBy(*keys)
-        factor = (past(passengers).over(cell) + prior) / (past(expected).over(cell) + prior)
-        series = series.withColumn("expected", expected * factor)
+        seen, foreseen = (sum_if(is_past, amount).over(cell) for amount in (passengers, expected))
+        series = series.withColumn("expected", expected * (seen + prior) / (foreseen + prior))
     return series.where(~is_past).select(
         "destination_country",
         date,
@@ -77,9 +75,10 @@ def _yearly_growth(daily: DataFrame, days_ago: Column, history_days: int) -> flo
     """The latest days' passengers over those of the same days a year earlier; 1 without any."""
     span = min(YEAR_IN_DAYS, history_days - YEAR_IN_DAYS)
     totals = (
-        F.sum(F.when((days_ago - offset).between(1, span), F.col("passengers")))
-        for offset in (0, YEAR_IN_DAYS)
+        sum_if(days_ago.between(1, span), "passengers").alias("recent"),
+        sum_if((days_ago - YEAR_IN_DAYS).between(1, span), "passengers").alias("earlier"),
     )
-    recent, earlier = ((total or 0) + _GROWTH_PRIOR_PASSENGERS for total in daily.agg(*totals).first())
+    recent, earlier = daily.agg(*totals).fillna(0).first()
+    growth = (recent + _GROWTH_PRIOR_PASSENGERS) / (earlier + _GROWTH_PRIOR_PASSENGERS)
     lowest, highest = _GROWTH_LIMITS
-    return min(max(recent / earlier, lowest), highest)
+    return min(max(growth, lowest), highest)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import in_country, join_airport, one_per_code
 from paxledger.analytics.destinations import HOME_MARKET, Market
-from paxledger.analytics.legs import AIRLINE_ROUTE, ROUTE, all_known, confirmed_legs
+from paxledger.analytics.legs import AIRLINE_ROUTE, ROUTE, confirmed_legs
+from paxledger.functions.columns import all_known
 from paxledger.functions.geo import great_circle_km
 from paxledger.functions.times import SEASONS, WEEKDAYS, calendar_labels, utc_date
 from paxledger.functions.zones import local_date
@@ -77,7 +78,8 @@ def route_calendar(bookings: DataFrame, primary: DataFrame) -> DataFrame:
     legs = confirmed_legs(
         bookings.where(all_known("departure_date")).where("origin_airport <> destination_airport")
     )
-    legs = join_airport(join_airport(legs, primary, "origin", "zone"), primary, "destination", "country")
+    legs = join_airport(legs, primary, "origin", "zone")
+    legs = join_airport(legs, primary, "destination", "country")
     day = F.coalesce(local_date("departure_date", "origin_zone"), utc_date("departure_date"))
     return (
         legs.withColumn("day", day)
@@ -127,7 +129,8 @@ def fit_gravity(routes: DataFrame) -> Column:
         family="poisson", labelCol="passengers", regParam=1e-3, tol=1e-4
     )
     model = regression.fit(routes.withColumn("features", array_to_vector(F.col("terms"))))
-    effects = (float(weight) * F.col("terms")[index] for index, weight in enumerate(model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    effects = (weight * F.col("terms")[index] for index, weight in enumerate(weights))
     return F.exp(sum(effects, F.lit(model.intercept)))
 
 

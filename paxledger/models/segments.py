@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxledger.analytics.legs import all_known, is_confirmed
+from paxledger.analytics.legs import is_confirmed
 from paxledger.functions.codes import is_possible_age
+from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, micros_between
 from paxledger.schemas import BOOKINGS
 from paxledger.sources.scratch import Stored
@@ -36,7 +37,7 @@ def segment_travellers(bookings: DataFrame, segments: int = 5) -> DataFrame:
     """``traveller_profiles`` with a k-means ``segment``, numbered from 1 for the youngest."""
     profiles = Stored(traveller_profiles(bookings)).rows
     traits = [F.col("average_age"), F.log1p("average_lead_days"), F.log("flights")]
-    moments = profiles.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
+    moments = profiles.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in traits)).first()
     scaled = [
         (trait - mean) / spread
         for trait, (mean, spread) in zip(traits, moments, strict=True)

@@ -44,7 +44,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFra
             # A move can take away the only bridge between two parts. Parting them never lowers
             # the modularity, but may open up further gains.
             inner = _between(links.rows, members.rows).where(F.col("community") == F.col("into"))
-            members = members.replaced_by(_connected_parts(degrees, inner.select("source", "target")))
+            members = members.replaced_by(_connected_parts(degrees, inner))
             may_be_split = False
         else:
             break
@@ -59,12 +59,12 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFra
 def _connected_parts(degrees: DataFrame, links: DataFrame) -> DataFrame:
     """Put every node into the community of the least node that these links connect it to."""
     own_names = degrees.select("node", F.col("node").alias("label"))
-    parts = least_labels(own_names, links, extend=lambda label: label)
+    parts = least_labels(own_names, links.select("source", "target"), extend=lambda label: label)
     return degrees.join(parts.withColumnRenamed("label", "community"), "node")
 
 
 def _between(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Links with their source's ``degree`` and ``community``, and the one that they lead ``into``."""
+    """Links with their source's ``degree`` and ``community``, and the one they lead ``into``."""
     targets = members.select(F.col("node").alias("target"), F.col("community").alias("into"))
     return links.join(members.withColumnRenamed("node", "source"), "source").join(targets, "target")
 
@@ -94,7 +94,9 @@ def _proposals(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
 
     left_behind = F.when(F.col("mover").isNotNull(), surplus(home_tie, F.col("volume") - size))
     gain = surplus(F.col("tie"), F.col("volume_into")) - left_behind.otherwise(0.0)
-    return ties.select("mover", "community", "into", F.round(gain, 12).alias("gain")).where(~is_home)
+    # Rounding keeps the order of summation from deciding between equal gains.
+    proposals = ties.select("mover", "community", "into", F.round(gain, 12).alias("gain"))
+    return proposals.where(~is_home)
 
 
 def _compatible(proposals: DataFrame) -> DataFrame:

@@ -48,8 +48,11 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    """The node ``into`` which each ``node`` merges: itself or a neighbour, whichever hashes least."""
-    ends = [F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("into")) for end in ("node", "other")]
+    """What each ``node`` merges ``into``: itself or a neighbour, whichever hashes least."""
+    ends = (
+        F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("into"))
+        for end in ("node", "other")
+    )
     return (
         links.select(F.explode(F.array("node", "other")).alias("end"), F.least(*ends).alias("best"))
         .groupBy(F.col("end").alias("node"))

@@ -8,34 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.paxledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of their files or cache shows that the rows can be broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+# At eight bytes each.
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it ``is_small``.
+    """Mark a join side for broadcast if the size of its files or cache allows it.
 
     A broadcast spares the large side its shuffle, and with it the skew towards hub airports. A
     side beyond the limit is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(rows) if size <= limit else rows
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their keys with a row of the batch, and possibly others.
 
-    This goes before an exact join or grouping. Where the hashes of the batch's keys can be
-    broadcast, it keeps nearly all of a long history out of that shuffle.
+    This goes before an exact join or grouping. Where the batch has few enough rows to broadcast
+    their hashes, it keeps nearly all of a long history out of that shuffle.
     """
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    if not is_small(hashes):
+    if batch.count() > _MAX_BROADCAST_HASHES:
         return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def join_matching_nulls(

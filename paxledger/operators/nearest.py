@@ -62,6 +62,7 @@ def _cells_within_radius(bounded: DataFrame) -> DataFrame:
     large_enough = F.filter(F.lit(_CELL_SIZES_KM), lambda size: size >= radius)
     cells = bounded.withColumn("size", F.array_min(large_enough))
     for axis, name in enumerate("xyz"):
-        ends = (F.floor((F.col("point")[axis] + side) / F.col("size")) for side in (-radius, radius))
+        centre = F.col("point")[axis]
+        ends = (F.floor(end / F.col("size")) for end in (centre - radius, centre + radius))
         cells = cells.withColumn(name, F.explode(F.sequence(*ends)))
     return cells.withColumn("cell", F.array("x", "y", "z"))

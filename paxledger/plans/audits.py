@@ -17,7 +17,7 @@ from paxledger.sources.warehouse import scratch_database
 
 
 def booking_field_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of every field that the booking load keeps in doubt, nulls or drops an element for."""
+    """A table of every faulty field in the booking feed, with what the load does about it."""
     table = f"{scratch_database(spark)}.booking_issues"
     log_issues(booking_issues(read_raw_lines(spark, data_dir, "booking_lines"), "line_id"), table)
     return spark.table(table)
@@ -55,6 +55,11 @@ def airport_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.code_audit(*bookings_and_airports(spark, data_dir))
 
 
+def missing_zone_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A time zone for each booked destination that lacks one, and the passengers at stake."""
+    return reconciliation.zone_suggestions(*bookings_and_airports(spark, data_dir))
+
+
 def report_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many booking rows the report counts, and why it leaves out the others."""
     dates = DateRange.parse(*REPORT_PERIOD)

@@ -44,7 +44,8 @@ SELECT line_id, field_name, element_no::INT AS element_no,
     if(sent IS NULL, 'missing', 'invalid') AS problem, effect
 FROM faults JOIN checked_lines USING (line_id) WHERE error IS NULL OR error LIKE 'Empty%'
 QUALIFY step <= coalesce(
-    min(step) FILTER (effect = 'dropped') OVER (PARTITION BY line_id, list_name, element_no), step)"""
+    min(step) FILTER (effect = 'dropped') OVER (PARTITION BY line_id, list_name, element_no),
+    step)"""
 
 _OPTIONAL_FIELDS = ("iata", "icao", "timezone_hours", "dst", "timezone_string")
 _AIRPORT_FAULTS = " UNION ALL ".join(
@@ -138,6 +139,19 @@ LEFT JOIN airports ON iata = airport_code
 LEFT JOIN zones ON zone = timezone_string
 WHERE airport_code IS NOT NULL GROUP BY airport_code"""
 
+MISSING_ZONE_SUGGESTIONS = f"""{WITH_TABLES},
+traffic AS (
+    SELECT destination_airport, count(*) AS confirmed_rows,
+        count(*) FILTER (operating_airline = 'KL' AND country = 'Netherlands') AS lost_passengers
+    FROM bookings LEFT JOIN places ON iata = origin_airport
+    WHERE booking_status = 'CONFIRMED' AND arrival_date IS NOT NULL GROUP BY ALL
+)
+SELECT u.iata, u.country, confirmed_rows, lost_passengers, z.zone AS suggested_zone,
+    z.iata AS taken_from, {kilometres("u", "z")} AS distance_km
+FROM traffic JOIN places u ON u.iata = destination_airport AND u.zone IS NULL
+LEFT JOIN (SELECT * FROM places WHERE zone IS NOT NULL) z ON true
+QUALIFY row_number() OVER (PARTITION BY u.iata ORDER BY distance_km, z.iata) = 1"""
+
 REPORT_EXCLUSION_FUNNEL = f"""{WITH_TABLES},
 matched AS (
     SELECT *,

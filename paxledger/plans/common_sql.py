@@ -6,12 +6,14 @@ Spark queries by another method. None depends on DuckDB's time zone setting.
 
 from __future__ import annotations
 
-LEG = "uci, operating_airline, origin_airport, destination_airport, departure_date"
+UNDATED_LEG = "uci, operating_airline, origin_airport, destination_airport"
+LEG = f"{UNDATED_LEG}, departure_date"
 BOOKING_COLUMNS = """event_time, uci, age, passenger_type, booking_status, operating_airline,
     origin_airport, destination_airport, departure_date, arrival_date"""
 AIRPORT_COLUMNS = """airport_id, airport_name, city, country, iata, icao, latitude, longitude,
     altitude, timezone_hours, dst, timezone_string, airport_type, data_source"""
-STATUSES = "('confirmed', 'cancelled', 'waiting_list', 'on_request', 'seat_available', 'unaccepted')"
+STATUSES = """('confirmed', 'cancelled', 'waiting_list', 'on_request', 'seat_available',
+    'unaccepted')"""
 
 
 def utc_day(instant: str) -> str:
@@ -106,6 +108,15 @@ held_legs AS (
         PARTITION BY {LEG} ORDER BY event_time DESC, booking_status, arrival_date NULLS LAST
     ) = 1 AND booking_status = 'CONFIRMED'
 ),
+departure_chains AS (
+    SELECT *, count(*) FILTER (joins IS NOT TRUE)
+        OVER (PARTITION BY {UNDATED_LEG} ORDER BY departure_date) AS chain_no
+    FROM (
+        SELECT *, departure_date <= INTERVAL 24 HOUR
+            + lag(departure_date) OVER (PARTITION BY {UNDATED_LEG} ORDER BY departure_date) AS joins
+        FROM (SELECT DISTINCT {LEG} FROM bookings)
+    )
+),
 status_observations AS (
     SELECT {LEG}, event_time, min(upper(booking_status)) AS status FROM bookings GROUP BY ALL
 ),
@@ -234,7 +245,8 @@ checked_airports AS MATERIALIZED (
         CASE WHEN length(f[5]) = 3 THEN f[5] END AS iata,
         CASE WHEN length(f[6]) = 4 THEN f[6] END AS icao,
         {_measure("f[7]", -90, 90)} AS latitude, {_measure("f[8]", -180, 180)} AS longitude,
-        {_measure("f[9]", -1641, 29528)} AS altitude, {_measure("f[10]", -26, 26)} AS timezone_hours,
+        {_measure("f[9]", -1641, 29528)} AS altitude,
+        {_measure("f[10]", -26, 26)} AS timezone_hours,
         CASE WHEN upper(f[11]) IN ('E', 'A', 'S', 'O', 'Z', 'N', 'U') THEN upper(f[11]) END AS dst,
         zone AS timezone_string,
         CASE WHEN lower(f[13]) IN ('airport', 'station', 'port', 'unknown') THEN lower(f[13]) END

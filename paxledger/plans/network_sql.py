@@ -7,7 +7,9 @@ flown AS (
     SELECT origin_airport AS source, destination_airport AS target, *
     FROM bookings WHERE booking_status = 'CONFIRMED' AND origin_airport <> destination_airport
 ),
-routes AS (SELECT source, target, bool_or(operating_airline = 'KL') AS is_own FROM flown GROUP BY ALL),
+routes AS (
+    SELECT source, target, bool_or(operating_airline = 'KL') AS is_own FROM flown GROUP BY ALL
+),
 home AS (SELECT * FROM places WHERE country = 'Netherlands')"""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paxledger.analytics import demand, destinations
+from paxledger.functions.times import DateRange
 from paxledger.jobs import reporting
 from paxledger.plans.dates import MONTHLY_REPORT_PERIOD, REPORT_PERIOD, TREND_DAYS
 from paxledger.schemas import REPORT_SCHEMA
@@ -27,6 +28,12 @@ def latest_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.run_report(spark, *tables, *REPORT_PERIOD, latest_status=True)
 
 
+def settled_destination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-status report after linking moved departures and undated cancellations."""
+    dates = DateRange.parse(*REPORT_PERIOD)
+    return destinations.settled_report(*bookings_and_airports(spark, data_dir), dates)
+
+
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month's destination report, written as an ordered CSV file and read back."""
     path = f"{new_workspace(spark, 'report')}/report.csv"

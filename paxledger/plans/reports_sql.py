@@ -2,6 +2,7 @@
 
 from paxledger.plans.common_sql import (
     LEG,
+    UNDATED_LEG,
     WITH_TABLES,
     kilometres,
     micros,
@@ -10,6 +11,7 @@ from paxledger.plans.common_sql import (
     season,
     utc_day,
 )
+from paxledger.plans.travel_sql import RESOLVE_UNDATED_CANCELLATIONS
 
 TOP_DESTINATIONS_REPORT = WITH_TABLES + ordered_report("reported", "2018-03-01", "2020-02-29")
 
@@ -17,6 +19,22 @@ LATEST_STATUS_REPORT = WITH_TABLES + ordered_report(
     reported("held_legs", "places"), "2018-03-01", "2020-02-29"
 )
 
+SETTLED_DESTINATION_REPORT = f"""{WITH_TABLES},
+dated AS (
+    SELECT * REPLACE (upper(booking_status) AS booking_status) FROM bookings
+    UNION ALL BY NAME
+    SELECT {LEG}, cancelled_at AS event_time, 'CANCELLED' AS booking_status
+    FROM ({RESOLVE_UNDATED_CANCELLATIONS})
+),
+settled AS (
+    SELECT * FROM dated JOIN departure_chains USING ({LEG})
+    QUALIFY row_number() OVER (
+        PARTITION BY {UNDATED_LEG}, chain_no
+        ORDER BY event_time DESC, booking_status, departure_date DESC, arrival_date NULLS LAST
+    ) = 1
+)
+{ordered_report(reported("settled", "places"), "2018-03-01", "2020-02-29")}"""
+
 EXPORT_REPORT_CSV = f"""{WITH_TABLES}
 {ordered_report("reported", "2019-04-01", "2019-04-30", "line_no")} LIMIT 1000"""
 

@@ -1,6 +1,14 @@
 """The results of ``plans.travel`` in DuckDB's SQL."""
 
-from paxledger.plans.common_sql import LEG, STATUSES, WITH_TABLES, micros, season, utc_day
+from paxledger.plans.common_sql import (
+    LEG,
+    STATUSES,
+    UNDATED_LEG,
+    WITH_TABLES,
+    micros,
+    season,
+    utc_day,
+)
 
 _WITH_JOURNEYS = f"""{WITH_TABLES},
 trip_legs AS (
@@ -122,27 +130,15 @@ LEFT JOIN (
     AND b.event_time <= c.cancelled_at
 GROUP BY ALL"""
 
-_UNDATED_LEG = "uci, operating_airline, origin_airport, destination_airport"
-
-LINK_RESCHEDULED_LEGS = f"""
-WITH gaps AS (
-    SELECT *, departure_date <= INTERVAL 24 HOUR
-        + lag(departure_date) OVER (PARTITION BY {_UNDATED_LEG} ORDER BY departure_date) AS joins
-    FROM (SELECT DISTINCT {LEG} FROM bookings)
-),
-chains AS (
-    SELECT *, count(*) FILTER (joins IS NOT TRUE)
-        OVER (PARTITION BY {_UNDATED_LEG} ORDER BY departure_date) AS chain_no
-    FROM gaps
-)
-SELECT {_UNDATED_LEG}, min(departure_date) AS earliest_departure,
+LINK_RESCHEDULED_LEGS = f"""{WITH_TABLES}
+SELECT {UNDATED_LEG}, min(departure_date) AS earliest_departure,
     count(DISTINCT departure_date) AS departures,
     first(departure_date ORDER BY event_time, departure_date) AS original_departure,
     first(departure_date ORDER BY event_time DESC, booking_status, departure_date DESC)
         AS current_departure,
     first(booking_status ORDER BY event_time DESC, booking_status) AS current_status
-FROM bookings JOIN chains USING ({LEG})
-GROUP BY {_UNDATED_LEG}, chain_no HAVING departures > 1"""
+FROM bookings JOIN departure_chains USING ({LEG})
+GROUP BY {UNDATED_LEG}, chain_no HAVING departures > 1"""
 
 FLATTEN_CURRENT_RECORDS = f"""{_WITH_CURRENT_RECORDS}
 SELECT record_id, passenger_no, product_no, event_id, event_time, uci, age, passenger_type,

@@ -30,7 +30,7 @@ def merge_booking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport dimension after merging the new delivery, with what changed about each airport."""
+    """The airports after merging the new delivery, each with what changed about it."""
     dimension = AirportDimension(spark, new_workspace(spark, "airports"))
     dimension.merge(read_table(spark, data_dir, "airports"))
     dimension.merge_lines(read_table(spark, data_dir, "airport_lines"))

@@ -33,6 +33,11 @@ def spread_over_cores(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather a small part of a large input, which would otherwise give a tiny file per split."""
+    return rows.hint("rebalance")
+
+
 def as_json_line(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), _JSON_OPTIONS)
 
@@ -53,7 +58,7 @@ def read_json_lines(spark: SparkSession, folder: str, name: str, schema: str) ->
 def write_csv_file(report: DataFrame, path: str, order: str) -> None:
     """Write an aggregated report as one file, in the order of a column that is itself left out."""
     spark = report.sparkSession
-    staging = filesystem.OwnFolder.under(spark, shared_folder(spark), "csv")
+    staging = filesystem.OwnFolder(spark, shared_folder(spark), "csv")
     try:
         ordered = report.repartition(1).sortWithinPartitions(order).drop(order)
         ordered.write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(staging.path)

@@ -57,18 +57,12 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder that did not exist before this run, and so the only kind that the run may remove."""
+    """A uniquely named folder that this run makes, and so the only kind that it may remove."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._spark = spark
-        self._filesystem, self._located = _locate(spark, path)
-        if self._filesystem.exists(self._located):
-            raise FileExistsError(path)
-        self.path = path
-
-    @classmethod
-    def under(cls, spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
-        return cls(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._filesystem, self._located = _locate(spark, self.path)
 
     def hand_over(self, name: str, folder: str) -> None:
         """Move one entry into another folder, where it appears all at once."""

@@ -25,7 +25,7 @@ def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def as_deliveries(spark: SparkSession, data_dir: str, inbox: str, count: int) -> Iterator[None]:
     """Put the booking feed's files into ``inbox`` in ``count`` deliveries, pausing after each."""
-    waiting = filesystem.OwnFolder.under(spark, new_workspace(spark, "feed"), "waiting")
+    waiting = filesystem.OwnFolder(spark, new_workspace(spark, "feed"), "waiting")
     lines = read_table(spark, data_dir, "booking_lines").select("file_name", "raw_line")
     lines.write.partitionBy("file_name").text(waiting.path)
     names = [name for name in filesystem.list_names(spark, waiting.path) if "=" in name]

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh shared folder that lasts as long as the application."""
-    folder = OwnFolder.under(spark, shared_folder(spark), purpose)
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
     folder.remove_at_exit()
     return folder.path
 
@@ -51,7 +51,7 @@ class Stored:
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        self._folder = OwnFolder.under(spark, shared_folder(spark), "stored")
+        self._folder = OwnFolder(spark, shared_folder(spark), "stored")
         self._folder.remove_at_exit()
         rows.write.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)

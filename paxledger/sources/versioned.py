@@ -1,6 +1,6 @@
 """Parquet folders that change one complete version at a time.
 
-Each write goes to its own ``version=<n>`` folder and counts only once its marker exists. A stopped
+Each write goes to a new, numbered folder and counts only once its marker exists. A stopped
 write is therefore invisible, and writing a finished version again does nothing. That is what
 merges and micro-batches need to be atomic and repeatable without a transactional table format.
 A table has one writer at a time.
@@ -8,7 +8,6 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -49,6 +48,13 @@ class Periods:
         return {row[0] for row in rows.select(F.explode(F.array(*periods))).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    folder: str
+    parts: dict[Period, str]
+
+
 class _VersionedTable:
     def __init__(
         self,
@@ -59,67 +65,61 @@ class _VersionedTable:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._empty = spark.read.schema(schema).parquet()
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._periods = periods
-        self._complete: dict[int, dict[Period, str]] = {}
+        # A complete version never changes, so its folder is listed only once.
+        self._inspected: dict[str, _Version | None] = {}
         self._written: dict[str, filesystem.OwnFolder] = {}
 
     def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        names = (name.partition("=") for name in filesystem.list_names(self._spark, self._folder))
-        present = {int(number) for kind, _, number in names if kind == "version"}
-        self._complete = {number: self._complete[number] for number in present & set(self._complete)}
-        for version in present - set(self._complete):
-            self._inspect(version)
-        return sorted(self._complete)
+        """The numbers of the complete versions, oldest first."""
+        return [version.number for version in self._complete()]
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def _complete(self, before: int | None = None) -> list[_Version]:
+        names = filesystem.list_names(self._spark, self._folder)
+        self._inspected = {name: self._inspected.get(name) or self._inspect(name) for name in names}
+        versions = sorted(filter(None, self._inspected.values()), key=lambda one: one.number)
+        return [version for version in versions if before is None or version.number < before]
+
+    def _inspect(self, name: str) -> _Version | None:
+        folder = f"{self._folder}/{name}"
+        entries = filesystem.list_names(self._spark, folder)
+        if _MARKER not in entries:
+            return None
+        parts: dict[Period, str] = {} if self._periods else {None: folder}
+        for kind, _, day in (entry.partition("=") for entry in entries):
+            if kind == "period":
+                period = None if day == _NULL_FOLDER else dt.date.fromisoformat(day)
+                parts[period] = f"{folder}/period={day}"
+        return _Version(int(name.split("-")[1]), folder, parts)
+
     def _write(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
         if version in self.versions():
             return
-        folder = self._version_folder(version)
+        folder = filesystem.OwnFolder(self._spark, self._folder, f"version-{version}")
+        self._written[folder.path] = folder
         keep_timestamp_statistics(rows.sparkSession)
-        rows = rows.select(*self._empty.columns)
+        rows = rows.select(*self._schema.names)
         if self._periods:
             # Rebalancing gives a small period one file, and a large one many tasks.
             rows = rows.withColumn("period", self._periods.of()).hint("rebalance", "period")
-            writer = rows.write.partitionBy("period")
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        rows.write.parquet(folder.path, partitionBy="period" if self._periods else None)
         for period in covered:
-            filesystem.make_folder(self._spark, f"{folder}/period={period or _NULL_FOLDER}")
-        filesystem.make_marker(self._spark, f"{folder}/{_MARKER}")
+            filesystem.make_folder(self._spark, f"{folder.path}/period={period or _NULL_FOLDER}")
+        filesystem.make_marker(self._spark, f"{folder.path}/{_MARKER}")
 
     def _parts(self, before: int | None, wanted: PeriodFilter | None) -> list[tuple[Period, str]]:
-        return [
-            (period, path)
-            for version in self.versions()
-            if before is None or version < before
-            for period, path in self._complete[version].items()
-            if wanted is None or wanted(period)
-        ]
+        parts = (part for version in self._complete(before) for part in version.parts.items())
+        return [(period, path) for period, path in parts if wanted is None or wanted(period)]
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self._folder}/version={version}"
-
-    def _inspect(self, version: int) -> None:
-        folder = self._version_folder(version)
-        names = filesystem.list_names(self._spark, folder)
-        if _MARKER not in names:
-            return
-        parts: dict[Period, str] = {} if self._periods else {None: folder}
-        for name in names:
-            kind, _, day = name.partition("=")
-            if kind == "period":
-                period = None if day == _NULL_FOLDER else dt.date.fromisoformat(day)
-                parts[period] = f"{folder}/{name}"
-        self._complete[version] = parts
+        if paths:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        nothing = F.lit(None).cast(self._schema).alias("row")
+        return self._spark.range(0).select(nothing).select("row.*").limit(0)
 
 
 class Journal(_VersionedTable):
@@ -133,8 +133,8 @@ class Journal(_VersionedTable):
 
     def read_since(self, first: int) -> DataFrame:
         """What version ``first`` and later ones added."""
-        recent = (version for version in self.versions() if version >= first)
-        return self._scan([path for version in recent for path in self._complete[version].values()])
+        recent = (version for version in self._complete() if version.number >= first)
+        return self._scan([path for version in recent for path in version.parts.values()])
 
 
 class Snapshots(_VersionedTable):
@@ -148,9 +148,6 @@ class Snapshots(_VersionedTable):
 
     def publish(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
         """Replace the periods that have rows, and empty the ``covered`` ones that have none."""
-        folder = self._version_folder(version)
-        with contextlib.suppress(FileExistsError):
-            self._written[folder] = filesystem.OwnFolder(self._spark, folder)
         self._write(version, rows, covered)
         for unused in self.superseded(before=version + 1 - self._GRACE_VERSIONS):
             if unused in self._written:
@@ -162,7 +159,7 @@ class Snapshots(_VersionedTable):
 
     def superseded(self, before: int | None = None) -> list[str]:
         """The folders of the versions that later ones have replaced entirely."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        newest = {period: version for version in versions for period in self._complete[version]}
-        in_use = {*newest.values(), *versions[-1:]}
-        return [self._version_folder(version) for version in versions if version not in in_use]
+        versions = self._complete(before)
+        newest = {period: version.folder for version in versions for period in version.parts}
+        in_use = set(newest.values())
+        return [version.folder for version in versions[:-1] if version.folder not in in_use]

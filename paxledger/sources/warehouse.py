@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxledger.cleaning.rejects import first_failure
+from paxledger.functions.columns import first_failure
 from paxledger.functions.times import utc_month
 from paxledger.schemas import ColumnSpec, TableSpec
 from paxledger.sources import filesystem
@@ -141,14 +141,15 @@ def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort rows into even ranges of ``keys`` that overlap at most at their ends.
 
-    A row's position in its scan breaks ties, so that nulls or copies of one row are spread over
-    as many tasks as they need. Pass rows that come from files without an aggregation or join in
-    between: their positions are the same when a lost task is run again.
+    Ties are broken by a row's content and then by the partition that it comes from, so nulls and
+    even copies of one row spread over as many tasks as they need. Unlike a random number, both are
+    the same when a lost task is run again.
     """
+    ties = {"_content": F.hash(*rows.columns), "_partition": F.spark_partition_id()}
     return (
-        rows.withColumn("_position", F.monotonically_increasing_id())
-        .repartitionByRange(*keys, "_position")
-        .drop("_position")
+        rows.withColumns(ties)
+        .repartitionByRange(*keys, *ties)
+        .drop(*ties)
         .sortWithinPartitions(*keys)
     )
 

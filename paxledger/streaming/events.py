@@ -10,15 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxledger.analytics.legs import (
-    LEG,
-    LEG_SCHEMA,
-    ROUTE,
-    all_known,
-    ignoring_status_case,
-    is_confirmed,
-)
+from paxledger.analytics.legs import LEG, LEG_SCHEMA, ROUTE, ignoring_status_case, is_confirmed
 from paxledger.functions.codes import CANCELLED, CONFIRMED
+from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, MINUTE, micros_between, shifted, utc_date
 from paxledger.operators.joins import broadcast_if_small, narrowed
 from paxledger.operators.timeline import Timeline, along_timelines
@@ -134,7 +128,9 @@ def _new_quick_cancellations(known: DataFrame, delivered: DataFrame) -> DataFram
     )
 
 
-def _extend_sessions(sessions: Snapshots, periods: Periods, events: DataFrame, version: int) -> None:
+def _extend_sessions(
+    sessions: Snapshots, periods: Periods, events: DataFrame, version: int
+) -> None:
     """Merge new events, each a session of its own at first, with their records' stored sessions."""
     reach = periods.of(shifted("event_time", -SESSION_GAP))
     earliest = events.agg(F.min(reach)).first()[0]

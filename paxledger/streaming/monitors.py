@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxledger.analytics.demand import share_within
 from paxledger.cleaning.bookings import check_booking_lines
 from paxledger.functions.codes import CANCELLED, CONFIRMED
+from paxledger.functions.columns import share_within
 from paxledger.functions.times import utc_date
 from paxledger.schemas import BOOKINGS
 from paxledger.sources.inbox import Inbox

@@ -73,7 +73,8 @@ def live_daily_board(
         board.publish(board.next_version(), destinations.daily_board(counts))
 
     bookings = inbox.rows(spark, BOOKINGS.schema)
-    counts = destinations.daily_counts(destinations.reported_rows(bookings, airports, market=market))
+    reported = destinations.reported_rows(bookings, airports, market=market)
+    counts = destinations.daily_counts(reported)
     return LiveResult(inbox.start(counts, publish, checkpoint_in(folder), "complete"), board.read)
 
 

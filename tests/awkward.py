@@ -33,6 +33,7 @@ _AGES = [None, -1, 0, 11, 12, 40, 41, 150, 151]
 _TYPES = ["ADT", "ADT", "adt", "CHD", "Chd", "INF", "ADT ", "", None]
 _PASSENGERS = ["HOT"] * 14 + ["", "é", "\U0001d40b", "￮"] + [f"P{n}" for n in range(24)]
 _DEPARTURES = [at("2019-03-31 00:00"), at("2019-04-09 00:00"), at("2019-05-19 23:00")]
+_RAW_ARRIVALS = ["2019-4-10t0:0:0z", "2019-05-20T23:59:59.999999Z", "2019-05-21T00:00:00Z"]
 _TICK = dt.timedelta(microseconds=1)
 _HOUR = dt.timedelta(hours=1)
 
@@ -41,7 +42,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     legs = [_leg(rng) for _ in range(700)]
     lines = [_line(rng) for _ in range(150)]
-    days = ["20190331", "20190401", "20190410", "20190229", "00010101", "99991231", " 2019041", None]
+    days = ["20190331", "20190401", "20190410", "20190229", "00010101", "99991231", "", None]
     return builders.write_dataset(
         folder,
         airports=_AIRPORTS,
@@ -55,7 +56,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         booking_lines=[
             {
                 "line_id": number,
-                "file_name": rng.choice(["big.json", "big.json", "a b+c%20.json", "_é=:", "x/y", ""]),
+                "file_name": rng.choice(["big", "big", "a b+c%20.json", "_é=:", "x/y", ""]),
                 "received_at": at("2019-05-01 10:00") + rng.choice([0 * _TICK, _TICK, 14 * _HOUR]),
                 "raw_line": line,
             }
@@ -114,7 +115,7 @@ def _event(rng: random.Random, number: int) -> dict:
     def product() -> dict:
         flight = {
             "marketing_airline": rng.choice(["KL", "AF", None]),
-            "operating_airline": rng.choice(["KL"] * 5 + ["KLM", None]),
+            "operating_airline": rng.choice(["KL"] * 5 + ["KLX", None]),
             "flight_number": _or_null(rng, "861"),
             "origin_airport": rng.choice(["AMS"] * 8 + ["AM", None]),
             "destination_airport": rng.choice(["NRT"] * 6 + ["RTM", "AMS", None]),
@@ -150,8 +151,8 @@ def _line(rng: random.Random) -> str:
         return builders.passenger(**{key: or_junk(value) for key, value in values.items()})
 
     def product() -> dict:
-        arrival = rng.choice(["2019-4-10t0:0:0z", "2019-05-20T23:59:59.999999Z", "2019-05-21T00:00:00Z"])
-        flight = builders.product(destinationAirport=rng.choice(_CODES), arrivalDate=arrival)["flight"]
+        code, arrival = rng.choice(_CODES), rng.choice(_RAW_ARRIVALS)
+        flight = builders.product(destinationAirport=code, arrivalDate=arrival)["flight"]
         status = or_junk(rng.choice([*_STATUSES, "WaitingList", "onrequest"]))
         made = builders.product(status, **{key: or_junk(value) for key, value in flight.items()})
         return made | ({"flight": rng.choice([None, "KL861"])} if rng.random() < 0.05 else {})

@@ -117,7 +117,8 @@ def event_line(timestamp: object = "2019-05-01T09:00:00Z", **changes: object) ->
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:

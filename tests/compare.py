@@ -23,7 +23,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the order of delivery, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*([*map(_in_utc, column.to_pylist())] for column in table.columns), strict=True))
+    return list(zip(*(map(_in_utc, column.to_pylist()) for column in table.columns), strict=True))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -19,6 +19,6 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, name, stopping)
         yield

@@ -13,7 +13,7 @@ from paxledger.schemas import AIRPORTS
 from tests.builders import raw_lines
 from tests.compare import assert_same_rows
 
-GOOD = '1,"Hub","Town","Netherlands","AMS","EHAM",52.3,4.76,-11,1,"E","Europe/Amsterdam","airport","User"'
+GOOD = '1,"Hub","Town","Land","AMS","EHAM",52.3,4.76,-11,1,"E","Europe/Amsterdam","airport","User"'
 
 
 def line(**changes):

@@ -70,7 +70,7 @@ ACCEPTED = {
     "other keys": (event_line(remarks="x" * 100_000), [booking()]),
     "escaped key": (GOOD.replace('"uci"', r'"uci"'), [booking()]),
     "earlier key ignored": (f'{{"timestamp": 1, {GOOD[1:]}', [booking()]),
-    "short time": (event_line("2019-5-1t9:0:0.25z"), [booking(event_time="2019-05-01 09:00:00.25")]),
+    "short time": (event_line("2019-5-1t9:0:0.5z"), [booking(event_time="2019-05-01 09:00:00.5")]),
     "numeric id": (with_passenger(uci=12345), [booking(uci="12345")]),
     "empty id": (with_passenger(uci=""), [booking(uci="")]),
     "impossible age": (with_passenger(age=-1), [booking(age=-1)]),
@@ -169,8 +169,9 @@ def test_recovery_returns_just_the_lost_rows(spark):
         with_product("SeatAvailable"),
     ]
     checked = rules.check_with_dictionary_spellings(raw_lines(spark, lines))
+    recovered = rules.recovered_rows(checked, "line_id")
     assert_same_rows(
-        rules.recovered_rows(checked, "line_id").select("line_id", "booking_status", "was_rejected"),
+        recovered.select("line_id", "booking_status", "was_rejected"),
         [(0, "ON_REQUEST", False), (1, "CONFIRMED", True), (3, "SEAT_AVAILABLE", True)],
     )
     assert_same_rows(rejected_lines(checked), [(lines[2], rules.NO_PASSENGERS)])

@@ -36,7 +36,8 @@ def data_dir(request, spark, data_root, tmp_path_factory):
         for _ in range(60_000)
     ]
     rows += [base] * 30_000
-    rows += [booking(uci="", destination_airport="NOZ"), booking(arrival_date=None, departure_date=None)]
+    rows.append(booking(uci="", destination_airport="NOZ"))
+    rows.append(booking(arrival_date=None, departure_date=None))
     return write_dataset(tmp_path_factory.mktemp("crowded"), bookings=rows, airports=AIRPORTS)
 
 
@@ -72,14 +73,15 @@ def test_lead_time_quantiles(spark, data_dir):
     statement = f"""SELECT origin_airport, destination_airport,
         list_sort(list((epoch_us(departure_date) - epoch_us(event_time)) / 86400e6))
         FROM {DATED} GROUP BY ALL"""
-    truth = {(origin, destination): leads for origin, destination, leads in exact(data_dir, statement)}
+    truth = {row[:2]: row[2] for row in exact(data_dir, statement)}
     found = tuples(estimates.approx_lead_time_quantiles(spark, data_dir))
     assert len(found) == len(truth)
     for origin, destination, count, *quantiles in found:
         leads = truth[origin, destination]
         assert count == len(leads) and quantiles == sorted(quantiles)
         for fraction, value in zip((0.1, 0.5, 0.9, 0.99), quantiles, strict=True):
-            assert bisect.bisect_right(leads, value) >= max(1, math.floor((fraction - 0.005) * count))
+            lowest_rank = max(1, math.floor((fraction - 0.005) * count))
+            assert bisect.bisect_right(leads, value) >= lowest_rank
             assert bisect.bisect_left(leads, value) < math.ceil((fraction + 0.005) * count)
 
 

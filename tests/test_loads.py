@@ -8,10 +8,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from paxledger.cleaning.bookings import booking_issues
 from paxledger.functions.times import DateRange
 from paxledger.jobs import loads
 from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_run import run_daily
+from paxledger.jobs.issues import log_issues
 from paxledger.plans.loading import create_warehouse_tables
 from paxledger.schemas import BOOKINGS
 from paxledger.sources import warehouse
@@ -24,6 +26,7 @@ from tests.builders import (
     frame,
     passenger,
     product,
+    raw_lines,
     write_dataset,
     write_lines,
 )
@@ -90,10 +93,10 @@ def test_files_are_sorted_disjoint_and_skippable(spark, set_conf, data_root, tab
         keys = stored.read(list(BOOKINGS.cluster_by))
         order = [(name, "ascending") for name in BOOKINGS.cluster_by]
         assert keys == keys.sort_by(order, null_placement="at_start")
-        statistics = stored.metadata.row_group(0).column(BOOKINGS.names.index("arrival_date")).statistics
+        arrivals = stored.metadata.row_group(0).column(BOOKINGS.names.index("arrival_date"))
         sizes.append(keys.num_rows)
-        if statistics.null_count < keys.num_rows:
-            ranges.append((statistics.min, statistics.max))
+        if arrivals.statistics.null_count < keys.num_rows:
+            ranges.append((arrivals.statistics.min, arrivals.statistics.max))
     assert all(first[1] <= second[0] for first, second in itertools.pairwise(sorted(ranges)))
     assert sum(sizes) == rows.count()
     assert max(sizes) < 1500
@@ -112,7 +115,9 @@ def test_exports_lose_nothing_and_replace_only_themselves(spark, tmp_path):
         loads.export_files(spark, feed, write_lines(tmp_path / "input", texts), *folders)
 
     clean, rejected = loads.read_export(spark, loads.booking_feed(), *folders)
-    row = booking(event_time="0001-01-01 00:00:00.000001", uci=odd["uci"], passenger_type="", age=None)
+    row = booking(
+        event_time="0001-01-01 00:00:00.000001", uci=odd["uci"], passenger_type="", age=None
+    )
     assert tuples(clean) == [tuple(row.values())]
     assert_same_rows(rejected, [("", "Invalid json"), (' "x" ', "Invalid json")])
     clean, rejected = loads.read_export(spark, loads.airport_feed(), *folders)
@@ -120,6 +125,14 @@ def test_exports_lose_nothing_and_replace_only_themselves(spark, tmp_path):
     assert bystander.exists()
 
 
+def test_issues_are_logged_with_their_counts(spark, database):
+    lines = raw_lines(spark, [event_line(passengersList=[passenger(age=200)] * 2)] * 2)
+    for _ in range(2):
+        log_issues(booking_issues(lines, "line_id"), f"{database}.issues")
+    assert spark.table(f"{database}.issues").count() == 4
+    assert tuples(spark.table(f"{database}.issues_counts")) == [("age", "invalid", "kept", 4)]
+
+
 def test_the_daily_run_resumes_after_its_last_finished_load(spark, database, tmp_path):
     def run():
         return run_daily(
@@ -156,7 +169,8 @@ def test_a_backfill_replaces_its_range_only_and_survives_a_stop(spark, table, tm
     untouched = [path for path in files_of(spark, table) if "2019-03" in path or "HIVE" in path]
     arrivals = ["2019-04-20T00:00:00Z", "2019-04-20T00:00:00Z", "2019-04-01T00:00:00Z"]
     line = event_line(productsList=[product(arrivalDate=arrival) for arrival in arrivals])
-    arguments = table, write_lines(tmp_path / "feed", [line]), DateRange.parse("20190410", "20190620")
+    dates = DateRange.parse("20190410", "20190620")
+    arguments = table, write_lines(tmp_path / "feed", [line]), dates
 
     with stopped_at(warehouse, "replace_partition"):
         backfill(spark, *arguments)

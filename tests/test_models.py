@@ -18,6 +18,7 @@ from paxledger.plans import learning
 from paxledger.plans.common_sql import LEG, WITH_TABLES
 from paxledger.plans.dates import TRAINING_CUTOFF
 from paxledger.sources.dataset import bookings_and_airports
+from paxledger.sources.scratch import Stored
 from tests.builders import AIRPORTS, at, booking, write_dataset
 from tests.compare import assert_same_rows, duckdb_over, tuples
 
@@ -36,7 +37,8 @@ def exact(data_dir, statement):
 
 
 def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
-    statement = "SELECT destination_country, local_arrival_date, count(*) FROM reported GROUP BY ALL"
+    statement = """SELECT destination_country, local_arrival_date, count(*)
+        FROM reported GROUP BY ALL"""
     truth = Counter({row[:2]: row[2] for row in exact(data_dir, statement)})
     means = Counter()
     for (country, day), count in truth.items():
@@ -54,11 +56,12 @@ def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
 def test_forecast_finds_trend_season_and_weekday_without_looking_ahead(spark):
     def level(day, phase):
         wave = 1 + 0.3 * math.cos(2 * math.pi * (day.month - phase) / 12)
-        return 500 * wave * (1.4 if day.weekday() == phase else 1) * 1.2 ** ((day - start).days / 364)
+        trend = 1.2 ** ((day - start).days / 364)
+        return 500 * wave * trend * (1.4 if day.weekday() == phase else 1)
 
     start, phases = dt.date(2020, 1, 1), {"North": 1, "South": 6}
     history = [start - dt.timedelta(back) for back in range(1, 731)]
-    rows = [(day, name, round(level(day, phase))) for day in history for name, phase in phases.items()]
+    rows = [(day, name, round(level(day, phases[name]))) for day in history for name in phases]
     rows += [(start, "North", 10**9), (start, "No history", 5)]
     days = DateRange(start, dt.date(2020, 3, 31))
     found = tuples(forecast_daily_passengers(spark.createDataFrame(rows, DAILY_SCHEMA), days))
@@ -99,6 +102,10 @@ def test_cancellation_risk_ignores_a_scored_legs_status_and_later_rows(spark, da
     assert {row[:-1]: row[-1] for row in tuples(changed)} == pytest.approx(risks, abs=1e-6)
 
 
+def median_error(flights):
+    return np.median([abs(actual - predicted) for *_, actual, predicted in flights if actual])
+
+
 def test_durations_are_close(spark, data_dir):
     statement = f"""SELECT operating_airline, origin_airport, destination_airport, departure_date,
             median(minutes) FILTER (minutes > 0 AND minutes <= 1440) AS actual
@@ -110,7 +117,7 @@ def test_durations_are_close(spark, data_dir):
     found = tuples(learning.estimate_missing_arrivals(spark, data_dir))
     assert_same_rows([row[:-1] for row in found], exact(data_dir, statement))
     assert all(0 < predicted < math.inf for *_, predicted in found)
-    assert np.median([abs(actual - predicted) for *_, actual, predicted in found if actual]) <= 15
+    assert median_error(found) <= 15
 
 
 def test_durations_of_routes_that_training_never_saw(spark, data_root):
@@ -118,7 +125,7 @@ def test_durations_of_routes_that_training_never_saw(spark, data_root):
     one_way = F.col("origin_airport") < F.col("destination_airport")
     disjoint = bookings.where(one_way == (F.col("departure_date") < F.lit(CUTOFF)))
     found = tuples(predicted_durations(disjoint, airports, TRAINING_CUTOFF))
-    assert 0 < np.median([abs(actual - predicted) for *_, actual, predicted in found if actual]) <= 15
+    assert 0 < median_error(found) <= 15
 
 
 def test_segments_are_tight(spark, data_dir):
@@ -170,10 +177,10 @@ def test_gravity_model_predicts_an_airline_that_it_never_saw(spark, data_dir):
     primary = one_per_code(airports)
     totals = route_demand.route_totals(route_demand.route_calendar(bookings, primary))
     routes = route_demand.with_gravity_terms(totals, primary)
-    routes = spark.createDataFrame(routes.where(F.col("days") >= route_demand.REGULAR_FROM_DAYS).toArrow())
+    routes = Stored(routes.where(F.col("days") >= route_demand.REGULAR_FROM_DAYS)).rows
     held_out = F.col("operating_airline") == "KL"
     prediction = route_demand.fit_gravity(routes.where(~held_out))
-    actual, predicted = np.array(routes.where(held_out).select("passengers", prediction).collect()).T
+    actual, predicted = np.array(tuples(routes.where(held_out).select("passengers", prediction))).T
 
     def deviance(estimate):
         return (actual * np.log(actual / estimate) - actual + estimate).sum()

@@ -113,17 +113,18 @@ def test_nearest_targets(spark, target_count):
     targets = [("tie-b", (10.0, 20.0)), ("tie-a", (10.0, 20.0))]
     targets = (targets + [(f"t{number}", anywhere()) for number in range(148)])[:target_count]
     corners = [(90.0, 0.0), (-90.0, 0.0), (0.0, 180.0), (10.0, 20.0), (-10.0, -160.0)]
-    places = [(f"p{number}", at) for number, at in enumerate(corners + [anywhere() for _ in range(300)])]
+    places = [(str(at), at) for at in corners + [anywhere() for _ in range(300)]]
     found = nearest_targets(*(spark.createDataFrame(rows, PLACES) for rows in (places, targets)))
-    assert_same_rows(
-        found.select("code", "distance_km", "nearest"),
-        [(code, *min((km(at, to), name) for name, to in targets)) for code, at in places if targets],
-    )
+    expected = [
+        (code, *min((km(at, to), name) for name, to in targets)) for code, at in places if targets
+    ]
+    assert_same_rows(found.select("code", "distance_km", "nearest"), expected)
 
 
 def test_least_labels_prefer_a_long_cheap_path(spark):
     chain = [(f"n{step}", f"n{step + 1}", 1) for step in range(12)]
-    edges = spark.createDataFrame([*chain, ("n0", "n11", 50), ("n5", "n0", 0), ("x", "n1", 1)], EDGES)
+    others = [("n0", "n11", 50), ("n5", "n0", 0), ("unreachable", "n1", 1)]
+    edges = spark.createDataFrame(chain + others, EDGES)
     starts = spark.createDataFrame([("n0", 0), ("alone", 7)], "node string, label bigint")
     assert_same_rows(
         least_labels(starts, edges, lambda label: label + F.col("weight")),

@@ -51,13 +51,16 @@ def test_snapshots_remove_only_old_versions_of_their_own_run(spark, tmp_path):
     for version in range(1, 7):
         table.publish(version, spark.range(version, version + 1))
     assert table.versions() == [0, 3, 4, 5, 6]
-    assert f"{tmp_path}/version=0" in table.superseded()
+    assert table.superseded()[0].startswith(f"{tmp_path}/version-0-")
     assert tuples(table.read()) == [(6,)]
 
 
-def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        filesystem.OwnFolder(spark, str(tmp_path))
+def test_removing_an_own_folder_spares_its_neighbours(spark, tmp_path):
+    folders = [filesystem.OwnFolder(spark, str(tmp_path), "same") for _ in range(2)]
+    for folder in folders:
+        filesystem.make_marker(spark, f"{folder.path}/file")
+    folders[0].remove()
+    assert [filesystem.exists(spark, folder.path) for folder in folders] == [False, True]
 
 
 def test_stored_rows_lie_in_the_shared_folder_until_released(spark):
@@ -119,7 +122,7 @@ def test_an_airport_delivery_is_merged_once(spark, tmp_path):
             (9, "inserted", None),
         ],
     )
-    assert tuples(dimension.rejects.read()) == [(4, "3,cut short", "city is not a string")]
+    assert tuples(dimension.last_rejects()) == [(4, "3,cut short", "city is not a string")]
     merged = tuples(dimension.read())
     dimension.merge_lines(lines)
     assert_same_rows(dimension.read(), merged)

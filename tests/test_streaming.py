@@ -86,7 +86,8 @@ def test_destination_report(spark, run_in_turn, tmp_path):
 def test_daily_board(spark, run_in_turn):
     to_peru = booking(destination_airport="LIM", arrival_date="2019-06-01 12:00")
     airports = frame(spark, "airports", AIRPORTS)
-    board = run_in_turn(reports.live_daily_board, "bookings", [[booking()], [to_peru] * 2], airports)
+    deliveries = [[booking()], [to_peru] * 2]
+    board = run_in_turn(reports.live_daily_board, "bookings", deliveries, airports)
     assert_same_rows(board, [(JUNE_1, "Peru", 2, "Japan", 1)])
 
 
@@ -141,7 +142,7 @@ def test_distinct_events_keep_their_lists(run_in_turn):
 
 def test_quick_cancellations_in_either_order(run_in_turn):
     cancelled = booking(booking_status="Cancelled", event_time="2019-05-01 09:00")
-    times = ["2019-04-30 08:59:59.999999", "2019-04-30 09:00", "2019-05-01 08:00", "2019-05-01 09:00"]
+    times = ["2019-04-30 08:59:59.999999", "2019-04-30 09:00", "2019-05-01", "2019-05-01 09:00"]
     confirmed = [booking(event_time=time) for time in times]
     deliveries = [[cancelled, confirmed[2]], [*confirmed, cancelled]]
     alerts = run_in_turn(events.live_quick_cancellations, "bookings", deliveries, writes=2)
