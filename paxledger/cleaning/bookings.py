@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paxledger.cleaning.rejects import with_error, without_accepted_text
 from paxledger.functions import codes, json_values
-from paxledger.functions.columns import first_failure
+from paxledger.functions.columns import first_failure, looked_up
 from paxledger.functions.json_values import JsonValue
 from paxledger.functions.times import parse_instant
 from paxledger.schemas import BOOKINGS
@@ -312,10 +312,7 @@ def _drop_unusable_elements(events: DataFrame) -> DataFrame:
 
 def _usual_spelling(status: Column) -> Column:
     """The usual form of a status that is spelt as in the dictionary; null for any other."""
-    spellings = F.map_from_arrays(
-        F.lit(list(_DICTIONARY_STATUSES)), F.lit(list(_DICTIONARY_STATUSES.values()))
-    )
-    return F.try_element_at(spellings, F.lower(status))
+    return looked_up(F.lower(status), _DICTIONARY_STATUSES)
 
 
 def _issue(field_name: str, was_sent: Column, effect: Column) -> Column:

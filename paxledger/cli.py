@@ -22,8 +22,9 @@ from paxledger.streaming.ingest import ingest_bookings
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
-# How much of a result is printed when no output file is named.
-_SHOWN_ROWS = 1000
+# How much of a result is printed when no output file is named. A report has 28 rows per country.
+_SHOWN_ROWS = 100
+_SHOWN_REPORT_ROWS = 100_000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,7 +83,8 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         reporting.write_report(report, arguments.output, arguments.limit)
     else:
-        report.drop("row_no").show(arguments.limit or _SHOWN_ROWS, truncate=False)
+        shown = _SHOWN_REPORT_ROWS if arguments.limit is None else arguments.limit
+        report.drop("row_no").show(shown, truncate=False)
 
 
 def _daily_run(spark: SparkSession, arguments: argparse.Namespace) -> None:

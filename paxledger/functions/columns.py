@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def first_failure(checks: Iterable[tuple[Column, str]]) -> Column:
     return F.coalesce(*(F.when(~check.eqNullSafe(True), label) for check, label in checks))
 
 
+def looked_up(key: Column, table: Mapping[str, str]) -> Column:
+    """The table's value for the key, or null."""
+    constant = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
+    return F.try_element_at(constant, key)
+
+
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """Aggregate: the sum over the rows that meet the condition; 0 if none does."""
     amount = F.col(amount) if isinstance(amount, str) else amount

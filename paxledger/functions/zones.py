@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import functools
-import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from paxledger.functions.columns import looked_up
 from paxledger.functions.times import utc_date
 
-# Files that operating systems add to the zone database.
-_NOT_ZONES = {"localtime", "posixrules"}
-# IANA names that Java leaves out, with the zone that has the same rules.
-_JAVA_EQUIVALENTS = {"Factory": "UTC", "ROC": "Asia/Taipei"}
+# IANA names that Java does not list, each with a zone that has the same rules.
+_UNLISTED = {
+    "EST": "Etc/GMT+5",
+    "MST": "Etc/GMT+7",
+    "HST": "Etc/GMT+10",
+    "GMT+0": "UTC",
+    "GMT-0": "UTC",
+    "Factory": "UTC",
+    "ROC": "Asia/Taipei",
+}
 
 
 @functools.cache
 def zone_names() -> tuple[str, ...]:
-    names = tuple(sorted(zoneinfo.available_timezones() - _NOT_ZONES))
-    if not names:
-        raise RuntimeError("no IANA time zone database found; install the tzdata package")
-    return names
+    """The IANA names. They come from Spark's JVM, so none is too new for Spark to know."""
+    java = SparkSession.active()._jvm.java
+    listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    return tuple(sorted(name for name in {*listed, *_UNLISTED} if not name.startswith("SystemV/")))
 
 
 def is_zone_name(text: Column) -> Column:
@@ -31,11 +37,7 @@ def is_zone_name(text: Column) -> Column:
 
 def usable_zone(text: Column) -> Column:
     """The zone to compute local times in, or null where Spark would raise or guess."""
-    zone = text
-    for name, equivalent in _JAVA_EQUIVALENTS.items():
-        zone = F.when(text == name, equivalent).otherwise(zone)
-    probe = F.try_make_timestamp_ltz(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone)
-    return F.when(is_zone_name(text) & probe.isNotNull(), zone)
+    return F.when(is_zone_name(text), F.coalesce(looked_up(text, _UNLISTED), text))
 
 
 def local_date(instant: str, zone: str) -> Column:

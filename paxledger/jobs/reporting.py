@@ -25,10 +25,9 @@ def run_report(
 ) -> DataFrame:
     """The destination report over two catalog tables, for dates written as YYYYMMDD."""
     dates = DateRange.parse(start, end)
-    warehouse.require_table(spark, bookings_table, BOOKINGS)
-    warehouse.require_table(spark, airports_table, AIRPORTS)
-    tables = spark.table(bookings_table), spark.table(airports_table)
-    return destinations.destination_report(*tables, dates, market, latest_status)
+    bookings = warehouse.read_rows(spark, bookings_table, BOOKINGS)
+    airports = warehouse.read_rows(spark, airports_table, AIRPORTS)
+    return destinations.destination_report(bookings, airports, dates, market, latest_status)
 
 
 def write_report(report: DataFrame, path: str, limit: int | None = None) -> None:

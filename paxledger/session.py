@@ -15,7 +15,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative and streaming jobs cycle through more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Adaptive execution describes the plan anew after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,6 +11,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from paxledger.schemas import BOOKING_LINES_SCHEMA
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SUMMARY_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -43,7 +48,7 @@ class Inbox:
     def start(
         self,
         stream: DataFrame,
-        handle_batch: Callable[[DataFrame, int], None],
+        handle_batch: BatchHandler,
         checkpoint: str,
         output_mode: str = "append",
     ) -> StreamingQuery:
@@ -57,6 +62,23 @@ class Inbox:
             .start()
         )
 
+    def start_summary(
+        self, summary: DataFrame, handle_batch: BatchHandler, checkpoint: str, output_mode: str
+    ) -> StreamingQuery:
+        """Like ``start``, for an aggregation that stays small however large its input is.
+
+        Spark would keep a state store for each of the session's shuffle partitions, and commit
+        them all in every batch. A stream copies the settings as it starts, so they are changed
+        for just that moment.
+        """
+        conf = summary.sparkSession.conf
+        usual = conf.get(_PARTITIONS_SETTING)
+        conf.set(_PARTITIONS_SETTING, _SUMMARY_PARTITIONS)
+        try:
+            return self.start(summary, handle_batch, checkpoint, output_mode)
+        finally:
+            conf.set(_PARTITIONS_SETTING, usual)
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default, Spark silently skips a file that is a week older than the newest it has seen.
         reader = spark.readStream.format(self.file_format).options(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from paxledger.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -42,6 +45,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextlib.contextmanager
+def releasing_stored() -> Iterator[None]:
+    """Release whatever the block stores when it ends. A stream cannot wait for the exit."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 class Stored:
     """An intermediate result, written to the shared folder to cut its lineage.
 
@@ -53,6 +64,8 @@ class Stored:
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, shared_folder(spark), "stored")
         self._folder.remove_at_exit()
+        if cleanup := _cleanup.get():
+            cleanup.callback(self.release)
         rows.write.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 

@@ -84,7 +84,10 @@ def declare_table(
     if spark.catalog.tableExists(table):
         return
     location = _default_location(spark, table)
-    has_data = bool(filesystem.list_names(spark, location))
+    entries = filesystem.list_names(spark, location)
+    stored_partitions = {name.partition("=")[0] for name in entries if "=" in name}
+    if stored_partitions - {partition_by}:
+        raise ValueError(f"{location} holds a table with another layout than {table} needs")
     filesystem.make_folder(spark, location)
     clauses = [
         f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({columns}) USING parquet",
@@ -98,17 +101,22 @@ def declare_table(
         pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join(clauses))
-    if partition_by and has_data:
+    if stored_partitions:
         spark.catalog.recoverPartitions(table)
 
 
 def require_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
     """Fail unless the table is in the catalog, or an earlier session has left its folder."""
+    if not spark.catalog.tableExists(table):
+        _earlier_location(spark, table)
+        create_table(spark, table, spec)
+
+
+def read_rows(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
+    """Read a table, in any layout, that has the spec's columns; found as by ``require_table``."""
     if spark.catalog.tableExists(table):
-        return
-    if not filesystem.exists(spark, _default_location(spark, table)):
-        raise MissingTableError(f"table {table} does not exist; create the warehouse tables first")
-    create_table(spark, table, spec)
+        return spark.table(table)
+    return spark.read.schema(spec.schema).parquet(_earlier_location(spark, table))
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -209,6 +217,13 @@ def _default_location(spark: SparkSession, table: str) -> str:
     return f"{home}/{name.lower()}"
 
 
+def _earlier_location(spark: SparkSession, table: str) -> str:
+    location = _default_location(spark, table)
+    if not filesystem.exists(spark, location):
+        raise MissingTableError(f"table {table} does not exist; create the warehouse tables first")
+    return location
+
+
 def _column_definition(column: ColumnSpec) -> str:
     data_type = f"varchar({column.max_length})" if column.max_length else column.data_type
     return f"{column.name} {data_type} COMMENT {sql_text(column.description)}"

@@ -18,7 +18,7 @@ from paxledger.operators.joins import broadcast_if_small, narrowed
 from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKING_EVENTS_SCHEMA, BOOKINGS
 from paxledger.sources.inbox import Inbox
-from paxledger.sources.scratch import cached
+from paxledger.sources.scratch import cached, releasing_stored
 from paxledger.sources.versioned import Journal, Periods, Snapshots
 from paxledger.streaming.live import LiveResult, checkpoint_in
 
@@ -141,7 +141,8 @@ def _extend_sessions(
     singles = events.select(
         "record_id", "event_time", "event_time", F.lit(1), "event_id", "envelope_number"
     )
-    with cached(recent.join(records, "record_id", "left_semi").union(singles)) as pieces:
+    pieces = recent.join(records, "record_id", "left_semi").union(singles)
+    with cached(pieces), releasing_stored():
         touched = periods.touched_by(pieces)
         rewritten = sessions.read(before=version, periods=touched.__contains__)
         others = rewritten.join(records, "record_id", "left_anti")

@@ -44,7 +44,7 @@ def live_line_outcomes(spark: SparkSession, inbox: Inbox, folder: str) -> LiveRe
         )
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
-    query = inbox.start(counts, publish, checkpoint_in(folder), "complete")
+    query = inbox.start_summary(counts, publish, checkpoint_in(folder), "complete")
     return LiveResult(query, outcomes.read)
 
 
@@ -79,4 +79,5 @@ def live_activity(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return LiveResult(inbox.start(counts, upsert, checkpoint_in(folder), "update"), activity.read)
+    query = inbox.start_summary(counts, upsert, checkpoint_in(folder), "update")
+    return LiveResult(query, activity.read)

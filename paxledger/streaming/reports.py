@@ -75,7 +75,8 @@ def live_daily_board(
     bookings = inbox.rows(spark, BOOKINGS.schema)
     reported = destinations.reported_rows(bookings, airports, market=market)
     counts = destinations.daily_counts(reported)
-    return LiveResult(inbox.start(counts, publish, checkpoint_in(folder), "complete"), board.read)
+    query = inbox.start_summary(counts, publish, checkpoint_in(folder), "complete")
+    return LiveResult(query, board.read)
 
 
 def live_daily_arrivals(

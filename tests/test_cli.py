@@ -12,24 +12,41 @@ def run(spark):
     return lambda *words: cli.run(spark, cli.build_parser().parse_args(list(map(str, words))))
 
 
-def test_separate_sessions_share_a_warehouse_folder(spark, run, tmp_path):
-    bookings = write_lines(tmp_path / "bookings.json", [event_line(), event_line()])
-    airports = write_lines(tmp_path / "airports.dat", map(airport_line, AIRPORTS))
-    dates = "--start", "20190501", "--end", "20190531"
-    for command in (
-        ["create-tables"],
-        ["load-airports", airports, "--table", "airports"],
-        ["load-bookings", bookings, "--table", "bookings"],
-        ["report", *dates, "--output", tmp_path / "rows.csv"],
-        ["report", *dates, "--output", tmp_path / "legs.csv", "--latest-status"],
-    ):
-        run(*command, "--warehouse", tmp_path / "warehouse")
-        # Forget the tables, as a new session would. Their files stay.
+@pytest.fixture
+def run_in_new_session(spark, run, tmp_path):
+    """Run a command against a warehouse folder, then forget the tables but for their files."""
+
+    def run_and_forget(*words):
         database = database_in(spark, str(tmp_path / "warehouse"))
-        for name in ("bookings", "airports", "bookings_error", "airports_error"):
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    assert (tmp_path / "rows.csv").read_text().splitlines()[1:] == ["Summer,Saturday,Japan,2"]
-    assert (tmp_path / "legs.csv").read_text().splitlines()[1:] == ["Summer,Saturday,Japan,1"]
+        run(*words, "--warehouse", tmp_path / "warehouse")
+        for table in spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
+            spark.sql(f"DROP TABLE {database}.{table.tableName}")
+
+    return run_and_forget
+
+
+def test_separate_sessions_share_a_warehouse_folder(run_in_new_session, tmp_path):
+    run, dates = run_in_new_session, ("--start", "20190501", "--end", "20190531")
+
+    def report(*options):
+        run("report", *dates, "--output", tmp_path / "report.csv", *options)
+        return (tmp_path / "report.csv").read_text().splitlines()[1:]
+
+    bookings = write_lines(tmp_path / "feed" / "bookings.json", [event_line()] * 2)
+    airports = write_lines(tmp_path / "airports.dat", map(airport_line, AIRPORTS))
+    run("create-tables")
+    run("load-airports", airports, "--table", "airports")
+    assert report() == []
+    run("load-bookings", bookings, "--table", "bookings")
+    assert report("--latest-status") == ["Summer,Saturday,Japan,1"]
+    run("backfill", write_lines(tmp_path / "resent.json", [event_line()] * 3), *dates)
+    assert report() == ["Summer,Saturday,Japan,3"]
+
+    ingest = "ingest", tmp_path / "feed", "--checkpoint", tmp_path / "progress"
+    with pytest.raises(ValueError, match="another layout"):
+        run(*ingest, "--table", "bookings")
+    run(*ingest, "--table", "live")
+    assert report("--bookings-table", "live") == ["Summer,Saturday,Japan,2"]
 
 
 def test_files_are_the_default_sink_and_strictness_an_option(spark, run, tmp_path):

@@ -10,7 +10,7 @@ from paxledger.jobs.daily_arrivals import DailyArrivals
 from paxledger.jobs.merges import AirportDimension, LatestLegs
 from paxledger.schemas import BOOKINGS
 from paxledger.sources import filesystem
-from paxledger.sources.scratch import SHARED_FOLDER_SETTING, Stored, shared_folder
+from paxledger.sources.scratch import SHARED_FOLDER_SETTING, Stored, releasing_stored, shared_folder
 from paxledger.sources.versioned import Journal, Periods, Snapshots
 from tests.builders import AIRPORTS, airport, airport_line, booking, frame, raw_lines
 from tests.compare import assert_same_rows, tuples
@@ -64,12 +64,14 @@ def test_removing_an_own_folder_spares_its_neighbours(spark, tmp_path):
 
 
 def test_stored_rows_lie_in_the_shared_folder_until_released(spark):
-    stored = Stored(spark.range(3))
-    paths = [filesystem.qualified(spark, uri) for uri in stored.rows.inputFiles()]
+    kept = Stored(spark.range(2))
+    with releasing_stored():
+        stored = Stored(spark.range(3))
+        paths = [filesystem.qualified(spark, uri) for uri in stored.rows.inputFiles()]
+        assert stored.rows.count() == 3
     assert all(path.startswith(filesystem.qualified(spark, shared_folder(spark))) for path in paths)
-    assert stored.rows.count() == 3
-    stored.release()
     assert not any(filesystem.exists(spark, path) for path in paths)
+    assert kept.rows.count() == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():

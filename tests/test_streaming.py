@@ -5,8 +5,10 @@ import os
 
 import pytest
 
+from paxledger.schemas import BOOKINGS
 from paxledger.sources import filesystem, warehouse
 from paxledger.sources.inbox import Inbox
+from paxledger.sources.replay import as_inbox
 from paxledger.streaming import events, monitors, reports
 from paxledger.streaming.ingest import load_new_files, loaded_files
 from tests.builders import AIRPORTS, at, booking, deliver, event_line, frame, write_lines
@@ -72,6 +74,34 @@ def test_each_file_is_loaded_once(spark, database, tmp_path):
     )
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
+    for _ in range(files):
+        deliver(tmp_path / "bookings.parquet", "bookings", [booking()] * (120 // files))
+    inbox, sizes = as_inbox(spark, str(tmp_path), "bookings"), []
+    query = inbox.start(
+        inbox.rows(spark, BOOKINGS.schema),
+        lambda batch, _: sizes.append(batch.count()),
+        str(tmp_path / "checkpoint"),
+    )
+    query.awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, 120)
+
+
+def test_a_polling_job_publishes_while_it_runs(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    write_lines(tmp_path / "inbox" / "first.json", ["{"])
+    inbox = Inbox(str(tmp_path / "inbox"), "text", poll_every="1 second")
+    live = monitors.live_line_outcomes(spark, inbox, str(tmp_path / "job"))
+    try:
+        live.query.processAllAvailable()
+        assert_same_rows(live.read().select("outcome", "line_count"), [("Invalid json", 1)])
+        assert live.query.isActive
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    finally:
+        live.query.stop()
+
+
 def test_destination_report(spark, run_in_turn, tmp_path):
     deliveries = [[line(1, event_line())], [line(2, event_line()), line(3, "{")]]
     airports = frame(spark, "airports", AIRPORTS)
