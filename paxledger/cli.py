@@ -16,7 +16,7 @@ from paxledger.jobs.daily_run import run_daily
 from paxledger.plans import all_queries
 from paxledger.session import build_session
 from paxledger.sources import warehouse
-from paxledger.sources.files import keep_timestamp_statistics
+from paxledger.sources.files import timestamp_statistics
 from paxledger.sources.inbox import Inbox
 from paxledger.streaming.ingest import ingest_bookings
 
@@ -119,8 +119,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
     result = all_queries()[arguments.name](spark, arguments.dataset)
     if arguments.output:
-        keep_timestamp_statistics(spark)
-        result.write.parquet(arguments.output)
+        with timestamp_statistics(result):
+            result.write.parquet(arguments.output)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
 

@@ -40,7 +40,6 @@ def backfill(
     content = kept.select(*BOOKINGS.names).union(reloaded.select(*BOOKINGS.names))
 
     staging = filesystem.OwnFolder(spark, staging_root, "run")
-    files.keep_timestamp_statistics(spark)
     content.withColumn(ARRIVAL_MONTH, utc_month("arrival_date")).write.parquet(
         staging.path, partitionBy=ARRIVAL_MONTH
     )

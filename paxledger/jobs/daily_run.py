@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 from paxledger.functions.times import DateRange
@@ -40,6 +42,6 @@ def run_daily(
         loads.load_table(spark, feed, path, table)
         if run_id:
             filesystem.make_marker(spark, marker)
-    report_path = f"{output_folder}/{REPORT_FILE}"
+    report_path = posixpath.join(output_folder, REPORT_FILE)
     reporting.export_report(spark, bookings_table, airports_table, start, end, report_path)
     return report_path

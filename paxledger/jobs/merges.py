@@ -58,7 +58,7 @@ class LatestLegs:
         rivals = delivery.select(*self._names, F.lit(False).alias("is_stored"))
         if version:
             touched = self._periods.touched_by(delivery)
-            stored = narrowed(self.changes.read(periods=touched.__contains__), delivery, LEG)
+            stored = narrowed(self.changes.read(periods=touched), delivery, LEG)
             rivals = rivals.union(stored.select(*self._names, F.lit(True)))
         old, new = F.col("old"), F.col("new")
         replaced = F.when(old.isNotNull(), F.struct(*(f"old.{name}" for name in self._state)))

@@ -115,8 +115,7 @@ def along_timelines(
         return steps(rows, timeline)
     ordinary = steps(rows.where(~key_hash.isin(hot_keys)), timeline)
     hot = Stored(rows.where(key_hash.isin(hot_keys))).rows
-    slice_no = _slice_number(hot, key_hash, timeline.times, rows_per_slice=hot_rows / 4)
-    sliced = _SlicedTimeline(timeline.keys, timeline.times, timeline.ties, slice_no=slice_no)
+    sliced = _sliced(timeline, hot, rows_per_slice=hot_rows / 4)
     return ordinary.union(steps(hot, sliced).select(*ordinary.columns))
 
 
@@ -137,12 +136,14 @@ class _Scan:
 @dataclass(frozen=True, kw_only=True)
 class _SlicedTimeline(Timeline):
     slice_no: Column
+    tasks: int
 
     def _with_scan(self, rows: DataFrame, name: str, scan: _Scan) -> DataFrame:
         # The column stays on the rows, so that consecutive scans share one shuffle.
-        if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", self.slice_no)
+        # Naming the number of tasks keeps Spark from merging slices because they compress well.
         keys = [*self.keys, "_slice"]
+        if "_slice" not in rows.columns:
+            rows = rows.withColumn("_slice", self.slice_no).repartition(self.tasks, *keys)
         totals = rows.groupBy(*keys).agg(scan.total.alias("_carried"))
         carried = scan.across(F.col("_carried"), Window.partitionBy(*self.keys).orderBy("_slice"))
         # One row per slice, so at most _MAX_CUTS + _MAX_HOT_KEYS.
@@ -167,16 +168,14 @@ def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
     return [key for key, _ in hottest.take(_MAX_HOT_KEYS)]
 
 
-def _slice_number(
-    rows: DataFrame, key_hash: Column, times: Sequence[str], rows_per_slice: float
-) -> Column:
-    """A number that never falls along a key's timeline, and rises every so many rows.
+def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timeline:
+    """Cut the timelines at randomly chosen rows.
 
-    It counts the randomly chosen rows, or cuts, that sort at or before a row, by binary search.
+    A row's slice is the number of cuts that sort at or before it, found by binary search.
     """
     types = dict(rows.dtypes)
-    numbers = (F.unix_micros(time) if types[time] == "timestamp" else time for time in times)
-    position = F.array(key_hash, *numbers)
+    times = (F.unix_micros(time) if types[time] == "timestamp" else time for time in timeline.times)
+    position = F.array(F.xxhash64(*timeline.keys), *times)
     chosen = (
         rows.sample(1 / max(rows_per_slice, rows.count() / _MAX_CUTS, 1), _SEED)
         .select(position.alias("position"))
@@ -191,4 +190,8 @@ def _slice_number(
         further = passed + stride
         return F.when(F.get(constant, further - 1) <= position, further).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return _SlicedTimeline(
+        **vars(timeline),
+        slice_no=F.aggregate(F.lit(strides), F.lit(0), advance),
+        tasks=min(len(cuts) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+    )

@@ -1,33 +1,50 @@
-"""Starting a Spark session, and getting code to its executors."""
+"""Starting and configuring a Spark session, and getting code to its executors."""
 
 from __future__ import annotations
 
+import contextlib
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark import SparkConf, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Results never depend on these; the library also runs in a session that has none of them.
+STARTUP_SETTINGS = {
+    # Iterative and streaming jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative and streaming jobs cycle through more generated classes than the default 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution describes the plan anew after every stage, by default at great length.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over ``spark-submit``, which wins over ``DEFAULTS``."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    """Start a session, with ``DEFAULTS`` for what ``settings`` and ``spark-submit`` leave open."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextlib.contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's settings for the length of the block."""
+    usual = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxledger.session import setting
 from paxledger.sources import filesystem
 from paxledger.sources.scratch import shared_folder
 
@@ -79,6 +82,9 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.fillna("").withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
-def keep_timestamp_statistics(spark: SparkSession) -> None:
-    """Have Parquet record timestamp ranges. Spark's default type has none to skip data by."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+def timestamp_statistics(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which Parquet writes of the rows record timestamp ranges to skip data by.
+
+    Spark's default timestamp type has no statistics.
+    """
+    return setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from paxledger.schemas import BOOKING_LINES_SCHEMA
+from paxledger.session import setting
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SUMMARY_PARTITIONS = 4
 
 
@@ -71,13 +71,8 @@ class Inbox:
         them all in every batch. A stream copies the settings as it starts, so they are changed
         for just that moment.
         """
-        conf = summary.sparkSession.conf
-        usual = conf.get(_PARTITIONS_SETTING)
-        conf.set(_PARTITIONS_SETTING, _SUMMARY_PARTITIONS)
-        try:
+        with setting(summary.sparkSession, "spark.sql.shuffle.partitions", _SUMMARY_PARTITIONS):
             return self.start(summary, handle_batch, checkpoint, output_mode)
-        finally:
-            conf.set(_PARTITIONS_SETTING, usual)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default, Spark silently skips a file that is a week older than the newest it has seen.

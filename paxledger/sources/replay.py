@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from paxledger.sources import filesystem
 from paxledger.sources.dataset import read_table, table_path
-from paxledger.sources.files import keep_timestamp_statistics, spread_over_cores
+from paxledger.sources.files import spread_over_cores, timestamp_statistics
 from paxledger.sources.inbox import Inbox
 from paxledger.sources.scratch import new_workspace
 
@@ -45,7 +45,7 @@ def as_inbox(spark: SparkSession, data_dir: str, name: str, batches: int = 3) ->
     files, enough = len(table.inputFiles()), batches * _FILES_PER_BATCH
     if files < enough:
         folder = f"{new_workspace(spark, 'inbox')}/{name}"
-        keep_timestamp_statistics(spark)
-        table.write.option("maxRecordsPerFile", table.count() // enough + 1).parquet(folder)
+        with timestamp_statistics(table):
+            table.write.option("maxRecordsPerFile", table.count() // enough + 1).parquet(folder)
         files = sum(name.startswith("part-") for name in filesystem.list_names(spark, folder))
     return Inbox(folder, files_per_batch=math.ceil(files / batches))

@@ -9,7 +9,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +18,14 @@ from pyspark.sql.types import StructType
 
 from paxledger.functions.times import utc_date
 from paxledger.sources import filesystem
-from paxledger.sources.files import keep_timestamp_statistics
+from paxledger.sources.files import timestamp_statistics
 
 _MARKER = "_COMPLETE"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A period is named by its first day. Rows without a time have a period of their own, None.
 Period = dt.date | None
-PeriodFilter = Callable[[Period], bool]
+PeriodFilter = Collection[Period] | None
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,10 @@ class _VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
+    def periods(self) -> set[Period]:
+        """Every period that has been written."""
+        return {period for version in self._complete() for period in version.parts}
+
     def _complete(self, before: int | None = None) -> list[_Version]:
         names = filesystem.list_names(self._spark, self._folder)
         self._inspected = {name: self._inspected.get(name) or self._inspect(name) for name in names}
@@ -101,19 +105,19 @@ class _VersionedTable:
             return
         folder = filesystem.OwnFolder(self._spark, self._folder, f"version-{version}")
         self._written[folder.path] = folder
-        keep_timestamp_statistics(rows.sparkSession)
         rows = rows.select(*self._schema.names)
         if self._periods:
             # Rebalancing gives a small period one file, and a large one many tasks.
             rows = rows.withColumn("period", self._periods.of()).hint("rebalance", "period")
-        rows.write.parquet(folder.path, partitionBy="period" if self._periods else None)
+        with timestamp_statistics(rows):
+            rows.write.parquet(folder.path, partitionBy="period" if self._periods else None)
         for period in covered:
             filesystem.make_folder(self._spark, f"{folder.path}/period={period or _NULL_FOLDER}")
         filesystem.make_marker(self._spark, f"{folder.path}/{_MARKER}")
 
-    def _parts(self, before: int | None, wanted: PeriodFilter | None) -> list[tuple[Period, str]]:
+    def _parts(self, before: int | None, wanted: PeriodFilter) -> list[tuple[Period, str]]:
         parts = (part for version in self._complete(before) for part in version.parts.items())
-        return [(period, path) for period, path in parts if wanted is None or wanted(period)]
+        return [(period, path) for period, path in parts if wanted is None or period in wanted]
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if paths:
@@ -128,7 +132,7 @@ class Journal(_VersionedTable):
     def append(self, version: int, rows: DataFrame) -> None:
         self._write(version, rows)
 
-    def read(self, before: int | None = None, periods: PeriodFilter | None = None) -> DataFrame:
+    def read(self, before: int | None = None, periods: PeriodFilter = None) -> DataFrame:
         return self._scan([path for _, path in self._parts(before, periods)])
 
     def read_since(self, first: int) -> DataFrame:
@@ -153,7 +157,7 @@ class Snapshots(_VersionedTable):
             if unused in self._written:
                 self._written.pop(unused).remove()
 
-    def read(self, before: int | None = None, periods: PeriodFilter | None = None) -> DataFrame:
+    def read(self, before: int | None = None, periods: PeriodFilter = None) -> DataFrame:
         newest_by_period = dict(self._parts(before, periods))
         return self._scan(newest_by_period.values())
 

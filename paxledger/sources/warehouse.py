@@ -13,14 +13,17 @@ from paxledger.functions.columns import first_failure
 from paxledger.functions.times import utc_month
 from paxledger.schemas import ColumnSpec, TableSpec
 from paxledger.sources import filesystem
-from paxledger.sources.files import keep_timestamp_statistics
+from paxledger.sources.files import timestamp_statistics
 from paxledger.sources.scratch import new_workspace
 
 # Plain Parquet tables keep neither NOT NULL nor a sort order, so both are table properties.
 REQUIRED_PROPERTY = "paxledger.required"
 CLUSTER_PROPERTY = "paxledger.clusterBy"
 
-COLUMN_REPORT_SCHEMA = """
+_MOST_ROWS_PER_FILE = 8_000_000
+_FEWEST_ROWS_PER_TASK = 4_000
+
+_COLUMN_REPORT_SCHEMA = """
     column_name string, ordinal int, is_required boolean, max_length int, cluster_position int,
     stored_values bigint, description string
 """
@@ -35,20 +38,11 @@ def error_table(table: str) -> str:
     return f"{table}_error"
 
 
-def sql_name(table: str) -> str:
-    """A dotted table name, quoted for use in a statement."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in table.split("."))
-
-
-def sql_text(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
-
-
 def database_in(spark: SparkSession, folder: str) -> str:
     """The name of a database whose tables lie in the folder; always the same for one folder."""
     location = filesystem.qualified(spark, folder)
     name = f"paxledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(location)}")
     return name
 
 
@@ -90,15 +84,15 @@ def declare_table(
         raise ValueError(f"{location} holds a table with another layout than {table} needs")
     filesystem.make_folder(spark, location)
     clauses = [
-        f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({columns}) USING parquet",
+        f"CREATE TABLE IF NOT EXISTS {_sql_name(table)} ({columns}) USING parquet",
         # Whatever the session prefers, overwriting must also empty partitions that get no rows.
         "OPTIONS (partitionOverwriteMode 'static')",
-        f"LOCATION {sql_text(location)}",
+        f"LOCATION {_sql_text(location)}",
     ]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({partition_by})")
     if properties:
-        pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
+        pairs = (f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join(clauses))
     if stored_partitions:
@@ -120,7 +114,7 @@ def read_rows(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(table)}")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_name(table)}")
     return details.where(F.col("col_name") == "Location").first()["data_type"]
 
 
@@ -153,10 +147,13 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     even copies of one row spread over as many tasks as they need. Unlike a random number, both are
     the same when a lost task is run again.
     """
+    # Left to itself, Spark would size the ranges by compressed bytes, and merge those of copies.
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(count // _MOST_ROWS_PER_FILE + 1, min(cores, count // _FEWEST_ROWS_PER_TASK))
     ties = {"_content": F.hash(*rows.columns), "_partition": F.spark_partition_id()}
     return (
         rows.withColumns(ties)
-        .repartitionByRange(*keys, *ties)
+        .repartitionByRange(ranges, *keys, *ties)
         .drop(*ties)
         .sortWithinPartitions(*keys)
     )
@@ -164,23 +161,23 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def replace_rows(table: str, rows: DataFrame, spec: TableSpec) -> None:
     """Replace the whole content of an existing table."""
-    keep_timestamp_statistics(rows.sparkSession)
-    laid_out(rows, spec).write.insertInto(table, overwrite=True)
+    _overwrite(table, laid_out(rows, spec))
 
 
 def replace_partition(table: str, rows: DataFrame, column: str, value: object) -> None:
     """Make ``rows``, which may be none, the content of one partition."""
-    keep_timestamp_statistics(rows.sparkSession)
-    target = f"{sql_name(table)} PARTITION ({column} = {sql_text(str(value))})"
-    rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+    target = f"{_sql_name(table)} PARTITION ({column} = {_sql_text(str(value))})"
+    with timestamp_statistics(rows):
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
 
 def create_or_replace(table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-    """Make ``rows`` the content of a table, creating it if need be."""
+    """Make ``rows`` the content of a table, whether it is missing or has other columns."""
     spark = rows.sparkSession
-    keep_timestamp_statistics(spark)
+    if spark.catalog.tableExists(table) and set(spark.table(table).dtypes) != set(rows.dtypes):
+        spark.sql(f"DROP TABLE {_sql_name(table)}")
     declare_table(spark, table, rows.schema.toNullable().toDDL(), partition_by)
-    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    _overwrite(table, rows)
 
 
 def store_clustered(table: str, rows: DataFrame, spec: TableSpec) -> None:
@@ -190,10 +187,10 @@ def store_clustered(table: str, rows: DataFrame, spec: TableSpec) -> None:
 
 def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
     """What the catalog records about each of the spec's columns, and how many values it holds."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_sql_name(table)}").collect())
     required = properties[REQUIRED_PROPERTY].split(",")
     cluster_by = properties[CLUSTER_PROPERTY].split(",")
-    described = {row.col_name: row for row in spark.sql(f"DESCRIBE {sql_name(table)}").collect()}
+    described = {row.col_name: row for row in spark.sql(f"DESCRIBE {_sql_name(table)}").collect()}
     stored = spark.table(table)
 
     def facts(name: str) -> Column:
@@ -206,11 +203,17 @@ def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFr
             F.lit(cluster_by.index(name) + 1 if name in cluster_by else None),
             F.count(name),
             F.lit(described[name].comment),
-        ).cast(f"struct<{COLUMN_REPORT_SCHEMA}>")
+        ).cast(f"struct<{_COLUMN_REPORT_SCHEMA}>")
 
     return stored.agg(F.array(*map(facts, spec.names)).alias("facts")).select(F.inline("facts"))
 
 
+def _overwrite(table: str, rows: DataFrame) -> None:
+    in_table_order = rows.select(*rows.sparkSession.table(table).columns)
+    with timestamp_statistics(rows):
+        in_table_order.write.insertInto(table, overwrite=True)
+
+
 def _default_location(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
@@ -220,10 +223,19 @@ def _default_location(spark: SparkSession, table: str) -> str:
 def _earlier_location(spark: SparkSession, table: str) -> str:
     location = _default_location(spark, table)
     if not filesystem.exists(spark, location):
-        raise MissingTableError(f"table {table} does not exist; create the warehouse tables first")
+        raise MissingTableError(f"no table at {location}; create the warehouse tables first")
     return location
 
 
 def _column_definition(column: ColumnSpec) -> str:
     data_type = f"varchar({column.max_length})" if column.max_length else column.data_type
-    return f"{column.name} {data_type} COMMENT {sql_text(column.description)}"
+    return f"{column.name} {data_type} COMMENT {_sql_text(column.description)}"
+
+
+def _sql_name(table: str) -> str:
+    """A dotted table name, quoted for use in a statement."""
+    return ".".join("`{}`".format(part.replace("`", "``")) for part in table.split("."))
+
+
+def _sql_text(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -63,7 +63,7 @@ def live_quick_cancellations(
         marks.append(batch_id, batch.distinct())
         delivered = marks.read_since(batch_id)
         touched = periods.touched_by(delivered, *around)
-        known = narrowed(marks.read(before=batch_id, periods=touched.__contains__), delivered, LEG)
+        known = narrowed(marks.read(before=batch_id, periods=touched), delivered, LEG)
         alerts.append(batch_id, _new_quick_cancellations(known, delivered))
 
     stream = (
@@ -104,7 +104,7 @@ def live_edit_sessions(
 
 def _unseen(events: DataFrame, journal: Journal, periods: Periods, batch_id: int) -> DataFrame:
     """The events whose id no batch before this one has put into the journal."""
-    stored = journal.read(before=batch_id, periods=periods.touched_by(events).__contains__)
+    stored = journal.read(before=batch_id, periods=periods.touched_by(events))
     ids = narrowed(stored.select("event_id"), events, ["event_id"])
     return events.join(ids, "event_id", "left_anti")
 
@@ -137,14 +137,15 @@ def _extend_sessions(
     if earliest is None:
         return
     records = broadcast_if_small(events.select("record_id").distinct())
-    recent = sessions.read(before=version, periods=lambda period: period >= earliest)
+    in_reach = {period for period in sessions.periods() if period >= earliest}
+    recent = sessions.read(before=version, periods=in_reach)
     singles = events.select(
         "record_id", "event_time", "event_time", F.lit(1), "event_id", "envelope_number"
     )
     pieces = recent.join(records, "record_id", "left_semi").union(singles)
     with cached(pieces), releasing_stored():
         touched = periods.touched_by(pieces)
-        rewritten = sessions.read(before=version, periods=touched.__contains__)
+        rewritten = sessions.read(before=version, periods=touched)
         others = rewritten.join(records, "record_id", "left_anti")
         joined = along_timelines(pieces, Timeline(["record_id"], ["session_start"]), _joined_up)
         sessions.publish(version, others.unionByName(joined), covered=touched)

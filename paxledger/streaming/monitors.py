@@ -62,7 +62,7 @@ def live_activity(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            stored = activity.read(periods=periods.touched_by(changed).__contains__)
+            stored = activity.read(periods=periods.touched_by(changed))
             merged = stored.join(changed, keys, "left_anti").unionByName(changed)
             activity.publish(activity.next_version(), merged)
 

@@ -81,9 +81,9 @@ def test_a_load_replaces_both_tables_even_after_a_stop(spark, set_conf, table, t
     assert tuples(spark.table(f"{table}_error")) == [("", "Invalid json")]
 
 
-def test_files_are_sorted_disjoint_and_skippable(spark, set_conf, data_root, table):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    copies = frame(spark, "bookings", [booking()] * 3000)
+def test_files_are_sorted_disjoint_and_skippable(spark, monkeypatch, data_root, table):
+    monkeypatch.setattr(warehouse, "_MOST_ROWS_PER_FILE", 800)
+    copies = frame(spark, "bookings", [booking()] * 3000).repartition(10)
     rows = read_table(spark, f"{data_root}/sf0.001", "bookings").union(copies)
     warehouse.replace_rows(table, rows, BOOKINGS)
 
@@ -181,3 +181,19 @@ def test_a_backfill_replaces_its_range_only_and_survives_a_stop(spark, table, tm
         found = sorted(row.uci for row in spark.table(table).collect())
         assert found == ["P1", "P1", "after", "before", "march", "undated"]
     assert len(untouched) == 2 and set(untouched) <= set(files_of(spark, table))
+
+
+def test_a_full_load_voids_a_stopped_backfill(spark, table, tmp_path):
+    feed = write_lines(tmp_path / "feed", [event_line()])
+    with stopped_at(warehouse, "replace_partition"):
+        backfill(spark, table, feed, DateRange.parse("20190501", "20190531"))
+    warehouse.replace_rows(table, frame(spark, "bookings", [booking(uci="reloaded")]), BOOKINGS)
+    backfill(spark, table, feed, DateRange.parse("20190101", "20190131"))
+    assert [row.uci for row in spark.table(table).collect()] == ["reloaded"]
+
+
+def test_an_error_table_takes_the_columns_of_the_last_run(spark, table):
+    checked = loads.booking_feed().check(raw_lines(spark, [event_line(), "{"]))
+    loads.quarantine(checked, table)
+    loads.quarantine(checked, table, "line_id")
+    assert tuples(spark.table(f"{table}_error")) == [(1, "{", "Invalid json")]

@@ -42,7 +42,7 @@ def test_snapshots_replace_and_empty_single_periods(spark, tmp_path):
     update = frame(spark, "bookings", [booking(uci="new", arrival_date="2019-05-01 23:00")])
     table.publish(1, update, covered=[dt.date(2019, 5, 2)])
     assert ids(table.read()) == ["kept", "new"]
-    assert ids(table.read(before=1, periods=bool)) == ["emptied", "replaced"]
+    assert ids(table.read(before=1, periods=table.periods() - {None})) == ["emptied", "replaced"]
 
 
 def test_snapshots_remove_only_old_versions_of_their_own_run(spark, tmp_path):
