@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import with_distance
@@ -35,17 +35,20 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
             accepted & (micros_between("event_time", "received_at") > LATE_AFTER)
         ),
     }
-    per_text_and_day = (
+    # One shuffle serves two groupings: a day's row has its tallies, and a text's row its first day.
+    groups = (
         check_booking_lines(digested)
-        .groupBy("digest", utc_date("received_at").alias("received_day"))
-        .agg(F.min("line_id").alias("line_id"), *(tallies[name].alias(name) for name in tallies))
+        .withColumn("day", utc_date("received_at"))
+        .groupingSets([["day"], ["digest"]], "day", "digest")
+        .agg(
+            F.min_by(utc_date("received_at"), "line_id").alias("received_day"),
+            *(tally.alias(name) for name, tally in tallies.items()),
+        )
     )
-    # However often a text is sent, it has at most one row per day here.
-    is_first = F.col("line_id") == F.min("line_id").over(Window.partitionBy("digest"))
+    day_tallies = (sum_if(F.col("digest").isNull(), name).alias(name) for name in tallies)
     return (
-        per_text_and_day.withColumn("is_first", is_first)
-        .groupBy("received_day")
-        .agg(F.count_if("is_first").alias("firsts"), *(F.sum(name).alias(name) for name in tallies))
+        groups.groupBy("received_day")
+        .agg(F.count("digest").alias("firsts"), *day_tallies)
         .select(
             "received_day",
             "line_count",

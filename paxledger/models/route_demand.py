@@ -57,7 +57,7 @@ def new_route_demand(
     described = Stored(with_gravity_terms(routes.unionByName(unflown), primary)).rows
     (days,) = traffic.agg(F.datediff(F.max("last_day"), F.min("first_day")) + 1).first()
     years = (days or 1) / _DAYS_PER_YEAR
-    yearly = fit_gravity(described.where(F.col("days") >= REGULAR_FROM_DAYS)) / years
+    yearly = fit_gravity(described.where("teaches")) / years
     return (
         described.where(F.col("passengers") == 0)
         .join(_calendar_shares(traffic), "destination_country")
@@ -100,7 +100,11 @@ def route_totals(calendar: DataFrame) -> DataFrame:
 
 
 def with_gravity_terms(routes: DataFrame, primary: DataFrame) -> DataFrame:
-    """Add the model's inputs as the array ``terms``. The windows hold one row per route."""
+    """Add the model's inputs as the array ``terms``. The windows hold one row per route.
+
+    A route ``teaches`` if it is a regular service that leads away from its airline's stronger end,
+    as a new route from a base would.
+    """
 
     def others(*shared: str) -> Column:
         return F.log1p(F.sum("passengers").over(Window.partitionBy(*shared)) - F.col("passengers"))
@@ -108,16 +112,18 @@ def with_gravity_terms(routes: DataFrame, primary: DataFrame) -> DataFrame:
     for role in ("origin", "destination"):
         routes = join_airport(routes, primary, role, "country", "position")
     km = great_circle_km(F.col("origin_position"), F.col("destination_position"))
+    strength = others("operating_airline", "origin_airport")
+    is_domestic = F.col("origin_country") == F.col("destination_country")
     terms = F.array(
-        others("operating_airline", "origin_airport"),
-        others("operating_airline", "destination_airport"),
-        others("origin_airport"),
+        strength,
         others("destination_airport"),
         others(*ROUTE),
         F.log1p(km),
-        (F.col("origin_country") == F.col("destination_country")).cast("double"),
+        is_domestic.cast("double"),
     )
-    return routes.withColumns({"distance_km": km, "terms": terms})
+    is_outbound = strength > others("operating_airline", "destination_airport")
+    teaches = is_outbound & (F.col("days") >= REGULAR_FROM_DAYS)
+    return routes.withColumns({"distance_km": km, "terms": terms, "teaches": teaches})
 
 
 def fit_gravity(routes: DataFrame) -> Column:

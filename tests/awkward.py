@@ -32,7 +32,7 @@ _AIRLINES = ["KL", "KL", "KL", "AF", "kl"]
 _AGES = [None, -1, 0, 11, 12, 40, 41, 150, 151]
 _TYPES = ["ADT", "ADT", "adt", "CHD", "Chd", "INF", "ADT ", "", None]
 _PASSENGERS = ["HOT"] * 14 + ["", "é", "\U0001d40b", "￮"] + [f"P{n}" for n in range(24)]
-_DEPARTURES = [at("2019-03-31 00:00"), at("2019-04-09 00:00"), at("2019-05-19 23:00")]
+_DEPARTURES = [at("2019-03-31"), at("2019-04-09"), at("2019-05-19 23:00"), at("2019-09-30")]
 _RAW_ARRIVALS = ["2019-4-10t0:0:0z", "2019-05-20T23:59:59.999999Z", "2019-05-21T00:00:00Z"]
 _TICK = dt.timedelta(microseconds=1)
 _HOUR = dt.timedelta(hours=1)
@@ -40,13 +40,13 @@ _HOUR = dt.timedelta(hours=1)
 
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
-    legs = [_leg(rng) for _ in range(700)]
+    legs = [_leg(rng) for _ in range(900)]
     lines = [_line(rng) for _ in range(150)]
     days = ["20190331", "20190401", "20190410", "20190229", "00010101", "99991231", "", None]
     return builders.write_dataset(
         folder,
         airports=_AIRPORTS,
-        bookings=_with_copies(rng, [_booking(rng, rng.choice(legs)) for _ in range(1500)]),
+        bookings=_with_copies(rng, [_booking(rng, rng.choice(legs)) for _ in range(2000)]),
         booking_updates=[
             _booking(rng, rng.choice([_leg(rng), *legs[:3], rng.choice(legs)]))
             | {"batch_no": rng.choice([1, 5])}

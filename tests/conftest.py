@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -8,6 +9,13 @@ from pyspark.sql import SparkSession
 
 from paxledger.session import build_session
 from paxledger.sources.warehouse import scratch_database
+from tests.awkward import write_awkward_dataset
+
+# The tests are thousands of tiny jobs, and every local file that they write forks a chmod.
+LINUX_JVM_OPTIONS = (
+    "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -17,9 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.maxPlanStringLength": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to expose anything that depends on it.
@@ -35,6 +44,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return scratch_database(spark)

@@ -19,11 +19,13 @@ DATED = """(SELECT * FROM bookings WHERE booking_status = 'CONFIRMED'
     AND departure_date IS NOT NULL AND origin_airport || destination_airport IS NOT NULL)"""
 
 
-@pytest.fixture(scope="module", params=["given", "crowded"])
-def data_dir(request, spark, data_root, tmp_path_factory):
-    """The given data, and rows that overflow every sketch, a third of them copies of one."""
+@pytest.fixture(scope="module", params=["given", "awkward", "crowded"])
+def data_dir(request, spark, data_root, awkward_data, tmp_path_factory):
+    """Crowded rows overflow every sketch, and a third of them are copies of one."""
     if request.param == "given":
         return f"{data_root}/sf0.1"
+    if request.param == "awkward":
+        return awkward_data
     rng, base = random.Random(1), booking()
     rows = [
         base

@@ -36,18 +36,97 @@ def exact(data_dir, statement):
     return tuples(duckdb_over(data_dir).sql(f"{WITH_TABLES} {statement}").to_arrow_table())
 
 
-def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
+def checked_forecasts(spark, data_dir):
+    """The forecasts and the true daily counts, once all that is exact about them is verified."""
     statement = """SELECT destination_country, local_arrival_date, count(*)
         FROM reported GROUP BY ALL"""
     truth = Counter({row[:2]: row[2] for row in exact(data_dir, statement)})
+    found = tuples(learning.forecast_country_demand(spark, data_dir))
+    assert len(found) == 91 * len({country for country, day in truth if day.year < 2020})
+    for country, day, actual, forecast in found:
+        assert actual == truth[country, day] and 0 <= forecast < math.inf
+    return found, truth
+
+
+def checked_risks(spark, data_dir):
+    """The scored legs, and the share of earlier legs that were cancelled."""
+    statement = f"""SELECT {LEG}, first(status ORDER BY event_time DESC) = 'CANCELLED'
+        FROM status_observations WHERE departure_date IS NOT NULL GROUP BY ALL"""
+    legs = exact(data_dir, statement)
+    found = learning.predict_cancellations(spark, data_dir).toArrow()
+    assert_same_rows([row[:-1] for row in tuples(found)], [leg for leg in legs if leg[4] >= CUTOFF])
+    assert all(0 <= risk <= 1 for risk in found["cancel_probability"].to_pylist())
+    return found.to_pandas(), np.mean([leg[-1] for leg in legs if leg[4] < CUTOFF])
+
+
+def checked_durations(spark, data_dir):
+    statement = f"""SELECT operating_airline, origin_airport, destination_airport, departure_date,
+            median(minutes) FILTER (minutes > 0 AND minutes <= 1440) AS actual
+        FROM (SELECT *, (epoch_us(arrival_date) - epoch_us(departure_date)) / 60e6 AS minutes
+              FROM bookings)
+        JOIN places o ON o.iata = origin_airport JOIN places d ON d.iata = destination_airport
+        WHERE o.iata <> d.iata AND departure_date IS NOT NULL
+        GROUP BY ALL HAVING actual IS NULL OR NOT {IS_EARLIER}"""
+    found = tuples(learning.estimate_missing_arrivals(spark, data_dir))
+    assert_same_rows([row[:-1] for row in found], exact(data_dir, statement))
+    assert all(0 < predicted < math.inf for *_, predicted in found)
+    return found
+
+
+def checked_segments(spark, data_dir):
+    statement = """SELECT uci, avg(age),
+            avg(greatest(epoch_us(departure_date) - epoch_us(event_time), 0) / 86400e6),
+            count(DISTINCT departure_date)
+        FROM (SELECT DISTINCT * FROM bookings) WHERE booking_status = 'CONFIRMED'
+            AND departure_date IS NOT NULL AND age BETWEEN 0 AND 150 GROUP BY uci"""
+    found = tuples(learning.traveller_segments(spark, data_dir))
+    assert_same_rows([row[:-1] for row in found], exact(data_dir, statement))
+    assert {segment for *_, segment in found} == {1, 2, 3, 4, 5}
+    return found
+
+
+def checked_suggestions(spark, data_dir):
+    """How many travellers later flew to a suggested country, and to one of the most popular."""
+    statement = f"""SELECT DISTINCT uci, country, {IS_EARLIER} FROM bookings
+        JOIN places ON iata = destination_airport
+        WHERE booking_status = 'CONFIRMED' AND departure_date IS NOT NULL"""
+    earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
+    for uci, country, is_earlier in exact(data_dir, statement):
+        (earlier if is_earlier else later)[uci].add(country)
+    popularity = Counter(country for countries in earlier.values() for country in countries)
+    popular = sorted(popularity, key=lambda country: (-popularity[country], country))
+    for uci, *suggestion in sorted(tuples(learning.recommend_destinations(spark, data_dir))):
+        suggested[uci].append(suggestion)
+
+    assert set(suggested) <= set(earlier)
+    hits = baseline_hits = 0
+    for uci, visited in earlier.items():
+        remaining = [country for country in popular if country not in visited]
+        countries = {country for _, country, _ in suggested[uci]}
+        scores = [score for *_, score in suggested[uci]]
+        assert [number for number, *_ in suggested[uci]] == [1, 2, 3][: len(remaining)]
+        assert len(countries) == len(scores) and countries <= set(remaining)
+        assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
+        hits += bool(countries & later[uci])
+        baseline_hits += bool(set(remaining[:3]) & later[uci])
+    return hits, baseline_hits
+
+
+@pytest.mark.parametrize(
+    "check",
+    [checked_forecasts, checked_risks, checked_durations, checked_segments, checked_suggestions],
+)
+def test_awkward_rows(spark, awkward_data, check):
+    check(spark, awkward_data)
+
+
+def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
+    found, truth = checked_forecasts(spark, data_dir)
     means = Counter()
     for (country, day), count in truth.items():
         means[country] += count / 365 * (day.year == 2019)
-    found = tuples(learning.forecast_country_demand(spark, data_dir))
-    assert len(found) == 91 * len({country for country, day in truth if day.year < 2020})
     errors = np.zeros(3)
     for country, day, actual, forecast in found:
-        assert actual == truth[country, day] and 0 <= forecast < math.inf
         last_year = truth[country, day - dt.timedelta(364)]
         errors += (actual - np.array([forecast, last_year, means[country]])) ** 2
     assert errors[0] < min(errors[1:])
@@ -71,18 +150,10 @@ def test_forecast_finds_trend_season_and_weekday_without_looking_ahead(spark):
 
 
 def test_cancellation_risk_ranks_and_calibrates(spark, data_dir):
-    legs = exact(
-        data_dir,
-        f"""SELECT {LEG}, first(status ORDER BY event_time DESC) = 'CANCELLED'
-        FROM status_observations WHERE departure_date IS NOT NULL GROUP BY ALL""",
-    )
-    found = learning.predict_cancellations(spark, data_dir).toArrow()
-    assert_same_rows([row[:-1] for row in tuples(found)], [leg for leg in legs if leg[4] >= CUTOFF])
-    scores = found.to_pandas()
+    scores, base_rate = checked_risks(spark, data_dir)
     outcome, risk = scores.cancelled, scores.cancel_probability
     area = (risk.rank()[outcome].mean() - (outcome.sum() + 1) / 2) / (~outcome).sum()
-    base_rate = np.mean([leg[-1] for leg in legs if leg[4] < CUTOFF])
-    assert risk.between(0, 1).all() and area >= 0.66
+    assert area >= 0.66
     assert ((risk - outcome) ** 2).mean() < ((base_rate - outcome) ** 2).mean()
 
 
@@ -107,17 +178,7 @@ def median_error(flights):
 
 
 def test_durations_are_close(spark, data_dir):
-    statement = f"""SELECT operating_airline, origin_airport, destination_airport, departure_date,
-            median(minutes) FILTER (minutes > 0 AND minutes <= 1440) AS actual
-        FROM (SELECT *, (epoch_us(arrival_date) - epoch_us(departure_date)) / 60e6 AS minutes
-              FROM bookings)
-        JOIN places o ON o.iata = origin_airport JOIN places d ON d.iata = destination_airport
-        WHERE o.iata <> d.iata AND departure_date IS NOT NULL
-        GROUP BY ALL HAVING actual IS NULL OR NOT {IS_EARLIER}"""
-    found = tuples(learning.estimate_missing_arrivals(spark, data_dir))
-    assert_same_rows([row[:-1] for row in found], exact(data_dir, statement))
-    assert all(0 < predicted < math.inf for *_, predicted in found)
-    assert median_error(found) <= 15
+    assert median_error(checked_durations(spark, data_dir)) <= 15
 
 
 def test_durations_of_routes_that_training_never_saw(spark, data_root):
@@ -129,17 +190,10 @@ def test_durations_of_routes_that_training_never_saw(spark, data_root):
 
 
 def test_segments_are_tight(spark, data_dir):
-    statement = """SELECT uci, avg(age),
-            avg(greatest(epoch_us(departure_date) - epoch_us(event_time), 0) / 86400e6),
-            count(DISTINCT departure_date)
-        FROM (SELECT DISTINCT * FROM bookings) WHERE booking_status = 'CONFIRMED'
-            AND departure_date IS NOT NULL AND age BETWEEN 0 AND 150 GROUP BY uci"""
-    found = tuples(learning.traveller_segments(spark, data_dir))
-    assert_same_rows([row[:-1] for row in found], exact(data_dir, statement))
+    found = checked_segments(spark, data_dir)
     ages, leads, flights, segments = np.array([row[1:] for row in found]).T
     points = np.column_stack([ages, np.log1p(leads), np.log(flights)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
-    assert set(segments) == {1, 2, 3, 4, 5}
     centres = np.array([points[segments == number].mean(axis=0) for number in range(1, 6)])
     squares = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (squares.argmin(axis=1) + 1 == segments).mean() >= 0.97
@@ -147,40 +201,21 @@ def test_segments_are_tight(spark, data_dir):
 
 
 def test_suggestions_beat_popularity(spark, data_dir):
-    statement = f"""SELECT DISTINCT uci, country, {IS_EARLIER} FROM bookings
-        JOIN places ON iata = destination_airport
-        WHERE booking_status = 'CONFIRMED' AND departure_date IS NOT NULL"""
-    earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    for uci, country, is_earlier in exact(data_dir, statement):
-        (earlier if is_earlier else later)[uci].add(country)
-    popularity = Counter(country for countries in earlier.values() for country in countries)
-    popular = sorted(popularity, key=lambda country: (-popularity[country], country))
-    for uci, *suggestion in sorted(tuples(learning.recommend_destinations(spark, data_dir))):
-        suggested[uci].append(suggestion)
-
-    assert set(suggested) <= set(earlier)
-    hits = baseline_hits = 0
-    for uci, visited in earlier.items():
-        remaining = [country for country in popular if country not in visited]
-        countries = {country for _, country, _ in suggested[uci]}
-        scores = [score for *_, score in suggested[uci]]
-        assert [number for number, *_ in suggested[uci]] == [1, 2, 3][: len(remaining)]
-        assert len(countries) == len(scores) and countries <= set(remaining)
-        assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
-        hits += bool(countries & later[uci])
-        baseline_hits += bool(set(remaining[:3]) & later[uci])
+    hits, baseline_hits = checked_suggestions(spark, data_dir)
     assert hits > baseline_hits
 
 
-def test_gravity_model_predicts_an_airline_that_it_never_saw(spark, data_dir):
+def test_gravity_model_predicts_routes_that_it_never_saw(spark, data_dir):
     bookings, airports = bookings_and_airports(spark, data_dir)
     primary = one_per_code(airports)
     totals = route_demand.route_totals(route_demand.route_calendar(bookings, primary))
-    routes = route_demand.with_gravity_terms(totals, primary)
-    routes = Stored(routes.where(F.col("days") >= route_demand.REGULAR_FROM_DAYS)).rows
-    held_out = F.col("operating_airline") == "KL"
-    prediction = route_demand.fit_gravity(routes.where(~held_out))
-    actual, predicted = np.array(tuples(routes.where(held_out).select("passengers", prediction))).T
+    routes = Stored(route_demand.with_gravity_terms(totals, primary).where("teaches")).rows
+    first_half, pairs = F.col("destination_airport") < "N", []
+    for held_out in (first_half, ~first_half):
+        prediction = route_demand.fit_gravity(routes.where(~held_out))
+        own = routes.where(held_out & (F.col("operating_airline") == "KL"))
+        pairs += tuples(own.select("passengers", prediction))
+    actual, predicted = np.array(pairs).T
 
     def deviance(estimate):
         return (actual * np.log(actual / estimate) - actual + estimate).sum()

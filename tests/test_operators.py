@@ -24,6 +24,11 @@ EDGES = "source string, target string, weight bigint"
 PLACES = "code string, position struct<latitude: double, longitude: double>"
 
 
+@pytest.fixture(params=["given", "awkward"])
+def data_dir(request, data_root, awkward_data):
+    return f"{data_root}/sf0.01" if request.param == "given" else awkward_data
+
+
 def routes_of(data_dir):
     statement = """SELECT origin_airport, destination_airport, count(*) FROM bookings
         WHERE booking_status = 'CONFIRMED' AND origin_airport <> destination_airport GROUP BY ALL"""
@@ -171,9 +176,9 @@ def test_pagerank_with_sinks_and_cycles(spark, edges):
     assert_is_pagerank(dict(pagerank(spark.createDataFrame(edges, EDGES)).collect()), edges)
 
 
-def test_airport_importance(spark, data_root):
-    routes = routes_of(f"{data_root}/sf0.01")
-    found = airport_importance(spark, f"{data_root}/sf0.01").collect()
+def test_airport_importance(spark, data_dir):
+    routes = routes_of(data_dir)
+    found = airport_importance(spark, data_dir).collect()
     assert_is_pagerank({row.airport_code: row.importance for row in found}, routes)
     for code, _, inbound, outbound in found:
         assert inbound == sum(weight for _, target, weight in routes if target == code)
@@ -218,6 +223,6 @@ def test_communities_of_a_random_graph(spark):
     assert_locally_best_communities(found, edges)
 
 
-def test_airport_communities(spark, data_root):
-    found = airport_communities(spark, f"{data_root}/sf0.01").collect()
-    assert_locally_best_communities(found, routes_of(f"{data_root}/sf0.01"))
+def test_airport_communities(spark, data_dir):
+    found = airport_communities(spark, data_dir).collect()
+    assert_locally_best_communities(found, routes_of(data_dir))

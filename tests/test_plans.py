@@ -14,6 +14,7 @@ from paxledger.sources.dataset import read_table
 
 @pytest.fixture(autouse=True)
 def full_plan_text(set_conf):
+    set_conf("spark.sql.maxPlanStringLength", 10**7)
     set_conf("spark.sql.maxMetadataStringLength", 2000)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 

@@ -5,18 +5,12 @@ import pytest
 from paxledger.operators.joins import BROADCAST_BYTES_SETTING
 from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING
 from paxledger.plans import all_queries, duckdb_sql
-from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if duckdb_sql(query)]
 
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
@@ -30,6 +24,9 @@ def test_matches_sql_on_awkward_rows_with_sliced_keys_and_no_broadcasts(
     set_conf(HOT_KEY_ROWS_SETTING, 6)
     set_conf(BROADCAST_BYTES_SETTING, -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Adaptive execution would merge so few rows into one partition, and hide what needs several.
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", 3)
     assert_matches_sql(QUERIES[name](spark, awkward_data), duckdb_sql(QUERIES[name]), awkward_data)
 
 
