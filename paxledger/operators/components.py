@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxledger.operators.disjoint_sets import DisjointSets
+from paxledger.operators.joins import join_group_facts
+from paxledger.session import ship_with_tasks
 from paxledger.sources.scratch import Stored
 
+ship_with_tasks(__name__)
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, last_links: int = 200_000) -> DataFrame:
     """Label each ``node`` of the undirected links ``(node, other)`` with its ``component``.
 
     A component is named after its least node, and ``size`` counts its nodes. A link from a node to
@@ -16,30 +23,31 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass merges every node into a randomly favoured one nearby. That shrinks the graph by a
     constant factor, so the passes are logarithmic in the size of a component, even if it is one
-    long chain. Neighbourhoods are only ever aggregated, and the joins run between stored tables,
-    where adaptive execution splits a node with very many links.
+    long chain. Once a pass leaves ``last_links`` links or fewer, one task closes them by
+    union-find. Neighbourhoods are only ever aggregated, and the rows of a dominant node or
+    component are never shuffled to one place.
     """
     graph = Stored(_simplified(links))
     passes: list[Stored] = []
-    while not graph.rows.isEmpty():
+    while True:
         passes.append(Stored(_merge_targets(graph.rows, salt=len(passes))))
         contracted = _renamed(_renamed(graph.rows, "node", passes[-1]), "other", passes[-1])
         graph = graph.replaced_by(_simplified(contracted))
-    if not passes:
-        return graph.rows.toDF("node", "component").withColumn("size", F.lit(0).cast("bigint"))
+        if (remaining := graph.rows.count()) <= last_links:
+            break
+    if remaining:
+        passes.append(Stored(_closed(graph.rows)))
     graph.release()
 
     # Follow the merges from the last pass, which is the smallest, back to the first.
-    roots = passes[-1].rows
-    for earlier in reversed(passes[:-1]):
-        roots = _followed(earlier.rows, roots)
-    members = Stored(roots)
-    for merges in passes:
-        merges.release()
-    summaries = members.rows.groupBy("into").agg(
+    roots = passes.pop()
+    for earlier in reversed(passes):
+        roots = _followed(earlier, roots)
+    summaries = roots.rows.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.rows.join(Stored(summaries).rows, "into").drop("into")
+    labelled = join_group_facts(roots.rows, Stored(summaries).rows, "into", "size")
+    return labelled.select("node", "component", "size")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -56,15 +64,43 @@ def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
     return (
         links.select(F.explode(F.array("node", "other")).alias("end"), F.least(*ends).alias("best"))
         .groupBy(F.col("end").alias("node"))
-        .agg(F.min("best")["into"].alias("into"))
+        .agg(F.min("best")["into"].alias("into"), F.count("*").alias("degree"))
     )
 
 
 def _renamed(links: DataFrame, end: str, merges: Stored) -> DataFrame:
-    joined = links.join(merges.rows.withColumnRenamed("node", end), end)
-    return joined.drop(end).withColumnRenamed("into", end)
+    joined = join_group_facts(links, merges.rows.withColumnRenamed("node", end), end, "degree")
+    return joined.drop(end, "degree").withColumnRenamed("into", end)
+
+
+def _followed(merges: Stored, onward: Stored) -> Stored:
+    """The merges, carried on to where their targets end up. Both inputs are released."""
+    sizes = merges.rows.groupBy("into").agg(F.count("*").alias("size"))
+    further = onward.rows.select(F.col("node").alias("into"), F.col("into").alias("further"))
+    targets = onward.replaced_by(sizes.join(further, "into", "left"))
+    joined = join_group_facts(merges.rows, targets.rows, "into", "size")
+    followed = merges.replaced_by(joined.select("node", F.coalesce("further", "into").alias("into")))
+    targets.release()
+    return followed
+
+
+def _closed(links: DataFrame) -> DataFrame:
+    """Merge each component of a small graph ``into`` one of its nodes."""
+    names = [F.to_json(F.array(end)).alias(f"{end}_name") for end in ("node", "other")]
+    return (
+        links.select("node", "other", *names)
+        .groupBy()
+        .applyInArrow(_link_to_roots, links.schema)
+        .toDF("node", "into")
+    )
 
 
-def _followed(merges: DataFrame, onward: DataFrame) -> DataFrame:
-    joined = merges.join(onward.toDF("into", "further"), "into", "left")
-    return joined.select("node", F.coalesce("further", "into").alias("into"))
+def _link_to_roots(links: pa.Table) -> pa.Table:
+    nodes = pa.chunked_array(links["node"].chunks + links["other"].chunks)
+    names = pa.concat_arrays(links["node_name"].chunks + links["other_name"].chunks)
+    numbers = names.dictionary_encode().indices.to_numpy()
+    distinct, first_seen = np.unique(numbers, return_index=True)
+    sets = DisjointSets(len(distinct))
+    sets.unite(*np.split(numbers, 2))
+    roots = first_seen[sets.roots(distinct)]
+    return pa.table({"node": nodes.take(first_seen), "other": nodes.take(roots)})

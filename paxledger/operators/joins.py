@@ -11,6 +11,7 @@ BROADCAST_BYTES_SETTING = "spark.paxledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 # At eight bytes each.
 _MAX_BROADCAST_HASHES = 2_000_000
+_MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -36,6 +37,25 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, key: str, size: str, how: str = "inner"
+) -> DataFrame:
+    """Give each row the facts of its group, however large the group is. Inner or left.
+
+    ``facts`` has one narrow row per key, whose column ``size`` counts the group's rows. Groups with
+    a ten-thousandth of all rows or more, of which there cannot be over 10,000, are joined by
+    broadcast, so their rows stay where they are. Only the others are shuffled. Both inputs are read
+    more than once and should be stored.
+    """
+    total = facts.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) >= total / _MAX_HOT_KEYS
+    hot = F.broadcast(facts.where(is_hot))
+    if total <= _MAX_HOT_KEYS:
+        return rows.join(hot, key, how)
+    others = rows.join(hot, key, "left_anti").join(facts.where(~is_hot), key, how)
+    return rows.join(hot, key).unionByName(others)
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

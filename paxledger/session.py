@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import sys
+import threading
 from collections.abc import Iterator, Mapping
 
 from pyspark import cloudpickle
@@ -24,6 +25,9 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_changes: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_changes_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, with ``DEFAULTS`` for what ``settings`` and ``spark-submit`` leave open."""
@@ -38,13 +42,23 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextlib.contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change one of Spark's settings for the length of the block."""
-    usual = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change one of Spark's settings for the length of the block.
+
+    Blocks for the same value may overlap, also across threads: the last to end puts it back.
+    """
+    with _changes_lock:
+        usual, blocks = _changes.get((spark, key)) or (spark.conf.get(key), 0)
+        _changes[spark, key] = usual, blocks + 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, usual)
+        with _changes_lock:
+            usual, blocks = _changes.pop((spark, key))
+            if blocks > 1:
+                _changes[spark, key] = usual, blocks - 1
+            else:
+                spark.conf.set(key, usual)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -43,6 +44,13 @@ def make_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    filesystem, located = _locate(spark, path)
+    with contextlib.closing(filesystem.create(located, False)) as stream:
+        stream.write(content)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the content of ``source`` to the file ``target``."""
     source_system, source_path = _locate(spark, source)

@@ -9,9 +9,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paxledger.session import setting
 from paxledger.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -57,7 +59,8 @@ class Stored:
     """An intermediate result, written to the shared folder to cut its lineage.
 
     ``rows`` reads it back. Unlike ``checkpoint()``, files tell the planner their true size, so it
-    broadcasts them only when they are small, and splits skewed joins against them.
+    broadcasts them only when they are small, and splits skewed joins against them. The shuffle
+    files behind the result are freed at once, not whenever Spark next collects its garbage.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -66,7 +69,8 @@ class Stored:
         self._folder.remove_at_exit()
         if cleanup := _cleanup.get():
             cleanup.callback(self.release)
-        rows.write.parquet(self._folder.path, mode="append")
+        with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(self._folder.path, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def release(self) -> None:

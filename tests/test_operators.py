@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paxledger.operators.communities import modularity_communities
 from paxledger.operators.components import connected_components
+from paxledger.operators.joins import join_group_facts
 from paxledger.operators.medians import median_summary
 from paxledger.operators.nearest import nearest_targets
 from paxledger.operators.pagerank import pagerank
@@ -137,7 +138,8 @@ def test_least_labels_prefer_a_long_cheap_path(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_scraps(spark):
+@pytest.mark.parametrize("last_links", [0, 1000])
+def test_components_of_a_long_chain_a_star_and_scraps(spark, last_links):
     rng = random.Random(1)
     names = [f"c{number}" for number in rng.sample(range(1000), 200)]
     links = [
@@ -147,11 +149,20 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark):
     ]
     source = spark.createDataFrame([*links, *links, ("loop", "loop")], "node string, other string")
     assert_same_rows(
-        connected_components(source),
+        connected_components(source, last_links),
         [(node, min(group), len(group)) for node, group in components_of(links).items()],
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_group_facts_reach_hot_and_rare_groups_alike(spark, how):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    facts = rows.where("key != 7").groupBy("key").count()
+    assert_same_rows(
+        join_group_facts(rows, facts, "key", "count", how), tuples(rows.join(facts, "key", how))
+    )
+
+
 def assert_is_pagerank(found, edges):
     nodes = sorted({node for edge in edges for node in edge[:2]})
     flow = np.zeros((len(nodes), len(nodes)))
