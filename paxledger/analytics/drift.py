@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,6 +32,12 @@ _TALLY_COLUMNS = {
     "first_received": "bigint",
     "last_received": "bigint",
 }
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {"{": "}", "[": "]"}
+# The paths of a deep line grow with the square of its depth, so they are sent on in portions.
+_PORTION_CHARS = 16 * 1024 * 1024
+
+Tallies = dict[tuple[str, str], tuple[int, int, int, int]]
 
 
 def schema_inventory(lines: DataFrame) -> DataFrame:
@@ -59,33 +67,94 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _typed_paths(line: str, decoder: json.JSONDecoder) -> Counter[tuple[str, str]]:
-    try:
-        document = decoder.decode(line)
-    except (ValueError, RecursionError):
-        return Counter()
-    values = list(document.items()) if isinstance(document, dict) else []
-    # The list grows while it is read, so the loop reaches every depth.
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", child) for child in value]
-    return Counter([(path, _JSON_TYPES[type(value)]) for path, value in values])
-
-
 def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=float)
     for batch in batches:
-        tallies: dict[tuple[str, str], tuple[int, int, int, int]] = {}
+        tallies: Tallies = {}
         for line, time in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            for key, count in _typed_paths(line, decoder).items():
+            try:
+                counts = Counter(_typed_paths(decoder.decode(line)))
+            except ValueError:
+                continue
+            except RecursionError:
+                yield from _tally_deep_line(line, time, decoder)
+                continue
+            for key, count in counts.items():
                 values, lines, first, last = tallies.get(key) or (0, 0, time, time)
                 tallies[key] = values + count, lines + 1, min(first, time), max(last, time)
-        # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
-        rows = [
-            (path.encode(errors="replace").decode(), json_type, *tally)
-            for (path, json_type), tally in tallies.items()
-        ]
-        if rows:
-            yield pa.record_batch(dict(zip(_TALLY_COLUMNS, zip(*rows, strict=True), strict=True)))
+        yield from _as_batch([(*key, *tally) for key, tally in tallies.items()])
+
+
+def _typed_paths(document: object) -> Iterator[tuple[str, str]]:
+    pending = list(document.items()) if isinstance(document, dict) else []
+    while pending:
+        path, value = pending.pop()
+        yield path, _JSON_TYPES[type(value)]
+        if isinstance(value, dict):
+            pending += [(f"{path}.{key}", child) for key, child in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", child) for child in value]
+
+
+def _tally_deep_line(line: str, time: int, decoder: json.JSONDecoder) -> Iterator[pa.RecordBatch]:
+    try:
+        document = _decode_without_recursion(line, decoder)
+    except ValueError:
+        return
+    rows, chars, seen = [], 0, set()
+    for path, json_type in _typed_paths(document):
+        key = hashlib.sha256(path.encode(errors="replace")).digest(), json_type
+        rows.append((path, json_type, 1, int(key not in seen), time, time))
+        seen.add(key)
+        if (chars := chars + len(path)) > _PORTION_CHARS:
+            yield from _as_batch(rows)
+            rows, chars = [], 0
+    yield from _as_batch(rows)
+
+
+def _decode_without_recursion(line: str, decoder: json.JSONDecoder) -> object:
+    """Like ``decoder.decode``, which only gets the scalars here; open containers are on a stack."""
+    at = 0
+
+    def peek() -> str:
+        nonlocal at
+        at = _SPACE.match(line, at).end()
+        return line[at : at + 1]
+
+    def take(mark: str) -> None:
+        nonlocal at
+        if peek() != mark:
+            raise ValueError(f"expected {mark!r} at {at}")
+        at += 1
+
+    top: list[object] = []
+    open_ones: list[tuple[dict | list, str]] = [(top, "")]
+    while open_ones:
+        container, closer = open_ones[-1]
+        if peek() == closer or (container is top and top):
+            take(open_ones.pop()[1])
+            continue
+        if container:
+            take(",")
+        if isinstance(container, dict):
+            take('"')
+            key, at = decoder.raw_decode(line, at - 1)
+            take(":")
+        if (opener := peek()) in _CLOSERS:
+            take(opener)
+            value = {} if opener == "{" else []
+            open_ones.append((value, _CLOSERS[opener]))
+        else:
+            value, at = decoder.raw_decode(line, at)
+        if isinstance(container, dict):
+            container[key] = value
+        else:
+            container.append(value)
+    return top[0] if top else None
+
+
+def _as_batch(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    # An escape can put half a surrogate pair into a key, which UTF-8 cannot hold.
+    rows = [(path.encode(errors="replace").decode(), *rest) for path, *rest in rows]
+    if rows:
+        yield pa.record_batch(dict(zip(_TALLY_COLUMNS, zip(*rows, strict=True), strict=True)))

@@ -125,13 +125,14 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
         F.struct(F.col("departure_date").alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col("arrival_date").alias("moment"), F.lit(-1).alias("change")),
     )
-    moments = (
-        confirmed_legs_with_arrival(bookings.where(all_known("departure_date")))
-        .where(F.col("arrival_date") > F.col("departure_date"))
-        .select("*", F.inline(changes))
-    )
+
+    def as_moments(rows: DataFrame) -> DataFrame:
+        legs = confirmed_legs_with_arrival(rows).where("arrival_date > departure_date")
+        return legs.select("*", F.inline(changes))
+
+    dated = bookings.where(all_known("departure_date"))
     return (
-        along_timelines(moments, Timeline(["uci"], ["moment"]), count_airborne, bookings)
+        along_timelines(dated, Timeline(["uci"], ["moment"]), count_airborne, reduce=as_moments)
         .where((F.col("change") == 1) & (F.col("airborne") > 1))
         .select(*LEG, "arrival_date", (F.col("airborne") - 1).alias("overlapping_legs"))
     )
@@ -143,7 +144,7 @@ def _timed_legs(bookings: DataFrame) -> DataFrame:
 
 
 def _in_travel_order(bookings: DataFrame, steps: Steps) -> DataFrame:
-    return along_timelines(_timed_legs(bookings), _TRAVEL_ORDER, steps, bookings)
+    return along_timelines(bookings, _TRAVEL_ORDER, steps, reduce=_timed_legs)
 
 
 def _with_layover(legs: DataFrame, timeline: Timeline) -> DataFrame:

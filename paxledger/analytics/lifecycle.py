@@ -178,14 +178,13 @@ def _chains(bookings: DataFrame, *aggregates: Column) -> DataFrame:
         legs = timeline.with_running_max(legs, "earliest_departure", chain_start)
         return legs.groupBy(*_UNDATED_LEG, "earliest_departure").agg(*aggregates)
 
-    latest = F.min(precedence("arrival_date"))
-    legs = (
-        bookings.where(all_known(*ROUTE, "departure_date"))
-        .groupBy(*LEG)
-        .agg(F.min("event_time").alias("first_event"), latest.alias("latest"))
-        .select(*LEG, "first_event", "latest.*")
-    )
-    return along_timelines(legs, Timeline(_UNDATED_LEG, ["departure_date"]), chained, bookings)
+    def as_legs(rows: DataFrame) -> DataFrame:
+        latest = F.min(precedence("arrival_date")).alias("latest")
+        legs = rows.groupBy(*LEG).agg(F.min("event_time").alias("first_event"), latest)
+        return legs.select(*LEG, "first_event", "latest.*")
+
+    dated = bookings.where(all_known(*ROUTE, "departure_date"))
+    return along_timelines(dated, Timeline(_UNDATED_LEG, ["departure_date"]), chained, reduce=as_legs)
 
 
 def _current() -> Column:
@@ -196,12 +195,12 @@ def _current() -> Column:
 
 def _along_statuses(bookings: DataFrame, steps: Steps) -> DataFrame:
     """Run the steps over each leg's status at each of its event times."""
-    observations = (
-        ignoring_status_case(bookings)
-        .groupBy(*LEG, "event_time")
-        .agg(F.min("booking_status").alias("booking_status"))
-    )
-    return along_timelines(observations, Timeline(LEG, ["event_time"]), steps, bookings)
+
+    def observed(rows: DataFrame) -> DataFrame:
+        status = F.min(F.upper("booking_status")).alias("booking_status")
+        return rows.groupBy(*LEG, "event_time").agg(status)
+
+    return along_timelines(bookings, Timeline(LEG, ["event_time"]), steps, reduce=observed)
 
 
 def _with_change_flag(observations: DataFrame, timeline: Timeline) -> DataFrame:

@@ -135,15 +135,24 @@ def check_booking_lines(lines: DataFrame) -> DataFrame:
 
 def booking_rows(checked: DataFrame, *carried: str) -> DataFrame:
     """Flatten accepted lines to the booking columns, after the ``carried`` columns of the line."""
+    return _flattened(checked, F.inline, carried).select(*carried, *BOOKINGS.names)
+
+
+def booking_outcomes(checked: DataFrame) -> DataFrame:
+    """``booking_rows`` and rejects in one pass: a rejected line gives one row with its ``error``."""
+    flat = _flattened(checked, F.inline_outer, ["raw_line"])
+    return flat.select(*BOOKINGS.names, "raw_line", "error")
+
+
+def _flattened(
+    checked: DataFrame, inline: Callable[[Column], Column], carried: Sequence[str]
+) -> DataFrame:
     # From a bare list column, Spark would infer a filter that parses every line again.
     products, passengers = (
         F.when(F.col("error").isNull(), F.col(name)) for name in ("products", "passengers")
     )
-    return (
-        checked.select(*carried, "error", "event_time", "passengers", F.inline(products))
-        .select("*", F.inline(passengers))
-        .select(*carried, *BOOKINGS.names)
-    )
+    legs = checked.select(*carried, "error", "event_time", "passengers", inline(products))
+    return legs.select("*", inline(passengers))
 
 
 def rows_per_line() -> Column:
@@ -242,7 +251,7 @@ def booking_issues(lines: DataFrame, *carried: str) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    json_values.let_last_key_win(lines.sparkSession)
+    json_values.require_last_key_wins(lines.sparkSession)
     return lines.withColumn("parsed", json_values.parse_sealed(F.col("raw_line")))
 
 

@@ -15,10 +15,10 @@ from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_run import run_daily
 from paxledger.plans import all_queries
 from paxledger.session import build_session
-from paxledger.sources import warehouse
+from paxledger.sources import table_changes, warehouse
 from paxledger.sources.files import timestamp_statistics
 from paxledger.sources.inbox import Inbox
-from paxledger.streaming.ingest import ingest_bookings
+from paxledger.streaming.ingest import compact_bookings, ingest_bookings
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         run(build_session(f"paxledger {arguments.command}"), arguments)
-    except warehouse.MissingTableError as error:
+    except (warehouse.MissingTableError, warehouse.ForeignTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -115,6 +115,17 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingest_bookings(spark, inbox, arguments.table, arguments.checkpoint).awaitTermination()
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a bookings table that batches have left in many small files."""
+    compact_bookings(spark, arguments.table)
+
+
+def _leftovers(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List a table's old folders, which can be deleted once no reader needs them."""
+    for folder in table_changes.leftover_folders(spark, arguments.table):
+        print(folder)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
     result = all_queries()[arguments.name](spark, arguments.dataset)
@@ -177,11 +188,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, home)
     ingest.add_argument("input", help="folder in which text files arrive")
-    ingest.add_argument("--table", required=True)
+    ingest.add_argument("--table", default="bookings")
     ingest.add_argument("--checkpoint", required=True, help="folder for the record of progress")
     ingest.add_argument("--files-per-batch", type=int)
     ingest.add_argument("--poll-every", help='keep running at this interval, such as "1 minute"')
 
+    command("compact", _compact, home).add_argument("--table", default="bookings")
+    command("leftovers", _leftovers, home).add_argument("--table", default="bookings")
+
     queries = all_queries()
     query = command("query", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

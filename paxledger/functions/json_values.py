@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from paxledger.session import LAST_KEY_WINS_SETTING
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make the session's JSON parser keep the last of repeated keys rather than fail."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def require_last_key_wins(spark: SparkSession) -> None:
+    """Fail rather than let the parser take a line with a repeated key for invalid."""
+    if spark.conf.get(LAST_KEY_WINS_SETTING).lower() != "true":
+        raise RuntimeError(f"set {LAST_KEY_WINS_SETTING}, or call paxledger.session.prepare first")
 
 
 def parse_sealed(line: Column) -> Column:

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from paxledger.functions.times import DateRange, utc_month
 from paxledger.jobs.loads import booking_feed
 from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
-from paxledger.sources import files, filesystem, warehouse
-
-# Spark's readers skip names that begin with an underscore.
-_STAGING_FOLDER = "_backfill"
-_STAGED = "_STAGED"
-_APPLIED = "_APPLIED"
+from paxledger.sources import files, table_changes
 
 
 def backfill(
@@ -23,48 +16,23 @@ def backfill(
 ) -> None:
     """Replace the table's rows that arrive on the UTC ``dates`` with those of the raw input.
 
-    Only the months of the range are rewritten. Their first and last can hold rows outside it,
-    which exist nowhere else, so the new content of each month is staged inside the table's folder
-    before any is overwritten. If a run stops after that, the next backfill completes it first.
+    Only the months of the range are rewritten, whether their rows were loaded or streamed.
     """
-    warehouse.require_table(spark, table, BOOKINGS)
-    location = warehouse.table_location(spark, table)
-    staging_root = f"{location}/{_STAGING_FOLDER}"
-    for name in filesystem.list_names(spark, staging_root):
-        _apply(spark, table, f"{staging_root}/{name}")
-
+    content = table_changes.settled(spark, table)
+    files.refuse_input_within(spark, input_path, content.home)
     feed = booking_feed(strict)
     in_range = dates.holds(F.col("arrival_date"))
-    reloaded = feed.rows(feed.check(files.read_lines(spark, input_path))).where(in_range)
-    kept = spark.table(table).where(dates.touches(F.col(ARRIVAL_MONTH)) & ~in_range)
-    content = kept.select(*BOOKINGS.names).union(reloaded.select(*BOOKINGS.names))
-
-    staging = filesystem.OwnFolder(spark, staging_root, "run")
-    content.withColumn(ARRIVAL_MONTH, utc_month("arrival_date")).write.parquet(
-        staging.path, partitionBy=ARRIVAL_MONTH
+    reloaded = (
+        feed.rows(feed.check(files.read_lines(spark, input_path)))
+        .where(in_range)
+        .withColumn(ARRIVAL_MONTH, utc_month("arrival_date"))
     )
-    # An empty folder stands for a stored month that ends up without rows.
-    for month in _months_in(spark, location):
-        if dates.start.replace(day=1) <= month <= dates.end:
-            filesystem.make_folder(spark, f"{staging.path}/{ARRIVAL_MONTH}={month}")
-    filesystem.make_marker(spark, f"{staging.path}/{_STAGED}")
-    _apply(spark, table, staging.path)
-    staging.remove()
-
-
-def _apply(spark: SparkSession, table: str, staging: str) -> None:
-    """Overwrite the table's months with staged ones, if these are complete and still pending."""
-    names = filesystem.list_names(spark, staging)
-    if _STAGED not in names or _APPLIED in names:
-        return
-    for month in _months_in(spark, staging):
-        rows = spark.read.schema(BOOKINGS.schema).parquet(f"{staging}/{ARRIVAL_MONTH}={month}")
-        ordered = warehouse.clustered(rows, BOOKINGS.cluster_by)
-        warehouse.replace_partition(table, ordered, ARRIVAL_MONTH, month)
-    filesystem.make_marker(spark, f"{staging}/{_APPLIED}")
-
-
-def _months_in(spark: SparkSession, folder: str) -> list[dt.date]:
-    names = (name.partition("=") for name in filesystem.list_names(spark, folder))
-    days = (day for column, _, day in names if column == ARRIVAL_MONTH)
-    return [dt.date.fromisoformat(day) for day in days if day[0].isdigit()]
+    stored = table_changes.rows_with_origin(spark, content)
+    kept = stored.where(dates.touches(F.col(ARRIVAL_MONTH)) & ~in_range)
+    months = [
+        month
+        for month in table_changes.stored_months(spark, content)
+        if month and dates.start.replace(day=1) <= month <= dates.end
+    ]
+    rows = kept.unionByName(reloaded, allowMissingColumns=True)
+    table_changes.replace_months(content, rows, months, BOOKINGS.cluster_by)

@@ -36,7 +36,7 @@ class DailyArrivals:
         folder: str,
         airports: DataFrame,
         market: Market = HOME_MARKET,
-        grain: str = "month",
+        grain: str = "year",
     ) -> None:
         self._airports = Stored(one_per_code(airports)).rows
         self._market = market
@@ -52,10 +52,16 @@ class DailyArrivals:
         rows = market_rows(bookings.drop("age", "passenger_type"), self._airports, self._market)
         rows = join_airport(rows, self._airports, "destination", "country", "zone")
         rows = rows.withColumn("local_arrival_date", local_date("arrival_date", "destination_zone"))
+        self._catch_up()
         with cached(rows):
-            version = self._legs.merge(rows)
-        unapplied = self._legs.changes.read_since(self._counts.next_version())
-        self._counts.publish(version, _adjusted(self._counts.read(), unapplied))
+            self._legs.merge_with_changes(rows)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        version = self._counts.next_version()
+        if version < self._legs.changes.next_version():
+            changes = self._legs.changes.read_since(version)
+            self._counts.publish(version, _adjusted(self._counts.read(), changes))
 
 
 def _adjusted(counts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Full loads of the two raw feeds, into warehouse tables or into files.
 
-A load parses its input once, and replaces both its outputs: the clean rows and the rejects. A
-second run, also after a stop between the two writes, therefore leaves the same result.
+A load parses its input once, and replaces both its outputs: the clean rows and the rejects. A table
+keeps its old rows until the new ones are complete. A second run, also after a stop between the two
+writes, leaves the same result.
 """
 
 from __future__ import annotations
@@ -13,51 +14,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxledger.cleaning.airports import airport_rows, check_airport_lines
-from paxledger.cleaning.bookings import booking_rows, check_booking_lines, null_implausible_values
+from paxledger.cleaning.bookings import (
+    booking_outcomes,
+    booking_rows,
+    check_booking_lines,
+    null_implausible_values,
+)
 from paxledger.cleaning.rejects import rejected_lines
-from paxledger.schemas import AIRPORTS, BOOKINGS, TableSpec
+from paxledger.schemas import AIRPORTS, BOOKINGS, REJECTS_SCHEMA, TableSpec
 from paxledger.sources import files, warehouse
-from paxledger.sources.scratch import cached
+from paxledger.sources.scratch import Stored, releasing_stored
 
-REJECTS_SCHEMA = "raw_line string, error string"
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of raw input: how to ``check`` its lines, and how checked lines become ``rows``."""
+    """A kind of raw input: how to ``check`` its lines, and how checked lines become ``rows``.
+
+    ``outcomes`` are those rows together with one for each rejected line.
+    """
 
     name: str
     spec: TableSpec
-    check: Callable[[DataFrame], DataFrame]
-    rows: Callable[[DataFrame], DataFrame]
+    check: Step
+    rows: Step
+    outcomes: Step
 
 
 def booking_feed(strict: bool = False) -> Feed:
     """JSON booking events. ``strict`` also nulls impossible ages and unknown passenger types."""
 
-    def rows(checked: DataFrame) -> DataFrame:
-        return null_implausible_values(booking_rows(checked)) if strict else booking_rows(checked)
+    def finished(flatten: Step) -> Step:
+        return (lambda checked: null_implausible_values(flatten(checked))) if strict else flatten
 
-    return Feed("bookings", BOOKINGS, check_booking_lines, rows)
+    steps = check_booking_lines, finished(booking_rows), finished(booking_outcomes)
+    return Feed("bookings", BOOKINGS, *steps)
 
 
 def airport_feed() -> Feed:
     """The headerless airport CSV."""
-    return Feed("airports", AIRPORTS, check_airport_lines, airport_rows)
+    return Feed("airports", AIRPORTS, check_airport_lines, airport_rows, lambda checked: checked)
 
 
 def set_up_warehouse(spark: SparkSession, bookings_table: str, airports_table: str) -> None:
-    """Create whichever of the two tables is missing. An existing one is left as it is."""
+    """Create whichever of the two tables is missing. An existing one is left as it is.
+
+    Nothing is created if the folder of a table, or of its error twin, holds other files.
+    """
+    for table in (bookings_table, airports_table):
+        _homes(spark, table)
     warehouse.create_table(spark, bookings_table, BOOKINGS)
     warehouse.create_table(spark, airports_table, AIRPORTS)
 
 
 def load_table(spark: SparkSession, feed: Feed, input_path: str | list[str], table: str) -> None:
     """Replace the rows of ``table``, which must exist, and create or replace its error twin."""
-    warehouse.require_table(spark, table, feed.spec)
-    with cached(feed.check(files.read_lines(spark, input_path))) as checked:
-        warehouse.replace_rows(table, feed.rows(checked), feed.spec)
-        quarantine(checked, table)
+    files.refuse_input_within(spark, input_path, *_homes(spark, table))
+    warehouse.open_table(spark, table)
+    with releasing_stored():
+        outcomes = _staged(spark, feed, input_path)
+        warehouse.replace_rows(table, outcomes.where(F.col("error").isNull()), feed.spec)
+        quarantine(outcomes, table)
 
 
 def quarantine(checked: DataFrame, table: str, *carried: str) -> None:
@@ -71,7 +89,7 @@ def load_typed_rows(rows: DataFrame, spec: TableSpec, table: str) -> None:
 
     Rows that break a required column or a length limit go to the error twin, as JSON.
     """
-    warehouse.require_table(rows.sparkSession, table, spec)
+    _homes(rows.sparkSession, table)
     checked = rows.withColumn("error", warehouse.broken_constraint(spec))
     warehouse.replace_rows(table, checked.where(F.col("error").isNull()), spec)
     quarantine(checked.withColumn("raw_line", files.as_json_line(*spec.names)), table)
@@ -85,10 +103,14 @@ def export_files(
     reject_folder: str,
 ) -> None:
     """Write the clean rows and the rejects as JSON lines, replacing this feed's last export."""
-    with cached(feed.check(files.read_lines(spark, input_path))) as checked:
-        files.write_json_lines(feed.rows(checked), clean_folder, feed.name)
-        rejects = files.in_full_files(rejected_lines(checked))
-        files.write_json_lines(rejects, reject_folder, f"{feed.name}_error")
+    clean, rejects = (clean_folder, feed.name), (reject_folder, f"{feed.name}_error")
+    targets = files.export_folder(*clean), files.export_folder(*rejects)
+    files.refuse_input_within(spark, input_path, *targets)
+    with releasing_stored():
+        outcomes = _staged(spark, feed, input_path)
+        accepted = outcomes.where(F.col("error").isNull()).select(*feed.spec.names)
+        files.write_json_lines(accepted, *clean)
+        files.write_json_lines(files.in_full_files(rejected_lines(outcomes)), *rejects)
 
 
 def read_export(
@@ -99,3 +121,12 @@ def read_export(
         files.read_json_lines(spark, clean_folder, feed.name, feed.spec.schema),
         files.read_json_lines(spark, reject_folder, f"{feed.name}_error", REJECTS_SCHEMA),
     )
+
+
+def _homes(spark: SparkSession, table: str) -> list[str]:
+    return [warehouse.own_home(spark, name) for name in (table, warehouse.error_table(table))]
+
+
+def _staged(spark: SparkSession, feed: Feed, input_path: str | list[str]) -> DataFrame:
+    """The outcomes of the input, parsed and flattened once, and kept in the shared folder."""
+    return Stored(feed.outcomes(feed.check(files.read_lines(spark, input_path)))).rows

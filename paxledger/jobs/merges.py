@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from paxledger.analytics.legs import LEG, precedence
 from paxledger.cleaning.airports import airport_rows, check_airport_lines
 from paxledger.cleaning.rejects import rejected_lines
-from paxledger.operators.joins import broadcast_if_small, join_matching_nulls, narrowed
 from paxledger.schemas import AIRPORT_LINES_SCHEMA, AIRPORTS, BOOKING_UPDATES_SCHEMA
 from paxledger.sources.scratch import cached
 from paxledger.sources.versioned import Journal, Periods, Snapshots
@@ -23,9 +22,8 @@ from paxledger.sources.versioned import Journal, Periods, Snapshots
 class LatestLegs:
     """One row per passenger leg: the latest of all that were ever merged, in whatever order.
 
-    A merge rewrites nothing. It appends the delivered rows that outrank what is stored, each with
-    the row that it ``replaced``, and for that reads only the periods in which they depart. Rows
-    tied on event time and status are ranked by ``ties``, which must name all further columns.
+    A merge rewrites nothing, and never shuffles the stored history. Rows tied on event time and
+    status are ranked by ``ties``, which must name all further columns.
     """
 
     def __init__(
@@ -34,34 +32,41 @@ class LatestLegs:
         folder: str,
         schema: str = BOOKING_UPDATES_SCHEMA,
         ties: Sequence[str] = ("arrival_date", "age", "passenger_type", "batch_no"),
-        grain: str = "month",
+        grain: str | None = None,
     ) -> None:
+        """A ``grain`` of departures helps ``merge_with_changes`` where the history is long."""
         columns = StructType.fromDDL(schema)
         self._names = columns.fieldNames()
-        self._state = ["event_time", "booking_status", *ties]
+        self._state = StructType([columns[name] for name in ("event_time", "booking_status", *ties)])
         self._rank = precedence(*ties)
-        self._periods = Periods("departure_date", grain)
-        columns.add("replaced", StructType([columns[name] for name in self._state]))
-        self.changes = Journal(spark, folder, columns, self._periods)
+        self._periods = Periods("departure_date", grain) if grain else None
+        columns.add("replaced", self._state)
+        self.changes = Journal(spark, folder, columns, self._periods, LEG, self._latest)
 
     def read(self) -> DataFrame:
-        """The current rows. The first delivery is only shuffled if the later ones are large."""
-        first, later = self.changes.read(before=1), self.changes.read_since(1)
-        changed_legs = broadcast_if_small(later.select(*LEG))
-        unchanged = join_matching_nulls(first, changed_legs, LEG, "left_anti")
-        changed = later.groupBy(*LEG).agg(F.min(self._rank).alias("new")).select(*LEG, "new.*")
-        return unchanged.select(*self._names).union(changed.select(*self._names))
-
-    def merge(self, delivery: DataFrame) -> int:
-        """Merge rows that have the table's columns, and return the version of ``changes`` made."""
+        """The current rows."""
+        return self.changes.read_reduced().select(*self._names)
+
+    def merge(self, delivery: DataFrame) -> None:
+        """Merge rows that have the table's columns, without reading what is stored.
+
+        Their latest row per leg is appended. Reading and compacting settle which row wins.
+        """
+        self.changes.append(self.changes.next_version(), self._latest(delivery))
+
+    def merge_with_changes(self, delivery: DataFrame) -> int:
+        """Like ``merge``, but append only rows that win, each with the row that it ``replaced``.
+
+        Returns the version of ``changes`` that holds them.
+        """
         version = self.changes.next_version()
         rivals = delivery.select(*self._names, F.lit(False).alias("is_stored"))
         if version:
-            touched = self._periods.touched_by(delivery)
-            stored = narrowed(self.changes.read(periods=touched), delivery, LEG)
+            touched = self._periods and self._periods.touched_by(delivery)
+            stored = self.changes.matching(delivery, version, touched)
             rivals = rivals.union(stored.select(*self._names, F.lit(True)))
         old, new = F.col("old"), F.col("new")
-        replaced = F.when(old.isNotNull(), F.struct(*(f"old.{name}" for name in self._state)))
+        replaced = F.when(old.isNotNull(), F.struct(*(f"old.{name}" for name in self._state.names)))
         winners = (
             rivals.groupBy(*LEG)
             .agg(
@@ -74,6 +79,10 @@ class LatestLegs:
         self.changes.append(version, winners)
         return version
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*LEG).agg(F.min(self._rank).alias("new"))
+        return latest.select(*LEG, "new.*", F.lit(None).cast(self._state).alias("replaced"))
+
 
 class AirportDimension:
     """One row per airport id. Deliveries insert and update airports, and delete none."""

@@ -10,7 +10,7 @@ from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.destinations import HOME_MARKET, Market
 from paxledger.functions.times import DateRange, calendar_labels
 from paxledger.functions.zones import local_time
-from paxledger.schemas import AIRPORTS, ARRIVAL_MONTH, BOOKINGS
+from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
 from paxledger.sources import files, warehouse
 
 
@@ -25,8 +25,8 @@ def run_report(
 ) -> DataFrame:
     """The destination report over two catalog tables, for dates written as YYYYMMDD."""
     dates = DateRange.parse(start, end)
-    bookings = warehouse.read_rows(spark, bookings_table, BOOKINGS)
-    airports = warehouse.read_rows(spark, airports_table, AIRPORTS)
+    bookings = warehouse.read_rows(spark, bookings_table)
+    airports = warehouse.read_rows(spark, airports_table)
     return destinations.destination_report(bookings, airports, dates, market, latest_status)
 
 
@@ -70,7 +70,7 @@ def publish_enriched_bookings(bookings: DataFrame, airports: DataFrame, table: s
     The table has the layout of the bookings table, so a date range reads only its own files.
     """
     primary = one_per_code(airports)
-    # Sorting before the joins shuffles ten columns rather than sixteen.
+    # Ranging before the joins shuffles ten columns rather than sixteen. The sort has to follow them.
     rows = warehouse.laid_out(bookings, BOOKINGS)
     for role in ("origin", "destination"):
         rows = join_airport(rows, primary, role, "country", "zone", how="left")
@@ -82,4 +82,5 @@ def publish_enriched_bookings(bookings: DataFrame, airports: DataFrame, table: s
         local_time("arrival_date", "destination_zone").alias("local_arrival"),
         ARRIVAL_MONTH,
     ).withColumns(calendar_labels(F.col("local_arrival").cast("date")))
-    warehouse.create_or_replace(table, enriched, partition_by=ARRIVAL_MONTH)
+    ordered = enriched.sortWithinPartitions(ARRIVAL_MONTH, *BOOKINGS.cluster_by)
+    warehouse.create_or_replace(table, ordered, partition_by=ARRIVAL_MONTH)

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from paxledger.llm.pre_token_tables import LONGEST_KEY, LengthTable
 from paxledger.llm.records import Records
 from paxledger.llm.tasks import Columns, add_columns, summarise
 from paxledger.llm.tokenizer import Encoder, Vocabulary
@@ -21,11 +22,6 @@ from paxledger.llm.words import Words, from_binary
 
 Tally = tuple[pa.Array, np.ndarray]
 
-_KEY_BYTES = 15
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-# 2^64 divided by the golden ratio, the usual multiplier for hashing into a power of two.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def count_tokens(
     docs: DataFrame,
@@ -40,7 +36,7 @@ def count_tokens(
     No special tokens are added; their strings inside a text count as one token each. Null, empty
     and blank texts have none. Every row is counted by itself, whatever its id.
 
-    The broadcast holds at most ``table_entries`` pre-tokens, at 34 to 68 bytes each.
+    The broadcast holds at most ``table_entries`` pre-tokens, at 50 to 100 bytes each.
     """
     spark = docs.sparkSession
     records = Records(docs, id_col, text_col)
@@ -48,7 +44,8 @@ def count_tokens(
     frequent = pa.array([], pa.large_binary())
     if vocabulary.encoder().splits_at_white_space:
         frequent = frequent_pre_tokens(records.rows.select("body"), table_entries)
-    table = spark.sparkContext.broadcast(LengthTable(frequent, vocabulary.encoder()))
+    lengths = np.diff(vocabulary.encoder().encode_uncached(frequent)[1])
+    table = spark.sparkContext.broadcast(LengthTable(frequent, lengths))
 
     def count(batch: pa.RecordBatch) -> Columns:
         return [_count(batch["body"], table.value, vocabulary.encoder())]
@@ -62,60 +59,9 @@ def frequent_pre_tokens(texts: DataFrame, entries: int) -> pa.Array:
     return summarise(texts, _tally, partial(_merge_tallies, entries), empty)[0]
 
 
-class LengthTable:
-    """Token lengths of short pre-tokens, by open addressing in flat arrays.
-
-    A key is the pre-token itself and its size, in two 64-bit halves, so a hit is never a collision.
-    """
-
-    def __init__(self, pre_tokens: pa.Array, encoder: Encoder) -> None:
-        self._bits = (2 * len(pre_tokens) - 1).bit_length()
-        self._low, self._high = np.zeros((2, 2**self._bits), np.uint64)
-        self._lengths = np.zeros(2**self._bits, np.uint8)
-        low, high = _keys(pre_tokens)
-        lengths = np.diff(encoder.encode_pre_tokens(pre_tokens)[1])
-        waiting, slots = np.arange(len(low)), self._home(low, high)
-        while len(waiting):
-            wanted, first = np.unique(slots, return_index=True)
-            placed = first[self._high[wanted] == 0]
-            for column, values in ((self._low, low), (self._high, high), (self._lengths, lengths)):
-                column[slots[placed]] = values[waiting[placed]]
-            waiting, slots = np.delete(waiting, placed), self._next(np.delete(slots, placed))
-
-    def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The number of tokens in each pre-token, or -1 if the table lacks it."""
-        low, high = _keys(pre_tokens)
-        found = np.full(len(low), -1)
-        waiting, slots = np.arange(len(low)), self._home(low, high)
-        while len(waiting):
-            held = self._high[slots]
-            hit = (held == high[waiting]) & (self._low[slots] == low[waiting])
-            found[waiting[hit]] = self._lengths[slots[hit]]
-            onward = ~hit & (held != 0)
-            waiting, slots = waiting[onward], self._next(slots[onward])
-        return found
-
-    def _home(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return ((low * _MULTIPLIER + high) * _MULTIPLIER >> (64 - self._bits)).astype(np.int64)
-
-    def _next(self, slots: np.ndarray) -> np.ndarray:
-        return (slots + 1) % 2**self._bits
-
-
-def _keys(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes 0 to 7, and bytes 8 to 14 under the size. All that are too long share one size."""
-    data, bounds = from_binary(pre_tokens)
-    starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), _KEY_BYTES + 1)
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    low = eight_from[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-    high = eight_from[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
-    return low, high | sizes.astype(np.uint64) << 56
-
-
 def _tally(batch: pa.RecordBatch) -> Tally:
     pre_tokens = Words(batch[0]).to_arrow()
-    counted = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), _KEY_BYTES))
+    counted = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), LONGEST_KEY))
     values, counts = counted.value_counts().flatten()
     return values, counts.to_numpy()
 

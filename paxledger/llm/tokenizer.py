@@ -8,24 +8,26 @@ other tokenizer is given whole texts: as right, but slower.
 
 from __future__ import annotations
 
-import array
-import functools
 import hashlib
+import itertools
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from paxledger.llm.pre_token_tables import IdCache, Ids
 from paxledger.llm.words import Words, bounds_of, ranges, to_strings
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_CACHED_PRE_TOKENS = 400_000
-_LONGEST_CACHED = 48
+# Two million slots, or 100 MB in each worker.
+_CACHE_BITS = 21
 # Normalisers that treat the text on either side of white space separately.
 _LOCAL_NORMALISERS = (
     {"type": "NFC"},
@@ -39,6 +41,9 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+# Unicode normalisation leaves these letters alone, and the split keeps a run of them whole.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _in_this_process: dict[str, Encoder] = {}
 
@@ -68,33 +73,31 @@ class Encoder:
     """Gives the library's ids, without special tokens added, truncation or padding."""
 
     def __init__(self, content: bytes) -> None:
-        self.splits_at_white_space = _splits_at_white_space(json.loads(content))
+        config = json.loads(content)
+        self.splits_at_white_space = _splits_at_white_space(config)
+        self._spelling = _latin_spelling(config) if self.splits_at_white_space else None
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self.id_type = np.uint16 if max(self._tokenizer.get_vocab().values()) < 2**16 else np.uint32
-        self._type_code = np.dtype(self.id_type).char
-        self._cached = functools.lru_cache(_CACHED_PRE_TOKENS)(self._packed_ids)
+        self._cache = IdCache(self.id_type, _CACHE_BITS)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ids:
         """The ids of all texts in one array, and the bounds of each text's. Null is empty."""
         if not self.splits_at_white_space:
-            return self.encode_pre_tokens(texts.fill_null(""))
+            return self.encode_uncached(texts)
         words = Words(texts)
         ids, bounds = self.encode_pre_tokens(words.to_arrow())
         return ids, bounds[words.bounds]
 
-    def encode_pre_tokens(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode``. Each distinct pre-token is looked up, or encoded, once."""
-        coded = pre_tokens.dictionary_encode()
-        packed = [
-            self._cached(text) if len(text) <= _LONGEST_CACHED else self._packed_ids(text)
-            for text in to_strings(coded.dictionary)
-        ]
-        known = np.frombuffer(b"".join(packed), self.id_type)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // known.itemsize
-        which = coded.indices.to_numpy()
-        return known[ranges(bounds_of(lengths)[which], lengths[which])], bounds_of(lengths[which])
+    def encode_pre_tokens(self, pre_tokens: pa.Array) -> Ids:
+        return self._cache.ids(pre_tokens, self.encode_uncached)
+
+    def encode_uncached(self, texts: pa.Array) -> Ids:
+        lists = list(map(self._ids_of, to_strings(texts)))
+        ids = np.fromiter(itertools.chain.from_iterable(lists), self.id_type)
+        return ids, bounds_of(np.fromiter(map(len, lists), np.int64))
 
     def decode(self, ids: list[int]) -> str:
         return self._tokenizer.decode(ids, skip_special_tokens=False)
@@ -104,17 +107,34 @@ class Encoder:
         special = self._tokenizer.get_added_tokens_decoder().values()
         return max((len(token.content.encode()) for token in special), default=0)
 
-    def _packed_ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array.array(self._type_code, ids).tobytes()
+    def _ids_of(self, text: str) -> list[int]:
+        # For a plain word the library's normalising and splitting cost thrice what its merges do.
+        if self._spelling and _LATIN_WORD.fullmatch(text):
+            return [token.id for token in self._merge(text.translate(self._spelling))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _splits_at_white_space(config: dict) -> bool:
-    def steps(part: str, listed_as: str) -> list[dict]:
-        return config[part].get(listed_as, [config[part]]) if config.get(part) else []
+def _steps(config: dict, part: str) -> list[dict]:
+    """The steps of a tokenizer's normaliser or pre-tokenizer, whether it has none, one or several."""
+    return config[part].get(f"{part.replace('_', '')}s", [config[part]]) if config.get(part) else []
+
 
+def _splits_at_white_space(config: dict) -> bool:
     return (
-        steps("pre_tokenizer", "pretokenizers")[:1] == [_WORD_SPLIT]
-        and all(step in _LOCAL_NORMALISERS for step in steps("normalizer", "normalizers"))
+        _steps(config, "pre_tokenizer")[:1] == [_WORD_SPLIT]
+        and all(step in _LOCAL_NORMALISERS for step in _steps(config, "normalizer"))
         and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
     )
+
+
+def _latin_spelling(config: dict) -> list[str] | None:
+    """What each Latin-1 letter has become when merging starts, if that is known letter by letter."""
+    after_split = _steps(config, "pre_tokenizer")[1:]
+    if (
+        {"type": "Lowercase"} not in _steps(config, "normalizer")
+        or [step.items() >= _PLAIN_BYTES.items() for step in after_split] != [True]
+        or any(token["content"].isalpha() for token in config["added_tokens"])
+    ):
+        return None
+    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return [as_bytes(chr(point).lower())[0][0] for point in range(256)]

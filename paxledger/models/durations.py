@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ from paxledger.analytics.legs import FLIGHT, ROUTE
 from paxledger.functions.columns import all_known
 from paxledger.functions.geo import great_circle_km
 from paxledger.functions.times import DAY, MINUTE, SECOND, micros_between, utc_midnight
+from paxledger.models.regression import combined, fit_ridge
 from paxledger.operators.medians import median_summary
 from paxledger.sources.scratch import Stored
 
 SHORTEST_FLIGHT_MINUTES = 15.0
-# The rule of thumb for when there are too few routes to learn from.
-_FEWEST_ROUTES = 10
+# The rule of thumb that the regression starts from.
+_RULE_WEIGHT_IN_ROUTES = 1.0
 _GROUND_MINUTES = 40.0
 _CRUISE_KM_PER_MINUTE = 13.5
 
@@ -70,9 +69,8 @@ def _flights(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _minutes_by_geography(routes: DataFrame) -> Column:
-    if routes.count() < _FEWEST_ROUTES:
-        return _GROUND_MINUTES + F.col("km") / _CRUISE_KM_PER_MINUTE
-    training = routes.withColumn("features", array_to_vector(F.array("km", "eastward_km")))
-    model = LinearRegression(labelCol="usual_minutes", regParam=1e-6).fit(training)
-    per_km, per_eastward_km = map(float, model.coefficients)
-    return model.intercept + per_km * F.col("km") + per_eastward_km * F.col("eastward_km")
+    """The rule of thumb, corrected as far as the routes bear out."""
+    rule = _GROUND_MINUTES + F.col("km") / _CRUISE_KM_PER_MINUTE
+    terms = [F.lit(1.0), F.col("km") / 1000, F.col("eastward_km") / 1000]
+    penalties = [_RULE_WEIGHT_IN_ROUTES] * len(terms)
+    return rule + combined(terms, fit_ridge(routes, terms, F.col("usual_minutes") - rule, penalties))

@@ -2,83 +2,156 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.analytics.demand import YEAR_IN_DAYS
-from paxledger.functions.columns import sum_if
 from paxledger.functions.times import DateRange
 from paxledger.sources.scratch import Stored
 
+_DAY, _COUNTRY = "local_arrival_date", "destination_country"
+_CELL = [_COUNTRY, "month", "weekday"]
 # The year is cut into three-month blocks in all three possible ways. Together they give every month
 # a level of its own that still draws on its neighbours.
 _QUARTERS = ("quarter_0", "quarter_1", "quarter_2")
-# The factors of the model, in the order of fitting: the cells that each has a value for, and how
-# many passengers a cell needs before its own figures count for half. Passengers come in parties,
-# so counts are noisy, and a small country keeps close to the pattern of all countries.
+# The factors of the model after each country's level, in the order of fitting.
 _FACTORS = (
-    (["destination_country"], 0.01),
-    (["weekday"], 1000),
-    *(([quarter], 4000) for quarter in _QUARTERS),
-    (["destination_country"], 0.01),
-    *((["destination_country", quarter], 300) for quarter in _QUARTERS),
-    (["destination_country", "weekday"], 1000),
+    ["weekday"],
+    *([quarter] for quarter in _QUARTERS),
+    *([_COUNTRY, quarter] for quarter in _QUARTERS),
+    [_COUNTRY, "weekday"],
 )
-# A year's growth is carried forward only within these limits.
-_GROWTH_LIMITS = (0.5, 1.5)
+# A day counts in full if the four weeks up to it carry a quarter of the usual traffic.
+_ACTIVITY_DAYS = 28
+_FULL_ACTIVITY_SHARE = 0.25
+# The yearly passengers from which observed growth counts for half.
 _GROWTH_PRIOR_PASSENGERS = 1000
 
 
 def forecast_daily_passengers(daily: DataFrame, days: DateRange) -> DataFrame:
     """Forecast ``daily_counts`` over ``days`` for every country that has earlier passengers.
 
-    The model is a yearly growth rate times one factor per entry of ``_FACTORS``, each the ratio of
-    observed to so far expected passengers. It learns from the days before ``days`` alone; later
-    counts only appear as ``actual_passengers``. The series grows with the calendar and the
-    countries, not with the bookings.
+    The model is a yearly growth rate times a level per country and one factor per entry of
+    ``_FACTORS``, each the ratio of observed to so far expected passengers. A ratio is trusted only
+    as far as the ratios of its factor differ by more than chance.
+
+    It learns from the days before ``days`` alone; later counts only appear as
+    ``actual_passengers``. Every passenger counts, but a day weighs only as much as the airline was
+    active around it, so a stray date centuries back does not bring centuries of empty days along.
+    The work grows with the days that have traffic and the countries, not with the bookings.
     """
-    date, passengers = F.col("local_arrival_date"), F.col("passengers")
-    days_ahead = F.datediff(date, F.lit(days.start))
-    is_past = days_ahead < 0
-
-    counts = Stored(daily.where(date <= days.end)).rows
-    (first_day,) = counts.where(is_past).agg(F.min(date)).first()
-    calendar = DateRange(first_day or days.start, days.end)
-    series = (
-        counts.where(is_past)
-        .select("destination_country")
+    counts = Stored(daily.where(F.col(_DAY) <= days.end)).rows
+    history = counts.where(F.col(_DAY) < days.start)
+    calendar = Stored(_active_days(history).where(F.col(_DAY) < days.start)).rows
+    years_ahead = F.datediff(_DAY, F.lit(days.start)) / YEAR_IN_DAYS
+    trend = years_ahead * math.log(_yearly_growth(calendar, years_ahead))
+
+    cells = _cells(history, calendar, trend)
+    dispersion = _dispersion(history)
+    for keys in _FACTORS:
+        cells = _with_factor(cells, keys, dispersion)
+    rates = _with_level(cells).select(*_CELL, "rate")
+    return (
+        history.select(_COUNTRY)
         .distinct()
-        .withColumn("local_arrival_date", F.explode(calendar.days()))
-        .join(counts, ["destination_country", "local_arrival_date"], "left")
-        .fillna({"passengers": 0})
-        .withColumn("weekday", F.weekday(date))
+        .withColumn(_DAY, F.explode(days.days()))
+        .withColumns(_month_and_weekday())
+        .join(rates, _CELL)
+        .join(counts, [_COUNTRY, _DAY], "left")
+        .select(
+            _COUNTRY,
+            _DAY,
+            F.coalesce("passengers", F.lit(0)).alias("actual_passengers"),
+            (F.col("rate") * F.exp(trend)).alias("forecast_passengers"),
+        )
     )
-    for shift, quarter in enumerate(_QUARTERS):
-        series = series.withColumn(quarter, F.quarter(F.add_months(date, shift)))
-
-    growth = _yearly_growth(counts, -days_ahead, (days.start - calendar.start).days)
-    series = series.withColumn("expected", F.pow(growth, days_ahead / YEAR_IN_DAYS))
-    expected = F.col("expected")
-    for keys, prior in _FACTORS:
-        cell = Window.partitionBy(*keys)
-        seen, foreseen = (sum_if(is_past, amount).over(cell) for amount in (passengers, expected))
-        series = series.withColumn("expected", expected * (seen + prior) / (foreseen + prior))
-    return series.where(~is_past).select(
-        "destination_country",
-        date,
-        passengers.alias("actual_passengers"),
-        expected.alias("forecast_passengers"),
+
+
+def _month_and_weekday() -> dict[str, Column]:
+    return {"month": F.month(_DAY), "weekday": F.weekday(_DAY)}
+
+
+def _active_days(history: DataFrame) -> DataFrame:
+    """The days with traffic and those soon after: their ``passengers``, and ``activity`` up to 1."""
+    passengers, volume = F.col("passengers"), F.col("volume")
+    days = (
+        history.groupBy(_DAY)
+        .agg(F.sum(passengers).alias("passengers"))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(_ACTIVITY_DAYS - 1))))
+        .groupBy(F.date_add(_DAY, "later").alias(_DAY))
+        .agg(
+            F.sum(passengers).alias("volume"),
+            F.sum(F.when(F.col("later") == 0, passengers).otherwise(0)).alias("passengers"),
+        )
     )
+    usual = days.agg(F.sum(volume * passengers.cast("double")) / F.sum(passengers)).scalar()
+    return days.withColumn("activity", F.least(volume / usual / _FULL_ACTIVITY_SHARE, F.lit(1.0)))
+
+
+def _yearly_growth(calendar: DataFrame, years_ahead: Column) -> float:
+    """The last year's passengers over those a year earlier, on days that were active in both."""
+    earlier = calendar.select(F.date_add(_DAY, YEAR_IN_DAYS), "passengers", "activity")
+    pairs = calendar.where(years_ahead >= -1).join(earlier.toDF(_DAY, "before", "then"), _DAY)
+    totals = (F.sum(F.col("activity") * F.col("then") * F.col(c)) for c in ("passengers", "before"))
+    recent, before = ((total or 0) + _GROWTH_PRIOR_PASSENGERS for total in pairs.agg(*totals).first())
+    return recent / before
+
+
+def _cells(history: DataFrame, calendar: DataFrame, trend: Column) -> DataFrame:
+    """Each country's 84 months and weekdays: passengers ``seen``, ``exposure`` and a first ``rate``.
+
+    The trend is taken out of whichever side it would enlarge, so no distant day can dominate.
+    """
+    cell = [column.alias(name) for name, column in _month_and_weekday().items()]
+    seen = F.sum(F.col("passengers") * F.exp(F.least(-trend, F.lit(0.0)))).alias("seen")
+    exposure = F.sum(F.col("activity") * F.exp(F.least(trend, F.lit(0.0)))).alias("exposure")
+    quarters = {name: F.floor((F.col("month") + n) % 12 / 3) for n, name in enumerate(_QUARTERS)}
+    return _with_level(
+        history.select(_COUNTRY)
+        .distinct()
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .join(history.groupBy(_COUNTRY, *cell).agg(seen), _CELL, "left")
+        .join(calendar.groupBy(*cell).agg(exposure), ["month", "weekday"], "left")
+        .fillna(0.0, ["seen", "exposure"])
+        .withColumns({**quarters, "rate": F.lit(1.0)})
+    )
+
+
+def _dispersion(history: DataFrame) -> float:
+    """How many times noisier than single passengers the counts are, since people go in parties."""
+    totals = history.groupBy(_DAY).agg(F.sum("passengers").alias("passengers"))
+    week_before = totals.select(F.date_add(_DAY, 7).alias(_DAY), F.col("passengers").alias("before"))
+    now, before = F.col("passengers"), F.col("before")
+    ratio = F.sum(F.pow(now - before, 2)) / F.sum(now + before)
+    return max(totals.join(week_before, _DAY).agg(ratio).first()[0] or 1.0, 1.0)
+
+
+def _expected() -> Column:
+    return F.col("rate") * F.col("exposure")
+
+
+def _with_level(cells: DataFrame) -> DataFrame:
+    country = Window.partitionBy(_COUNTRY)
+    ratio = F.try_divide(F.sum("seen").over(country), F.sum(_expected()).over(country))
+    return cells.withColumn("rate", F.col("rate") * F.coalesce(ratio, F.lit(0.0)))
 
 
-def _yearly_growth(daily: DataFrame, days_ago: Column, history_days: int) -> float:
-    """The latest days' passengers over those of the same days a year earlier; 1 without any."""
-    span = min(YEAR_IN_DAYS, history_days - YEAR_IN_DAYS)
-    totals = (
-        sum_if(days_ago.between(1, span), "passengers").alias("recent"),
-        sum_if((days_ago - YEAR_IN_DAYS).between(1, span), "passengers").alias("earlier"),
+def _with_factor(cells: DataFrame, keys: Sequence[str], dispersion: float) -> DataFrame:
+    """Scale each group by its ratio, shrunk by empirical Bayes. Windows hold 84 rows a country."""
+    group, everywhere = Window.partitionBy(*keys), Window.partitionBy()
+    grouped = cells.withColumns(
+        {
+            "surprise": F.sum(F.col("seen") - _expected()).over(group),
+            "foreseen": F.sum(_expected()).over(group),
+        }
     )
-    recent, earlier = daily.agg(*totals).fillna(0).first()
-    growth = (recent + _GROWTH_PRIOR_PASSENGERS) / (earlier + _GROWTH_PRIOR_PASSENGERS)
-    lowest, highest = _GROWTH_LIMITS
-    return min(max(growth, lowest), highest)
+    surprise, foreseen = F.col("surprise"), F.col("foreseen")
+    beyond_chance = F.sum(surprise * surprise - dispersion * foreseen).over(everywhere)
+    spread = F.try_divide(beyond_chance, F.sum(foreseen * foreseen).over(everywhere))
+    spread = F.greatest(spread, F.lit(0.0))
+    factor = 1 + spread * surprise / (spread * foreseen + dispersion)
+    return grouped.withColumn("rate", F.col("rate") * factor)

@@ -1,39 +1,27 @@
 """Countries to suggest to each traveller, learned from where similar travellers go.
 
-The model is a ridge regression of each country on all the others (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019). All it needs from the travellers is how often each two
-countries occur together, which tasks sum up as a matrix product without forming any pairs.
+A country's score is the share of fellow visitors who went there too, summed over the traveller's own
+countries. A rarely visited country says little, so its shares are drawn towards general popularity.
+
+Travellers with the same set of countries get the same suggestions, so all counting and scoring is
+done once per distinct set. Nothing is collected, and the number of countries is not limited.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import join_airport, one_per_code
 from paxledger.analytics.legs import is_confirmed
 from paxledger.functions.times import utc_midnight
-from paxledger.session import ship_with_tasks
+from paxledger.operators.joins import broadcast_if_small, join_group_facts
 from paxledger.sources.scratch import Stored
 
-ship_with_tasks(__name__)
-
-RIDGE = 100.0
-# The model is a square matrix of this side at most, which is solved on one machine.
-MAX_COUNTRIES = 2_000
-# Just enough to rank by popularity where the model cannot tell countries apart.
-_POPULARITY_WEIGHT = 1e-6
-
-Batches = Iterator[pa.RecordBatch]
-
-_SUGGESTIONS_SCHEMA = "uci string, suggestion_no int, destination_country string, score double"
+# The visitors that a country needs before its own shares count for half.
+_PRIOR_VISITORS = 100
 
 
 def suggest_countries(
@@ -45,62 +33,74 @@ def suggest_countries(
     travellers = Stored(
         join_airport(flown, one_per_code(airports), "destination", "country")
         .groupBy("uci")
-        .agg(F.collect_set("destination_country").alias("visited"))
+        .agg(F.sort_array(F.collect_set("destination_country")).alias("visited"))
     ).rows
-    names = travellers.select(F.explode("visited")).distinct().take(MAX_COUNTRIES + 1)
-    if len(names) > MAX_COUNTRIES:
-        raise ValueError(f"the airports name more than {MAX_COUNTRIES} countries")
-    countries = sorted(name for (name,) in names)
-
-    cells = (
-        travellers.select("visited")
-        .mapInArrow(functools.partial(_count_together, countries), "cell bigint, count double")
-        .groupBy("cell")
-        .sum("count")
+    sets = Stored(travellers.groupBy("visited").agg(F.count("*").alias("travellers"))).rows
+
+    best_first = Window.partitionBy("visited").orderBy(F.desc("score"), "destination_country")
+    suggestion = F.struct("suggestion_no", "destination_country", "score")
+    suggestions = Stored(
+        _scored(sets, count)
+        .withColumn("suggestion_no", F.row_number().over(best_first))
+        .where(F.col("suggestion_no") <= count)
+        .groupBy("visited", "travellers")
+        .agg(F.collect_list(suggestion).alias("suggestions"))
+    ).rows
+    suggested = join_group_facts(travellers, suggestions, "visited", "travellers")
+    return suggested.select("uci", F.inline("suggestions"))
+
+
+def _scored(sets: DataFrame, count: int) -> DataFrame:
+    """The ``score`` of every country that can be among the best ``count`` for a set."""
+    visits = sets.withColumn("country", F.explode("visited"))
+    total = F.sum("travellers")
+    # The window holds one row per country.
+    countries = Stored(
+        visits.groupBy("country")
+        .agg(total.alias("visitors"))
+        .withColumn("place", F.row_number().over(Window.orderBy(F.desc("visitors"), "country")))
+        .withColumn("popularity", F.col("visitors") / (sets.agg(total).first()[0] or 1))
+        .withColumn("evidence", F.col("visitors") + _PRIOR_VISITORS)
+    ).rows
+    popular = broadcast_if_small(countries.withColumnRenamed("country", "destination_country"))
+
+    # One shuffle by set serves every later step, so the many scores of a set never travel.
+    weighed = (
+        sets.repartition("visited")
+        .withColumn("country", F.explode("visited"))
+        .join(broadcast_if_small(countries.select("country", "evidence")), "country")
+        .withColumn(
+            "prior", F.sum(_PRIOR_VISITORS / F.col("evidence")).over(Window.partitionBy("visited"))
+        )
     )
-    together = np.zeros((len(countries), len(countries)))
-    for cell, total in cells.collect():
-        together.flat[cell] = total
-    suggest = functools.partial(_suggest, countries, _weights(together), count)
-    return travellers.mapInArrow(suggest, _SUGGESTIONS_SCHEMA)
-
-
-def _weights(together: np.ndarray) -> np.ndarray:
-    """What a visit to the row's country adds to the score of the column's."""
-    precision = np.linalg.inv(together + RIDGE * np.eye(len(together)))
-    popularity = together.diagonal() / together.trace()
-    return -precision / precision.diagonal() + _POPULARITY_WEIGHT * popularity
-
-
-def _visit_matrix(countries: list[str], batch: pa.RecordBatch) -> np.ndarray:
-    visited = batch["visited"]
-    columns = pc.index_in(visited.flatten(), pa.array(countries, pa.string()))
-    matrix = np.zeros((batch.num_rows, len(countries)))
-    matrix[visited.value_parent_indices().to_numpy(), columns.to_numpy()] = 1
-    return matrix
-
-
-def _count_together(countries: list[str], batches: Batches) -> Batches:
-    together = np.zeros((len(countries), len(countries)))
-    for batch in batches:
-        visits = _visit_matrix(countries, batch)
-        together += visits.T @ visits
-    cells = np.flatnonzero(together)
-    yield pa.record_batch({"cell": cells, "count": together.flat[cells]})
-
-
-def _suggest(countries: list[str], weights: np.ndarray, count: int, batches: Batches) -> Batches:
-    for batch in batches:
-        visits = _visit_matrix(countries, batch)
-        scores = np.where(visits > 0, -np.inf, visits @ weights)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        traveller, place = np.nonzero(np.isfinite(best_scores))
-        yield pa.record_batch(
-            {
-                "uci": batch["uci"].take(traveller),
-                "suggestion_no": (place + 1).astype(np.int32),
-                "destination_country": pa.array(countries).take(best[traveller, place]),
-                "score": best_scores[traveller, place],
-            }
+    return (
+        weighed.join(broadcast_if_small(_candidates(visits, popular, count)), "country")
+        .where(~F.array_contains("visited", F.col("destination_country")))
+        .groupBy("visited", "travellers", "destination_country")
+        .agg(
+            F.sum(F.col("fellows") / F.col("evidence")).alias("shares"),
+            F.max("prior").alias("prior"),
         )
+        .join(popular.select("destination_country", "popularity"), "destination_country")
+        .withColumn("score", F.col("shares") + F.col("prior") * F.col("popularity"))
+    )
+
+
+def _candidates(visits: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """For each ``country``, the others worth scoring and the ``fellows`` who visited both.
+
+    One without any fellows can only be suggested for being among the most popular.
+    """
+    together = (
+        visits.withColumn("destination_country", F.explode("visited"))
+        .groupBy("country", "destination_country")
+        .agg(F.sum("travellers").alias("fellows"))
+    )
+    fallbacks = (
+        visits.groupBy("country")
+        .agg((F.max(F.size("visited")) + count).alias("place"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "place")))
+        .join(popular, "place")
+        .select("country", "destination_country", F.lit(0))
+    )
+    return Stored(together.union(fallbacks)).rows

@@ -7,8 +7,6 @@ leaves out the route's own passengers, so it means the same for a route that doe
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,16 @@ from paxledger.functions.columns import all_known
 from paxledger.functions.geo import great_circle_km
 from paxledger.functions.times import SEASONS, WEEKDAYS, calendar_labels, utc_date
 from paxledger.functions.zones import local_date
+from paxledger.models.regression import combined, fit_poisson
 from paxledger.sources.scratch import Stored
 
-# Fewer days with passengers suggest a mistyped code rather than a service, and teach nothing.
-REGULAR_FROM_DAYS = 3
-_FEWEST_ROUTES = 20
+_TERMS = ("strength", "attraction", "competition", "remoteness", "is_domestic")
+# A route with passengers on so many days is as likely a mistyped code as a service, and weighs half.
+_DOUBTFUL_DAYS = 3
+# Keeps the effects of the terms small until enough passengers bear them out, but leaves the level free.
+_LEVEL_PENALTY, _TERM_PENALTY = 1e-6, 10.0
 # The passengers that a country needs before its own calendar counts for half.
 _CALENDAR_PRIOR_PASSENGERS = 500
-_DAYS_PER_YEAR = 365.25
 
 
 def new_route_demand(
@@ -35,29 +35,30 @@ def new_route_demand(
     market: Market = HOME_MARKET,
     base: str | None = None,
 ) -> DataFrame:
-    """Yearly passengers from ``base`` to each airport that others fly to and the airline does not.
+    """Yearly passengers on each route that the airline could open from the origin country.
 
-    ``yearly_passengers`` is the route's total, and ``estimated_passengers`` the part of it that
-    leaves in a season and on a weekday. The base defaults to the airline's busiest airport in the
-    origin country.
+    Those lead from every airport that it already leaves from there, or only from ``base``, to every
+    airport that any airline flies to. ``yearly_passengers`` is the route's total, and
+    ``estimated_passengers`` the part of it that leaves in a season and on a weekday.
     """
     primary = one_per_code(airports)
     traffic = Stored(route_calendar(bookings, primary)).rows
     routes = route_totals(traffic)
     own = routes.where(F.col("operating_airline") == market.airline)
-    base = base or _busiest_origin(own, in_country(primary, market.origin_country))
+    home = join_airport(own, in_country(primary, market.origin_country), "origin")
+    origins = home.where(F.col("origin_airport") == base) if base else home
     unflown = (
         routes.select("destination_airport")
         .distinct()
-        .withColumns({"operating_airline": F.lit(market.airline), "origin_airport": F.lit(base)})
+        .withColumn("origins", origins.agg(F.collect_set("origin_airport")).scalar())
+        .select("destination_airport", F.explode("origins").alias("origin_airport"))
         .where(F.col("origin_airport") != F.col("destination_airport"))
+        .withColumn("operating_airline", F.lit(market.airline))
         .join(own, AIRLINE_ROUTE, "left_anti")
         .withColumns({"passengers": F.lit(0), "days": F.lit(0)})
     )
     described = Stored(with_gravity_terms(routes.unionByName(unflown), primary)).rows
-    (days,) = traffic.agg(F.datediff(F.max("last_day"), F.min("first_day")) + 1).first()
-    years = (days or 1) / _DAYS_PER_YEAR
-    yearly = fit_gravity(described.where("teaches")) / years
+    yearly = fit_gravity(described) / _years_of(traffic)
     return (
         described.where(F.col("passengers") == 0)
         .join(_calendar_shares(traffic), "destination_country")
@@ -74,7 +75,7 @@ def new_route_demand(
 
 
 def route_calendar(bookings: DataFrame, primary: DataFrame) -> DataFrame:
-    """Confirmed legs between known airports, per airline, route, local season and weekday."""
+    """Confirmed legs between known airports, per airline, route and local ``day``."""
     legs = confirmed_legs(
         bookings.where(all_known("departure_date")).where("origin_airport <> destination_airport")
     )
@@ -83,27 +84,21 @@ def route_calendar(bookings: DataFrame, primary: DataFrame) -> DataFrame:
     day = F.coalesce(local_date("departure_date", "origin_zone"), utc_date("departure_date"))
     return (
         legs.withColumn("day", day)
-        .withColumns(calendar_labels("day"))
-        .groupBy(*AIRLINE_ROUTE, "destination_country", "season", "weekday")
-        .agg(
-            F.count("*").alias("passengers"),
-            F.count_distinct("day").alias("days"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+        .groupBy(*AIRLINE_ROUTE, "destination_country", "day")
+        .agg(F.count("*").alias("passengers"))
     )
 
 
 def route_totals(calendar: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("passengers", "days"))
+    sums = F.sum("passengers").alias("passengers"), F.count("*").alias("days")
     return calendar.groupBy(*AIRLINE_ROUTE).agg(*sums)
 
 
 def with_gravity_terms(routes: DataFrame, primary: DataFrame) -> DataFrame:
-    """Add the model's inputs as the array ``terms``. The windows hold one row per route.
+    """Add the model's inputs, and each route's ``weight``. The windows hold one row per route.
 
-    A route ``teaches`` if it is a regular service that leads away from its airline's stronger end,
-    as a new route from a base would.
+    Every flown route teaches, but the more so the more it is like a new one from a base: a regular
+    service that leads away from its airline's stronger end.
     """
 
     def others(*shared: str) -> Column:
@@ -114,36 +109,35 @@ def with_gravity_terms(routes: DataFrame, primary: DataFrame) -> DataFrame:
     km = great_circle_km(F.col("origin_position"), F.col("destination_position"))
     strength = others("operating_airline", "origin_airport")
     is_domestic = F.col("origin_country") == F.col("destination_country")
-    terms = F.array(
+    terms = (
         strength,
         others("destination_airport"),
         others(*ROUTE),
         F.log1p(km),
         is_domestic.cast("double"),
     )
-    is_outbound = strength > others("operating_airline", "destination_airport")
-    teaches = is_outbound & (F.col("days") >= REGULAR_FROM_DAYS)
-    return routes.withColumns({"distance_km": km, "terms": terms, "teaches": teaches})
+    outbound = 1 / (1 + F.exp(others("operating_airline", "destination_airport") - strength))
+    regular = F.pow("days", 2) / (F.pow("days", 2) + _DOUBTFUL_DAYS**2)
+    named = dict(zip(_TERMS, terms, strict=True))
+    return routes.withColumns({"distance_km": km, **named, "weight": outbound * regular})
 
 
 def fit_gravity(routes: DataFrame) -> Column:
-    """Fit a Poisson regression of ``passengers`` on ``terms``, and return its prediction."""
-    count, mean = routes.agg(F.count("*"), F.avg("passengers")).first()
-    if count < _FEWEST_ROUTES:
-        return F.lit(mean or 0.0)
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="passengers", regParam=1e-3, tol=1e-4
-    )
-    model = regression.fit(routes.withColumn("features", array_to_vector(F.col("terms"))))
-    weights = model.coefficients.toArray().tolist()
-    effects = (weight * F.col("terms")[index] for index, weight in enumerate(weights))
-    return F.exp(sum(effects, F.lit(model.intercept)))
+    """Fit a Poisson regression of ``passengers`` on the terms, and return its prediction."""
+    terms = [F.lit(1.0), *map(F.col, _TERMS)]
+    penalties = [_LEVEL_PENALTY, *[_TERM_PENALTY] * len(_TERMS)]
+    coefficients = fit_poisson(routes, terms, F.col("passengers"), penalties, F.col("weight"))
+    return F.exp(combined(terms, coefficients))
 
 
-def _busiest_origin(routes: DataFrame, airports: DataFrame) -> str | None:
-    departures = join_airport(routes, airports, "origin").groupBy("origin_airport")
-    totals = departures.agg(F.sum("passengers").alias("passengers"))
-    return totals.agg(F.max(F.struct("passengers", "origin_airport"))["origin_airport"]).first()[0]
+def _years_of(calendar: DataFrame) -> float:
+    """How long the traffic would last at the volume of the month that a typical passenger flew in.
+
+    Unlike the time from the first day to the last, a stray date hardly changes it.
+    """
+    months = calendar.groupBy(F.trunc("day", "month")).agg(F.sum("passengers").alias("volume"))
+    (count,) = months.agg(F.pow(F.sum("volume"), 2) / F.sum(F.pow("volume", 2))).first()
+    return (count or 1) / 12
 
 
 def _calendar_shares(calendar: DataFrame) -> DataFrame:
@@ -155,7 +149,7 @@ def _calendar_shares(calendar: DataFrame) -> DataFrame:
         .withColumn("season", F.explode(F.lit(list(SEASONS))))
         .withColumn("weekday", F.explode(F.lit(list(WEEKDAYS))))
         .withColumn("passengers", F.lit(0))
-        .unionByName(calendar.select(*keys, "passengers"))
+        .unionByName(calendar.withColumns(calendar_labels("day")).select(*keys, "passengers"))
         .groupBy(*keys)
         .agg(F.sum("passengers").alias("passengers"))
         .withColumn("everywhere", F.sum("passengers").over(Window.partitionBy("season", "weekday")))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.paxledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-# At eight bytes each.
-_MAX_BROADCAST_HASHES = 2_000_000
+_HASH_BYTES = 8
 _MAX_HOT_KEYS = 10_000
 
 
@@ -20,9 +19,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A broadcast spares the large side its shuffle, and with it the skew towards hub airports. A
     side beyond the limit is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if size <= _broadcast_bytes(rows) else rows
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +29,7 @@ def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     This goes before an exact join or grouping. Where the batch has few enough rows to broadcast
     their hashes, it keeps nearly all of a long history out of that shuffle.
     """
-    if batch.count() > _MAX_BROADCAST_HASHES:
+    if batch.count() * _HASH_BYTES > _broadcast_bytes(batch):
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
     return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
@@ -63,3 +61,7 @@ def join_matching_nulls(
     aliases = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -22,9 +22,7 @@ def nearest_targets(places: DataFrame, targets: DataFrame) -> DataFrame:
     only the cubes within that radius are searched, at a size that makes them at most 27.
     """
     located = places.select("code", "position", _corner_distances().alias("point"))
-    indexed = _in_every_grid(targets.withColumn("point", _corner_distances())).select(
-        "size", "cell", F.struct("code", "position", "point").alias("target")
-    )
+    indexed = _indexed(targets)
 
     witnesses = indexed.groupBy("size", "cell").agg(F.min("target").alias("target"))
     gaps = [F.col("point")[axis] - F.col("target.point")[axis] for axis in range(3)]
@@ -47,6 +45,26 @@ def nearest_targets(places: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def targets_within(places: DataFrame, targets: DataFrame, reach: str) -> DataFrame:
+    """Each place with every ``target`` code whose ``target_km`` is less than its column ``reach``."""
+    # A straight line is shorter than the way over the surface, and than the Earth is wide.
+    radius = F.least(reach, F.lit(2 * EARTH_RADIUS_KM)) + _SLACK_KM
+    bounded = places.withColumns({"point": _corner_distances(), "radius": radius})
+    distance = great_circle_km(F.col("position"), F.col("target.position"))
+    return (
+        _cells_within_radius(bounded)
+        .join(_indexed(targets), ["size", "cell"])
+        .select(*places.columns, F.col("target.code").alias("target"), distance.alias("target_km"))
+        .where(F.col("target_km") < F.col(reach))
+    )
+
+
+def _indexed(targets: DataFrame) -> DataFrame:
+    return _in_every_grid(targets.withColumn("point", _corner_distances())).select(
+        "size", "cell", F.struct("code", "position", "point").alias("target")
+    )
+
+
 def _corner_distances() -> Column:
     """Coordinates measured from a corner of the largest cube, so that none is negative."""
     return F.transform(cartesian_km(F.col("position")), lambda axis: axis + EARTH_RADIUS_KM)

@@ -99,22 +99,31 @@ Steps = Callable[[DataFrame, Timeline], DataFrame]
 
 
 def along_timelines(
-    rows: DataFrame, timeline: Timeline, steps: Steps, sample_from: DataFrame | None = None
+    rows: DataFrame,
+    timeline: Timeline,
+    steps: Steps,
+    sample_from: DataFrame | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The result of ``steps(rows, timeline)``, computed without any key filling a task.
+    """The result of ``steps(reduce(rows), timeline)``, computed without any key filling a task.
 
     ``steps`` must treat each key by itself, and do everything that depends on order through the
     timeline that it is handed. If ``rows`` is costly, name the table that it comes from as
     ``sample_from``; that need only have the key columns.
+
+    ``reduce`` is an aggregation whose groups lie within the keys. For ordinary keys it shares one
+    shuffle with the windows. For hot keys it comes first, so that their copies collapse.
     """
     conf = rows.sparkSession.conf
     hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*timeline.keys)
     hot_keys = _hot_keys(rows if sample_from is None else sample_from, key_hash, hot_rows)
+    others = rows.where(~key_hash.isin(hot_keys)) if hot_keys else rows
+    ordinary = steps(reduce(others.repartition(*timeline.keys)) if reduce else others, timeline)
     if not hot_keys:
-        return steps(rows, timeline)
-    ordinary = steps(rows.where(~key_hash.isin(hot_keys)), timeline)
-    hot = Stored(rows.where(key_hash.isin(hot_keys))).rows
+        return ordinary
+    hot = rows.where(key_hash.isin(hot_keys))
+    hot = Stored(reduce(hot) if reduce else hot).rows
     sliced = _sliced(timeline, hot, rows_per_slice=hot_rows / 4)
     return ordinary.union(steps(hot, sliced).select(*ordinary.columns))
 

@@ -81,6 +81,7 @@ def replay_dropped_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_booking_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's files over three deliveries and an idle run, and account for each file."""
     table = f"{warehouse.scratch_database(spark)}.bookings"
+    warehouse.create_table(spark, table, BOOKINGS)
     workspace = new_workspace(spark, "incremental")
     inbox, checkpoint = f"{workspace}/inbox", f"{workspace}/checkpoint"
     for _ in replay.as_deliveries(spark, data_dir, inbox, count=3):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxledger.analytics import network
+from paxledger.analytics import network, planning
 from paxledger.plans.dates import TRIP_START
 from paxledger.sources.dataset import bookings_and_airports, read_table
 
@@ -38,3 +38,13 @@ def earliest_arrival_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
 def unserved_airport_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports outside the KL network, with their traffic and the nearest one inside it."""
     return network.catchment(*bookings_and_airports(spark, data_dir))
+
+
+def offered_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-stop trips that KL's timetable offers through the Netherlands, and how fast."""
+    return planning.timetable_connections(*bookings_and_airports(spark, data_dir))
+
+
+def choose_new_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new KL destinations that together come closest to where rivals' passengers fly."""
+    return planning.best_new_destinations(*bookings_and_airports(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of ``plans.network`` in DuckDB's SQL, where SQL can state them."""
 
-from paxledger.plans.common_sql import WITH_TABLES, kilometres
+from paxledger.plans.common_sql import WITH_TABLES, kilometres, micros, utc_day
 
 _WITH_ROUTES = f"""{WITH_TABLES},
 flown AS (
@@ -69,3 +69,20 @@ SELECT u.iata, u.country, coalesce(u.n, 0) AS rival_passengers, s.iata AS neares
 FROM known u LEFT JOIN (SELECT * FROM known WHERE served) s ON true
 WHERE u.served IS NOT TRUE AND u.airport_type = 'airport'
 QUALIFY row_number() OVER (PARTITION BY u.iata ORDER BY distance_km, s.iata) = 1"""
+
+OFFERED_CONNECTIONS = f"""{_WITH_ROUTES},
+timetable AS (
+    SELECT DISTINCT source, target, departure_date, arrival_date
+    FROM flown WHERE operating_airline = 'KL' AND arrival_date > departure_date
+), trips AS (
+    SELECT a.source AS origin_airport, a.target AS transfer_airport,
+        b.target AS destination_airport, {utc_day("a.departure_date")} AS day,
+        {micros("a.departure_date", "b.arrival_date")} / 60e6 AS minutes
+    FROM timetable a JOIN timetable b ON b.source = a.target JOIN places p ON p.iata = a.target
+    WHERE p.country = 'Netherlands' AND b.target <> a.source
+        AND {micros("a.arrival_date", "b.departure_date")} BETWEEN 45 * 60e6 AND 360 * 60e6
+)
+SELECT origin_airport, transfer_airport, destination_airport, count(*) AS connections,
+    count(DISTINCT day) AS days_offered, min(minutes) AS fastest_minutes,
+    avg(minutes) AS average_minutes
+FROM trips GROUP BY ALL"""

@@ -2,29 +2,59 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paxledger.analytics.destinations import reported_rows
+from paxledger.functions.times import utc_date
+from paxledger.jobs import loads
+from paxledger.jobs.backfill import backfill
+from paxledger.plans.dates import BACKFILL_DAYS
 from paxledger.schemas import BOOKINGS
 from paxledger.sources import replay, warehouse
 from paxledger.sources.dataset import read_table
-from paxledger.sources.scratch import new_workspace
+from paxledger.sources.scratch import Stored, new_workspace
 from paxledger.streaming import events, monitors, reports
-from paxledger.streaming.ingest import ingest_bookings
+from paxledger.streaming.ingest import ingest_bookings, with_origin
 from paxledger.streaming.live import LiveResult
 
 
 def stream_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the rejects that continuous cleaning stores, each under its line's id."""
     table = f"{warehouse.scratch_database(spark)}.bookings"
-    inbox = replay.as_inbox(spark, data_dir, "booking_lines")
-    ingest_bookings(spark, inbox, table, new_workspace(spark, "ingest")).awaitTermination()
-    rows = spark.table(table).select("line_id", *BOOKINGS.names)
-    rejects = spark.table(warehouse.error_table(table)).select("line_id", "error")
+    warehouse.create_table(spark, table, BOOKINGS)
+    _ingest_feed(spark, data_dir, table)
+    rows = with_origin(spark, table).select("line_id", *BOOKINGS.names)
+    rejects = with_origin(spark, warehouse.error_table(table)).select("line_id", "error")
     return rows.unionByName(rejects, allowMissingColumns=True)
 
 
+def stream_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bookings table per arrival day: after a load, the live feed, a backfill, and as reported."""
+    database = warehouse.scratch_database(spark)
+    table, day = f"{database}.bookings", utc_date("arrival_date").alias("arrival_day")
+    counts: dict[str, DataFrame] = {}
+
+    def count(name: str, rows: DataFrame) -> None:
+        counts[name] = Stored(rows.groupBy(day).agg(F.count("*").alias(name))).rows
+
+    loads.set_up_warehouse(spark, table, f"{database}.airports")
+    loads.load_typed_rows(read_table(spark, data_dir, "bookings"), BOOKINGS, table)
+    count("rows_after_load", spark.table(table))
+    _ingest_feed(spark, data_dir, table)
+    count("rows_after_stream", spark.table(table))
+    backfill(spark, table, replay.as_text_files(spark, data_dir, "booking_lines"), BACKFILL_DAYS)
+    count("rows_after_backfill", spark.table(table))
+    airports = read_table(spark, data_dir, "airports")
+    count("report_passengers", reported_rows(spark.table(table), airports))
+    stacked = functools.reduce(lambda some, more: some.unionByName(more, True), counts.values())
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
+    return stacked.groupBy("arrival_day").agg(*totals)
+
+
 def stream_destination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destination report, kept up to date from the raw feed."""
     airports = read_table(spark, data_dir, "airports")
@@ -75,6 +105,11 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ingest_feed(spark: SparkSession, data_dir: str, table: str) -> None:
+    inbox = replay.as_inbox(spark, data_dir, "booking_lines")
+    ingest_bookings(spark, inbox, table, new_workspace(spark, "ingest")).awaitTermination()
+
+
 def _replayed(
     spark: SparkSession,
     data_dir: str,

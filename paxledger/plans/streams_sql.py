@@ -1,6 +1,7 @@
 """The results of ``plans.streams`` in DuckDB's SQL, computed in one go."""
 
 from paxledger.plans.common_sql import (
+    BOOKING_COLUMNS,
     LEG,
     WITH_BOOKING_FEED,
     WITH_TABLES,
@@ -72,3 +73,26 @@ SELECT DISTINCT event_id, record_id, envelope_number, event_time,
     coalesce(len(passengers), 0)::INT AS passenger_entries,
     coalesce(len(products), 0)::INT AS product_entries
 FROM booking_events"""
+
+_IN_BACKFILL = f"{utc_day('arrival_date')} BETWEEN DATE '2019-04-10' AND DATE '2019-05-20'"
+
+STREAM_INTO_WAREHOUSE = f"""{WITH_BOOKING_FEED},
+accepted AS (
+    SELECT * FROM bookings
+    WHERE length(operating_airline) <= 2 AND (length(origin_airport) > 3) IS NOT TRUE
+        AND (length(destination_airport) > 3) IS NOT TRUE
+), final AS (
+    SELECT * FROM accepted WHERE ({_IN_BACKFILL}) IS NOT TRUE
+    UNION ALL SELECT {BOOKING_COLUMNS} FROM loaded_bookings
+)
+SELECT {utc_day("arrival_date")} AS arrival_day,
+    count(*) FILTER (phase = 1) AS rows_after_load,
+    count(*) FILTER (phase <= 2) AS rows_after_stream,
+    count(*) FILTER (phase = 3) AS rows_after_backfill,
+    count(*) FILTER (phase = 4) AS report_passengers
+FROM (
+    SELECT arrival_date, 1 AS phase FROM accepted
+    UNION ALL SELECT arrival_date, 2 FROM loaded_bookings
+    UNION ALL SELECT arrival_date, 3 FROM final
+    UNION ALL SELECT arrival_date, 4 FROM {reported("final", "airports")}
+) GROUP BY ALL"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paxledger.analytics.lifecycle import status_periods
 from paxledger.functions.times import utc_date
+from paxledger.jobs import erasure, loads
 from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_arrivals import DailyArrivals
 from paxledger.jobs.merges import AirportDimension, LatestLegs
@@ -16,7 +17,7 @@ from paxledger.jobs.reporting import publish_enriched_bookings
 from paxledger.plans.dates import BACKFILL_DAYS
 from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
 from paxledger.sources import replay, warehouse
-from paxledger.sources.dataset import bookings_and_airports, read_table
+from paxledger.sources.dataset import bookings_and_airports, read_raw_lines, read_table
 from paxledger.sources.scratch import Stored, new_workspace
 
 
@@ -91,6 +92,27 @@ def enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).drop(ARRIVAL_MONTH)
 
 
+def erase_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bookings, event passengers and rejects, after the erasure requests are applied."""
+    table = _clustered_bookings(spark, data_dir)
+    tables = erasure.PassengerTables(table, f"{table}_events", warehouse.error_table(table))
+    erasure.store_events(tables.events, read_table(spark, data_dir, "booking_events"))
+    lines = read_raw_lines(spark, data_dir, "booking_lines")
+    loads.quarantine(loads.booking_feed().check(lines), table, "line_id")
+    erasure.erase(tables, read_table(spark, data_dir, "erasure_requests"))
+
+    def listed(name: str, stored: str, source_id: str, *columns: str) -> DataFrame:
+        leading = f"'{name}' AS table_name", f"CAST({source_id} AS bigint) AS source_id"
+        return spark.table(stored).selectExpr(*leading, *columns)
+
+    passengers = "event_time", "inline_outer(passengers)"
+    return (
+        listed("bookings", tables.bookings, "NULL", *BOOKINGS.names)
+        .unionByName(listed("booking_events", tables.events, "event_id", *passengers), True)
+        .unionByName(listed("bookings_error", tables.rejects, "line_id"), True)
+    )
+
+
 def _clustered_bookings(spark: SparkSession, data_dir: str) -> str:
     table = f"{warehouse.scratch_database(spark)}.bookings"
     warehouse.store_clustered(table, read_table(spark, data_dir, "bookings"), BOOKINGS)

@@ -74,3 +74,32 @@ SELECT b.*, o.country AS origin_country, d.country AS destination_country,
 FROM bookings b
 LEFT JOIN places o ON o.iata = origin_airport
 LEFT JOIN places d ON d.iata = destination_airport"""
+
+ERASE_PASSENGERS = f"""{WITH_BOOKING_FEED},
+wishes AS (SELECT * FROM erasure_requests WHERE uci <> ''),
+held AS MATERIALIZED (
+    SELECT row_number() OVER () AS held_no, * FROM (
+        SELECT 'bookings' AS table_name, NULL::BIGINT AS source_id, * FROM bookings
+        UNION ALL BY NAME
+        SELECT 'booking_events' AS table_name, event_id AS source_id, event_time, p.*
+        FROM (SELECT *, unnest(passengers) AS p FROM booking_events)
+    )
+), verdicts AS (
+    SELECT held_no, min(erasure_id) AS lowest,
+        bool_or(action IS DISTINCT FROM 'pseudonymise') AS removed
+    FROM held JOIN wishes USING (uci) WHERE (event_time > requested_at) IS NOT TRUE GROUP BY ALL
+), remaining AS (
+    SELECT held.* REPLACE (coalesce('ERASED-' || lowest, uci) AS uci)
+    FROM held LEFT JOIN verdicts USING (held_no) WHERE removed IS NOT TRUE
+)
+SELECT table_name, source_id, {BOOKING_COLUMNS} FROM remaining
+UNION ALL BY NAME
+SELECT 'booking_events' AS table_name, event_id AS source_id, event_time
+FROM booking_events ANTI JOIN remaining ON remaining.source_id = event_id
+UNION ALL BY NAME
+SELECT 'bookings_error' AS table_name, line_id AS source_id FROM checked_lines
+WHERE error IS NOT NULL AND line_id NOT IN (
+    SELECT line_id
+    FROM (SELECT line_id, unnest(regexp_split_to_array(raw_line, '[''"]')) AS uci FROM booking_lines)
+    JOIN wishes USING (uci)
+)"""

@@ -79,9 +79,14 @@ AIRPORTS = TableSpec(
 )
 
 BOOKING_LINES_SCHEMA = "line_id bigint, file_name string, received_at timestamp, raw_line string"
+# Where a streamed row came from.
+ORIGIN = ("line_id", "file_name")
+ORIGIN_SCHEMA = "line_id bigint, file_name string"
+REJECTS_SCHEMA = "raw_line string, error string"
 AIRPORT_LINES_SCHEMA = "line_id bigint, raw_line string"
 BOOKING_UPDATES_SCHEMA = f"{BOOKINGS.schema}, batch_no int"
 REPORT_REQUESTS_SCHEMA = "request_id bigint, start_date string, end_date string"
+ERASURE_REQUESTS_SCHEMA = "erasure_id bigint, uci string, requested_at timestamp, action string"
 BOOKING_EVENTS_SCHEMA = """
     event_id bigint,
     record_id bigint,

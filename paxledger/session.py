@@ -10,6 +10,8 @@ from collections.abc import Iterator, Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Of repeated JSON keys the last counts. The parser takes this from the session and nowhere else.
+LAST_KEY_WINS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # Results never depend on these; the library also runs in a session that has none of them.
 STARTUP_SETTINGS = {
     # Iterative and streaming jobs cycle through more generated classes than the default 100.
@@ -37,9 +39,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     for key, value in DEFAULTS.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
+    prepare(spark)
     return spark
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a session the one setting that results depend on. Every job and query does this."""
+    spark.conf.set(LAST_KEY_WINS_SETTING, "true")
+
+
 @contextlib.contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change one of Spark's settings for the length of the block.

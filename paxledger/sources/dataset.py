@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from paxledger import schemas
+from paxledger.session import prepare
 from paxledger.sources.files import spread_over_cores
 
 TABLE_SCHEMAS = {
@@ -17,6 +18,7 @@ TABLE_SCHEMAS = {
     "booking_events": schemas.BOOKING_EVENTS_SCHEMA,
     "airports": schemas.AIRPORTS.schema,
     "report_requests": schemas.REPORT_REQUESTS_SCHEMA,
+    "erasure_requests": schemas.ERASURE_REQUESTS_SCHEMA,
 }
 
 
@@ -25,6 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

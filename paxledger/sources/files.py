@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxledger.session import setting
+from paxledger.session import prepare, setting
 from paxledger.sources import filesystem
 from paxledger.sources.scratch import shared_folder
 
@@ -19,14 +21,27 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every line of the UTF-8 text under a file, folder, glob or URI, as ``raw_line``."""
+    """Every line of the UTF-8 text under a file, folder, glob or URI, as ``raw_line``.
+
+    A byte order mark that opens a file names its encoding, and is not part of the first line.
+    """
+    prepare(spark)
     text = spark.read.text(path, recursiveFileLookup=True)
     return spread_over_cores(text.select(F.col("value").alias("raw_line")))
 
 
+def refuse_input_within(spark: SparkSession, inputs: str | list[str], *targets: str) -> None:
+    """Fail if an input lies in a folder that the job is about to change."""
+    folders = tuple(f"{filesystem.qualified(spark, target)}/" for target in targets)
+    for path in [inputs] if isinstance(inputs, str) else inputs:
+        if f"{filesystem.qualified(spark, path)}/".startswith(folders):
+            raise ValueError(f"the input {path} lies within the job's own output")
+
+
 def spread_over_cores(lines: DataFrame) -> DataFrame:
     """Deal out lines that come in too few splits, as from one gzip file, before they are parsed.
 
@@ -45,17 +60,21 @@ def as_json_line(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), _JSON_OPTIONS)
 
 
+def export_folder(folder: str, name: str) -> str:
+    return f"{folder}/export={name}"
+
+
 def write_json_lines(rows: DataFrame, folder: str, name: str) -> None:
     """Write sharded JSON lines to ``folder/export=<name>``, replacing that export only.
 
     Whatever else the folder holds, another job's export included, is left alone.
     """
-    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(f"{folder}/export={name}")
+    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(export_folder(folder, name))
 
 
 def read_json_lines(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema).options(**_JSON_OPTIONS, mode="FAILFAST")
-    return reader.json(f"{folder}/export={name}")
+    return reader.json(export_folder(folder, name))
 
 
 def write_csv_file(report: DataFrame, path: str, order: str) -> None:
@@ -82,6 +101,27 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.fillna("").withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: str | None = None, overwrite_partitions: bool = False
+) -> None:
+    """Write a new folder, or else replace just the partitions for which there are rows."""
+    writer = rows.write
+    if overwrite_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with timestamp_statistics(rows):
+        writer.parquet(folder, partitionBy=partition_by)
+
+
+def partition_folder(column: str, day: dt.date | None) -> str:
+    return f"{column}={day or _NULL_PARTITION}"
+
+
+def partition_values(names: Iterable[str], column: str) -> list[dt.date | None]:
+    """The dates of those folder names that are a ``partition_folder`` of the column."""
+    days = (name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    return [None if day == _NULL_PARTITION else dt.date.fromisoformat(day) for day in days]
+
+
 def timestamp_statistics(rows: DataFrame) -> AbstractContextManager[None]:
     """A block in which Parquet writes of the rows record timestamp ranges to skip data by.
 

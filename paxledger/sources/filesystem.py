@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,6 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(located))
 
 
+def list_paths(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in list_names(spark, folder)]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files beneath the folder."""
+    filesystem, located = _locate(spark, folder)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, located = _locate(spark, path)
     filesystem.mkdirs(located)
@@ -44,40 +55,74 @@ def make_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located).close()
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that does not exist yet."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, located = _locate(spark, path)
-    with contextlib.closing(filesystem.create(located, False)) as stream:
+    with contextlib.closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file its content, all at once."""
+    with _replacing(spark, path) as stream:
         stream.write(content)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the content of ``source`` to the file ``target``."""
-    source_system, source_path = _locate(spark, source)
-    target_system, target_path = _locate(spark, target)
-    if target_system.isDirectory(target_path):
-        raise IsADirectoryError(target)
-    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(
-        source_system.open(source_path),
-        target_system.create(target_path),
-        spark._jsc.hadoopConfiguration(),
-    )
+    """Give the file ``target`` the content of ``source``, all at once."""
+    filesystem, located = _locate(spark, source)
+    with contextlib.closing(filesystem.open(located)) as content, _replacing(spark, target) as stream:
+        content.transferTo(stream)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free, where it appears all at once."""
+    filesystem, located = _locate(spark, target)
+    if filesystem.exists(located) or not filesystem.rename(_locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextlib.contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    """A stream to a hidden file, which takes the place of ``path`` if the block succeeds."""
+    filesystem, target = _locate(spark, qualified(spark, path))
+    if filesystem.isDirectory(target):
+        raise IsADirectoryError(path)
+    _, draft = _locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    # A local file's checksum is a second file, which could not be switched at the same moment.
+    creator = filesystem.getRawFileSystem() if target.toUri().getScheme() == "file" else filesystem
+    try:
+        with contextlib.closing(creator.create(draft)) as stream:
+            yield stream
+        if not filesystem.rename(draft, target):
+            _rename_over(spark, draft, target)
+    finally:
+        filesystem.delete(draft, False)
+
+
+def _rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) -> None:
+    """HDFS replaces a file in one step only through this other interface."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 class OwnFolder:
     """A uniquely named folder that this run makes, and so the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._filesystem, self._located = _locate(spark, self.path)
 
-    def hand_over(self, name: str, folder: str) -> None:
-        """Move one entry into another folder, where it appears all at once."""
-        _, source = _locate(self._spark, f"{self.path}/{name}")
-        _, target = _locate(self._spark, f"{folder}/{name}")
-        if self._filesystem.exists(target) or not self._filesystem.rename(source, target):
-            raise OSError(f"could not move {name} to {folder}")
+    @contextlib.contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        with contextlib.ExitStack() as cleanup:
+            cleanup.callback(self.remove)
+            yield
+            cleanup.pop_all()
 
     def remove(self) -> None:
         self._filesystem.delete(self._located, True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from paxledger.schemas import BOOKING_LINES_SCHEMA
-from paxledger.session import setting
+from paxledger.session import prepare, setting
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,6 +35,7 @@ class Inbox:
 
     def booking_lines(self, spark: SparkSession) -> DataFrame:
         """The raw feed. Plain text has no line ids, and is received when its file was written."""
+        prepare(spark)
         if self.file_format != "text":
             return self.rows(spark, BOOKING_LINES_SCHEMA)
         text = self._reader(spark).load(self.folder)

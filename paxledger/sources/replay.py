@@ -25,14 +25,14 @@ def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def as_deliveries(spark: SparkSession, data_dir: str, inbox: str, count: int) -> Iterator[None]:
     """Put the booking feed's files into ``inbox`` in ``count`` deliveries, pausing after each."""
-    waiting = filesystem.OwnFolder(spark, new_workspace(spark, "feed"), "waiting")
+    waiting = f"{new_workspace(spark, 'feed')}/waiting"
     lines = read_table(spark, data_dir, "booking_lines").select("file_name", "raw_line")
-    lines.write.partitionBy("file_name").text(waiting.path)
-    names = [name for name in filesystem.list_names(spark, waiting.path) if "=" in name]
+    lines.write.partitionBy("file_name").text(waiting)
+    names = [name for name in filesystem.list_names(spark, waiting) if "=" in name]
     filesystem.make_folder(spark, inbox)
     for number in range(count):
         for name in names[number * len(names) // count : (number + 1) * len(names) // count]:
-            waiting.hand_over(name, inbox)
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         yield
 
 

@@ -4,12 +4,17 @@ Each write goes to a new, numbered folder and counts only once its marker exists
 write is therefore invisible, and writing a finished version again does nothing. That is what
 merges and micro-batches need to be atomic and repeatable without a transactional table format.
 A table has one writer at a time.
+
+Folders that a table object wrote are removed some time after they go out of use, which leaves
+readers time to finish. Those of earlier runs stay; ``superseded`` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+import functools
+import math
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paxledger.functions.times import utc_date
-from paxledger.sources import filesystem
-from paxledger.sources.files import timestamp_statistics
+from paxledger.sources import catalog, filesystem
+from paxledger.sources.files import (
+    partition_folder,
+    partition_values,
+    timestamp_statistics,
+    write_parquet,
+)
+
+BUCKET_BYTES_SETTING = "spark.paxledger.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
 
 _MARKER = "_COMPLETE"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_BUCKETS_MARKER = "_BUCKETS-"
+_PERIOD = "period"
+_KEY_HASH = "key_hash"
 
 # A period is named by its first day. Rows without a time have a period of their own, None.
 Period = dt.date | None
@@ -32,7 +47,7 @@ PeriodFilter = Collection[Period] | None
 class Periods:
     """Splits a table by the UTC day, week, month or year of a timestamp column.
 
-    A change reads and rewrites whole periods, so larger tables want a finer ``grain``.
+    A change reads whole periods, so larger tables want a finer ``grain``.
     """
 
     column: str
@@ -49,10 +64,18 @@ class Periods:
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
+class _Part:
+    """A complete folder, which holds the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
     folder: str
-    parts: dict[Period, str]
+    paths: dict[Period, str]
+    size: int
+    buckets: int | None
+
+    def paths_of(self, wanted: PeriodFilter) -> dict[Period, str]:
+        return {key: path for key, path in self.paths.items() if wanted is None or key in wanted}
 
 
 class _VersionedTable:
@@ -67,103 +90,229 @@ class _VersionedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._periods = periods
-        # A complete version never changes, so its folder is listed only once.
-        self._inspected: dict[str, _Version | None] = {}
+        # A complete folder never changes, so it is listed only once.
+        self._inspected: dict[str, _Part | None] = {}
         self._written: dict[str, filesystem.OwnFolder] = {}
 
-    def versions(self) -> list[int]:
-        """The numbers of the complete versions, oldest first."""
-        return [version.number for version in self._complete()]
-
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return next((part.last + 1 for part in self._newest_first()), 0)
 
     def periods(self) -> set[Period]:
         """Every period that has been written."""
-        return {period for version in self._complete() for period in version.parts}
+        return {period for part in self._newest_first() for period in part.paths}
 
-    def _complete(self, before: int | None = None) -> list[_Version]:
+    def _newest_first(self, before: float | None = None) -> Iterator[_Part]:
+        """The fewest complete folders that hold the versions. Others are not even opened."""
+        before = math.inf if before is None else before
         names = filesystem.list_names(self._spark, self._folder)
-        self._inspected = {name: self._inspected.get(name) or self._inspect(name) for name in names}
-        versions = sorted(filter(None, self._inspected.values()), key=lambda one: one.number)
-        return [version for version in versions if before is None or version.number < before]
-
-    def _inspect(self, name: str) -> _Version | None:
+        # The names come sorted, so a compacted folder goes before a plain one of the same span.
+        spans = [(*map(int, name.split("-")[1:3]), name) for name in names]
+        for first, last, name in sorted(spans, key=lambda span: (-span[1], span[0])):
+            if last < before:
+                part = self._inspected.get(name) or self._inspect(first, last, name)
+                if part:
+                    self._inspected[name], before = part, first
+                    yield part
+
+    def _inspect(self, first: int, last: int, name: str) -> _Part | None:
         folder = f"{self._folder}/{name}"
         entries = filesystem.list_names(self._spark, folder)
         if _MARKER not in entries:
             return None
-        parts: dict[Period, str] = {} if self._periods else {None: folder}
-        for kind, _, day in (entry.partition("=") for entry in entries):
-            if kind == "period":
-                period = None if day == _NULL_FOLDER else dt.date.fromisoformat(day)
-                parts[period] = f"{folder}/period={day}"
-        return _Version(int(name.split("-")[1]), folder, parts)
-
-    def _write(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
-        if version in self.versions():
-            return
-        folder = filesystem.OwnFolder(self._spark, self._folder, f"version-{version}")
+        paths: dict[Period, str] = {} if self._periods else {None: folder}
+        for period in partition_values(entries, _PERIOD):
+            paths[period] = f"{folder}/{partition_folder(_PERIOD, period)}"
+        counts = (int(entry.split("-")[1]) for entry in entries if entry.startswith(_BUCKETS_MARKER))
+        size = filesystem.size_of(self._spark, folder)
+        return _Part(first, last, folder, paths, size, next(counts, None))
+
+    def _new_folder(self, first: int, last: int, kind: str = "version") -> str:
+        folder = filesystem.OwnFolder(self._spark, self._folder, f"{kind}-{first}-{last}")
         self._written[folder.path] = folder
-        rows = rows.select(*self._schema.names)
+        return folder.path
+
+    def _write(self, folder: str, rows: DataFrame, covered: Collection[Period] = ()) -> None:
         if self._periods:
             # Rebalancing gives a small period one file, and a large one many tasks.
-            rows = rows.withColumn("period", self._periods.of()).hint("rebalance", "period")
-        with timestamp_statistics(rows):
-            rows.write.parquet(folder.path, partitionBy="period" if self._periods else None)
+            rows = rows.withColumn(_PERIOD, self._periods.of()).hint("rebalance", _PERIOD)
+        write_parquet(rows, folder, _PERIOD if self._periods else None)
         for period in covered:
-            filesystem.make_folder(self._spark, f"{folder.path}/period={period or _NULL_FOLDER}")
-        filesystem.make_marker(self._spark, f"{folder.path}/{_MARKER}")
+            filesystem.make_folder(self._spark, f"{folder}/{partition_folder(_PERIOD, period)}")
+        filesystem.make_marker(self._spark, f"{folder}/{_MARKER}")
 
-    def _parts(self, before: int | None, wanted: PeriodFilter) -> list[tuple[Period, str]]:
-        parts = (part for version in self._complete(before) for part in version.parts.items())
-        return [(period, path) for period, path in parts if wanted is None or period in wanted]
+    def _remove_own(self, folders: Iterable[str]) -> None:
+        for folder in filter(None, (self._written.pop(path, None) for path in folders)):
+            self._inspected.pop(folder.name, None)
+            folder.remove()
 
-    def _scan(self, paths: Collection[str]) -> DataFrame:
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         if paths:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        nothing = F.lit(None).cast(self._schema).alias("row")
+            return self._spark.read.schema(schema).parquet(*paths)
+        nothing = F.lit(None).cast(schema).alias("row")
         return self._spark.range(0).select(nothing).select("row.*").limit(0)
 
 
-class Journal(_VersionedTable):
-    """A table to which every version adds rows."""
+class Snapshots(_VersionedTable):
+    """A table in which every version replaces all rows, or all rows of some periods."""
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        self._write(version, rows)
+    _GRACE_VERSIONS = 3
+
+    def versions(self) -> list[int]:
+        """The numbers of the complete versions that are still stored, oldest first."""
+        return sorted(part.last for part in self._newest_first())
+
+    def publish(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
+        """Replace the periods that have rows, and empty the ``covered`` ones that have none."""
+        if version >= self.next_version():
+            self._write(self._new_folder(version, version), rows.select(*self._schema.names), covered)
+        self._remove_own(self.superseded(before=version + 1 - self._GRACE_VERSIONS))
 
     def read(self, before: int | None = None, periods: PeriodFilter = None) -> DataFrame:
-        return self._scan([path for _, path in self._parts(before, periods)])
+        newest: dict[Period, str] = {}
+        for part in self._newest_first(before):
+            newest = part.paths_of(periods) | newest
+            if not self._periods:
+                break
+        return self._scan(newest.values(), self._schema)
 
-    def read_since(self, first: int) -> DataFrame:
-        """What version ``first`` and later ones added."""
-        recent = (version for version in self._complete() if version.number >= first)
-        return self._scan([path for version in recent for path in version.parts.values()])
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders of the versions that later ones have replaced entirely."""
+        parts = list(self._newest_first(before))
+        in_use = {period: part.folder for part in reversed(parts) for period in part.paths}.values()
+        return [part.folder for part in reversed(parts[1:]) if part.folder not in in_use]
 
 
-class Snapshots(_VersionedTable):
-    """A table in which every version replaces all rows, or all rows of some periods.
+class Journal(_VersionedTable):
+    """A table to which every version adds rows, kept as a few large parts and a short tail.
+
+    Once the tail is long or large, it is compacted, along with the newest parts that are not much
+    larger than it. So a row is rewritten, and parts are read, a logarithmic number of times.
 
-    Versions that this object wrote are removed once they have been out of use for a few more, which
-    leaves readers time to finish. Those of earlier runs stay; ``superseded`` lists them.
+    With ``keys``, a part of more than ``spark.paxledger.bucketBytes`` is bucketed by them, and is
+    never shuffled to find the rows ``matching`` a delivery. ``reduce`` collapses the rows of each
+    key; it must give the same whether or not some of them have been collapsed before, as those
+    within each version must be.
     """
 
-    _GRACE_VERSIONS = 3
+    _LONGEST_TAIL = 8
 
-    def publish(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
-        """Replace the periods that have rows, and empty the ``covered`` ones that have none."""
-        self._write(version, rows, covered)
-        for unused in self.superseded(before=version + 1 - self._GRACE_VERSIONS):
-            if unused in self._written:
-                self._written.pop(unused).remove()
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        periods: Periods | None = None,
+        keys: Sequence[str] = (),
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, folder, schema, periods)
+        self._keys = keys
+        self._reduce = reduce
+        self._stored_schema = StructType([*self._schema]).add(_KEY_HASH, "long")
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        if version >= self.next_version():
+            self.compact(before=version)
+            self._write(self._new_folder(version, version), self._hashed(rows))
 
     def read(self, before: int | None = None, periods: PeriodFilter = None) -> DataFrame:
-        newest_by_period = dict(self._parts(before, periods))
-        return self._scan(newest_by_period.values())
+        return self._rows(self._newest_first(before), periods).drop(_KEY_HASH)
 
-    def superseded(self, before: int | None = None) -> list[str]:
-        """The folders of the versions that later ones have replaced entirely."""
-        versions = self._complete(before)
-        newest = {period: version.folder for version in versions for period in version.parts}
-        in_use = set(newest.values())
-        return [version.folder for version in versions[:-1] if version.folder not in in_use]
+    def read_since(self, first: int) -> DataFrame:
+        """What version ``first`` and later ones added. The newest version is never compacted."""
+        parts = [part for part in self._newest_first() if part.last >= first]
+        if parts and parts[-1].first < first:
+            raise LookupError(f"version {first} has been compacted with earlier ones")
+        return self._rows(parts).drop(_KEY_HASH)
+
+    def read_reduced(self) -> DataFrame:
+        """All rows, reduced. Those of the oldest part that nothing later touches pass as they are."""
+        parts = list(self._newest_first())
+        if len(parts) < 2:
+            return self.read()
+        later, oldest = self._rows(parts[:-1]), self._in_buckets(parts[-1])
+        untouched, touched = (_joined(oldest, later, how) for how in ("left_anti", "left_semi"))
+        changed = self._reduce(touched.unionByName(later).drop(_KEY_HASH))
+        return untouched.select(*self._schema.names).union(changed.select(*self._schema.names))
+
+    def matching(self, delivery: DataFrame, before: int, periods: PeriodFilter = None) -> DataFrame:
+        """The rows of earlier versions that share their keys with the delivery, and rarely others.
+
+        The hashes of the delivery's keys travel to the buckets, however many there are of either.
+        """
+        self.compact(before)
+        parts = list(self._newest_first(before))
+        sides = [self._in_buckets(part, periods) for part in parts if part.buckets]
+        sides.append(self._rows((part for part in parts if not part.buckets), periods))
+        wanted = delivery.select(F.xxhash64(*self._keys).alias(_KEY_HASH))
+        found = (_joined(side, wanted, "left_semi").select(*self._schema.names) for side in sides)
+        return functools.reduce(lambda some, more: some.union(more), found)
+
+    def compact(self, before: int) -> None:
+        """Merge versions below ``before`` into one part, if that is due. A stop does no harm."""
+        parts = list(self._newest_first(before))
+        limit = int(self._spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        count = sum(part.first == part.last and not part.buckets for part in parts)
+        size = sum(part.size for part in parts[:count])
+        if count < self._LONGEST_TAIL and not (self._keys and size > limit):
+            return
+        while count < len(parts) and parts[count].size <= 2 * size:
+            count, size = count + 1, size + parts[count].size
+        self._remove_own(self.superseded())
+        merged = parts[:count]
+        rows = self._rows(merged).drop(_KEY_HASH)
+        rows = self._hashed(self._reduce(rows) if count > 1 else rows)
+        folder = self._new_folder(merged[-1].first, merged[0].last, "compacted")
+        if self._keys and size > limit:
+            # Enough buckets for files of the limit's size, and for all cores if the size allows.
+            periods = len({period for part in merged for period in part.paths}) or 1
+            cores = self._spark.sparkContext.defaultParallelism
+            buckets = max(size / periods / limit, min(cores, size / limit))
+            self._write_buckets(folder, rows, math.ceil(buckets))
+        else:
+            self._write(folder, rows if self._periods else rows.hint("rebalance"))
+
+    def superseded(self) -> list[str]:
+        """The folders that have been compacted into others, or were never completed."""
+        in_use = {part.folder for part in self._newest_first()}
+        return [path for path in filesystem.list_paths(self._spark, self._folder) if path not in in_use]
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self._schema.names)
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*self._keys)) if self._keys else rows
+
+    def _rows(self, parts: Iterable[_Part], periods: PeriodFilter = None) -> DataFrame:
+        paths = [path for part in parts for path in part.paths_of(periods).values()]
+        return self._scan(paths, self._stored_schema)
+
+    def _write_buckets(self, folder: str, rows: DataFrame, buckets: int) -> None:
+        location = filesystem.qualified(self._spark, folder)
+        rows = rows.repartition(buckets, _KEY_HASH)
+        writer = rows.write
+        if self._periods:
+            writer = rows.withColumn(_PERIOD, self._periods.of()).write.partitionBy(_PERIOD)
+        with catalog.passing_name(self._spark) as name, timestamp_statistics(rows):
+            writer.bucketBy(buckets, _KEY_HASH).saveAsTable(name, "parquet", path=location)
+        filesystem.make_marker(self._spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
+        filesystem.make_marker(self._spark, f"{folder}/{_MARKER}")
+
+    def _in_buckets(self, part: _Part, periods: PeriodFilter = None) -> DataFrame:
+        """The part's rows, read so that Spark knows its buckets if it has any."""
+        if not (part.buckets and part.paths_of(periods)):
+            return self._rows([part], periods)
+        columns = self._stored_schema.toDDL()
+        clauses = [f"CLUSTERED BY ({_KEY_HASH}) INTO {part.buckets} BUCKETS"]
+        if self._periods:
+            columns, clauses = f"{columns}, {_PERIOD} date", [f"PARTITIONED BY ({_PERIOD})", *clauses]
+        location = filesystem.qualified(self._spark, part.folder)
+        with catalog.passing_name(self._spark) as name:
+            catalog.register(self._spark, name, columns, location, *clauses)
+            rows = self._spark.table(name)
+        if self._periods and periods is not None:
+            is_wanted = F.col(_PERIOD).isin(*filter(None, periods))
+            rows = rows.where(is_wanted | F.col(_PERIOD).isNull() if None in periods else is_wanted)
+        return rows.drop(_PERIOD)
+
+
+def _joined(stored: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    return stored.join(others.select(_KEY_HASH), _KEY_HASH, how)

@@ -1,10 +1,18 @@
-"""Typed, described and clustered Parquet tables in the session's catalog."""
+"""Typed, described and clustered Parquet tables, which are replaced all or nothing.
+
+A table has a home folder in its database, with a record that it is this library's. Each full write
+goes to a new content folder in there, and only once that is complete is the catalog switched to it.
+Readers thus see the old rows or the new, and a session without a lasting metastore finds the newest
+complete content by itself. A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +20,17 @@ from pyspark.sql import functions as F
 from paxledger.functions.columns import first_failure
 from paxledger.functions.times import utc_month
 from paxledger.schemas import ColumnSpec, TableSpec
-from paxledger.sources import filesystem
-from paxledger.sources.files import timestamp_statistics
+from paxledger.sources import catalog, filesystem
+from paxledger.sources.catalog import sql_name, sql_text
+from paxledger.sources.files import write_parquet
 from paxledger.sources.scratch import new_workspace
 
 # Plain Parquet tables keep neither NOT NULL nor a sort order, so both are table properties.
 REQUIRED_PROPERTY = "paxledger.required"
 CLUSTER_PROPERTY = "paxledger.clusterBy"
 
+_OWNERSHIP_RECORD = "_PAXLEDGER_TABLE"
+_COMPLETE = "_complete"
 _MOST_ROWS_PER_FILE = 8_000_000
 _FEWEST_ROWS_PER_TASK = 4_000
 
@@ -33,6 +44,40 @@ class MissingTableError(LookupError):
     """A load was pointed at a table that nobody has set up."""
 
 
+class ForeignTableError(FileExistsError):
+    """A table's name or folder is taken by something that this library did not create."""
+
+
+@dataclass(frozen=True)
+class Definition:
+    columns: str
+    partition_by: str | None = None
+    properties: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Content:
+    """One complete state of a table."""
+
+    table: str
+    home: str
+    name: str
+    definition: Definition
+
+    @property
+    def folder(self) -> str:
+        return f"{self.home}/{self.name}"
+
+    @property
+    def partition_by(self) -> str | None:
+        return self.definition.partition_by
+
+    def earlier(self, spark: SparkSession) -> list[str]:
+        """The folders of the contents before this one, complete or not."""
+        names = filesystem.list_names(spark, self.home)
+        return [f"{self.home}/{name}" for name in names if "content-" < name < self.name]
+
+
 def error_table(table: str) -> str:
     """The twin in which a table's rejects are kept."""
     return f"{table}_error"
@@ -42,7 +87,7 @@ def database_in(spark: SparkSession, folder: str) -> str:
     """The name of a database whose tables lie in the folder; always the same for one folder."""
     location = filesystem.qualified(spark, folder)
     name = f"paxledger_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_sql_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
     return name
 
 
@@ -60,62 +105,39 @@ def create_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
         REQUIRED_PROPERTY: ",".join(column.name for column in spec.columns if column.required),
         CLUSTER_PROPERTY: ",".join(spec.cluster_by),
     }
-    declare_table(spark, table, ", ".join(columns), spec.month_partition, properties)
-
-
-def declare_table(
-    spark: SparkSession,
-    table: str,
-    columns: str,
-    partition_by: str | None = None,
-    properties: dict[str, str] | None = None,
-) -> None:
-    """Register a table at its folder in the database, unless it is registered.
-
-    Data already in that folder becomes the table's, so a session without a lasting metastore
-    finds what earlier sessions loaded.
-    """
-    if spark.catalog.tableExists(table):
-        return
-    location = _default_location(spark, table)
-    entries = filesystem.list_names(spark, location)
-    stored_partitions = {name.partition("=")[0] for name in entries if "=" in name}
-    if stored_partitions - {partition_by}:
-        raise ValueError(f"{location} holds a table with another layout than {table} needs")
-    filesystem.make_folder(spark, location)
-    clauses = [
-        f"CREATE TABLE IF NOT EXISTS {_sql_name(table)} ({columns}) USING parquet",
-        # Whatever the session prefers, overwriting must also empty partitions that get no rows.
-        "OPTIONS (partitionOverwriteMode 'static')",
-        f"LOCATION {_sql_text(location)}",
-    ]
-    if partition_by:
-        clauses.append(f"PARTITIONED BY ({partition_by})")
-    if properties:
-        pairs = (f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
-        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-    spark.sql(" ".join(clauses))
-    if stored_partitions:
-        spark.catalog.recoverPartitions(table)
+    declare_table(spark, table, Definition(", ".join(columns), spec.month_partition, properties))
 
 
-def require_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
-    """Fail unless the table is in the catalog, or an earlier session has left its folder."""
-    if not spark.catalog.tableExists(table):
-        _earlier_location(spark, table)
-        create_table(spark, table, spec)
+def declare_table(spark: SparkSession, table: str, definition: Definition) -> Content:
+    """Open the table, after creating it empty if no session has created it."""
+    return _opened(spark, table) or _publish(spark, table, definition, None)
 
 
-def read_rows(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
-    """Read a table, in any layout, that has the spec's columns; found as by ``require_table``."""
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
-    return spark.read.schema(spec.schema).parquet(_earlier_location(spark, table))
+def open_table(spark: SparkSession, table: str) -> Content:
+    """The current content of a table that this or an earlier session has created."""
+    if content := _opened(spark, table):
+        return content
+    raise MissingTableError(f"there is no table {table}; create the warehouse tables first")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_name(table)}")
-    return details.where(F.col("col_name") == "Location").first()["data_type"]
+def own_home(spark: SparkSession, table: str) -> str:
+    """The table's folder. Fails if that, or the table's name, belongs to something else."""
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    home = f"{root}/{name.lower()}"
+    entries = filesystem.list_names(spark, home)
+    if entries and _OWNERSHIP_RECORD not in entries:
+        raise ForeignTableError(f"{home} holds files that are not a warehouse table")
+    if not entries and spark.catalog.tableExists(table):
+        raise ForeignTableError(f"{table} exists, but is not a warehouse table")
+    return home
+
+
+def read_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Read any table of the catalog, or a warehouse table that an earlier session has left."""
+    if not spark.catalog.tableExists(table):
+        open_table(spark, table)
+    return spark.table(table)
 
 
 def broken_constraint(spec: TableSpec) -> Column:
@@ -131,9 +153,9 @@ def broken_constraint(spec: TableSpec) -> Column:
     return first_failure(checks)
 
 
-def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def laid_out(rows: DataFrame, spec: TableSpec, *carried: str) -> DataFrame:
     """The table's columns, its month partition if any, and rows in clustering order."""
-    rows = rows.select(*spec.names)
+    rows = rows.select(*spec.names, *carried)
     if not spec.month_partition:
         return clustered(rows, spec.cluster_by)
     with_month = rows.withColumn(spec.month_partition, utc_month(spec.cluster_by[0]))
@@ -160,24 +182,19 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def replace_rows(table: str, rows: DataFrame, spec: TableSpec) -> None:
-    """Replace the whole content of an existing table."""
-    _overwrite(table, laid_out(rows, spec))
+    """Replace the whole content of an existing table, in the layout of ``spec``."""
+    replace_content(table, laid_out(rows, spec))
 
 
-def replace_partition(table: str, rows: DataFrame, column: str, value: object) -> None:
-    """Make ``rows``, which may be none, the content of one partition."""
-    target = f"{_sql_name(table)} PARTITION ({column} = {_sql_text(str(value))})"
-    with timestamp_statistics(rows):
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+def replace_content(table: str, rows: DataFrame) -> None:
+    """Replace the whole content of an existing table with rows that are laid out already."""
+    _publish(rows.sparkSession, table, open_table(rows.sparkSession, table).definition, rows)
 
 
 def create_or_replace(table: str, rows: DataFrame, partition_by: str | None = None) -> None:
     """Make ``rows`` the content of a table, whether it is missing or has other columns."""
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(table) and set(spark.table(table).dtypes) != set(rows.dtypes):
-        spark.sql(f"DROP TABLE {_sql_name(table)}")
-    declare_table(spark, table, rows.schema.toNullable().toDDL(), partition_by)
-    _overwrite(table, rows)
+    definition = Definition(rows.schema.toNullable().toDDL(), partition_by)
+    _publish(rows.sparkSession, table, definition, rows)
 
 
 def store_clustered(table: str, rows: DataFrame, spec: TableSpec) -> None:
@@ -187,10 +204,10 @@ def store_clustered(table: str, rows: DataFrame, spec: TableSpec) -> None:
 
 def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
     """What the catalog records about each of the spec's columns, and how many values it holds."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_sql_name(table)}").collect())
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())
     required = properties[REQUIRED_PROPERTY].split(",")
     cluster_by = properties[CLUSTER_PROPERTY].split(",")
-    described = {row.col_name: row for row in spark.sql(f"DESCRIBE {_sql_name(table)}").collect()}
+    described = {row.col_name: row for row in spark.sql(f"DESCRIBE {sql_name(table)}").collect()}
     stored = spark.table(table)
 
     def facts(name: str) -> Column:
@@ -208,34 +225,61 @@ def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFr
     return stored.agg(F.array(*map(facts, spec.names)).alias("facts")).select(F.inline("facts"))
 
 
-def _overwrite(table: str, rows: DataFrame) -> None:
-    in_table_order = rows.select(*rows.sparkSession.table(table).columns)
-    with timestamp_statistics(rows):
-        in_table_order.write.insertInto(table, overwrite=True)
-
-
-def _default_location(spark: SparkSession, table: str) -> str:
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{home}/{name.lower()}"
-
-
-def _earlier_location(spark: SparkSession, table: str) -> str:
-    location = _default_location(spark, table)
-    if not filesystem.exists(spark, location):
-        raise MissingTableError(f"no table at {location}; create the warehouse tables first")
-    return location
+def _publish(
+    spark: SparkSession, table: str, definition: Definition, rows: DataFrame | None
+) -> Content:
+    home = own_home(spark, table)
+    before = _newest(spark, table, home)
+    if not before:
+        filesystem.make_marker(spark, f"{home}/{_OWNERSHIP_RECORD}")
+    number = int(before.name.split("-")[1]) + 1 if before else 0
+    folder = filesystem.OwnFolder(spark, home, f"content-{number:09}")
+    with folder.removed_on_failure():
+        if rows is None:
+            filesystem.make_folder(spark, folder.path)
+        else:
+            write_parquet(rows, folder.path, definition.partition_by)
+    content = Content(table, home, folder.name, definition)
+    record = json.dumps(asdict(definition)).encode()
+    filesystem.write_file(spark, f"{home}/{_COMPLETE}/{content.name}", record)
+    _point_catalog_at(spark, content)
+    return content
+
+
+def _opened(spark: SparkSession, table: str) -> Content | None:
+    if content := _newest(spark, table, own_home(spark, table)):
+        _point_catalog_at(spark, content)
+    return content
+
+
+def _newest(spark: SparkSession, table: str, home: str) -> Content | None:
+    name = max(filesystem.list_names(spark, f"{home}/{_COMPLETE}"), default="")
+    is_content = name.startswith("content-")
+    return Content(table, home, name, _definition(spark, home, name)) if is_content else None
+
+
+def _definition(spark: SparkSession, home: str, name: str) -> Definition:
+    return Definition(**json.loads(filesystem.read_file(spark, f"{home}/{_COMPLETE}/{name}")))
+
+
+def _point_catalog_at(spark: SparkSession, content: Content) -> None:
+    table, definition = content.table, content.definition
+    if (location := catalog.registered_location(spark, table)) is not None:
+        shown = location.rpartition("/")[2]
+        if shown == content.name:
+            return
+        if shown not in filesystem.list_names(spark, f"{content.home}/{_COMPLETE}"):
+            raise ForeignTableError(f"{table} exists, but is not the table in {content.home}")
+        if _definition(spark, content.home, shown) == definition:
+            spark.sql(f"ALTER TABLE {sql_name(table)} SET LOCATION {sql_text(content.folder)}")
+            return
+        spark.sql(f"DROP TABLE {sql_name(table)}")
+    clauses = [f"PARTITIONED BY ({content.partition_by})"] if content.partition_by else []
+    if pairs := [f"{sql_text(key)} = {sql_text(text)}" for key, text in definition.properties.items()]:
+        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+    catalog.register(spark, table, definition.columns, content.folder, *clauses)
 
 
 def _column_definition(column: ColumnSpec) -> str:
     data_type = f"varchar({column.max_length})" if column.max_length else column.data_type
-    return f"{column.name} {data_type} COMMENT {_sql_text(column.description)}"
-
-
-def _sql_name(table: str) -> str:
-    """A dotted table name, quoted for use in a statement."""
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in table.split("."))
-
-
-def _sql_text(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+    return f"{column.name} {data_type} COMMENT {sql_text(column.description)}"

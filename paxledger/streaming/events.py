@@ -1,8 +1,8 @@
 """Streams that must remember single events, however late their copies and partners come.
 
 A watermark would drop what is late, and state without one grows for ever on the executors. So
-these jobs remember in a journal that is split by event time. A batch reads back only the periods
-around its own events, and only the keys that it holds.
+these jobs remember in a journal that is split by event time and bucketed by key. A batch reads back
+only the periods around its own events, and shuffles and writes only the keys that it holds.
 """
 
 from __future__ import annotations
@@ -14,19 +14,18 @@ from paxledger.analytics.legs import LEG, LEG_SCHEMA, ROUTE, ignoring_status_cas
 from paxledger.functions.codes import CANCELLED, CONFIRMED
 from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, MINUTE, micros_between, shifted, utc_date
-from paxledger.operators.joins import broadcast_if_small, narrowed
 from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKING_EVENTS_SCHEMA, BOOKINGS
 from paxledger.sources.inbox import Inbox
-from paxledger.sources.scratch import cached, releasing_stored
-from paxledger.sources.versioned import Journal, Periods, Snapshots
+from paxledger.sources.scratch import Stored, cached, releasing_stored
+from paxledger.sources.versioned import Journal, Periods
 from paxledger.streaming.live import LiveResult, checkpoint_in
 
 SESSION_GAP = 30 * MINUTE
 
 _SESSIONS_SCHEMA = """
     record_id bigint, session_start timestamp, session_end timestamp, event_count bigint,
-    last_event_id bigint, last_envelope_number int
+    last_event_id bigint, last_envelope_number int, change bigint
 """
 
 
@@ -35,7 +34,7 @@ def live_distinct_events(
 ) -> LiveResult:
     """Store each booking event once. Copies share their event time, so they share a period."""
     periods = Periods("event_time", grain)
-    events = Journal(spark, f"{folder}/events", BOOKING_EVENTS_SCHEMA, periods)
+    events = Journal(spark, f"{folder}/events", BOOKING_EVENTS_SCHEMA, periods, ["event_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["event_id"])) as delivered:
@@ -54,7 +53,7 @@ def live_quick_cancellations(
     """
     periods = Periods("event_time", grain)
     marks_schema = f"{LEG_SCHEMA}, booking_status string, event_time timestamp"
-    marks = Journal(spark, f"{folder}/marks", marks_schema, periods)
+    marks = Journal(spark, f"{folder}/marks", marks_schema, periods, LEG)
     alerts_schema = f"{LEG_SCHEMA}, confirmed_at timestamp, cancelled_at timestamp"
     alerts = Journal(spark, f"{folder}/alerts", alerts_schema)
     around = [shifted("event_time", offset) for offset in (-DAY, 0, DAY)]
@@ -63,8 +62,9 @@ def live_quick_cancellations(
         marks.append(batch_id, batch.distinct())
         delivered = marks.read_since(batch_id)
         touched = periods.touched_by(delivered, *around)
-        known = narrowed(marks.read(before=batch_id, periods=touched), delivered, LEG)
-        alerts.append(batch_id, _new_quick_cancellations(known, delivered))
+        known = marks.matching(delivered, batch_id, touched)
+        with cached(_with_known_flag(known, delivered)) as flagged:
+            alerts.append(batch_id, _new_quick_cancellations(flagged))
 
     stream = (
         ignoring_status_case(inbox.rows(spark, BOOKINGS.schema))
@@ -80,13 +80,16 @@ def live_edit_sessions(
 ) -> LiveResult:
     """Each record's bursts of events, none more than ``SESSION_GAP`` after the one before.
 
-    Sessions are stored by the period in which they end. A new event can only change sessions that
-    end after it, or just before, so earlier periods are not even read.
+    A batch writes only the sessions that it adds or withdraws, under the period in which they end.
+    A new event can only change sessions that end after it, or just before, so earlier periods are
+    not even read.
     """
     event_periods, session_periods = Periods("event_time", grain), Periods("session_end", grain)
     seen_schema = "event_id bigint, record_id bigint, envelope_number int, event_time timestamp"
-    seen = Journal(spark, f"{folder}/seen", seen_schema, event_periods)
-    sessions = Snapshots(spark, f"{folder}/sessions", _SESSIONS_SCHEMA, session_periods)
+    seen = Journal(spark, f"{folder}/seen", seen_schema, event_periods, ["event_id"])
+    sessions = Journal(
+        spark, f"{folder}/sessions", _SESSIONS_SCHEMA, session_periods, ["record_id"], _netted
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as delivered:
@@ -99,56 +102,65 @@ def live_edit_sessions(
         .drop("passengers", "products")
     )
     query = inbox.start(stream, update, checkpoint_in(folder))
-    return LiveResult(query, lambda: sessions.read().drop("last_envelope_number"))
+    return LiveResult(query, lambda: sessions.read_reduced().drop("last_envelope_number", "change"))
 
 
 def _unseen(events: DataFrame, journal: Journal, periods: Periods, batch_id: int) -> DataFrame:
     """The events whose id no batch before this one has put into the journal."""
-    stored = journal.read(before=batch_id, periods=periods.touched_by(events))
-    ids = narrowed(stored.select("event_id"), events, ["event_id"])
-    return events.join(ids, "event_id", "left_anti")
+    stored = journal.matching(events, batch_id, periods.touched_by(events))
+    return events.join(stored.select("event_id"), "event_id", "left_anti")
 
 
-def _new_quick_cancellations(known: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Confirmations and cancellations that belong together, unless both were known already."""
+def _with_known_flag(known: DataFrame, delivered: DataFrame) -> DataFrame:
     marks = known.withColumn("is_known", F.lit(True)).union(delivered.select("*", F.lit(False)))
-    day = utc_date("event_time")
-    confirmations = marks.where(is_confirmed()).select(*LEG, day, "event_time", "is_known")
+    return marks.groupBy(*known.columns).agg(F.bool_or("is_known").alias("is_known"))
+
+
+def _new_quick_cancellations(marks: DataFrame) -> DataFrame:
+    """Confirmations and cancellations that belong together, of which at least one is new.
+
+    Two known rows never meet: a known cancellation is only offered to new confirmations.
+    """
+    day, is_known = utc_date("event_time"), F.col("is_known")
+    confirmations = marks.where(is_confirmed()).select(*LEG, day, is_known, "event_time")
+    partners = F.when(is_known, F.lit([False])).otherwise(F.lit([False, True]))
     # Joining on the day as well keeps a busy leg from meeting all of its own rows.
-    cancellations = marks.where(F.col("booking_status") == CANCELLED).select(
-        *LEG, F.explode(F.array(day, F.date_sub(day, 1))), "event_time", "is_known"
+    cancellations = (
+        marks.where(F.col("booking_status") == CANCELLED)
+        .withColumn("is_known", F.explode(partners))
+        .select(*LEG, F.explode(F.array(day, F.date_sub(day, 1))), is_known, "event_time")
     )
+    keys = [*LEG, "day", "confirmation_is_known"]
     return (
-        confirmations.toDF(*LEG, "day", "confirmed_at", "knew_confirmation")
-        .join(cancellations.toDF(*LEG, "day", "cancelled_at", "knew_cancellation"), [*LEG, "day"])
+        confirmations.toDF(*keys, "confirmed_at")
+        .join(cancellations.toDF(*keys, "cancelled_at"), keys)
         .where(micros_between("confirmed_at", "cancelled_at").between(1, DAY))
-        .groupBy(*LEG, "confirmed_at", "cancelled_at")
-        .agg(F.bool_or(F.col("knew_confirmation") & F.col("knew_cancellation")).alias("was_raised"))
-        .where(~F.col("was_raised"))
     )
 
 
-def _extend_sessions(
-    sessions: Snapshots, periods: Periods, events: DataFrame, version: int
-) -> None:
+def _extend_sessions(sessions: Journal, periods: Periods, events: DataFrame, version: int) -> None:
     """Merge new events, each a session of its own at first, with their records' stored sessions."""
     reach = periods.of(shifted("event_time", -SESSION_GAP))
     earliest = events.agg(F.min(reach)).first()[0]
     if earliest is None:
         return
-    records = broadcast_if_small(events.select("record_id").distinct())
     in_reach = {period for period in sessions.periods() if period >= earliest}
-    recent = sessions.read(before=version, periods=in_reach)
     singles = events.select(
         "record_id", "event_time", "event_time", F.lit(1), "event_id", "envelope_number"
     )
-    pieces = recent.join(records, "record_id", "left_semi").union(singles)
-    with cached(pieces), releasing_stored():
-        touched = periods.touched_by(pieces)
-        rewritten = sessions.read(before=version, periods=touched)
-        others = rewritten.join(records, "record_id", "left_anti")
+    with releasing_stored():
+        stored = Stored(_netted(sessions.matching(events, version, in_reach))).rows
+        pieces = stored.drop("change").union(singles)
         joined = along_timelines(pieces, Timeline(["record_id"], ["session_start"]), _joined_up)
-        sessions.publish(version, others.unionByName(joined), covered=touched)
+        withdrawn = stored.withColumn("change", -F.col("change"))
+        changes = withdrawn.unionByName(joined.withColumn("change", F.lit(1)))
+        sessions.append(version, _netted(changes))
+
+
+def _netted(changes: DataFrame) -> DataFrame:
+    """Cancel the sessions that were added (``change`` 1) against those withdrawn (-1)."""
+    sessions = changes.groupBy(*changes.drop("change").columns)
+    return sessions.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def _joined_up(pieces: DataFrame, timeline: Timeline) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Loading booking files as they arrive, each line exactly once.
+"""Loading booking files into the warehouse as they arrive, each line exactly once.
 
-The stream's checkpoint is the lasting record of which files belong to which batch. Every batch
-writes one partition of each table, and a batch that is run again overwrites that partition, so a
-stop at any point loses and doubles nothing.
+The stream's checkpoint is the lasting record of which files belong to which batch, and each table
+takes a batch only once, so a stop at any point loses and doubles nothing. Streamed rows lie in the
+same month folders as loaded ones, where reports and backfills find them.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paxledger.cleaning.bookings import booking_rows, check_booking_lines
 from paxledger.cleaning.rejects import rejected_lines
-from paxledger.schemas import BOOKINGS
-from paxledger.sources import warehouse
+from paxledger.functions.times import utc_month
+from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS, ORIGIN, REJECTS_SCHEMA
+from paxledger.sources import files, table_changes, warehouse
 from paxledger.sources.inbox import Inbox
 from paxledger.sources.scratch import cached
 
-_ORIGIN = ("line_id", "file_name")
-_ORIGIN_SCHEMA = "line_id bigint, file_name string"
-_BATCH = "load_batch"
+_LEDGER_SCHEMA = "file_name string, line_count bigint"
 
 
 def files_table(table: str) -> str:
-    """The ledger of the files that were loaded into a table."""
+    """The ledger of the files that were streamed into a table."""
     return f"{table}_files"
 
 
@@ -35,29 +34,32 @@ def ingest_bookings(
     checkpoint: str,
     error_table: str | None = None,
 ) -> StreamingQuery:
-    """Append clean rows to ``table`` and rejects to its twin, both with their line and file."""
-    error_table = error_table or warehouse.error_table(table)
-    for name, columns in (
-        (table, f"{_ORIGIN_SCHEMA}, {BOOKINGS.schema}"),
-        (error_table, f"{_ORIGIN_SCHEMA}, raw_line string, error string"),
-        (files_table(table), "file_name string, line_count bigint"),
-    ):
-        warehouse.declare_table(spark, name, f"{columns}, {_BATCH} string", partition_by=_BATCH)
+    """Append clean rows to the bookings ``table``, which must exist, and rejects to its twin.
+
+    Both are stored with their line and file, which ``with_origin`` shows.
+    """
+    error_table, ledger = error_table or warehouse.error_table(table), files_table(table)
+    contents = (
+        warehouse.open_table(spark, table),
+        warehouse.declare_table(spark, error_table, warehouse.Definition(REJECTS_SCHEMA)),
+        warehouse.declare_table(spark, ledger, warehouse.Definition(_LEDGER_SCHEMA)),
+    )
+    files.refuse_input_within(spark, inbox.folder, *(content.home for content in contents))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The id stays the same across restarts, and keeps two streams out of each other's batches.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch) as checked:
             for name, rows in (
-                (table, booking_rows(checked, *_ORIGIN).sortWithinPartitions(*BOOKINGS.cluster_by)),
-                (error_table, rejected_lines(checked, *_ORIGIN)),
-                (files_table(table), checked.groupBy("file_name").count()),
+                (table, _by_month(booking_rows(checked, *ORIGIN))),
+                (error_table, files.in_full_files(rejected_lines(checked, *ORIGIN))),
+                (ledger, checked.groupBy("file_name").agg(F.count("*").alias("line_count"))),
             ):
-                warehouse.replace_partition(name, rows, _BATCH, f"{stream_id}-{batch_id}")
+                table_changes.append_once(name, rows, f"{stream_id}/{batch_id}")
                 # Batches run in a copy of the session, so this one does not notice new files.
                 spark.catalog.refreshTable(name)
 
-    lines = inbox.booking_lines(spark).select(*_ORIGIN, "raw_line")
+    lines = inbox.booking_lines(spark).select(*ORIGIN, "raw_line")
     return inbox.start(check_booking_lines(lines), store, checkpoint)
 
 
@@ -66,14 +68,26 @@ def load_new_files(spark: SparkSession, input_folder: str, table: str, checkpoin
     ingest_bookings(spark, Inbox(input_folder, "text"), table, checkpoint).awaitTermination()
 
 
+def with_origin(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows after their ``line_id`` and ``file_name``, which are null unless streamed."""
+    return table_changes.rows_with_origin(spark, warehouse.open_table(spark, table))
+
+
+def compact_bookings(spark: SparkSession, table: str) -> None:
+    """Rewrite the table into large, sorted files, after many batches have left small ones."""
+    rows = table_changes.rows_with_origin(spark, table_changes.settled(spark, table))
+    warehouse.replace_content(table, warehouse.laid_out(rows, BOOKINGS, *ORIGIN))
+
+
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:
-    """What is stored of each loaded file: its lines, rejects, rows and range of event times."""
-    lines = spark.table(files_table(table)).select("file_name", "line_count")
-    rejects = spark.table(warehouse.error_table(table)).select("file_name", "error")
-    rows = spark.table(table).select("file_name", "event_time")
+    """What is stored of each streamed file: its lines, rejects, rows and range of event times."""
+    lines = warehouse.read_rows(spark, files_table(table))
+    rejects = with_origin(spark, warehouse.error_table(table)).select("file_name", "error")
+    rows = with_origin(spark, table).select("file_name", "event_time")
     return (
         lines.unionByName(rejects, allowMissingColumns=True)
         .unionByName(rows, allowMissingColumns=True)
+        .where(F.col("file_name").isNotNull())
         .groupBy("file_name")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -83,3 +97,11 @@ def loaded_files(spark: SparkSession, table: str) -> DataFrame:
             F.max("event_time").alias("last_event_time"),
         )
     )
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """One sorted file for each month of a batch, or several for a large one."""
+    months = rows.withColumn(ARRIVAL_MONTH, utc_month("arrival_date"))
+    return months.hint("rebalance", ARRIVAL_MONTH).sortWithinPartitions(
+        ARRIVAL_MONTH, *BOOKINGS.cluster_by
+    )

@@ -85,7 +85,7 @@ def live_daily_arrivals(
     folder: str,
     airports: DataFrame,
     market: Market = HOME_MARKET,
-    grain: str = "month",
+    grain: str = "year",
 ) -> LiveResult:
     """Daily counts in which each leg counts once and a cancellation takes it off again."""
     arrivals = DailyArrivals(spark, folder, airports, market, grain)

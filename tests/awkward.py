@@ -69,6 +69,15 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             {"request_id": number, "start_date": rng.choice(days), "end_date": rng.choice(days)}
             for number in range(30)
         ],
+        erasure_requests=[
+            {
+                "erasure_id": number,
+                "uci": rng.choice([rng.choice(_PASSENGERS), f"T{rng.randrange(900)}", "", None]),
+                "requested_at": _or_null(rng, at("2019-03-01") + rng.randint(-999, 999) * _HOUR),
+                "action": rng.choice(["pseudonymise"] * 9 + ["remove", "Pseudonymise", None]),
+            }
+            for number in range(120)
+        ],
     )
 
 

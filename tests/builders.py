@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
@@ -77,6 +78,12 @@ AIRPORTS = [
     airport(3, "LIM", "Peru", "America/Lima", -12.02, -77.11),
     airport(4, "NOZ", "Atlantis", None),
 ]
+# The same on the equator, where distances are easy: NRT and LIM lie a quarter circle from AMS.
+EQUATOR_AIRPORTS = [
+    row | {"latitude": Decimal(0), "longitude": Decimal(longitude)}
+    for row, longitude in zip(AIRPORTS, (0, 90, -90, 60), strict=True)
+]
+QUARTER_KM = 6371 * math.pi / 2
 
 
 def airport_line(row: dict) -> str:
@@ -116,6 +123,38 @@ def event_line(timestamp: object = "2019-05-01T09:00:00Z", **changes: object) ->
     return json.dumps(_present(event), ensure_ascii=False)
 
 
+def received(lines: Iterable[tuple[str, dt.datetime]]) -> list[dict]:
+    """Rows of the raw feed from texts and the times at which they came."""
+    return [
+        {"line_id": number, "file_name": "feed", "received_at": time, "raw_line": text}
+        for number, (text, time) in enumerate(lines)
+    ]
+
+
+def segment(number: int | None, status: str = "CONFIRMED", cabin: str = "Y", **changes) -> dict:
+    """The product of a nested event that holds the flight of ``booking()``."""
+    flight = booking(marketing_airline="KL", flight_number="861") | changes
+    return {"segment_no": number, "booking_status": status, "transport_class": cabin, "flight": flight}
+
+
+def version(
+    event_id: int,
+    record_id: int,
+    envelope_number: int | None,
+    passengers: Iterable[str | None] = ("P1",),
+    products: Iterable[dict | None] | None = None,
+) -> dict:
+    """A nested event. None in either list stands for a null element."""
+    return {
+        "event_id": event_id,
+        "record_id": record_id,
+        "envelope_number": envelope_number,
+        "event_time": booking()["event_time"],
+        "passengers": [uci and {"uci": uci, "age": 40, "passenger_type": "ADT"} for uci in passengers],
+        "products": [segment(1)] if products is None else list(products),
+    }
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
     return pa.Table.from_pylist(list(rows), schema)

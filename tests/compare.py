@@ -37,8 +37,18 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     expected = duckdb_over(data_dir).sql(statement).to_arrow_table()
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, tuples(expected))
+    found = actual.toArrow()
+    assert len(expected), "an empty result proves nothing"
+    assert found.column_names == expected.column_names
+    assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
+    assert_same_rows(tuples(found), tuples(expected))
+
+
+def _kind(data_type: pa.DataType) -> str:
+    """A type as far as both engines agree on it: DuckDB widens integers and sums as it likes."""
+    if pa.types.is_integer(data_type) or data_type == pa.decimal128(38, 0):
+        return "integer"
+    return "instant" if getattr(data_type, "tz", None) else str(data_type)
 
 
 def _in_utc(value: object) -> object:

@@ -3,13 +3,18 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from paxledger.plans import Query
 from paxledger.session import build_session
 from paxledger.sources.warehouse import scratch_database
 from tests.awkward import write_awkward_dataset
+from tests.builders import EQUATOR_AIRPORTS, write_dataset
+from tests.compare import assert_same_rows
 
 # The tests are thousands of tiny jobs, and every local file that they write forks a chmod.
 LINUX_JVM_OPTIONS = (
@@ -41,6 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -49,6 +56,22 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def expect(spark: SparkSession, tmp_path: Path) -> Callable[..., Callable[..., None]]:
+    """``expect(query, **tables)(schema, *rows)`` checks a query's columns, types and rows."""
+
+    def run(query: Query, **tables: list[dict]) -> Callable[..., None]:
+        result = query(spark, write_dataset(tmp_path, **{"airports": EQUATOR_AIRPORTS} | tables))
+
+        def check(schema: str, *rows: tuple) -> None:
+            assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+            assert_same_rows(result, rows)
+
+        return check
+
+    return run
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return scratch_database(spark)

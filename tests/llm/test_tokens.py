@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from paxledger.llm.bpe import concatenate, decode_ids, encode_texts, halves
-from paxledger.llm.token_counts import LengthTable, count_tokens, frequent_pre_tokens
+from paxledger.llm.pre_token_tables import IdCache, LengthTable
+from paxledger.llm.token_counts import count_tokens, frequent_pre_tokens
 from paxledger.llm.tokenizer import Vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.samples import (
@@ -54,12 +56,22 @@ def test_counts_do_not_depend_on_the_table(spark, tokenizer_path, texts, table_e
     assert_same_rows(counted.drop("text"), enumerate(len(ids_of(tokenizer, t)) for t in texts))
 
 
-def test_the_table_holds_the_frequent_pre_tokens_and_no_lookalikes(spark, library):
-    full = "fifteen_letters"
+def test_the_table_holds_the_frequent_pre_tokens_and_no_lookalikes(spark):
+    full = "x" * 23
     docs = documents(spark, [f"the the {full} rare{n} {full}s {full}s" for n in range(300)])
-    table = LengthTable(frequent_pre_tokens(docs.select("text"), 2), Vocabulary(spark).encoder())
+    table = LengthTable(frequent_pre_tokens(docs.select("text"), 2), np.array([1, 5]))
     asked = pa.array(["the", full, "rare7", f"{full}s", "the\0", "th"])
-    assert table.lengths(asked).tolist() == [1, len(ids_of(library, full)), -1, -1, -1, -1]
+    assert table.lengths(asked).tolist() == [1, 5, -1, -1, -1, -1]
+
+
+@pytest.mark.parametrize("bits", [1, 12])
+def test_the_cache_changes_no_id_however_crowded_it_is(spark, library, bits):
+    words = [form.format(chr(point)) for point in range(0x250) for form in ("{}", "Ab{0}{0}c")]
+    words += [f"{'a' * size}{last}" for size in range(20, 26) for last in "xy"] + ["1" * 11, "1" * 12]
+    expected = [each for word in words for each in ids_of(library, word)]
+    cache, encode = IdCache(np.uint16, bits), Vocabulary(spark).encoder().encode_uncached
+    for _ in range(2):
+        assert cache.ids(pa.array(words), encode)[0].tolist() == expected
 
 
 def test_counting_shuffles_nothing_and_keeps_every_row(spark, set_conf):

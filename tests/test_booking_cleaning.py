@@ -6,6 +6,7 @@ import pytest
 
 from paxledger.cleaning import bookings as rules
 from paxledger.cleaning.rejects import rejected_lines
+from paxledger.session import LAST_KEY_WINS_SETTING
 from tests.builders import ABSENT, booking, event_line, passenger, product, raw_lines
 from tests.compare import assert_same_rows, tuples
 
@@ -23,6 +24,7 @@ def with_product(*status, **changes):
 REJECTED = {
     "empty": ("", rules.INVALID_JSON),
     "blank": (" \t", rules.INVALID_JSON),
+    "byte order mark": (f"\ufeff{GOOD}", rules.INVALID_JSON),
     "cut": (GOOD[:-1], rules.INVALID_JSON),
     "glued": (GOOD + GOOD, rules.INVALID_JSON),
     "two values": (f"{GOOD},1", rules.INVALID_JSON),
@@ -175,3 +177,16 @@ def test_recovery_returns_just_the_lost_rows(spark):
         [(0, "ON_REQUEST", False), (1, "CONFIRMED", True), (3, "SEAT_AVAILABLE", True)],
     )
     assert_same_rows(rejected_lines(checked), [(lines[2], rules.NO_PASSENGERS)])
+
+
+def test_numeric_ids_keep_38_whole_digits_and_otherwise_take_a_normal_form(spark):
+    stored = {"1" * 38: "1" * 38, "100.0": "100", "1e3": "1000.0", "1" * 40: "1.1111111111111112E39"}
+    lines = raw_lines(spark, [GOOD.replace('"P1"', number) for number in stored])
+    rows = rules.booking_rows(rules.check_booking_lines(lines), "line_id")
+    assert_same_rows(rows.select("line_id", "uci"), enumerate(stored.values()))
+
+
+def test_building_a_plan_leaves_the_session_alone(spark, set_conf):
+    set_conf(LAST_KEY_WINS_SETTING, "false")
+    with pytest.raises(RuntimeError, match="prepare"):
+        rules.check_booking_lines(raw_lines(spark, [GOOD]))

@@ -25,7 +25,7 @@ def run_in_new_session(spark, run, tmp_path):
     return run_and_forget
 
 
-def test_separate_sessions_share_a_warehouse_folder(run_in_new_session, tmp_path):
+def test_separate_sessions_share_a_warehouse_folder(run_in_new_session, tmp_path, capsys):
     run, dates = run_in_new_session, ("--start", "20190501", "--end", "20190531")
 
     def report(*options):
@@ -43,10 +43,12 @@ def test_separate_sessions_share_a_warehouse_folder(run_in_new_session, tmp_path
     assert report() == ["Summer,Saturday,Japan,3"]
 
     ingest = "ingest", tmp_path / "feed", "--checkpoint", tmp_path / "progress"
-    with pytest.raises(ValueError, match="another layout"):
-        run(*ingest, "--table", "bookings")
-    run(*ingest, "--table", "live")
-    assert report("--bookings-table", "live") == ["Summer,Saturday,Japan,2"]
+    for _ in range(2):
+        run(*ingest)
+    run("compact")
+    assert report() == ["Summer,Saturday,Japan,5"]
+    run("leftovers")
+    assert capsys.readouterr().out.count("/warehouse/bookings/content-") == 2
 
 
 def test_files_are_the_default_sink_and_strictness_an_option(spark, run, tmp_path):

@@ -7,16 +7,17 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from paxledger.cleaning.bookings import booking_issues
 from paxledger.functions.times import DateRange
-from paxledger.jobs import loads
+from paxledger.jobs import loads, reporting
 from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_run import run_daily
 from paxledger.jobs.issues import log_issues
 from paxledger.plans.loading import create_warehouse_tables
 from paxledger.schemas import BOOKINGS
-from paxledger.sources import warehouse
+from paxledger.sources import files, table_changes, warehouse
 from paxledger.sources.dataset import read_table
 from tests.builders import (
     AIRPORTS,
@@ -65,6 +66,64 @@ def test_a_load_needs_its_table(spark, database, tmp_path):
     assert not spark.catalog.tableExists(f"{database}.bookings_error")
 
 
+@pytest.mark.parametrize("name", ["bookings", "airports", "bookings_error"])
+def test_no_job_adopts_a_folder_of_other_files(spark, tmp_path, name):
+    database = warehouse.database_in(spark, str(tmp_path))
+    tables = f"{database}.bookings", f"{database}.airports"
+    raw = write_lines(tmp_path / name / "raw.json", [event_line()])
+    write_lines(tmp_path / name / "NOTES.md", ["keep me"])
+    feed = loads.airport_feed() if name == "airports" else loads.booking_feed()
+    before = {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")}
+    for job in (
+        lambda: loads.set_up_warehouse(spark, *tables),
+        lambda: loads.load_table(spark, feed, raw, f"{database}.{feed.name}"),
+        lambda: run_daily(spark, raw, raw, "20190501", "20190531", str(tmp_path), *tables),
+        lambda: warehouse.create_or_replace(f"{database}.{name}", spark.range(1)),
+    ):
+        with pytest.raises(warehouse.ForeignTableError):
+            job()
+    assert {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")} == before
+
+
+def test_a_load_refuses_somebody_elses_table_and_input_within_its_own(spark, database, table):
+    spark.range(1).write.saveAsTable(f"{database}.theirs")
+    with pytest.raises(warehouse.ForeignTableError):
+        loads.load_table(spark, loads.booking_feed(), "anywhere", f"{database}.theirs")
+    with pytest.raises(ValueError, match="own output"):
+        loads.load_table(spark, loads.booking_feed(), f"{warehouse.own_home(spark, table)}/*", table)
+
+
+def test_readers_keep_the_old_rows_through_a_failed_write_and_a_good_one(spark, database):
+    table, fails = f"{database}.numbers", F.assert_true(F.col("id") != 900, "on purpose").isNull()
+    warehouse.create_or_replace(table, spark.range(3))
+    with pytest.raises(Exception, match="on purpose"):
+        warehouse.replace_content(table, spark.range(1000, numPartitions=4).where(fails))
+    assert spark.table(table).count() == 3 and not table_changes.leftover_folders(spark, table)
+
+    spark.sql(f"DROP TABLE {table}")
+    reader = warehouse.read_rows(spark, table)
+    warehouse.replace_content(table, spark.range(5))
+    assert (reader.count(), spark.table(table).count()) == (3, 5)
+
+
+def test_a_report_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path, numbers = tmp_path / "report.csv", spark.range(2).selectExpr("id", "id AS row_no")
+    reporting.write_report(numbers, str(path))
+    with pytest.raises(Exception, match="on purpose"):
+        reporting.write_report(numbers.where("assert_true(id = 0, 'on purpose') IS NULL"), str(path))
+    with path.open() as reader:
+        reporting.write_report(numbers, str(path), limit=0)
+        assert (reader.read(), path.read_text()) == ("id\n0\n1\n", "id\n0\n")
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_byte_order_mark_may_open_a_file_but_not_a_later_line(spark, table, tmp_path):
+    marked = f"\ufeff{event_line()}"
+    loads.load_table(spark, loads.booking_feed(), write_lines(tmp_path / "feed", [marked] * 2), table)
+    assert spark.table(table).count() == 1
+    assert tuples(spark.table(f"{table}_error")) == [(marked, "Invalid json")]
+
+
 def test_a_load_replaces_both_tables_even_after_a_stop(spark, set_conf, table, tmp_path):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
     feed = loads.booking_feed()
@@ -81,11 +140,16 @@ def test_a_load_replaces_both_tables_even_after_a_stop(spark, set_conf, table, t
     assert tuples(spark.table(f"{table}_error")) == [("", "Invalid json")]
 
 
-def test_files_are_sorted_disjoint_and_skippable(spark, monkeypatch, data_root, table):
+@pytest.mark.parametrize("enriched", [False, True])
+def test_files_are_sorted_disjoint_and_skippable(spark, monkeypatch, data_root, table, enriched):
     monkeypatch.setattr(warehouse, "_MOST_ROWS_PER_FILE", 800)
     copies = frame(spark, "bookings", [booking()] * 3000).repartition(10)
     rows = read_table(spark, f"{data_root}/sf0.001", "bookings").union(copies)
-    warehouse.replace_rows(table, rows, BOOKINGS)
+    if enriched:
+        table = f"{table}_enriched"
+        reporting.publish_enriched_bookings(rows, frame(spark, "airports", AIRPORTS), table)
+    else:
+        warehouse.replace_rows(table, rows, BOOKINGS)
 
     ranges, sizes = [], []
     for path in files_of(spark, table):
@@ -172,10 +236,11 @@ def test_a_backfill_replaces_its_range_only_and_survives_a_stop(spark, table, tm
     dates = DateRange.parse("20190410", "20190620")
     arguments = table, write_lines(tmp_path / "feed", [line]), dates
 
-    with stopped_at(warehouse, "replace_partition"):
+    with stopped_at(table_changes, "_overwrite"):
         backfill(spark, *arguments)
     # The worst moment to stop: April is emptied and not yet written again.
-    warehouse.replace_partition(table, frame(spark, "bookings", []), "arrival_month", "2019-04-01")
+    april = f"{warehouse.open_table(spark, table).folder}/arrival_month=2019-04-01"
+    files.write_parquet(frame(spark, "bookings", []), april, overwrite_partitions=True)
     for _ in range(2):
         backfill(spark, *arguments)
         found = sorted(row.uci for row in spark.table(table).collect())
@@ -185,7 +250,7 @@ def test_a_backfill_replaces_its_range_only_and_survives_a_stop(spark, table, tm
 
 def test_a_full_load_voids_a_stopped_backfill(spark, table, tmp_path):
     feed = write_lines(tmp_path / "feed", [event_line()])
-    with stopped_at(warehouse, "replace_partition"):
+    with stopped_at(table_changes, "_overwrite"):
         backfill(spark, table, feed, DateRange.parse("20190501", "20190531"))
     warehouse.replace_rows(table, frame(spark, "bookings", [booking(uci="reloaded")]), BOOKINGS)
     backfill(spark, table, feed, DateRange.parse("20190101", "20190131"))

@@ -5,21 +5,25 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from paxledger.analytics.airports import one_per_code
+from paxledger.analytics.legs import ROUTE
 from paxledger.functions.times import DateRange
 from paxledger.models import route_demand
 from paxledger.models.cancellations import cancellation_risk
 from paxledger.models.durations import predicted_durations
 from paxledger.models.forecast import forecast_daily_passengers
+from paxledger.models.recommendations import suggest_countries
 from paxledger.plans import learning
 from paxledger.plans.common_sql import LEG, WITH_TABLES
 from paxledger.plans.dates import TRAINING_CUTOFF
-from paxledger.sources.dataset import bookings_and_airports
+from paxledger.sources.dataset import bookings_and_airports, table_path
 from paxledger.sources.scratch import Stored
-from tests.builders import AIRPORTS, at, booking, write_dataset
+from tests.builders import AIRPORTS, airport, arrow_table, at, booking, frame, write_dataset
 from tests.compare import assert_same_rows, duckdb_over, tuples
 
 CUTOFF = at("2019-10-01")
@@ -27,7 +31,7 @@ IS_EARLIER = "departure_date < TIMESTAMPTZ '2019-10-01 00:00:00+00'"
 DAILY_SCHEMA = "local_arrival_date date, destination_country string, passengers bigint"
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dir(data_root):
     return f"{data_root}/sf0.1"
 
@@ -120,7 +124,21 @@ def test_awkward_rows(spark, awkward_data, check):
     check(spark, awkward_data)
 
 
+def totals_of(spark, data_dir):
+    results = learning.forecast_country_demand, learning.estimate_new_route_demand
+    return [sum(query(spark, data_dir).toArrow().columns[-1].to_pylist()) for query in results]
+
+
+@pytest.fixture(scope="module")
+def demand_totals(spark, data_dir):
+    return totals_of(spark, data_dir)
+
+
 def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
+    assert_beats_last_year_and_the_yearly_mean(spark, data_dir)
+
+
+def assert_beats_last_year_and_the_yearly_mean(spark, data_dir):
     found, truth = checked_forecasts(spark, data_dir)
     means = Counter()
     for (country, day), count in truth.items():
@@ -132,10 +150,11 @@ def test_forecast_beats_last_year_and_the_yearly_mean(spark, data_dir):
     assert errors[0] < min(errors[1:])
 
 
-def test_forecast_finds_trend_season_and_weekday_without_looking_ahead(spark):
+@pytest.mark.parametrize("growth", [0.4, 1.2, 2.0])
+def test_forecast_finds_trend_season_and_weekday_without_looking_ahead(spark, growth):
     def level(day, phase):
         wave = 1 + 0.3 * math.cos(2 * math.pi * (day.month - phase) / 12)
-        trend = 1.2 ** ((day - start).days / 364)
+        trend = growth ** ((day - start).days / 364)
         return 500 * wave * trend * (1.4 if day.weekday() == phase else 1)
 
     start, phases = dt.date(2020, 1, 1), {"North": 1, "South": 6}
@@ -209,11 +228,12 @@ def test_gravity_model_predicts_routes_that_it_never_saw(spark, data_dir):
     bookings, airports = bookings_and_airports(spark, data_dir)
     primary = one_per_code(airports)
     totals = route_demand.route_totals(route_demand.route_calendar(bookings, primary))
-    routes = Stored(route_demand.with_gravity_terms(totals, primary).where("teaches")).rows
+    routes = Stored(route_demand.with_gravity_terms(totals, primary)).rows
+    is_regular_from_home = "operating_airline = 'KL' AND origin_country = 'Netherlands' AND days >= 3"
     first_half, pairs = F.col("destination_airport") < "N", []
     for held_out in (first_half, ~first_half):
         prediction = route_demand.fit_gravity(routes.where(~held_out))
-        own = routes.where(held_out & (F.col("operating_airline") == "KL"))
+        own = routes.where(held_out).where(is_regular_from_home)
         pairs += tuples(own.select("passengers", prediction))
     actual, predicted = np.array(pairs).T
 
@@ -230,10 +250,55 @@ def test_new_routes_are_unflown_and_add_up(spark, data_root):
     found = learning.estimate_new_route_demand(spark, data_dir).toArrow().to_pandas()
     routes = found.groupby(["origin_airport", "destination_airport"])
     assert len(routes) > 100 and not set(routes.groups) & set(exact(data_dir, statement))
+    served = f"""SELECT DISTINCT origin_airport FROM ({statement})
+        JOIN places o ON o.iata = origin_airport JOIN places d ON d.iata = destination_airport
+        WHERE o.country = 'Netherlands' AND o.iata <> d.iata"""
+    assert {(origin,) for origin in found.origin_airport} == set(exact(data_dir, served))
     assert (routes.size() == 28).all() and (found.estimated_passengers > 0).all()
     assert np.allclose(routes.estimated_passengers.sum(), routes.yearly_passengers.first())
 
 
+@pytest.mark.parametrize("year", [1, 1970, 9999])
+def test_a_stray_date_hardly_moves_the_demand_models(spark, data_dir, tmp_path, demand_totals, year):
+    bookings, airports = (pq.read_table(table_path(data_dir, n)) for n in ("bookings", "airports"))
+    route = exact(data_dir, "SELECT origin_airport, destination_airport FROM reported ORDER BY ALL")[0]
+    times = {"departure_date": f"{year:04}-01-05", "arrival_date": f"{year:04}-01-06"}
+    stray = arrow_table("bookings", [booking(**dict(zip(ROUTE, route, strict=True)), **times)])
+    changed = str(tmp_path)
+    pq.write_table(pa.concat_tables([bookings.cast(stray.schema), stray]), table_path(changed, "bookings"))
+    pq.write_table(airports, table_path(changed, "airports"))
+    assert_beats_last_year_and_the_yearly_mean(spark, changed)
+    assert totals_of(spark, changed) == pytest.approx(demand_totals, rel=0.01)
+
+
+@pytest.mark.parametrize("sizes", [(1, 2), (9, 10), (19, 20)])
+def test_one_more_route_does_not_change_the_kind_of_model(spark, sizes):
+    def estimates(size):
+        abroad = [airport(10 + n, f"X{n:02}", "Peru", "UTC", 0, 20 + n) for n in range(size)]
+        bookings = [
+            booking(destination_airport=row["iata"], departure_date=day, arrival_date=f"{day} 20:00")
+            for row in abroad
+            for day in (f"2019-05-2{last}" for last in range(9))
+        ]
+        bookings.append(booking(operating_airline="AF", arrival_date=None))
+        tables = frame(spark, "bookings", bookings), frame(spark, "airports", AIRPORTS + abroad)
+        minutes = predicted_durations(*tables, TRAINING_CUTOFF).first().predicted_minutes
+        return minutes, route_demand.new_route_demand(*tables).first().yearly_passengers
+
+    fewer, more = map(estimates, sizes)
+    assert fewer == pytest.approx(more, rel=0.1) and fewer[0] > 1200
+
+
+def test_suggestions_among_thousands_of_countries(spark):
+    airports = [airport(n, f"{n:03X}", f"Country {n:04}", None) for n in range(2500)]
+    visits = [*((f"P{n // 2}", n) for n in range(2500)), ("new", 2498)]
+    bookings = [booking(uci=uci, destination_airport=f"{n:03X}") for uci, n in visits]
+    tables = frame(spark, "bookings", bookings), frame(spark, "airports", airports)
+    found = sorted(tuples(suggest_countries(*tables, TRAINING_CUTOFF)))
+    assert len(found) == 3 * 1251
+    assert [row[2] for row in found[-3:]] == ["Country 2499", "Country 0000", "Country 0001"]
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [

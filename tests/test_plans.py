@@ -7,9 +7,11 @@ import pytest
 from paxledger.cleaning.bookings import booking_issues, booking_rows, check_booking_lines
 from paxledger.cleaning.rejects import rejected_lines
 from paxledger.jobs import loads, reporting
+from paxledger.jobs.merges import LatestLegs
 from paxledger.operators.joins import BROADCAST_BYTES_SETTING
 from paxledger.plans import reports, travel
 from paxledger.sources.dataset import read_table
+from paxledger.sources.versioned import BUCKET_BYTES_SETTING
 
 
 @pytest.fixture(autouse=True)
@@ -70,3 +72,30 @@ def test_cleaning_parses_once_in_the_jvm_without_a_shuffle(spark, data_root, der
 )
 def test_range_and_as_of_logic_needs_no_cross_join(spark, data_root, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, f"{data_root}/sf0.001")))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        travel.passenger_journeys,
+        travel.overlapping_passenger_legs,
+        travel.status_transitions,
+        travel.link_rescheduled_legs,
+    ],
+)
+def test_ordinary_passengers_are_shuffled_once(spark, data_root, query):
+    assert plan_of(query(spark, f"{data_root}/sf0.001")).count("Exchange hashpartitioning(uci") == 1
+
+
+@pytest.mark.parametrize("grain", [None, "year"])
+def test_a_delivery_too_large_to_broadcast_travels_to_the_history(
+    spark, set_conf, data_root, tmp_path, grain
+):
+    set_conf(BUCKET_BYTES_SETTING, 20_000)
+    delivery = read_table(spark, f"{data_root}/sf0.01", "booking_updates")
+    legs = LatestLegs(spark, str(tmp_path), grain=grain)
+    legs.merge(delivery)
+    found = legs.changes.matching(delivery, before=1)
+    history, _, others = plan_of(found).partition("Bucketed: true")
+    assert "Exchange" not in history and others.count("Exchange") == 1
+    assert found.count() == legs.read().count()

@@ -5,6 +5,7 @@ import pytest
 from paxledger.operators.joins import BROADCAST_BYTES_SETTING
 from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING
 from paxledger.plans import all_queries, duckdb_sql
+from paxledger.sources.versioned import BUCKET_BYTES_SETTING
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -22,6 +23,7 @@ def test_matches_sql_on_awkward_rows_with_sliced_keys_and_no_broadcasts(
     spark, set_conf, awkward_data, name
 ):
     set_conf(HOT_KEY_ROWS_SETTING, 6)
+    set_conf(BUCKET_BYTES_SETTING, 8000)
     set_conf(BROADCAST_BYTES_SETTING, -1)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     # Adaptive execution would merge so few rows into one partition, and hide what needs several.

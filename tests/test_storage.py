@@ -1,5 +1,6 @@
 """Versioned folders, working storage, and the merges that build on them."""
 
+import contextlib
 import datetime as dt
 import types
 from pathlib import Path
@@ -9,9 +10,10 @@ import pytest
 from paxledger.jobs.daily_arrivals import DailyArrivals
 from paxledger.jobs.merges import AirportDimension, LatestLegs
 from paxledger.schemas import BOOKINGS
+from paxledger.session import setting
 from paxledger.sources import filesystem
 from paxledger.sources.scratch import SHARED_FOLDER_SETTING, Stored, releasing_stored, shared_folder
-from paxledger.sources.versioned import Journal, Periods, Snapshots
+from paxledger.sources.versioned import BUCKET_BYTES_SETTING, Journal, Periods, Snapshots
 from tests.builders import AIRPORTS, airport, airport_line, booking, frame, raw_lines
 from tests.compare import assert_same_rows, tuples
 from tests.failures import stopped_at
@@ -34,6 +36,32 @@ def test_a_journal_hides_unfinished_versions_and_ignores_repeats(spark, tmp_path
     assert (tuples(journal.read(before=1)), tuples(journal.read_since(1))) == ([(0,)], [(1,)])
 
 
+def test_many_small_versions_are_read_from_few_folders(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), "id bigint", keys=["id"])
+    for version in range(60):
+        journal.append(version, spark.range(version, version + 1, numPartitions=1))
+        assert len({Path(path).parent for path in journal.read().inputFiles()}) <= 10
+    assert_same_rows(journal.read(), [(number,) for number in range(60)])
+    assert len(list(tmp_path.iterdir())) <= 20
+
+
+@pytest.mark.parametrize("bucket_bytes", [1000, 10**9])
+def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, set_conf, tmp_path, bucket_bytes):
+    def reopened():
+        return Journal(spark, str(tmp_path), "id bigint", keys=["id"])
+
+    for version in range(8):
+        reopened().append(version, spark.range(version, version + 1, numPartitions=1))
+    set_conf(BUCKET_BYTES_SETTING, bucket_bytes)
+    with stopped_at(filesystem, "make_marker"):
+        reopened().append(8, spark.range(8, 9))
+    assert_same_rows(reopened().read(), [(number,) for number in range(8)])
+    reopened().append(8, spark.range(8, 9))
+    assert_same_rows(reopened().read(), [(number,) for number in range(9)])
+    assert_same_rows(reopened().matching(spark.range(6, 20), before=8), [(6,), (7,)])
+    assert len(reopened().superseded()) == 9
+
+
 def test_snapshots_replace_and_empty_single_periods(spark, tmp_path):
     table = Snapshots(spark, str(tmp_path), BOOKINGS.schema, Periods("arrival_date", "day"))
     arrivals = {"kept": None, "replaced": "2019-05-01", "emptied": "2019-05-02"}
@@ -51,7 +79,7 @@ def test_snapshots_remove_only_old_versions_of_their_own_run(spark, tmp_path):
     for version in range(1, 7):
         table.publish(version, spark.range(version, version + 1))
     assert table.versions() == [0, 3, 4, 5, 6]
-    assert table.superseded()[0].startswith(f"{tmp_path}/version-0-")
+    assert table.superseded()[0].startswith(f"{tmp_path}/version-0-0-")
     assert tuples(table.read()) == [(6,)]
 
 
@@ -74,6 +102,17 @@ def test_stored_rows_lie_in_the_shared_folder_until_released(spark):
     assert kept.rows.count() == 2
 
 
+def test_overlapping_blocks_put_a_setting_back_only_when_the_last_ends(spark):
+    key = "spark.sql.parquet.outputTimestampType"
+    usual = spark.conf.get(key)
+    with contextlib.ExitStack() as first, contextlib.ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(setting(spark, key, "TIMESTAMP_MILLIS"))
+        first.close()
+        assert spark.conf.get(key) == "TIMESTAMP_MILLIS"
+    assert spark.conf.get(key) == usual
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = types.SimpleNamespace(sparkContext=context, conf={})
@@ -83,13 +122,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session) == "hdfs:///shared"
 
 
-def test_leg_merges_are_atomic_repeatable_and_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("method", [LatestLegs.merge, LatestLegs.merge_with_changes])
+def test_leg_merges_are_atomic_repeatable_and_in_any_order(spark, tmp_path, method):
     undated = booking(uci="undated", departure_date=None)
     cancelled = booking(booking_status="CANCELLED", event_time="2019-05-02")
 
     def merge(batch_no, *rows):
         delivery = frame(spark, "booking_updates", [row | {"batch_no": batch_no} for row in rows])
-        return LatestLegs(spark, str(tmp_path)).merge(delivery)
+        return method(LatestLegs(spark, str(tmp_path)), delivery)
 
     legs = LatestLegs(spark, str(tmp_path))
     merge(0, booking(), booking(age=None), undated)
@@ -100,7 +140,8 @@ def test_leg_merges_are_atomic_repeatable_and_in_any_order(spark, tmp_path):
     for batch_no in (2, 1, 2):
         version = merge(batch_no, cancelled, booking())
     assert_same_rows(legs.read(), [(*cancelled.values(), 1), (*undated.values(), 0)])
-    assert legs.changes.read_since(version).isEmpty()
+    if method is LatestLegs.merge_with_changes:
+        assert legs.changes.read_since(version).isEmpty()
 
 
 def test_an_airport_delivery_is_merged_once(spark, tmp_path):

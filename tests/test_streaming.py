@@ -2,17 +2,23 @@
 
 import datetime as dt
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from paxledger import schemas
+from paxledger.functions.times import DateRange
+from paxledger.jobs import loads, reporting
+from paxledger.jobs.backfill import backfill
 from paxledger.schemas import BOOKINGS
-from paxledger.sources import filesystem, warehouse
+from paxledger.sources import filesystem, table_changes, warehouse
 from paxledger.sources.inbox import Inbox
 from paxledger.sources.replay import as_inbox
 from paxledger.streaming import events, monitors, reports
 from paxledger.streaming.ingest import load_new_files, loaded_files
-from tests.builders import AIRPORTS, at, booking, deliver, event_line, frame, write_lines
-from tests.compare import assert_same_rows
+from tests.builders import AIRPORTS, at, booking, deliver, event_line, frame, product, write_lines
+from tests.compare import assert_same_rows, tuples
 from tests.failures import stopped_at
 
 JUNE_1 = dt.date(2019, 6, 1)
@@ -48,6 +54,7 @@ def event(event_id, time, **more):
 
 def test_each_file_is_loaded_once(spark, database, tmp_path):
     table, inbox = f"{database}.bookings", tmp_path / "inbox"
+    warehouse.create_table(spark, table, BOOKINGS)
 
     def load():
         load_new_files(spark, str(inbox), table, str(tmp_path / "checkpoint"))
@@ -55,7 +62,7 @@ def test_each_file_is_loaded_once(spark, database, tmp_path):
     write_lines(inbox / "a 1+1.json", [event_line(), event_line(), ""])
     load()
     os.utime(write_lines(inbox / "years-late.json", [event_line(), "{"]), (10**9, 10**9))
-    with stopped_at(warehouse, "replace_partition", call=2):
+    with stopped_at(table_changes, "append_once", call=2):
         load()
     write_lines(inbox / "rejects.json", ["{"])
     load()
@@ -74,6 +81,39 @@ def test_each_file_is_loaded_once(spark, database, tmp_path):
     )
 
 
+def test_one_table_serves_load_stream_backfill_and_report(spark, database, tmp_path):
+    def arriving(*days):
+        return event_line(productsList=[product(arrivalDate=f"2019-{day}T00:00:00Z") for day in days])
+
+    def reported(start, end):
+        return sum(row[3] for row in tuples(reporting.run_report(spark, *tables, start, end)))
+
+    table, _ = tables = f"{database}.bookings", f"{database}.airports"
+    loads.set_up_warehouse(spark, *tables)
+    warehouse.replace_rows(tables[1], frame(spark, "airports", AIRPORTS), schemas.AIRPORTS)
+    history = write_lines(tmp_path / "history", [arriving("04-15", "05-15"), "old"])
+    loads.load_table(spark, loads.booking_feed(), history, table)
+
+    write_lines(tmp_path / "inbox" / "live", [arriving("04-15", "05-15", "05-25", "06-15"), "new"])
+    ingest = spark, str(tmp_path / "inbox"), table, str(tmp_path / "checkpoint")
+    with stopped_at(filesystem, "move", call=2):
+        load_new_files(*ingest)
+    with stopped_at(table_changes, "append_once", call=2):
+        load_new_files(*ingest)
+    load_new_files(*ingest)
+    assert (reported("20190101", "20191231"), reported("20190501", "20190531")) == (6, 3)
+    assert_same_rows(spark.table(f"{table}_error").select("raw_line"), [("old",), ("new",)])
+
+    backfill(spark, table, history, DateRange.parse("20190510", "20190520"))
+    assert (reported("20190101", "20191231"), reported("20190501", "20190531")) == (5, 2)
+    assert tuples(loaded_files(spark, table))[0][:4] == ("live", 2, 1, 3)
+    # Damage that is made up for the test: a report that opened other months would now fail.
+    for path in spark.table(table).inputFiles():
+        if "2019-05" not in path:
+            Path(urlparse(path).path).write_bytes(b"not Parquet")
+    assert reported("20190501", "20190531") == 2
+
+
 @pytest.mark.parametrize("files", [1, 12])
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     for _ in range(files):
