@@ -9,7 +9,6 @@ complete content by itself. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,8 +24,10 @@ from paxledger.sources.catalog import sql_name, sql_text
 from paxledger.sources.files import write_parquet
 from paxledger.sources.scratch import new_workspace
 
-# Plain Parquet tables keep neither NOT NULL nor a sort order, so both are table properties.
+# Plain Parquet tables keep neither NOT NULL nor a sort order, and describe a VARCHAR as a string
+# once their location has changed. So all three are table properties.
 REQUIRED_PROPERTY = "paxledger.required"
+LENGTH_PROPERTY = "paxledger.maxLengths"
 CLUSTER_PROPERTY = "paxledger.clusterBy"
 
 _OWNERSHIP_RECORD = "_PAXLEDGER_TABLE"
@@ -101,8 +102,10 @@ def create_table(spark: SparkSession, table: str, spec: TableSpec) -> None:
     columns = [_column_definition(column) for column in spec.columns]
     if spec.month_partition:
         columns.append(f"{spec.month_partition} date COMMENT 'UTC month of {spec.cluster_by[0]}'")
+    limits = {column.name: column.max_length for column in spec.columns if column.max_length}
     properties = {
         REQUIRED_PROPERTY: ",".join(column.name for column in spec.columns if column.required),
+        LENGTH_PROPERTY: json.dumps(limits),
         CLUSTER_PROPERTY: ",".join(spec.cluster_by),
     }
     declare_table(spark, table, Definition(", ".join(columns), spec.month_partition, properties))
@@ -206,17 +209,17 @@ def describe_columns(spark: SparkSession, table: str, spec: TableSpec) -> DataFr
     """What the catalog records about each of the spec's columns, and how many values it holds."""
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(table)}").collect())
     required = properties[REQUIRED_PROPERTY].split(",")
+    limits = json.loads(properties[LENGTH_PROPERTY])
     cluster_by = properties[CLUSTER_PROPERTY].split(",")
     described = {row.col_name: row for row in spark.sql(f"DESCRIBE {sql_name(table)}").collect()}
     stored = spark.table(table)
 
     def facts(name: str) -> Column:
-        limit = re.fullmatch(r"varchar\((\d+)\)", described[name].data_type)
         return F.struct(
             F.lit(name),
             F.lit(stored.columns.index(name) + 1),
             F.lit(name in required),
-            F.lit(int(limit[1]) if limit else None),
+            F.lit(limits.get(name)),
             F.lit(cluster_by.index(name) + 1 if name in cluster_by else None),
             F.count(name),
             F.lit(described[name].comment),
