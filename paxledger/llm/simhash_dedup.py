@@ -1,27 +1,27 @@
 """Near-duplicate texts by SimHash, with vantage-point trees to find all close fingerprints.
 
 Equal fingerprints are merged first. A small tree then deals the distinct ones to shards, and also
-sends each to the shards whose boundary it is close to. Every shard builds a tree of its own
-residents, streams its visitors through it, and reports a spanning forest of what is close, so that
-a crowd of near copies gives one link per member, not one per pair.
+sends each, at 8 bytes a visit, to the shards whose boundary it is close to. Every shard builds a
+tree of its own residents, streams its visitors through it, and reports a spanning forest of what is
+close, so that a crowd of near copies gives one link per member, not one per pair.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+import operator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxledger.llm.records import KEY, KEY_TYPE, Records, real_id
-from paxledger.llm.tasks import Columns, core_count, map_shards, map_slices
+from paxledger.llm.tasks import Columns, core_count, map_partitions, map_shards, map_slices
 from paxledger.llm.vantage_tree import VantageTree
 from paxledger.llm.words import Words, bounds_of, from_binary, ranges
 from paxledger.operators.components import connected_components
@@ -31,7 +31,8 @@ from paxledger.sources.scratch import Stored
 
 _SEED = 42
 _LEAF_POINTS = 256
-_QUERY_ROWS = 8192
+_QUERY_ROWS = 2**18
+_RESIDENT = np.dtype([("point", np.uint64), ("id", np.int64), ("variant", np.int64)])
 # The tree that deals out the shards is fitted on so many fingerprints. They affect balance only.
 _SAMPLE_PER_SHARD = 32
 _LARGEST_SAMPLE = 2**22
@@ -42,7 +43,7 @@ def simhash_groups(
     *,
     shingle_words: int = 3,
     max_distance: int = 3,
-    shard_rows: int = 2**19,
+    shard_rows: int = 2**20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_near_duplicates(
     *,
     shingle_words: int = 3,
     max_distance: int = 3,
-    shard_rows: int = 2**19,
+    shard_rows: int = 2**20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -114,18 +115,19 @@ def close_links(classes: DataFrame, max_distance: int, shard_rows: int) -> DataF
     sample = classes.where(is_drawn).select("fingerprint").toArrow()
     tree = VantageTree(np.sort(_points(sample)), max(1, sample_rows // shards))
     dealer = classes.sparkSession.sparkContext.broadcast(tree)
-    dealt = map_slices(
-        classes.select("node", "fingerprint"),
-        lambda batch: _deal(dealer.value, max_distance, batch),
-        f"node {KEY_TYPE}, fingerprint bigint, shard int, visiting boolean",
+    parcels = map_partitions(
+        classes.select("fingerprint", "node.*"),
+        lambda batches: _deal(dealer.value, max_distance, batches),
+        "shard int, visiting boolean, parcel binary",
     )
-    return map_shards(
-        dealt,
+    links = map_shards(
+        parcels,
         len(tree.leaves),
         ["visiting"],
         partial(_search_shard, max_distance),
-        f"node {KEY_TYPE}, other {KEY_TYPE}",
+        f"fingerprint bigint, other {KEY_TYPE}",
     )
+    return links.join(classes, "fingerprint").select("node", "other")
 
 
 def _fingerprinted(records: Records, shingle_words: int) -> DataFrame:
@@ -157,36 +159,76 @@ def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _deal(tree: VantageTree, reach: int, batch: pa.RecordBatch) -> Columns:
-    homes = tree.homes(_points(batch))
-    leaves, visitors = zip(*tree.visits(_points(batch), reach, homes), strict=True)
-    rows, shards = np.concatenate(visitors), np.repeat(leaves, list(map(len, visitors)))
-    return [*batch.take(rows).columns, shards, shards != homes[rows]]
+def _in_blocks(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The arrays, joined into blocks that are worth a walk through a tree."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        if (size := size + len(array)) >= _QUERY_ROWS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def _deal(tree: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each shard, parcels of its residents and of the bare fingerprints that visit it."""
+    columns = ([_points(batch), *batch.select(KEY).columns] for batch in batches)
+    for block in _in_blocks(np.rec.fromarrays(each, _RESIDENT) for each in columns):
+        points = block["point"].copy()
+        homes = tree.homes(points)
+        for shard, sent in tree.visits(points, reach, homes):
+            at_home = homes[sent] == shard
+            residents, visitors = block[sent[at_home]], points[sent[~at_home]]
+            yield [[shard, shard], [False, True], [residents.tobytes(), visitors.tobytes()]]
 
 
 def _search_shard(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    held, visitors = [], iter(())
-    for batch in batches:
-        held.append(batch.filter(pc.invert(batch["visiting"])))
-        if len(held[-1]) < len(batch):
-            visitors = itertools.chain([batch.filter(batch["visiting"])], batches)
-            break
-    if not any(map(len, held)):
-        return
-    residents = pa.concat_batches(held)
-    count, nodes, points = len(residents), residents["node"], _points(residents)
-    tree, sets = VantageTree(points, _LEAF_POINTS), DisjointSets(count)
-
-    for start in range(0, count, _QUERY_ROWS):
-        queries = points[start : start + _QUERY_ROWS]
-        for found, members in tree.matches(queries, reach, tree.homes(queries)):
-            sets.unite(start + found, members)
-    for batch in visitors:
-        sets.renew(count, len(batch))
-        for found, members in tree.matches(_points(batch), reach):
-            sets.unite(count + found, members)
-        roots = sets.roots(count + np.arange(len(batch)))
-        yield [batch["node"].filter(roots < count), nodes.take(roots[roots < count])]
-    roots = sets.roots(np.arange(count))
-    linked = np.flatnonzero(roots != np.arange(count))
-    yield [nodes.take(linked), nodes.take(roots[linked])]
+    rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    for visiting, parcels in itertools.groupby(rows, operator.itemgetter("visiting")):
+        if not visiting:
+            residents = np.frombuffer(b"".join(row["parcel"] for row in parcels), _RESIDENT)
+            if not len(residents):
+                return
+            shard = _Shard(residents, reach)
+        else:
+            visitors = (np.frombuffer(row["parcel"], np.uint64) for row in parcels)
+            yield from map(shard.links_of_visitors, _in_blocks(visitors))
+            yield shard.links_of_residents()
+
+
+class _Shard:
+    """Residents, in the sets that close pairs join.
+
+    No link depends on the order in which parcels arrive, so a task that is run again repeats them.
+    """
+
+    def __init__(self, residents: np.ndarray, reach: int) -> None:
+        self._residents = residents[residents["point"].argsort()]
+        self._points, self._reach = self._residents["point"].copy(), reach
+        self._tree = VantageTree(self._points, _LEAF_POINTS, confined=True)
+        self._sets = DisjointSets(len(residents))
+        for start in range(0, len(residents), _QUERY_ROWS):
+            queries = self._points[start : start + _QUERY_ROWS]
+            for found, members in self._tree.matches(queries, reach, self._tree.homes(queries)):
+                self._sets.unite(start + found, members)
+
+    def links_of_visitors(self, visitors: np.ndarray) -> Columns:
+        """From each to the first resident that it is close to. It also joins the sets of all those."""
+        count = len(self._points)
+        firsts = np.full(len(visitors), count)
+        self._sets.renew(count, len(visitors))
+        for found, members in self._tree.matches(visitors, self._reach):
+            self._sets.unite(count + found, members)
+            np.minimum.at(firsts, found, members)
+        return self._links(visitors[firsts < count], firsts[firsts < count])
+
+    def links_of_residents(self) -> Columns:
+        """From each to the root of its set."""
+        numbers = np.arange(len(self._points))
+        roots = self._sets.roots(numbers)
+        return self._links(self._points[roots != numbers], roots[roots != numbers])
+
+    def _links(self, points: np.ndarray, partners: np.ndarray) -> Columns:
+        keys = [self._residents[name][partners] for name in KEY]
+        return [points.view(np.int64), pa.StructArray.from_arrays(keys, KEY)]

@@ -1,4 +1,14 @@
-"""A vantage-point tree over 64-bit fingerprints, under Hamming distance."""
+"""A vantage-point tree over 64-bit fingerprints, under Hamming distance.
+
+Each node splits its points by their Hamming distance from a vantage point. By the triangle
+inequality, a query that lies ``g`` bits off a node's boundary is at least ``g`` bits from every
+point beyond it, and a branch is pruned once that bound exceeds the query's reach.
+
+Distances over all 64 bits crowd around 32, so over half of all queries would lie within 3 bits of
+every boundary. A node therefore measures the distance within one byte. Bounds from different bytes
+add up, so a query with a reach of 3 crosses boundaries in three bytes at most, however deep the
+tree is.
+"""
 
 from __future__ import annotations
 
@@ -7,27 +17,44 @@ from typing import NamedTuple
 
 import numpy as np
 
+_BYTES = 8
 _CANDIDATES = 8
+# About how much of a query's further work is left after it has used up one bit of its reach.
+_WORK_PER_BIT = 0.3
 
+_VALUES = np.arange(256, dtype=np.uint8)
+_DISTANCES = np.bitwise_count(_VALUES[:, None] ^ _VALUES).astype(np.int8)
 
-class _Split(NamedTuple):
-    """Points within ``radius`` of the vantage are ``inner``. A number stands for that leaf."""
 
-    vantage: np.uint64
-    radius: int
-    inner: _Split | int
-    first_outer_leaf: int
-    outer: _Split | int
+class _Branch(NamedTuple):
+    """A split's side: a leaf, or else a ``node``. It ``costs`` each byte value so much reach."""
+
+    costs: np.ndarray
+    first_leaf: int
+    node: _Split | None
+
+
+class _Split(NamedTuple):
+    byte: int
+    branches: tuple[_Branch, ...]
 
 
 class VantageTree:
-    """Splits distinct points into numbered ``leaves``, each a list of at most ``leaf_size``."""
+    """Splits distinct points into numbered ``leaves``, each a list of at most ``leaf_size``.
+
+    The leaves' regions divide up all possible fingerprints. If the points are ``confined`` to a part
+    of those, as a shard's are, queries first use up the reach that it takes to get there.
+    """
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
+    def __init__(self, points: np.ndarray, leaf_size: int, *, confined: bool = False) -> None:
         self._points = points
         self._leaf_size = leaf_size
+        self._entry_bounds = np.zeros((_BYTES, 256), np.int8)
+        if confined:
+            for byte, values in enumerate(_bytes_of(points).T):
+                self._entry_bounds[byte] = _DISTANCES[np.unique(values)].min(axis=0)
         self.leaves: list[np.ndarray] = []
-        self._root = self._grown(np.arange(len(points)))
+        self._root = self._grown(np.arange(len(points)), self._entry_bounds)
 
     def homes(self, queries: np.ndarray) -> np.ndarray:
         """The leaf that each query would belong to."""
@@ -41,49 +68,78 @@ class VantageTree:
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the queries that may have a point of its region within ``reach``.
 
-        By the triangle inequality, such a point's distance from a vantage differs from the query's
-        by ``reach`` at most, which rules out one side unless the query is near the boundary.
-
         A query visits no leaf after its entry in ``last_leaves``. With their homes there, two close
         points meet in one leaf instead of two.
         """
-        pending = [(self._root, np.arange(len(queries)))]
+        values = np.ascontiguousarray(_bytes_of(queries).T)
+        spare = min(reach, 8 * _BYTES) - sum(map(np.take, self._entry_bounds, values))
+        pending = [(self._root, 0, np.flatnonzero(spare >= 0), spare[spare >= 0])]
         while pending:
-            node, active = pending.pop()
+            node, first_leaf, active, spare = pending.pop()
             if not len(active):
                 continue
-            if isinstance(node, int):
-                yield node, active
+            if node is None:
+                yield first_leaf, active
                 continue
-            distances = np.bitwise_count(queries[active] ^ node.vantage)
-            outward = distances > node.radius - reach
-            if last_leaves is not None:
-                outward &= last_leaves[active] >= node.first_outer_leaf
-            pending.append((node.outer, active[outward]))
-            pending.append((node.inner, active[distances <= node.radius + reach]))
+            own = values[node.byte].take(active)
+            for branch in node.branches:
+                left = spare - branch.costs.take(own)
+                enters = left >= 0
+                if last_leaves is not None and branch.first_leaf > first_leaf:
+                    enters &= last_leaves.take(active) >= branch.first_leaf
+                chosen = np.flatnonzero(enters)
+                pending.append((branch.node, branch.first_leaf, active[chosen], left[chosen]))
 
     def matches(
         self, queries: np.ndarray, reach: int, last_leaves: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Leaf by leaf, the numbers of the queries and of the points within ``reach`` of them."""
-        for leaf, active in self.visits(queries, reach, last_leaves):
+        """A few at a time, the numbers of the queries and of the points within ``reach`` of them."""
+        for leaf, visitors in self.visits(queries, reach, last_leaves):
             members = self.leaves[leaf]
-            close = np.bitwise_count(queries[active, None] ^ self._points[members]) <= reach
-            rows, columns = np.unravel_index(np.flatnonzero(close), close.shape)
-            yield active[rows], members[columns]
-
-    def _grown(self, members: np.ndarray) -> _Split | int:
+            points = self._points[members]
+            for start in range(0, len(visitors), self._leaf_size):
+                active = visitors[start : start + self._leaf_size]
+                close = np.flatnonzero(np.bitwise_count(queries[active, None] ^ points) <= reach)
+                if len(close):
+                    yield active[close // len(members)], members[close % len(members)]
+
+    def _grown(self, members: np.ndarray, bounds: np.ndarray) -> _Split | None:
+        """``bounds`` is how far at least each value of each byte lies from the members' region."""
         if len(members) <= self._leaf_size:
             self.leaves.append(members)
-            return len(self.leaves) - 1
-        points = self._points[members]
-        # The wider the distances from a vantage spread, the fewer points lie near its boundary.
-        candidates = points[:: max(1, len(points) // _CANDIDATES)]
-        vantage = max(candidates, key=lambda each: np.bitwise_count(points ^ each).var())
-        distances = np.bitwise_count(points ^ vantage)
-        within = np.cumsum(np.bincount(distances))[:-1]
-        radius = int(np.abs(within - len(members) / 2).argmin())
-        inner = self._grown(members[distances <= radius])
-        first_outer_leaf = len(self.leaves)
-        outer = self._grown(members[distances > radius])
-        return _Split(vantage, radius, inner, first_outer_leaf, outer)
+            return None
+        values = _bytes_of(self._points[members])
+        byte, vantage, radius = _best_split(values, bounds)
+        branches = []
+        for gaps in _gaps(_DISTANCES[vantage], radius):
+            raised = bounds.copy()
+            raised[byte] = np.maximum(bounds[byte], gaps)
+            first_leaf, side = len(self.leaves), members[gaps[values[:, byte]] == 0]
+            costs = raised[byte] - bounds[byte]
+            branches.append(_Branch(costs, first_leaf, self._grown(side, raised)))
+        return _Split(byte, tuple(branches))
+
+
+def _bytes_of(points: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(points).view(np.uint8).reshape(-1, _BYTES)
+
+
+def _gaps(distances: np.ndarray, radius: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The triangle bounds: how far a value at each distance is from a ball, and from its outside."""
+    return np.maximum(distances - radius, 0), np.maximum(radius + 1 - distances, 0)
+
+
+def _best_split(values: np.ndarray, bounds: np.ndarray) -> tuple[int, int, int]:
+    """Of a few vantages in each byte, with their median radii, that which leaves queries least work."""
+    shares = np.array([np.bincount(column, minlength=256) for column in values.T]) / len(values)
+    vantages = values[:: max(1, len(values) // _CANDIDATES)]
+    distances = _DISTANCES[vantages]
+    within = np.array([(shares * (distances <= radius)).sum(axis=2) for radius in range(8)])
+    radii = np.abs(within - 0.5).argmin(axis=0)
+    discounts = _WORK_PER_BIT ** np.arange(9)
+    work = sum(
+        (shares * (gaps == 0)).sum(axis=2) * discounts[np.maximum(bounds, gaps)].sum(axis=2)
+        for gaps in _gaps(distances, radii[..., None])
+    ) / discounts[bounds].sum(axis=1)
+    candidate, byte = np.unravel_index(work.argmin(), work.shape)
+    return int(byte), int(vantages[candidate, byte]), int(radii[candidate, byte])

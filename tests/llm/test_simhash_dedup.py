@@ -62,6 +62,24 @@ def test_the_tree_finds_every_close_pair(reach):
     assert found == set(close_pairs(points, reach))
 
 
+def test_a_confined_tree_finds_its_visitors_and_turns_distant_ones_away():
+    points = crowds_and_chains(3000)
+    residents = points[points & 0xFFFF == 0]
+    tree = VantageTree(residents, 8, confined=True)
+    found = {pair for matched in tree.matches(points, 3) for pair in zip(*matched, strict=True)}
+    assert found == set(map(tuple, np.argwhere(np.bitwise_count(points[:, None] ^ residents) <= 3)))
+    assert not list(tree.visits(residents ^ 0x0303, 3))
+
+
+def test_sixteen_times_the_leaves_take_under_four_times_the_visits():
+    points = np.random.default_rng(0).integers(0, 2**64, 2**16, np.uint64)
+    few, many = (
+        sum(len(queries) for _, queries in VantageTree(points, size).visits(points[:1000], 3))
+        for size in (256, 16)
+    )
+    assert many < 4 * few
+
+
 def test_the_tree_prunes_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64)
     tree = VantageTree(points, 32)
