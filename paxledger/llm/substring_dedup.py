@@ -13,6 +13,7 @@ windows, 8 words at 4 positions in 13.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.llm.records import KEY, Records
-from paxledger.llm.tasks import Columns, add_columns, map_slices
+from paxledger.llm.tasks import Columns, add_columns, map_partitions
 from paxledger.llm.words import Words, bounds_of, to_binary
 from paxledger.sources.scratch import Stored
 
@@ -43,6 +44,7 @@ _DIFFERENCE_SETS = {
 _SHORTEST_ANCHOR = 8
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_REMEMBERED_HASHES = 2**18
 
 
 @dataclass(frozen=True)
@@ -92,12 +94,12 @@ def remove_repeated_passages(
     records = Records(docs, id_col, text_col)
     marked = records.rows.join(_shared_anchors(records.rows, cover), KEY, "left")
     firsts = (
-        map_slices(
-            marked.where(F.col("anchors").isNotNull()),
+        map_partitions(
+            marked.where(F.col("anchors").isNotNull()).sortWithinPartitions(*KEY),
             partial(_extend, cover),
             "high bigint, low bigint, id bigint, variant bigint, position int",
         )
-        # Each batch is reduced already. A second reduction here would sort the rows by hash, after
+        # Each task has reduced its rows already. A second reduction would sort them by hash, after
         # which the neighbouring ids no longer compress.
         .repartition("high", "low")
         .groupBy("high", "low")
@@ -117,8 +119,9 @@ def remove_repeated_passages(
 
 def _shared_anchors(rows: DataFrame, cover: Cover) -> DataFrame:
     """The positions of the ``anchors`` that occur elsewhere too, for each record that has any."""
-    anchors = map_slices(
-        rows.select(*KEY, "body"),
+    anchors = map_partitions(
+        # Salts depend on the batches, so a task that is run again must get its rows in the same order.
+        rows.select(*KEY, "body").sortWithinPartitions(*KEY),
         partial(_anchors, cover),
         "hash bigint, id bigint, variant bigint, position int, repeats boolean",
     )
@@ -131,33 +134,64 @@ def _shared_anchors(rows: DataFrame, cover: Cover) -> DataFrame:
     ).rows
 
 
-def _anchors(cover: Cover, batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["body"])
-    positions, remaining = _positions(words)
-    starts = np.flatnonzero(cover.holds(positions) & (remaining >= cover.anchor_words))
-    hashes = _run_hashes(_word_hashes(words)[0], starts, cover.anchor_words)
-    # Anchors that meet within the batch are known to repeat. One of them goes on to meet others, and
-    # the rest are salted, so even a passage in every document sends its reducer one row per batch.
-    _, witnesses, which, counts = np.unique_all(hashes)
-    salts = starts.astype(np.uint64)
-    salts[witnesses] = 0
-    keys = batch.select(KEY).take(words.text_of(starts))
-    return [(hashes + salts).view(np.int64), *keys.columns, positions[starts], counts[which] > 1]
-
-
-def _extend(cover: Cover, batch: pa.RecordBatch) -> Columns:
-    """The first occurrence, within the batch, of each window around a shared anchor."""
-    batch = batch.sort_by([(name, "ascending") for name in KEY])
-    words = Words(batch["body"])
-    starts = np.flatnonzero(_starts_extended_window(cover, words, batch["anchors"]))
-    hashes = np.column_stack([_run_hashes(h, starts, cover.window) for h in _word_hashes(words)])
-    is_first = ~pd.DataFrame(hashes).duplicated().to_numpy()
-    texts = words.text_of(starts[is_first])
-    return [
-        *hashes[is_first].view(np.int64).T,
-        *batch.select(KEY).take(texts).columns,
-        starts[is_first] - words.firsts[texts],
-    ]
+class _Repeating:
+    """Hashes that a task has sent on, and seen repeat. To forget one only costs another row."""
+
+    def __init__(self, width: int) -> None:
+        self._hashes = np.zeros((_REMEMBERED_HASHES, width), np.uint64)
+        self._taken = np.zeros(_REMEMBERED_HASHES, bool)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        slots = self._slots(hashes)
+        return self._taken[slots] & (self._hashes[slots] == hashes).all(axis=1)
+
+    def add(self, hashes: np.ndarray) -> None:
+        slots, first = np.unique(self._slots(hashes), return_index=True)
+        self._hashes[slots], self._taken[slots] = hashes[first], True
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return hashes[:, 0].view(np.int64) & (_REMEMBERED_HASHES - 1)
+
+
+def _anchors(cover: Cover, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Every anchor, and whether it is known to repeat from having met another within the task.
+
+    One of those goes on to meet others, and the rest are salted, so even a passage in every document
+    sends its reducer about one row per task.
+    """
+    repeating = _Repeating(1)
+    for batch in batches:
+        words = Words(batch["body"])
+        positions, remaining = _positions(words)
+        starts = np.flatnonzero(cover.holds(positions) & (remaining >= cover.anchor_words))
+        hashes = _run_hashes(_word_hashes(words)[0], starts, cover.anchor_words)
+        distinct, witnesses, which, counts = np.unique_all(hashes)
+        is_sent = repeating.holds(distinct[:, None])
+        repeating.add(distinct[counts > 1, None])
+        salts = starts.astype(np.uint64) + 1
+        salts[witnesses[~is_sent]] = 0
+        keys = batch.select(KEY).take(words.text_of(starts))
+        repeats = (is_sent | (counts > 1))[which]
+        yield [(hashes + salts).view(np.int64), *keys.columns, positions[starts], repeats]
+
+
+def _extend(cover: Cover, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The windows around shared anchors, but for those that are known to have started earlier."""
+    repeating = _Repeating(2)
+    for batch in batches:
+        words = Words(batch["body"])
+        starts = np.flatnonzero(_starts_extended_window(cover, words, batch["anchors"]))
+        hashes = np.column_stack([_run_hashes(h, starts, cover.window) for h in _word_hashes(words)])
+        is_sent, is_copy = repeating.holds(hashes), pd.DataFrame(hashes).duplicated().to_numpy()
+        repeating.add(hashes[is_copy & ~is_sent])
+        is_first = ~(is_sent | is_copy)
+        texts = words.text_of(starts[is_first])
+        yield [
+            *hashes[is_first].view(np.int64).T,
+            *batch.select(KEY).take(texts).columns,
+            starts[is_first] - words.firsts[texts],
+        ]
 
 
 def _cut(cover: Cover, batch: pa.RecordBatch) -> Columns:

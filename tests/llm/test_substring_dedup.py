@@ -2,8 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from paxledger.llm import substring_dedup
 from paxledger.llm.substring_dedup import Cover, remove_repeated_passages
 from tests.compare import assert_same_rows
 from tests.llm.samples import (
@@ -74,6 +76,15 @@ def test_a_very_long_text_and_a_crowd_of_copies(spark):
     assert_exact(spark, [*[prose(rng, 40)] * 500, f"{long} {long[:500_000]}", long[-5000:]])
 
 
+def test_a_passage_in_every_document_leaves_each_task_once():
+    cover, passage = Cover.for_window(20), prose(random.Random(0), 20)
+    rows = [{"id": doc_id, "variant": 0, "body": passage, "anchors": [0]} for doc_id in range(100)]
+    batches = pa.Table.from_pylist(rows).to_batches(10)
+    assert [own.as_py() for made in substring_dedup._extend(cover, batches) for own in made[2]] == [0]
+    hashes = np.concatenate([made[0] for made in substring_dedup._anchors(cover, batches)])
+    assert (hashes == hashes[0]).sum() == 1
+
+
 def test_the_rest_of_the_text_is_untouched(spark):
     texts = ["a b c", " Start\tx\na  b\nc \nEnd\n", None]
     assert_same_rows(
