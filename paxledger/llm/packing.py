@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxledger.llm.records import Records
-from paxledger.llm.tasks import Columns, map_shards, map_slices
+from paxledger.llm.records import KEY, Records
+from paxledger.llm.tasks import Columns, map_partitions, map_shards
 from paxledger.llm.tokenizer import Vocabulary
 from paxledger.llm.words import bounds_of, from_binary, ranges, to_binary
 
 _ID_TYPE = np.dtype("<u4")
 _PIECE = "id bigint, start bigint, length bigint, doc_tokens bigint"
+_MOST_SHARDS_PER_TASK = 32
 
 
 def pack_documents(
@@ -42,7 +45,8 @@ def pack_documents(
     little-endian unsigned 32-bit numbers.
 
     Texts are encoded once, and their ids shuffled once, to shards of about ``shard_documents``.
-    Each shard is packed as a stream, and costs about one partly filled sequence.
+    Each shard is packed as a stream, and costs about one partly filled sequence. Unless rows repeat,
+    the result depends neither on the cluster nor on how they are partitioned.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
@@ -50,15 +54,16 @@ def pack_documents(
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
     narrow = np.promote_types(vocabulary.encoder().id_type, np.min_scalar_type(separator_id))
     shards = max(1, math.ceil(docs.count() / shard_documents))
-    pieces = map_slices(
+    usual_tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pieces = map_partitions(
         records.rows.select(records.given_id.cast("bigint").alias("id"), "variant", "body"),
         partial(_cut, vocabulary, window, narrow.type(separator_id)),
         f"{_PIECE}, variant bigint, copy bigint, token_ids binary",
     )
     placed = map_shards(
         pieces.withColumn("shard", F.pmod(F.xxhash64("id", "variant", "copy", "start"), shards)),
-        shards,
-        [F.desc("length"), "id", "variant", "start"],
+        max(usual_tasks, math.ceil(shards / _MOST_SHARDS_PER_TASK)),
+        ["shard", F.desc("length"), "id", "variant", "start"],
         partial(_place, window, shards, narrow),
         f"{_PIECE}, sequence_id bigint, offset bigint, token_ids binary",
     )
@@ -124,38 +129,39 @@ class OpenWindows:
 
 
 def _cut(
-    vocabulary: Vocabulary, window: int, separator: np.integer, batch: pa.RecordBatch
-) -> Columns:
-    ids, bounds = vocabulary.encoder().encode(batch["body"])
-    ids = np.insert(ids.astype(separator.dtype), bounds[1:], separator)
-    doc_tokens = np.diff(bounds) + 1
-    piece_counts = -(-doc_tokens // window)
-    rows = np.repeat(np.arange(len(batch)), piece_counts)
-    starts = window * ranges(np.zeros_like(piece_counts), piece_counts)
-    lengths = np.minimum(window, doc_tokens[rows] - starts)
-    return [
-        batch["id"].take(rows),
-        starts,
-        lengths,
-        doc_tokens[rows],
-        batch["variant"].take(rows),
-        _copy_numbers(batch)[rows],
-        to_binary(ids, bounds_of(lengths)),
-    ]
-
-
-def _copy_numbers(batch: pa.RecordBatch) -> np.ndarray:
-    """How often each row came before in its batch: the salt that spreads a much-repeated one."""
-    keys = batch.select(["id", "variant"]).to_pandas()
-    return keys.groupby(["id", "variant"], dropna=False).cumcount().to_numpy()
+    vocabulary: Vocabulary, window: int, separator: np.integer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    # How often a row came before is the salt that spreads a much-repeated one. Counted over the whole
+    # partition, the salts are the same in whatever order a task that is run again gets its rows.
+    arrivals: dict[tuple, Iterator[int]] = defaultdict(itertools.count)
+    for batch in batches:
+        keys = zip(*batch.select(KEY).to_pydict().values(), strict=True)
+        copy_numbers = np.array([next(arrivals[key]) for key in keys])
+        ids, bounds = vocabulary.encoder().encode(batch["body"])
+        ids = np.insert(ids.astype(separator.dtype), bounds[1:], separator)
+        doc_tokens = np.diff(bounds) + 1
+        piece_counts = -(-doc_tokens // window)
+        rows = np.repeat(np.arange(len(batch)), piece_counts)
+        starts = window * ranges(np.zeros_like(piece_counts), piece_counts)
+        lengths = np.minimum(window, doc_tokens[rows] - starts)
+        yield [
+            batch["id"].take(rows),
+            starts,
+            lengths,
+            doc_tokens[rows],
+            batch["variant"].take(rows),
+            copy_numbers[rows],
+            to_binary(ids, bounds_of(lengths)),
+        ]
 
 
 def _place(
     window: int, shards: int, narrow: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    windows = OpenWindows(window)
+    windows_of = lru_cache(1)(lambda shard: OpenWindows(window))
     for batch in batches:
-        numbers, offsets = np.array([windows.place(n) for n in batch["length"].to_pylist()]).T
+        pieces = zip(batch["shard"].to_pylist(), batch["length"].to_pylist(), strict=True)
+        numbers, offsets = np.array([windows_of(shard).place(length) for shard, length in pieces]).T
         ids, bounds = from_binary(batch["token_ids"], narrow)
         yield [
             *batch.select(["id", "start", "length", "doc_tokens"]).columns,

@@ -94,14 +94,14 @@ def add_columns(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], adde
 
 def map_shards(
     rows: DataFrame,
-    shards: int,
+    tasks: int,
     order: Sequence[Column | str],
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Stream the rows of each ``shard``, from 0 to below ``shards``, through a task of its own."""
-    dealt = rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(*order)
-    return map_partitions(dealt, work, schema)
+    """Deal the numbered ``shard``s out to the tasks in turn, and stream their rows through ``work``."""
+    dealt = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions(*order), work, schema)
 
 
 def summarise(

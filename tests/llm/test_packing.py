@@ -36,7 +36,7 @@ def test_longest_first_into_the_tightest_window(spark):
     )
 
 
-def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, library):
+def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, set_conf, library):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, rng.randint(1, 90)) for _ in range(900))]
     docs = documents(spark, texts)
@@ -51,9 +51,20 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, library):
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
     assert by_document == dict(enumerate(expected))
     assert max(filled.values()) == 256 and sum(filled.values()) > 0.97 * 256 * len(filled)
+    set_conf("spark.sql.shuffle.partitions", 1)
     assert_same_rows(pack_documents(docs.repartition(5), window=256, shard_documents=200), pieces)
 
 
+def test_a_much_repeated_row_is_spread_alike_in_any_order(spark):
+    rows = [*[(1, "a a")] * 300, *((doc_id, "a") for doc_id in range(2, 300))]
+    first, second = (
+        tuples(pack_documents(with_ids(spark, order).coalesce(1), shard_documents=150))
+        for order in (rows, random.Random(0).sample(rows, len(rows)))
+    )
+    assert_same_rows(first, second)
+    assert len({piece[4] for piece in first if piece[0] == 1}) == 4
+
+
 def test_sequences_are_padded_unless_at_a_power_of_two(spark):
     pieces = pack_documents(documents(spark, ["a " * 5, "a " * 3, ""]), window=8)
     sequences = assemble_sequences(pieces, window=8, padding_id=9).orderBy("sequence_id").collect()
