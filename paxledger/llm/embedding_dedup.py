@@ -5,15 +5,16 @@ to the front. A product is then accumulated from the leading dimensions on. What
 can add is at most the product of their norms, so most pairs are given up after the first few.
 
 The first axis also cuts the vectors into bands of equal size. A tile is two bands, and a vector is
-sent only to the tiles of the bands that lie within its reach on that axis.
+sent only to the tiles of the bands that lie within its reach on that axis. Tiles are compared in
+waves, nearest bands first, so the disks hold a few copies of the vectors however many bands there are.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from paxledger.sources.scratch import Stored
 
 _FIRST_DIMENSIONS = 16
 _BLOCK_ROWS = 512
+# In a wave, a band meets so many others on either side, or more if that leaves cores idle.
+_STEPS_PER_WAVE = 2
 # Far above the rounding of a rotated product. Pairs this near the threshold are computed plainly.
 _SLACK = 1e-9
 
@@ -57,7 +60,10 @@ def embedding_groups(
         raise ValueError("a cosine lies between -1 and 1")
     body = F.col("body")
     has_direction = is_finite(body) & F.exists(body, lambda x: x != 0)
-    rows = Records(vectors, id_col, vector_col, body_type="array<double>").rows
+    # Single precision travels as it is, at half the bytes, and is widened in the tasks.
+    is_single = (vector_col, "array<float>") in vectors.dtypes
+    body_type = "array<float>" if is_single else "array<double>"
+    rows = Records(vectors, id_col, vector_col, body_type=body_type).rows
     rows = rows.withColumn("digest", F.when(has_direction, digest(body)))
     usable = F.col("digest").isNotNull()
 
@@ -70,20 +76,16 @@ def embedding_groups(
             F.first("body").alias("body"),
         )
     )
-    found = Stored(_compared(distinct.rows, threshold, band_bytes))
-    links = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(found.rows.select("node", "other"))
+    linked = functools.reduce(_with_wave, _waves(distinct.rows, threshold, band_bytes), None)
     classes = distinct.replaced_by(
-        distinct.rows.join(links, "node", "left")
-        .join(components, "node", "left")
-        .select(
+        distinct.rows.join(linked.rows, "node", "left").select(
             "digest",
             "copies",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "node")["id"].alias("leader"),
+            F.coalesce("other", "node")["id"].alias("leader"),
         )
     )
-    found.release()
+    linked.release()
 
     members = Stored(rows.select("id", "digest")).rows
     labelled = join_group_facts(members.where(usable), classes.rows, "digest", "copies")
@@ -147,8 +149,16 @@ class Block:
         return self.rows[left[rows]], other.rows[right[columns]], bounds[rows, columns]
 
 
-def _compared(distinct: DataFrame, threshold: float, band_bytes: int) -> DataFrame:
-    """For each tile and linked ``node``: its ``links`` there, and an ``other`` of its group."""
+def _with_wave(linked: Stored | None, wave: DataFrame) -> Stored:
+    """One row for each ``node`` that is linked so far: its ``links``, and its group's first (``other``)."""
+    found = linked.replaced_by(wave.unionByName(linked.rows)) if linked else Stored(wave)
+    links = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.rows.select("node", "other"))
+    return found.replaced_by(links.join(groups, "node").selectExpr("node", "component AS other", "links"))
+
+
+def _waves(distinct: DataFrame, threshold: float, band_bytes: int) -> Iterator[DataFrame]:
+    """For each tile of a wave and linked ``node``: its ``links`` there, and an ``other`` of its group."""
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("body")), F.lit(1))).first()
     context = distinct.sparkSession.sparkContext
     axes = context.broadcast(principal_axes(distinct.select("body"), width))
@@ -165,20 +175,26 @@ def _compared(distinct: DataFrame, threshold: float, band_bytes: int) -> DataFra
         own = _places(axes.value, batch)
         return [np.searchsorted(cuts, own + shift) for shift in (0, -reach, reach)]
 
-    return (
-        add_columns(vectors, band, "band int, first_band int, last_band int")
-        .withColumn("partner", F.explode(F.sequence("first_band", "last_band")))
-        .select(
-            F.least("band", "partner").alias("low"),
-            F.greatest("band", "partner").alias("high"),
-            *("band", "node", "copies", "body"),
-        )
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _compare_tile(axes.value, threshold, tile),
-            f"node {KEY_TYPE}, other {KEY_TYPE}, links bigint",
+    banded = add_columns(vectors, band, "band int, first_band int, last_band int")
+    reached = np.searchsorted(cuts, np.add(cuts, reach)) - np.arange(len(cuts))
+    steps = range(1 + int(reached.max(initial=0)))
+    per_wave = max(_STEPS_PER_WAVE, math.ceil(4 * core_count(distinct) / bands))
+    for first in steps[::per_wave]:
+        shifts = sorted({side * step for step in steps[first : first + per_wave] for side in (-1, 1)})
+        yield (
+            banded.withColumn("partner", F.explode(F.array(*(F.col("band") + by for by in shifts))))
+            .where(F.col("partner").between(F.col("first_band"), F.col("last_band")))
+            .select(
+                F.least("band", "partner").alias("low"),
+                F.greatest("band", "partner").alias("high"),
+                *("band", "node", "copies", "body"),
+            )
+            .groupBy("low", "high")
+            .applyInArrow(
+                lambda tile: _compare_tile(axes.value, threshold, tile),
+                f"node {KEY_TYPE}, other {KEY_TYPE}, links bigint",
+            )
         )
-    )
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -215,7 +231,7 @@ def _plain_cosines(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
 def _compare_tile(axes: np.ndarray, threshold: float, tile: pa.Table) -> pa.Table:
     matrix, copies = _scaled(tile["body"], len(axes)), tile["copies"].to_numpy()
     low, high, bands = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["band"].to_numpy()
-    blocks = partial(_blocks, axes, matrix)
+    blocks = functools.partial(_blocks, axes, matrix)
     if low == high:
         block_pairs = itertools.combinations_with_replacement(blocks(bands == low), 2)
     else:
