@@ -3,6 +3,9 @@
 Shards are searched in waves that grow eightfold. After each wave, every query's kth best score is
 shared with the shards still to come. They skip the balls that cannot beat it, and return only what
 does, so a query gathers a few times ``k`` rows per wave, however many shards there are.
+
+Each shard meets each block of queries in a task. Waves stop growing at twice as many tasks as there
+are shards, so the disks hold about three copies of the vectors however many queries there are.
 """
 
 from __future__ import annotations
@@ -58,10 +61,11 @@ def top_inner_products(
     width = max(width, query_width)
     shards = max(core_count(vectors), math.ceil(8 * count * width / shard_bytes))
     blocks = max(1, math.ceil(16 * query_count * max(width, 2 * k) / shard_bytes))
+    widest_wave = math.ceil(2 * shards / blocks)
 
     best, first = None, 0
     while first < shards:
-        end = min(shards, _WAVE_GROWTH * first + 1)
+        end = min(shards, _WAVE_GROWTH * first + 1, first + widest_wave)
         in_wave = (
             searched.rows.withColumn("shard", F.pmod(F.hash(*KEY), shards))
             .where(F.col("shard").between(first, end - 1))
