@@ -33,6 +33,7 @@ Columns = Sequence[Any]
 Summary = TypeVar("Summary")
 
 _SLICE_BYTES = 2 * 1024 * 1024
+_PARTITIONS_PER_SUMMARY = 8
 _SUMMARIES_PER_MERGE = 32
 _PACKAGE = __name__.partition(".")[0]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -112,8 +113,8 @@ def summarise(
 ) -> Summary:
     """Reduce all rows to one summary of bounded size.
 
-    Each core makes one summary, and those are merged in a tree. What travels therefore follows the
-    size of the cluster, not of the data, and no process receives more than a few dozen summaries.
+    A task summarises a few partitions, so a lost one is soon made good. The summaries are merged in
+    a tree, and no process receives more than a few dozen of them.
     """
 
     def merged(summaries: Iterable[Summary]) -> Iterator[Columns]:
@@ -122,7 +123,8 @@ def summarise(
     def merged_again(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return merged(pickle.loads(each) for batch in batches for each in batch[0].to_pylist())
 
-    count, schema = core_count(rows), "summary binary"
+    partitions, schema = rows.rdd.getNumPartitions() or 1, "summary binary"
+    count = max(min(core_count(rows), partitions), math.ceil(partitions / _PARTITIONS_PER_SUMMARY))
     partial = map_partitions(rows.coalesce(count), lambda it: merged(map(summary_of, it)), schema)
     while count > _SUMMARIES_PER_MERGE:
         count = math.ceil(count / _SUMMARIES_PER_MERGE)
