@@ -117,20 +117,23 @@ def keep_identified(
     *,
     min_score: float = 0.3,
     min_margin: float = 0.05,
+    sure_score: float = 0.75,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """The documents that are clearly in one learned language.
 
     Rejected are texts without letters, texts that fit no profile with ``min_score``, and texts that
-    fit two within ``min_margin`` of each other, as an even mix of languages does.
+    fit two within ``min_margin`` of each other, as an even mix of languages does. From ``sure_score``
+    on a text stays regardless: a mix fits no profile that well, but a short text may fit several.
 
     If no language was learned there is nothing to hold a text against, so all with letters stay.
     """
     records = Records(docs, id_col, text_col)
     if not profiles.languages:
         return records.result(records.rows.where(F.col("body").rlike(r"\p{L}")))
-    is_clear = (F.col("score") >= min_score) & (F.col("margin") >= min_margin)
+    is_unmixed = (F.col("margin") >= min_margin) | (F.col("score") >= sure_score)
+    is_clear = (F.col("score") >= min_score) & is_unmixed
     identified = _identified(records, profiles).where(F.col("lang_pred") != UNDETERMINED)
     return records.result(identified.where(is_clear))
 

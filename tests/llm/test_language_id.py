@@ -87,7 +87,7 @@ def test_texts_without_letters_ties_repeated_rows_and_extra_columns(spark):
         identify_languages(docs, profiles).select("doc_id", "lang_pred", "score"),
         [*((doc_id, "und", 0.0) for doc_id in range(3)), (3, "yy", 0.0), *[(None, "yy", 1.0)] * 2],
     )
-    assert_same_rows(keep_identified(docs, profiles, min_margin=0), map(tuple, docs.tail(2)))
+    assert_same_rows(keep_identified(docs, profiles), map(tuple, docs.tail(2)))
 
 
 def test_an_even_mix_of_two_languages_is_rejected(spark):
