@@ -18,7 +18,7 @@ from paxledger.llm.pre_token_tables import LONGEST_KEY, LengthTable
 from paxledger.llm.records import Records
 from paxledger.llm.tasks import Columns, add_columns, summarise
 from paxledger.llm.tokenizer import Encoder, Vocabulary
-from paxledger.llm.words import Words, from_binary
+from paxledger.llm.words import bounds_of
 
 Tally = tuple[pa.Array, np.ndarray]
 
@@ -41,9 +41,7 @@ def count_tokens(
     spark = docs.sparkSession
     records = Records(docs, id_col, text_col)
     vocabulary = Vocabulary(spark, tokenizer_path)
-    frequent = pa.array([], pa.large_binary())
-    if vocabulary.encoder().splits_at_white_space:
-        frequent = frequent_pre_tokens(records.rows.select("body"), table_entries)
+    frequent = frequent_pre_tokens(records.rows.select("body"), vocabulary, table_entries)
     lengths = np.diff(vocabulary.encoder().encode_uncached(frequent)[1])
     table = spark.sparkContext.broadcast(LengthTable(frequent, lengths))
 
@@ -53,14 +51,14 @@ def count_tokens(
     return records.result(add_columns(records.rows, count, "n_tokens bigint"), "n_tokens")
 
 
-def frequent_pre_tokens(texts: DataFrame, entries: int) -> pa.Array:
+def frequent_pre_tokens(texts: DataFrame, vocabulary: Vocabulary, entries: int) -> pa.Array:
     """The heavy hitters of all texts, from tallies that keep their ``entries`` highest counts."""
     empty = pa.array([], pa.large_binary()), np.zeros(0)
-    return summarise(texts, _tally, partial(_merge_tallies, entries), empty)[0]
+    return summarise(texts, partial(_tally, vocabulary), partial(_merge_tallies, entries), empty)[0]
 
 
-def _tally(batch: pa.RecordBatch) -> Tally:
-    pre_tokens = Words(batch[0]).to_arrow()
+def _tally(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Tally:
+    pre_tokens, _ = vocabulary.encoder().pre_tokens(batch[0])
     counted = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), LONGEST_KEY))
     values, counts = counted.value_counts().flatten()
     return values, counts.to_numpy()
@@ -74,11 +72,8 @@ def _merge_tallies(entries: int, left: Tally, right: Tally) -> Tally:
 
 
 def _count(texts: pa.Array, table: LengthTable, encoder: Encoder) -> np.ndarray:
-    if not encoder.splits_at_white_space:
-        return np.diff(encoder.encode(texts)[1])
-    words = Words(texts)
-    pre_tokens = words.to_arrow()
+    pre_tokens, text_bounds = encoder.pre_tokens(texts)
     lengths = table.lengths(pre_tokens)
     missed = lengths < 0
     lengths[missed] = np.diff(encoder.encode_pre_tokens(pre_tokens.filter(missed))[1])
-    return words.sum_by_text(lengths)
+    return np.diff(bounds_of(lengths)[text_bounds])

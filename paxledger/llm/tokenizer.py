@@ -1,9 +1,10 @@
 """A ``tokenizers`` vocabulary on the executors, with a cache of pre-tokens in each worker.
 
-A tokenizer that drops white space never looks across it, so here a pre-token is a stretch of text
-between white space, and a text's ids are those of its pre-tokens in order. Text repeats the same
-pre-tokens all the time, which makes looking them up several times faster than encoding it. Any
-other tokenizer is given whole texts: as right, but slower.
+A pre-token is a stretch of text that the tokenizer never looks beyond, so a text's ids are those of
+its pre-tokens in order. For a word-end vocabulary that is a word, and for a byte-level one a word
+with the white space before it. Text repeats the same pre-tokens all the time, which makes looking
+them up several times faster than encoding it. Any other tokenizer is given whole texts: as right,
+but slower.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import itertools
 import json
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +24,13 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from paxledger.llm.pre_token_tables import IdCache, Ids
-from paxledger.llm.words import Words, bounds_of, ranges, to_strings
+from paxledger.llm.words import Words, bounds_of, from_binary, to_binary, to_strings
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+# The pre-tokens of some texts in one array, and the bounds of each text's.
+PreTokens = tuple[pa.Array, np.ndarray]
+
 # Two million slots, or 100 MB in each worker.
 _CACHE_BITS = 21
 # Normalisers that treat the text on either side of white space separately.
@@ -41,7 +46,8 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_PLAIN_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+_SPLIT_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_PLAIN_BYTES = _SPLIT_BYTES | {"use_regex": False}
 # Unicode normalisation leaves these letters alone, and the split keeps a run of them whole.
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -74,8 +80,8 @@ class Encoder:
 
     def __init__(self, content: bytes) -> None:
         config = json.loads(content)
-        self.splits_at_white_space = _splits_at_white_space(config)
-        self._spelling = _latin_spelling(config) if self.splits_at_white_space else None
+        self.pre_tokens = _splitter(config)
+        self._spelling = _latin_spelling(config) if self.pre_tokens is _bare_words else None
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -85,11 +91,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ids:
         """The ids of all texts in one array, and the bounds of each text's. Null is empty."""
-        if not self.splits_at_white_space:
-            return self.encode_uncached(texts)
-        words = Words(texts)
-        ids, bounds = self.encode_pre_tokens(words.to_arrow())
-        return ids, bounds[words.bounds]
+        pre_tokens, text_bounds = self.pre_tokens(texts)
+        ids, bounds = self.encode_pre_tokens(pre_tokens)
+        return ids, bounds[text_bounds]
 
     def encode_pre_tokens(self, pre_tokens: pa.Array) -> Ids:
         return self._cache.ids(pre_tokens, self.encode_uncached)
@@ -119,12 +123,37 @@ def _steps(config: dict, part: str) -> list[dict]:
     return config[part].get(f"{part.replace('_', '')}s", [config[part]]) if config.get(part) else []
 
 
-def _splits_at_white_space(config: dict) -> bool:
-    return (
-        _steps(config, "pre_tokenizer")[:1] == [_WORD_SPLIT]
-        and all(step in _LOCAL_NORMALISERS for step in _steps(config, "normalizer"))
-        and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
-    )
+def _splitter(config: dict) -> Callable[[pa.Array], PreTokens]:
+    """The finest way to cut texts that cannot change their ids."""
+    normalising, splitting = _steps(config, "normalizer"), _steps(config, "pre_tokenizer")
+    added = config["added_tokens"]
+    if any(token["content"].split() != [token["content"]] for token in added):
+        return _whole_texts
+    if splitting[:1] == [_WORD_SPLIT] and all(step in _LOCAL_NORMALISERS for step in normalising):
+        return _bare_words
+    is_byte_level = [step.items() >= _SPLIT_BYTES.items() for step in splitting] == [True]
+    if is_byte_level and not normalising and not any(token["rstrip"] for token in added):
+        return _spaced_words
+    return _whole_texts
+
+
+def _bare_words(texts: pa.Array) -> PreTokens:
+    words = Words(texts)
+    return words.to_arrow(), words.bounds
+
+
+def _spaced_words(texts: pa.Array) -> PreTokens:
+    """Cut where white space starts, if after an ASCII character: any other may be a space itself."""
+    data, bounds = from_binary(texts)
+    is_visible, is_space = (data > ord(" ")) & (data < 128), (data == ord(" ")) | (data == ord("\n"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1], cuts[bounds] = is_visible[:-1] & is_space[1:], True
+    starts = np.flatnonzero(cuts)
+    return to_binary(data, starts), np.searchsorted(starts, bounds)
+
+
+def _whole_texts(texts: pa.Array) -> PreTokens:
+    return to_binary(*from_binary(texts)), np.arange(len(texts) + 1)
 
 
 def _latin_spelling(config: dict) -> list[str] | None:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paxledger.llm.bpe import concatenate, decode_ids, encode_texts, halves
 from paxledger.llm.pre_token_tables import IdCache, LengthTable
@@ -56,10 +57,23 @@ def test_counts_do_not_depend_on_the_table(spark, tokenizer_path, texts, table_e
     assert_same_rows(counted.drop("text"), enumerate(len(ids_of(tokenizer, t)) for t in texts))
 
 
+def test_texts_are_cut_into_words_only_for_tokenizers_that_allow_it(spark, tokenizer_path, tmp_path):
+    texts = ["one two\nthree", None, "four"]
+    _, bounds = Vocabulary(spark, tokenizer_path).encoder().pre_tokens(pa.array(texts))
+    assert bounds.tolist() == [0, 3, 3, 4]
+
+    unsplit = Tokenizer.from_file(tokenizer_path)
+    unsplit.pre_tokenizer = ByteLevel(use_regex=False)
+    unsplit.save(path := str(tmp_path / "unsplit.json"))
+    counted = count_tokens(documents(spark, [*texts, *ODD_TEXTS]), path).collect()
+    assert all(row.n_tokens == len(ids_of(unsplit, row.text)) for row in counted)
+
+
 def test_the_table_holds_the_frequent_pre_tokens_and_no_lookalikes(spark):
     full = "x" * 23
     docs = documents(spark, [f"the the {full} rare{n} {full}s {full}s" for n in range(300)])
-    table = LengthTable(frequent_pre_tokens(docs.select("text"), 2), np.array([1, 5]))
+    frequent = frequent_pre_tokens(docs.select("text"), Vocabulary(spark), 2)
+    table = LengthTable(frequent, np.array([1, 5]))
     asked = pa.array(["the", full, "rare7", f"{full}s", "the\0", "th"])
     assert table.lengths(asked).tolist() == [1, 5, -1, -1, -1, -1]
 
