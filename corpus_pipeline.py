@@ -2,26 +2,31 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given, with ``n_chars`` kept in step with the text. The last returns the packed pieces.
+
+As a program, it writes the finished sequences: ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxledger.llm.language_id import keep_identified, learn_profiles
 from paxledger.llm.line_dedup import drop_repeated_lines
-from paxledger.llm.packing import pack_documents
+from paxledger.llm.packing import assemble_sequences, pack_documents
 from paxledger.llm.queries import CONTEXT_TOKENS, with_checksums
 from paxledger.llm.simhash_dedup import drop_near_duplicates
 from paxledger.llm.substring_dedup import remove_repeated_passages
+from paxledger.session import build_session
 from paxledger.sources.dataset import table_path
 from paxledger.sources.files import spread_over_cores
 from paxledger.sources.scratch import Stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or fit none of the languages in ``lang``."""
+    """Drop texts that are null, have no letters, or are not clearly in one of the ``lang``s."""
     return keep_identified(spread_over_cores(docs), learn_profiles(docs))
 
 
@@ -64,8 +69,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run the pipeline, and write one row per training sequence to a new Parquet folder."""
+    assemble_sequences(run(spark, data_dir), window=CONTEXT_TOKENS).write.parquet(output)
+
+
 def _rewritten(docs: DataFrame) -> DataFrame:
     worded = docs.where(F.col("text").rlike(r"[^ \t-\r]"))
     if "n_chars" not in docs.columns:
         return worded
     return worded.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    write_sequences(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
