@@ -54,4 +54,6 @@ def test_a_run_packs_the_documents_that_are_left(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences")
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert sequences.isEmpty() and "token_ids" in sequences.columns
