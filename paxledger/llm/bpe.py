@@ -53,7 +53,8 @@ def encode_texts(
         raise ValueError("a leaf holds at least one character")
     rows = Records(docs, id_col, text_col).rows.select(*KEY, "body")
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
-    schema = "id bigint, token_ids array<int>" + (", decoded string" if with_decoded else "")
+    schema = "id bigint, variant bigint, token_ids array<int>"
+    schema += ", decoded string" if with_decoded else ""
     is_long = (F.length("body") > leaf_chars).eqNullSafe(True)
 
     short = map_slices(rows.where(~is_long), partial(_encode, vocabulary, with_decoded), schema)
@@ -77,7 +78,7 @@ def encode_texts(
         .drop("copies")
     )
     encoded = short.unionByName(long)
-    return encoded.select(real_id(F.col("id")).alias(id_col), *encoded.columns[1:])
+    return encoded.select(real_id().alias(id_col), *encoded.drop(*KEY).columns)
 
 
 def decode_ids(
@@ -179,7 +180,8 @@ def _outputs(
 
 def _encode(vocabulary: Vocabulary, with_decoded: bool, batch: pa.RecordBatch) -> Columns:
     encoder = vocabulary.encoder()
-    return [batch["id"], *_outputs(encoder, with_decoded, *encoder.encode(batch["body"])).values()]
+    outputs = _outputs(encoder, with_decoded, *encoder.encode(batch["body"]))
+    return [*batch.select(KEY).columns, *outputs.values()]
 
 
 def _leaves(leaf_chars: int, batch: pa.RecordBatch) -> Columns:
@@ -203,4 +205,5 @@ def _join_leaves(vocabulary: Vocabulary, with_decoded: bool, leaves: pa.Table) -
     parts = list(zip(leaves["body"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True))
     _, whole = concatenate(encoder, parts)
     outputs = _outputs(encoder, with_decoded, whole, np.array([0, len(whole)]))
-    return pa.table({"id": leaves["id"][:1], **outputs, "copies": leaves["copies"][:1]})
+    key = {name: leaves[name][:1] for name in KEY}
+    return pa.table({**key, **outputs, "copies": leaves["copies"][:1]})

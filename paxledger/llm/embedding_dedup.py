@@ -82,19 +82,19 @@ def embedding_groups(
             "digest",
             "copies",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("other", "node")["id"].alias("leader"),
+            F.coalesce("other", "node").alias("leader"),
         )
     )
     linked.release()
 
-    members = Stored(rows.select("id", "digest")).rows
+    members = Stored(rows.select(*KEY, "digest")).rows
     labelled = join_group_facts(members.where(usable), classes.rows, "digest", "copies")
-    leader = F.coalesce("leader", "id")
+    leader = real_id(F.coalesce("leader", F.struct(*KEY)))
     return labelled.unionByName(members.where(~usable), allowMissingColumns=True).select(
-        real_id(F.col("id")).alias(id_col),
+        real_id().alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        real_id(leader).alias("component_id"),
-        (F.col("id") == leader).alias("kept"),
+        leader.alias("component_id"),
+        real_id().eqNullSafe(leader).alias("kept"),
     )
 
 

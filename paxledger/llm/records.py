@@ -25,7 +25,8 @@ KEY_TYPE = "struct<id: bigint, variant: bigint>"
 class Records:
     """A table under working names, so that no name of the caller's can clash with an operator's.
 
-    ``rows`` has ``id`` (never null), ``variant`` (a hash of the body), ``body`` and the rest.
+    ``rows`` has ``id``, ``variant`` (a hash of the body), ``body`` and the rest. For a null id stands
+    ``null_id``, the greatest or the least long, and the sign of the variant tells it from a real one.
     """
 
     def __init__(
@@ -41,13 +42,20 @@ class Records:
         self._working = [f"column_{place}" for place in range(len(self._names))]
         self._working[self._place(body_col)] = "body"
         self.given_id = self.column(id_col)
+        self._null_id = null_id
         self.rows = (
             table.toDF(*self._working)
             .withColumn("body", F.col("body").cast(body_type))
             .withColumn("id", F.coalesce(self.given_id.cast("bigint"), F.lit(null_id)))
-            .withColumn("variant", F.xxhash64("body"))
+            .withColumn("variant", self.variant_by("body"))
         )
 
+    def variant_by(self, *content: Column | str) -> Column:
+        """A hash of the content that sorts a null id beyond the real one that stands for it."""
+        positive = F.shiftrightunsigned(F.xxhash64(*content), 1)
+        is_last = self.given_id.isNull() == (self._null_id > 0)
+        return F.when(is_last, positive).otherwise(F.bitwise_not(positive))
+
     def column(self, name: str) -> Column:
         """The caller's column of that name, within ``rows``."""
         return F.col(self._working[self._place(name)])
@@ -68,9 +76,10 @@ class Records:
         return self._names.index(name) if name in self._names else folded.index(name.lower())
 
 
-def real_id(working_id: Column, null_id: int = LONG_MAX) -> Column:
-    """A working id as the caller gave it: null for the value that stood in for null."""
-    return F.nullif(working_id, F.lit(null_id))
+def real_id(key: Column | None = None, null_id: int = LONG_MAX) -> Column:
+    """The id in a record's key, by default the row's own, as the caller gave it."""
+    key = F.struct(*KEY) if key is None else key
+    return F.when((key["variant"] >= 0) != (null_id > 0), key["id"])
 
 
 def digest(value: Column) -> Column:

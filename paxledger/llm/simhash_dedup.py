@@ -60,9 +60,9 @@ def simhash_groups(
     prints = Stored(_fingerprinted(Records(docs, id_col, text_col), shingle_words)).rows
     classes = Stored(_led_classes(prints, max_distance, shard_rows)).rows
     return join_group_facts(prints, classes, "fingerprint", "copies").select(
-        real_id(F.col("id")).alias(id_col),
+        real_id().alias(id_col),
         "fingerprint",
-        real_id(F.col("leader.id")).alias("component_id"),
+        real_id(F.col("leader")).alias("component_id"),
     )
 
 

@@ -73,15 +73,15 @@ def write_archives(
     url = records.column(url_col).cast("string")
     rows = records.rows.select(
         "id",
-        F.xxhash64("variant", url).alias("variant"),
-        real_id(F.col("id"), LONG_MIN).alias("page_id"),
+        records.variant_by("variant", url).alias("variant"),
+        real_id(null_id=LONG_MIN).alias("page_id"),
         url.cast("binary").alias("url"),
         F.coalesce("body", F.lit("")).cast("binary").alias("payload"),
     )
     planned = (
         rows.join(_revisits(rows, min_revisit_bytes), KEY, "left")
         .withColumns({"sha1": F.unhex(F.sha1("payload")), "size": F.octet_length("payload")})
-        .withColumn("refers_to", real_id(F.col("response.id"), LONG_MIN))
+        .withColumn("refers_to", real_id(F.col("response"), LONG_MIN))
         .sortWithinPartitions(*KEY)
     )
     date = f"{(captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
