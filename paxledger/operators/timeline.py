@@ -22,10 +22,9 @@ from paxledger.sources.scratch import Stored
 HOT_KEY_ROWS_SETTING = "spark.paxledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# These bound what is collected and broadcast. A key beyond the hottest 1,000 holds less than a
-# thousandth of the rows, and goes through its window uncut.
-_MAX_HOT_KEYS = 1_000
-_MAX_CUTS = 8_000
+# What is collected and broadcast is bounded by the number of shuffle partitions, not by the rows.
+_HOT_KEYS_PER_PARTITION = 2
+_CUTS_PER_PARTITION = 16
 _SAMPLES_PER_HOT_KEY = 50
 _SEED = 1
 
@@ -155,7 +154,7 @@ class _SlicedTimeline(Timeline):
             rows = rows.withColumn("_slice", self.slice_no).repartition(self.tasks, *keys)
         totals = rows.groupBy(*keys).agg(scan.total.alias("_carried"))
         carried = scan.across(F.col("_carried"), Window.partitionBy(*self.keys).orderBy("_slice"))
-        # One row per slice, so at most _MAX_CUTS + _MAX_HOT_KEYS.
+        # One row per slice, so no more than there are cuts and hot keys.
         carries = F.broadcast(Stored(totals.withColumn("_carried", carried)).rows)
         scanned = Timeline(keys, self.times, self.ties)._with_scan(rows, name, scan)
         return (
@@ -170,11 +169,15 @@ def _preceding(window: WindowSpec) -> WindowSpec:
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
-    """The hashes of the keys that seem to have at least so many rows."""
+    """The hashes of the keys that seem to have at least so many rows.
+
+    If those outnumber the partitions twice over, the rest need no cutting: none of them can hold
+    more than half of an average partition's rows.
+    """
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     hits = rows.sample(fraction, _SEED).groupBy(key_hash).count()
     hottest = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [key for key, _ in hottest.take(_MAX_HOT_KEYS)]
+    return [key for key, _ in hottest.take(_HOT_KEYS_PER_PARTITION * _partitions(rows))]
 
 
 def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timeline:
@@ -185,11 +188,12 @@ def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timel
     types = dict(rows.dtypes)
     times = (F.unix_micros(time) if types[time] == "timestamp" else time for time in timeline.times)
     position = F.array(F.xxhash64(*timeline.keys), *times)
+    most_cuts = _CUTS_PER_PARTITION * _partitions(rows)
     chosen = (
-        rows.sample(1 / max(rows_per_slice, rows.count() / _MAX_CUTS, 1), _SEED)
+        rows.sample(1 / max(rows_per_slice, rows.count() / most_cuts, 1), _SEED)
         .select(position.alias("position"))
         .orderBy(F.xxhash64("position"))
-        .limit(_MAX_CUTS)
+        .limit(most_cuts)
     )
     (cuts,) = chosen.agg(F.sort_array(F.collect_set("position"))).first()
     constant = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
@@ -202,5 +206,9 @@ def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timel
     return _SlicedTimeline(
         **vars(timeline),
         slice_no=F.aggregate(F.lit(strides), F.lit(0), advance),
-        tasks=min(len(cuts) + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+        tasks=min(len(cuts) + 1, _partitions(rows)),
     )
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

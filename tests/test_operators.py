@@ -86,6 +86,23 @@ def test_timeline(spark, set_conf, hot_key_rows):
     assert_same_rows(result, expected)
 
 
+def test_more_hot_keys_than_partitions_are_all_right_and_the_largest_is_cut(spark, set_conf):
+    set_conf(HOT_KEY_ROWS_SETTING, 10)
+    set_conf("spark.sql.shuffle.partitions", 2)
+    sizes = {0: 300, **dict.fromkeys(range(1, 30), 20)}
+    rows = [(key, time) for key, size in sizes.items() for time in range(size)]
+
+    def steps(rows, timeline):
+        summed = timeline.with_running_sum(rows, "sum", F.lit(1))
+        return summed.withColumn("is_cut", F.lit("_slice" in summed.columns))
+
+    source = spark.createDataFrame(rows, "key int, time int")
+    found = along_timelines(source, Timeline(["key"], ["time"]), steps).collect()
+    assert sorted(row[:3] for row in found) == [(key, time, time + 1) for key, time in rows]
+    cut = {row.key for row in found if row.is_cut}
+    assert 0 in cut and len(cut) == 4
+
+
 def test_medians(spark):
     rng = random.Random(1)
     groups = {f"g{size}": [rng.randrange(-40, 200) for _ in range(size)] for size in range(1, 40)}
