@@ -9,7 +9,7 @@ from paxledger.cleaning.bookings import check_with_dictionary_spellings, recover
 from paxledger.jobs.loads import quarantine
 from paxledger.sources import warehouse
 from paxledger.sources.files import in_full_files
-from paxledger.sources.scratch import cached
+from paxledger.sources.scratch import Stored, releasing_stored
 
 
 def counts_table(table: str) -> str:
@@ -30,6 +30,7 @@ def recover_bookings(lines: DataFrame, table: str, *carried: str) -> None:
     They replace the content of ``table``, and the lines that are rejected even so replace that of
     its error twin. Both keep the ``carried`` columns of their line.
     """
-    with cached(check_with_dictionary_spellings(lines.select(*carried, "raw_line"))) as checked:
+    with releasing_stored():
+        checked = Stored(check_with_dictionary_spellings(lines.select(*carried, "raw_line"))).rows
         warehouse.create_or_replace(table, in_full_files(recovered_rows(checked, *carried)))
         quarantine(checked, table, *carried)
