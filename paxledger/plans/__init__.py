@@ -8,7 +8,7 @@ independent check for the tests.
 
 from __future__ import annotations
 
-import importlib.util
+import importlib
 import inspect
 from collections.abc import Callable
 
@@ -38,11 +38,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
-
-
-def duckdb_sql(query: Query) -> str | None:
-    """The statement that computes what the query does, if there is one."""
-    module = f"{query.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), query.__name__.upper(), None)

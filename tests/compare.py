@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import importlib.util
 import math
 from collections.abc import Iterable
 
@@ -10,9 +11,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paxledger.plans import Query
 from paxledger.sources.dataset import TABLE_SCHEMAS, table_path
 
 
+def duckdb_sql(query: Query) -> str | None:
+    """The statement beside the query's code that computes what it does, if there is one."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:

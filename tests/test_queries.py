@@ -4,9 +4,9 @@ import pytest
 
 from paxledger.operators.joins import BROADCAST_BYTES_SETTING
 from paxledger.operators.timeline import HOT_KEY_ROWS_SETTING
-from paxledger.plans import all_queries, duckdb_sql
+from paxledger.plans import all_queries
 from paxledger.sources.versioned import BUCKET_BYTES_SETTING
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duckdb_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if duckdb_sql(query)]
