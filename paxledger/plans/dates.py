@@ -12,5 +12,7 @@ BACKFILL_DAYS = DateRange(dt.date(2019, 4, 10), dt.date(2019, 5, 20))
 TREND_DAYS = DateRange(dt.date(2018, 1, 1), dt.date(2020, 3, 31))
 FORECAST_DAYS = DateRange(dt.date(2020, 1, 1), dt.date(2020, 3, 31))
 TRIP_START = dt.date(2019, 4, 1)
+# New routes are judged by their flights up to this day.
+LAUNCH_REVIEW_DAY = dt.date(2020, 2, 29)
 # Models learn from departures before this day.
 TRAINING_CUTOFF = dt.date(2019, 10, 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paxledger.analytics import launches
 from paxledger.analytics.destinations import daily_counts, reported_rows
 from paxledger.models import (
     cancellations,
@@ -13,7 +14,7 @@ from paxledger.models import (
     route_demand,
     segments,
 )
-from paxledger.plans.dates import FORECAST_DAYS, TRAINING_CUTOFF
+from paxledger.plans.dates import FORECAST_DAYS, LAUNCH_REVIEW_DAY, TRAINING_CUTOFF
 from paxledger.sources.dataset import bookings_and_airports, read_table
 
 
@@ -45,5 +46,12 @@ def recommend_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_new_route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly passengers for each route that KL could open from its hub, by season and weekday."""
+    """Yearly passengers for each route that KL could open from home, by season and weekday."""
     return route_demand.new_route_demand(*bookings_and_airports(spark, data_dir))
+
+
+def route_launch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers of each route that was really opened, beside the estimate made without it."""
+    tables = (read_table(spark, data_dir, name) for name in ("route_launches", "launch_bookings"))
+    demand = estimate_new_route_demand(spark, data_dir)
+    return launches.against_estimates(*tables, demand, LAUNCH_REVIEW_DAY)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxledger.analytics import network, planning
-from paxledger.plans.dates import TRIP_START
+from paxledger.analytics import launches, network, planning
+from paxledger.plans.dates import LAUNCH_REVIEW_DAY, TRIP_START
 from paxledger.sources.dataset import bookings_and_airports, read_table
 
 
@@ -48,3 +48,9 @@ def offered_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_new_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new KL destinations that together come closest to where rivals' passengers fly."""
     return planning.best_new_destinations(*bookings_and_airports(spark, data_dir))
+
+
+def route_launch_ramp_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each newly opened route filled, week by week over its first half year."""
+    tables = (read_table(spark, data_dir, name) for name in ("route_launches", "launch_bookings"))
+    return launches.ramp_up(*tables, LAUNCH_REVIEW_DAY)

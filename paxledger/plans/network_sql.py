@@ -1,6 +1,6 @@
 """The results of ``plans.network`` in DuckDB's SQL, where SQL can state them."""
 
-from paxledger.plans.common_sql import WITH_TABLES, kilometres, micros, utc_day
+from paxledger.plans.common_sql import LEG, WITH_TABLES, kilometres, micros, utc_day
 
 _WITH_ROUTES = f"""{WITH_TABLES},
 flown AS (
@@ -86,3 +86,20 @@ SELECT origin_airport, transfer_airport, destination_airport, count(*) AS connec
     count(DISTINCT day) AS days_offered, min(minutes) AS fastest_minutes,
     avg(minutes) AS average_minutes
 FROM trips GROUP BY ALL"""
+
+ROUTE_LAUNCH_RAMP_UP = f"""WITH weeks AS (
+    SELECT origin_airport, destination_airport, min(opens_on) AS opened,
+           unnest(range(1, 27))::INT AS week_no
+    FROM route_launches WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
+    GROUP BY origin_airport, destination_airport
+),
+held AS (
+    SELECT origin_airport, destination_airport, {utc_day("departure_date")} AS day FROM launch_bookings
+    QUALIFY row_number() OVER (PARTITION BY {LEG} ORDER BY event_time DESC, booking_status) = 1
+        AND booking_status = 'CONFIRMED'
+)
+SELECT origin_airport, destination_airport, opened AS opens_on, week_no,
+       count(*) FILTER (day - opened BETWEEN 7 * week_no - 7 AND 7 * week_no - 1) AS passengers,
+       count(*) FILTER (day - opened BETWEEN 0 AND 7 * week_no - 1) AS passengers_so_far
+FROM weeks LEFT JOIN held USING (origin_airport, destination_airport)
+WHERE opened + (7 * week_no - 1) <= DATE '2020-02-29' GROUP BY ALL"""

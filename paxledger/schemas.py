@@ -87,6 +87,9 @@ AIRPORT_LINES_SCHEMA = "line_id bigint, raw_line string"
 BOOKING_UPDATES_SCHEMA = f"{BOOKINGS.schema}, batch_no int"
 REPORT_REQUESTS_SCHEMA = "request_id bigint, start_date string, end_date string"
 ERASURE_REQUESTS_SCHEMA = "erasure_id bigint, uci string, requested_at timestamp, action string"
+ROUTE_LAUNCHES_SCHEMA = (
+    "launch_id bigint, origin_airport string, destination_airport string, opens_on date"
+)
 BOOKING_EVENTS_SCHEMA = """
     event_id bigint,
     record_id bigint,

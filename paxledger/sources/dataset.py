@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "airports": schemas.AIRPORTS.schema,
     "report_requests": schemas.REPORT_REQUESTS_SCHEMA,
     "erasure_requests": schemas.ERASURE_REQUESTS_SCHEMA,
+    "route_launches": schemas.ROUTE_LAUNCHES_SCHEMA,
+    "launch_bookings": schemas.BOOKINGS.schema,
 }
 
 

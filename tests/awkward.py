@@ -33,6 +33,7 @@ _AGES = [None, -1, 0, 11, 12, 40, 41, 150, 151]
 _TYPES = ["ADT", "ADT", "adt", "CHD", "Chd", "INF", "ADT ", "", None]
 _PASSENGERS = ["HOT"] * 14 + ["", "é", "\U0001d40b", "￮"] + [f"P{n}" for n in range(24)]
 _DEPARTURES = [at("2019-03-31"), at("2019-04-09"), at("2019-05-19 23:00"), at("2019-09-30")]
+_OPENINGS = [dt.date(2019, 4, 1), dt.date(2019, 4, 3), dt.date(2020, 2, 23), dt.date(2020, 10, 1)]
 _RAW_ARRIVALS = ["2019-4-10t0:0:0z", "2019-05-20T23:59:59.999999Z", "2019-05-21T00:00:00Z"]
 _TICK = dt.timedelta(microseconds=1)
 _HOUR = dt.timedelta(hours=1)
@@ -78,6 +79,11 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             }
             for number in range(120)
         ],
+        route_launches=[
+            _leg(rng) | {"launch_id": number, "opens_on": _or_null(rng, rng.choice(_OPENINGS))}
+            for number in range(40)
+        ],
+        launch_bookings=_with_copies(rng, [_booking(rng, rng.choice(legs)) for _ in range(900)]),
     )
 
 
