@@ -47,7 +47,10 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     return builders.write_dataset(
         folder,
         airports=_AIRPORTS,
-        bookings=_with_copies(rng, [_booking(rng, rng.choice(legs)) for _ in range(2000)]),
+        bookings=[
+            *_with_copies(rng, [_booking(rng, rng.choice(legs)) for _ in range(2000)]),
+            *_journeys_to_an_unserved_airport(),
+        ],
         booking_updates=[
             _booking(rng, rng.choice([_leg(rng), *legs[:3], rng.choice(legs)]))
             | {"batch_no": rng.choice([1, 5])}
@@ -87,6 +90,13 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     )
 
 
+def _journeys_to_an_unserved_airport() -> list[dict]:
+    """Among the random legs, the airline flies every route directly."""
+    onward = {"origin_airport": "NRT", "destination_airport": "TBU"}
+    onward |= {"departure_date": "2019-05-31 22:00", "arrival_date": "2019-06-01 07:00"}
+    return [builders.booking(uci=uci, **leg) for uci in ("HOT", "P1") for leg in ({}, onward)]
+
+
 def _with_copies(rng: random.Random, rows: list) -> list:
     rows = rows + rng.choices(rows, k=len(rows) // 5)
     return rng.sample(rows, len(rows))

@@ -264,8 +264,8 @@ def test_a_stray_date_hardly_moves_the_demand_models(spark, data_dir, tmp_path,
     route = exact(data_dir, "SELECT origin_airport, destination_airport FROM reported ORDER BY ALL")[0]
     times = {"departure_date": f"{year:04}-01-05", "arrival_date": f"{year:04}-01-06"}
     stray = arrow_table("bookings", [booking(**dict(zip(ROUTE, route, strict=True)), **times)])
-    changed = str(tmp_path)
-    pq.write_table(pa.concat_tables([bookings.cast(stray.schema), stray]), table_path(changed, "bookings"))
+    changed, with_stray = write_dataset(tmp_path), [bookings.cast(stray.schema), stray]
+    pq.write_table(pa.concat_tables(with_stray), table_path(changed, "bookings"))
     pq.write_table(airports, table_path(changed, "airports"))
     assert_beats_last_year_and_the_yearly_mean(spark, changed)
     assert totals_of(spark, changed) == pytest.approx(demand_totals, rel=0.01)
@@ -275,18 +275,38 @@ def test_a_stray_date_hardly_moves_the_demand_models(spark, data_dir, tmp_path,
 def test_one_more_route_does_not_change_the_kind_of_model(spark, sizes):
     def estimates(size):
         abroad = [airport(10 + n, f"X{n:02}", "Peru", "UTC", 0, 20 + n) for n in range(size)]
+        days = [f"2019-05-2{last}" for last in range(9)]
         bookings = [
             booking(destination_airport=row["iata"], departure_date=day, arrival_date=f"{day} 20:00")
             for row in abroad
-            for day in (f"2019-05-2{last}" for last in range(9))
+            for day in days
         ]
-        bookings.append(booking(operating_airline="AF", arrival_date=None))
+        rival = {"operating_airline": "AF", "arrival_date": None}
+        bookings += [booking(departure_date=day, **rival) for day in days]
         tables = frame(spark, "bookings", bookings), frame(spark, "airports", AIRPORTS + abroad)
         minutes = predicted_durations(*tables, TRAINING_CUTOFF).first().predicted_minutes
         return minutes, route_demand.new_route_demand(*tables).first().yearly_passengers
 
     fewer, more = map(estimates, sizes)
     assert fewer == pytest.approx(more, rel=0.1) and fewer[0] > 1200
+    assert [fewer[1], more[1]] == pytest.approx([9 * 12] * 2, rel=0.01)
+
+
+@pytest.mark.parametrize("days", [2, 3])
+def test_two_thin_routes_already_teach_that_distance_matters(spark, days):
+    places = {"AAA": 8, "BBB": 100, "CCC": 9, "DDD": 101}
+    abroad = [airport(10 + east, code, "Peru", "UTC", 52, east) for code, east in places.items()]
+    flown = [("KL", "AAA", 90), ("KL", "BBB", 10), ("AF", "CCC", 1), ("AF", "DDD", 1)]
+    bookings = [
+        booking(uci=str(seat), operating_airline=airline, destination_airport=code, departure_date=day)
+        for airline, code, seats in flown
+        for seat in range(seats)
+        for day in [f"2019-05-2{seat % days}"]
+    ]
+    tables = frame(spark, "bookings", bookings), frame(spark, "airports", AIRPORTS + abroad)
+    demand = route_demand.new_route_demand(*tables)
+    yearly = dict(tuples(demand.select("destination_airport", "yearly_passengers")))
+    assert yearly["CCC"] > 1.5 * yearly["DDD"]
 
 
 def test_suggestions_among_thousands_of_countries(spark):
