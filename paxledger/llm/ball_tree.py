@@ -15,7 +15,9 @@ _EXACT_IN_DOUBLE = 2**52
 class Ball:
     """Integer points around a centre: a leaf, or two ``halves`` split along their longest span."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> None:
+    def __init__(
+        self, ids: np.ndarray, points: np.ndarray, leaf_points: int = _LEAF_POINTS
+    ) -> None:
         self.centre = points.mean(axis=0)
         offsets = points - self.centre
         distances = np.linalg.norm(offsets, axis=1)
@@ -59,7 +61,8 @@ class Search:
         if not ball.halves:
             self._scan(ball, active, own_ids)
             return
-        # No point of a ball scores more than its centre does, plus its radius times the query's norm.
+        # No point of a ball scores more than its centre does, plus its radius times the query's
+        # norm.
         queries, norms = self._doubles[active], self._norms[active]
         bounds = [queries @ half.centre + norms * half.radius for half in ball.halves]
         first_is_better = bounds[0] >= bounds[1]
@@ -85,7 +88,7 @@ class Search:
         self._scores[changed], self._ids[changed] = scores[best], ids[best]
 
     def _products(self, leaf: Ball, active: np.ndarray) -> np.ndarray:
-        """Exact scores: by floating point where that loses nothing, or else by Python's integers."""
+        """Exact scores: by floating point where that loses nothing, else by Python integers."""
         large = self._norms[active] * leaf.longest > _EXACT_IN_DOUBLE
         products = self._doubles[active] @ leaf.points.T.astype(np.float64)
         products[large] = 0

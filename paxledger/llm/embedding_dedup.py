@@ -6,7 +6,8 @@ can add is at most the product of their norms, so most pairs are given up after
 
 The first axis also cuts the vectors into bands of equal size. A tile is two bands, and a vector is
 sent only to the tiles of the bands that lie within its reach on that axis. Tiles are compared in
-waves, nearest bands first, so the disks hold a few copies of the vectors however many bands there are.
+waves, nearest bands first, so the disks hold a few copies of the vectors however many bands there
+are.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def embedding_groups(
     Two rows link if the cosine of their vectors, in double precision, is ``threshold`` or more.
     ``n_links`` counts a row's direct links, those to its own repeats included. ``component_id`` is
     the smallest id that links lead to, and ``kept`` says that this is the row's own. A vector that
-    is null, empty or zero, or holds null, NaN or infinity, links with nothing. Shorter vectors count
-    as ending in zeros.
+    is null, empty or zero, or holds null, NaN or infinity, links with nothing. Shorter vectors
+    count as ending in zeros.
 
     Equal vectors are compared once. A task holds two bands of about ``band_bytes``, and reports
     counts and a spanning forest, never the pairs themselves.
@@ -113,8 +114,9 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 class Block:
     """Some rotated unit vectors, cut into steps of dimensions that double in width.
 
-    Each step also holds the norm of what follows it, and of itself with that. Added up, the products
-    of ``as_left`` and ``as_right`` therefore give the product so far plus the most still to come.
+    Each step also holds the norm of what follows it, and of itself with that. Added up, the
+    products of ``as_left`` and ``as_right`` therefore give the product so far plus the most still
+    to come.
     """
 
     def __init__(self, rows: np.ndarray, rotated: np.ndarray) -> None:
@@ -150,15 +152,15 @@ class Block:
 
 
 def _with_wave(linked: Stored | None, wave: DataFrame) -> Stored:
-    """One row for each ``node`` that is linked so far: its ``links``, and its group's first (``other``)."""
+    """Each ``node`` that is linked so far, with its ``links`` and its group's first (``other``)."""
     found = linked.replaced_by(wave.unionByName(linked.rows)) if linked else Stored(wave)
     links = found.rows.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.rows.select("node", "other"))
-    return found.replaced_by(links.join(groups, "node").selectExpr("node", "component AS other", "links"))
+    return found.replaced_by(groups.selectExpr("node", "component AS other").join(links, "node"))
 
 
 def _waves(distinct: DataFrame, threshold: float, band_bytes: int) -> Iterator[DataFrame]:
-    """For each tile of a wave and linked ``node``: its ``links`` there, and an ``other`` of its group."""
+    """Wave by wave, each linked ``node`` of a tile: its ``links`` there, and an ``other`` one."""
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("body")), F.lit(1))).first()
     context = distinct.sparkSession.sparkContext
     axes = context.broadcast(principal_axes(distinct.select("body"), width))
@@ -180,7 +182,9 @@ def _waves(distinct: DataFrame, threshold: float, band_bytes: int) -> Iterator[D
     steps = range(1 + int(reached.max(initial=0)))
     per_wave = max(_STEPS_PER_WAVE, math.ceil(4 * core_count(distinct) / bands))
     for first in steps[::per_wave]:
-        shifts = sorted({side * step for step in steps[first : first + per_wave] for side in (-1, 1)})
+        shifts = sorted(
+            {side * step for step in steps[first : first + per_wave] for side in (-1, 1)}
+        )
         yield (
             banded.withColumn("partner", F.explode(F.array(*(F.col("band") + by for by in shifts))))
             .where(F.col("partner").between(F.col("first_band"), F.col("last_band")))

@@ -102,10 +102,10 @@ def identify_languages(
 ) -> DataFrame:
     """The documents with ``lang_pred``, ``score`` and ``margin``, judged by each whole text alone.
 
-    The score is 1 less the out-of-place distance as a share of the worst possible, and the margin is
-    1 less that distance as a share of the runner-up's. Of equally near languages the first in code
-    point order wins. A text that is null or has no letter is ``und`` with score and margin 0, as is
-    every text if no language was learned. Nothing is shuffled.
+    The score is 1 less the out-of-place distance as a share of the worst possible, and the margin
+    is 1 less that distance as a share of the runner-up's. Of equally near languages the first in
+    code point order wins. A text that is null or has no letter is ``und`` with score and margin 0,
+    as is every text if no language was learned. Nothing is shuffled.
     """
     records = Records(docs, id_col, text_col)
     return records.result(_identified(records, profiles), "lang_pred", "score", "margin")
@@ -124,8 +124,9 @@ def keep_identified(
     """The documents that are clearly in one learned language.
 
     Rejected are texts without letters, texts that fit no profile with ``min_score``, and texts that
-    fit two within ``min_margin`` of each other, as an even mix of languages does. From ``sure_score``
-    on a text stays regardless: a mix fits no profile that well, but a short text may fit several.
+    fit two within ``min_margin`` of each other, as an even mix of languages does. From
+    ``sure_score`` on a text stays regardless: a mix fits no profile that well, but a short text may
+    fit several.
 
     If no language was learned there is nothing to hold a text against, so all with letters stay.
     """

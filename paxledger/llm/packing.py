@@ -45,8 +45,8 @@ def pack_documents(
     little-endian unsigned 32-bit numbers.
 
     Texts are encoded once, and their ids shuffled once, to shards of about ``shard_documents``.
-    Each shard is packed as a stream, and costs about one partly filled sequence. Unless rows repeat,
-    the result depends neither on the cluster nor on how they are partitioned.
+    Each shard is packed as a stream, and costs about one partly filled sequence. Unless rows
+    repeat, the result depends neither on the cluster nor on how they are partitioned.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
@@ -131,8 +131,9 @@ class OpenWindows:
 def _cut(
     vocabulary: Vocabulary, window: int, separator: np.integer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    # How often a row came before is the salt that spreads a much-repeated one. Counted over the whole
-    # partition, the salts are the same in whatever order a task that is run again gets its rows.
+    # How often a row came before is the salt that spreads a much-repeated one. Counted over the
+    # whole partition, the salts are the same in whatever order a task that is run again gets its
+    # rows.
     arrivals: dict[tuple, Iterator[int]] = defaultdict(itertools.count)
     for batch in batches:
         keys = zip(*batch.select(KEY).to_pydict().values(), strict=True)

@@ -25,8 +25,9 @@ KEY_TYPE = "struct<id: bigint, variant: bigint>"
 class Records:
     """A table under working names, so that no name of the caller's can clash with an operator's.
 
-    ``rows`` has ``id``, ``variant`` (a hash of the body), ``body`` and the rest. For a null id stands
-    ``null_id``, the greatest or the least long, and the sign of the variant tells it from a real one.
+    ``rows`` has ``id``, ``variant`` (a hash of the body), ``body`` and the rest. For a null id
+    stands ``null_id``, the greatest or the least long, and the sign of the variant tells it from a
+    real one.
     """
 
     def __init__(

@@ -143,7 +143,7 @@ def _fingerprinted(records: Records, shingle_words: int) -> DataFrame:
 
 
 def _led_classes(prints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
-    """Each distinct fingerprint's ``copies``, first record (``node``) and its group's ``leader``."""
+    """Each fingerprint's ``copies``, first record (``node``) and its group's ``leader``."""
     classes = Stored(
         prints.groupBy("fingerprint").agg(
             F.min(F.struct(*KEY)).alias("node"), F.count("*").alias("copies")
@@ -214,7 +214,7 @@ class _Shard:
                 self._sets.unite(start + found, members)
 
     def links_of_visitors(self, visitors: np.ndarray) -> Columns:
-        """From each to the first resident that it is close to. It also joins the sets of all those."""
+        """From each to the first of the residents that it is close to, whose sets it joins."""
         count = len(self._points)
         firsts = np.full(len(visitors), count)
         self._sets.renew(count, len(visitors))

@@ -120,7 +120,8 @@ def remove_repeated_passages(
 def _shared_anchors(rows: DataFrame, cover: Cover) -> DataFrame:
     """The positions of the ``anchors`` that occur elsewhere too, for each record that has any."""
     anchors = map_partitions(
-        # Salts depend on the batches, so a task that is run again must get its rows in the same order.
+        # Salts depend on the batches, so a task that is run again must get its rows in the same
+        # order.
         rows.select(*KEY, "body").sortWithinPartitions(*KEY),
         partial(_anchors, cover),
         "hash bigint, id bigint, variant bigint, position int, repeats boolean",
@@ -157,8 +158,8 @@ class _Repeating:
 def _anchors(cover: Cover, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Every anchor, and whether it is known to repeat from having met another within the task.
 
-    One of those goes on to meet others, and the rest are salted, so even a passage in every document
-    sends its reducer about one row per task.
+    One of those goes on to meet others, and the rest are salted, so even a passage in every
+    document sends its reducer about one row per task.
     """
     repeating = _Repeating(1)
     for batch in batches:
@@ -182,7 +183,9 @@ def _extend(cover: Cover, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
     for batch in batches:
         words = Words(batch["body"])
         starts = np.flatnonzero(_starts_extended_window(cover, words, batch["anchors"]))
-        hashes = np.column_stack([_run_hashes(h, starts, cover.window) for h in _word_hashes(words)])
+        hashes = np.column_stack(
+            [_run_hashes(h, starts, cover.window) for h in _word_hashes(words)]
+        )
         is_sent, is_copy = repeating.holds(hashes), pd.DataFrame(hashes).duplicated().to_numpy()
         repeating.add(hashes[is_copy & ~is_sent])
         is_first = ~(is_sent | is_copy)

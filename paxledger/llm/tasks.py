@@ -72,12 +72,16 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """The rows that ``work`` makes of each slice."""
     return map_partitions(rows, functools.partial(map, work), schema)
 
 
-def add_columns(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], added: str) -> DataFrame:
+def add_columns(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], added: str
+) -> DataFrame:
     """The rows with the columns that ``work`` computes, which replace any of the same name."""
     supply_workers(rows.sparkSession)
     fields = StructType.fromDDL(added)
@@ -100,7 +104,7 @@ def map_shards(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Deal the numbered ``shard``s out to the tasks in turn, and stream their rows through ``work``."""
+    """Deal the rows to the tasks by their ``shard`` number, and stream them through ``work``."""
     dealt = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
     return map_partitions(dealt.sortWithinPartitions(*order), work, schema)
 

@@ -119,7 +119,7 @@ class Encoder:
 
 
 def _steps(config: dict, part: str) -> list[dict]:
-    """The steps of a tokenizer's normaliser or pre-tokenizer, whether it has none, one or several."""
+    """The steps of a tokenizer's normaliser or pre-tokenizer: none, one or several."""
     return config[part].get(f"{part.replace('_', '')}s", [config[part]]) if config.get(part) else []
 
 
@@ -143,9 +143,10 @@ def _bare_words(texts: pa.Array) -> PreTokens:
 
 
 def _spaced_words(texts: pa.Array) -> PreTokens:
-    """Cut where white space starts, if after an ASCII character: any other may be a space itself."""
+    """Cut where white space starts, if after ASCII: another character may be a space itself."""
     data, bounds = from_binary(texts)
-    is_visible, is_space = (data > ord(" ")) & (data < 128), (data == ord(" ")) | (data == ord("\n"))
+    is_visible = (data > ord(" ")) & (data < 128)
+    is_space = (data == ord(" ")) | (data == ord("\n"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1], cuts[bounds] = is_visible[:-1] & is_space[1:], True
     starts = np.flatnonzero(cuts)
@@ -157,7 +158,7 @@ def _whole_texts(texts: pa.Array) -> PreTokens:
 
 
 def _latin_spelling(config: dict) -> list[str] | None:
-    """What each Latin-1 letter has become when merging starts, if that is known letter by letter."""
+    """What each Latin-1 letter has become when merging starts, if no neighbour affects that."""
     after_split = _steps(config, "pre_tokenizer")[1:]
     if (
         {"type": "Lowercase"} not in _steps(config, "normalizer")

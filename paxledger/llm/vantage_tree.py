@@ -42,8 +42,8 @@ class _Split(NamedTuple):
 class VantageTree:
     """Splits distinct points into numbered ``leaves``, each a list of at most ``leaf_size``.
 
-    The leaves' regions divide up all possible fingerprints. If the points are ``confined`` to a part
-    of those, as a shard's are, queries first use up the reach that it takes to get there.
+    The leaves' regions divide up all possible fingerprints. If the points are ``confined`` to a
+    part of those, as a shard's are, queries first use up the reach that it takes to get there.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int, *, confined: bool = False) -> None:
@@ -93,7 +93,7 @@ class VantageTree:
     def matches(
         self, queries: np.ndarray, reach: int, last_leaves: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few at a time, the numbers of the queries and of the points within ``reach`` of them."""
+        """A few at a time, the numbers of queries and of the points within ``reach`` of them."""
         for leaf, visitors in self.visits(queries, reach, last_leaves):
             members = self.leaves[leaf]
             points = self._points[members]
@@ -125,12 +125,12 @@ def _bytes_of(points: np.ndarray) -> np.ndarray:
 
 
 def _gaps(distances: np.ndarray, radius: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The triangle bounds: how far a value at each distance is from a ball, and from its outside."""
+    """The triangle bounds: how far a value so distant is from a ball, and from its outside."""
     return np.maximum(distances - radius, 0), np.maximum(radius + 1 - distances, 0)
 
 
 def _best_split(values: np.ndarray, bounds: np.ndarray) -> tuple[int, int, int]:
-    """Of a few vantages in each byte, with their median radii, that which leaves queries least work."""
+    """The byte, vantage and median radius, of a few tried, that leave queries the least work."""
     shares = np.array([np.bincount(column, minlength=256) for column in values.T]) / len(values)
     vantages = values[:: max(1, len(values) // _CANDIDATES)]
     distances = _DISTANCES[vantages]

@@ -37,7 +37,9 @@ _ENTRY_SCHEMA = (
 )
 # The standard's name for a revisit that found the same payload again.
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BUFFER_BYTES = 4 * 1024 * 1024
 
@@ -97,11 +99,12 @@ def read_archives(
     A record must pass its gzip checksum, version line, header syntax, length and block digest.
     Where one does not, the reader searches on for the next member or version line that does, so the
     records after any damage are recovered. The bytes between are quarantined as a row with their
-    ``path``, ``offset``, ``length`` and ``problem``; see ``valid_records`` and ``quarantined_gaps``.
+    ``path``, ``offset``, ``length`` and ``problem``; see ``valid_records`` and
+    ``quarantined_gaps``.
 
     Header names are in lower case. A revisit has no ``payload``, but the size and SHA-1 of the one
-    it stands for. A record or gzip member that inflates to over ``max_record_bytes`` is quarantined.
-    Empty files give no rows. One task reads one archive.
+    it stands for. A record or gzip member that inflates to over ``max_record_bytes`` is
+    quarantined. Empty files give no rows. One task reads one archive.
     """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select("path")
     return map_partitions(files, partial(_read, max_record_bytes), _ENTRY_SCHEMA)

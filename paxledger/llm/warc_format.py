@@ -32,7 +32,7 @@ class Record(NamedTuple):
     block: bytes
 
     def content(self) -> tuple[bytes | None, int | None, str | None]:
-        """The payload, its size and its SHA-1. A revisit has only what it declares of the last two."""
+        """The payload, its size and its SHA-1. A revisit can only declare the last two."""
         head, payload = b"", self.block
         if self.headers.get("content-type", "").startswith("application/http"):
             head, _, payload = self.block.partition(_BLANK_LINE)

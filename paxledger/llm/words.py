@@ -41,7 +41,7 @@ def to_strings(values: pa.Array) -> list[str]:
 
 
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has ``counts[t]`` from ``firsts[t]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``. Texts have ``counts`` from ``firsts``."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.text_bounds = from_binary(texts)

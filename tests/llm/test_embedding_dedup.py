@@ -15,7 +15,9 @@ def units(matrix):
 def by_all_pairs(matrix, threshold):
     linked = units(matrix) @ units(matrix).T >= threshold
     groups = smallest_reachable(len(matrix), np.argwhere(linked).tolist())
-    return [(row, int(linked[row].sum()) - 1, group, row == group) for row, group in enumerate(groups)]
+    return [
+        (row, int(linked[row].sum()) - 1, group, row == group) for row, group in enumerate(groups)
+    ]
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.995), (70, 0.95), (40, 0.5)])

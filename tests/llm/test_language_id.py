@@ -53,8 +53,8 @@ def test_scores_are_out_of_place_distances(spark, training):
     def nearest(text):
         own = plain_profile(text, 300)
         distance, lang = min(
-            (sum(abs(ranked.index(g) - at) if g in ranked else 400 for at, g in enumerate(own)), lang)
-            for lang, ranked in profiles.items()
+            (sum(abs(top.index(g) - at) if g in top else 400 for at, g in enumerate(own)), lang)
+            for lang, top in profiles.items()
         )
         return lang, 1 - distance / (400 * len(own))
 

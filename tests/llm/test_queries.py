@@ -27,7 +27,9 @@ def docs(data_dir):
 
 @pytest.fixture(scope="module")
 def ids(docs, library):
-    return {doc["doc_id"]: library.encode(doc["text"], add_special_tokens=False).ids for doc in docs}
+    return {
+        doc["doc_id"]: library.encode(doc["text"], add_special_tokens=False).ids for doc in docs
+    }
 
 
 def sha256(text):

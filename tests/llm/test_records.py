@@ -1,4 +1,4 @@
-"""The rules for ids and extra columns that all operators share. The rows are made up for the test."""
+"""The rules for ids and extra columns that all operators share, on made-up rows."""
 
 import pytest
 
@@ -18,7 +18,9 @@ from tests.llm.samples import documents, embeddings, with_ids
 def test_a_null_id_sorts_beyond_the_extreme_ids_and_stays_apart_from_them(spark, null_id, order):
     docs = with_ids(spark, [(doc_id, text) for doc_id in order for text in (None, "a", "b", "c")])
     rows = Records(docs, "doc_id", "text", null_id=null_id).rows.orderBy(*KEY)
-    assert tuples(rows.select(real_id(null_id=null_id))) == [(own,) for own in order for _ in range(4)]
+    assert tuples(rows.select(real_id(null_id=null_id))) == [
+        (own,) for own in order for _ in range(4)
+    ]
 
 
 def test_the_greatest_id_comes_back_as_it_is(spark):

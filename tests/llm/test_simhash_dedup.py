@@ -32,7 +32,9 @@ def plain_fingerprint(text, size=3):
 
 def close_pairs(points, reach=3):
     points = np.array(points, np.uint64)
-    return [tuple(pair) for pair in np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach)]
+    return [
+        tuple(pair) for pair in np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach)
+    ]
 
 
 def crowds_and_chains(count):

@@ -65,7 +65,9 @@ def test_patchworks_of_overlapping_passages(spark, window):
     rng = random.Random(window)
     source = prose(rng, 1500).split()
     starts = [rng.choices(range(1500), k=rng.randint(0, 5)) for _ in range(200)]
-    texts = [" ".join(w for at in some for w in source[at : at + rng.randint(5, 80)]) for some in starts]
+    texts = [
+        " ".join(w for at in some for w in source[at : at + rng.randint(5, 80)]) for some in starts
+    ]
     two_words = [" ".join(rng.choices("ab", k=900)) for _ in range(5)]
     assert_exact(spark, [*ODD_TEXTS, *texts, *two_words, "la " * 70, "tic tac toe " * 40], window)
 
@@ -80,7 +82,8 @@ def test_a_passage_in_every_document_leaves_each_task_once():
     cover, passage = Cover.for_window(20), prose(random.Random(0), 20)
     rows = [{"id": doc_id, "variant": 0, "body": passage, "anchors": [0]} for doc_id in range(100)]
     batches = pa.Table.from_pylist(rows).to_batches(10)
-    assert [own.as_py() for made in substring_dedup._extend(cover, batches) for own in made[2]] == [0]
+    senders = pa.concat_arrays(made[2] for made in substring_dedup._extend(cover, batches))
+    assert senders.to_pylist() == [0]
     hashes = np.concatenate([made[0] for made in substring_dedup._anchors(cover, batches)])
     assert (hashes == hashes[0]).sum() == 1
 

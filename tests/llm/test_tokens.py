@@ -57,7 +57,7 @@ def test_counts_do_not_depend_on_the_table(spark, tokenizer_path, texts, table_e
     assert_same_rows(counted.drop("text"), enumerate(len(ids_of(tokenizer, t)) for t in texts))
 
 
-def test_texts_are_cut_into_words_only_for_tokenizers_that_allow_it(spark, tokenizer_path, tmp_path):
+def test_texts_are_cut_only_for_tokenizers_that_allow_it(spark, tokenizer_path, tmp_path):
     texts = ["one two\nthree", None, "four"]
     _, bounds = Vocabulary(spark, tokenizer_path).encoder().pre_tokens(pa.array(texts))
     assert bounds.tolist() == [0, 3, 3, 4]
@@ -81,7 +81,8 @@ def test_the_table_holds_the_frequent_pre_tokens_and_no_lookalikes(spark):
 @pytest.mark.parametrize("bits", [1, 12])
 def test_the_cache_changes_no_id_however_crowded_it_is(spark, library, bits):
     words = [form.format(chr(point)) for point in range(0x250) for form in ("{}", "Ab{0}{0}c")]
-    words += [f"{'a' * size}{last}" for size in range(20, 26) for last in "xy"] + ["1" * 11, "1" * 12]
+    words += [f"{'a' * size}{last}" for size in range(20, 26) for last in "xy"]
+    words += ["1" * 11, "1" * 12]
     expected = [each for word in words for each in ids_of(library, word)]
     cache, encode = IdCache(np.uint16, bits), Vocabulary(spark).encoder().encode_uncached
     for _ in range(2):
@@ -124,7 +125,9 @@ def test_encoding_and_decoding_equal_the_librarys(spark, tokenizer_path, texts):
         for doc_id, ids in enumerate(ids_of(tokenizer, text) for text in texts)
     ]
     docs = documents(spark, texts)
-    assert_same_rows(encode_texts(docs, tokenizer_path, leaf_chars=999, with_decoded=True), expected)
+    assert_same_rows(
+        encode_texts(docs, tokenizer_path, leaf_chars=999, with_decoded=True), expected
+    )
     assert_same_rows(decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path), expected)
 
 
