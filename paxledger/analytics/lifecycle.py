@@ -184,7 +184,9 @@ def _chains(bookings: DataFrame, *aggregates: Column) -> DataFrame:
         return legs.select(*LEG, "first_event", "latest.*")
 
     dated = bookings.where(all_known(*ROUTE, "departure_date"))
-    return along_timelines(dated, Timeline(_UNDATED_LEG, ["departure_date"]), chained, reduce=as_legs)
+    return along_timelines(
+        dated, Timeline(_UNDATED_LEG, ["departure_date"]), chained, reduce=as_legs
+    )
 
 
 def _current() -> Column:

@@ -39,7 +39,8 @@ def timetable_connections(
     def stretch(instant: Column | str) -> Column:
         return F.floor(F.unix_micros(instant) / LONGEST_TRANSFER)
 
-    ends = (stretch(shifted("arrival_date", wait)) for wait in (SHORTEST_TRANSFER, LONGEST_TRANSFER))
+    waits = SHORTEST_TRANSFER, LONGEST_TRANSFER
+    ends = (stretch(shifted("arrival_date", wait)) for wait in waits)
     home = in_country(one_per_code(airports), market.origin_country)
     inbound = (
         join_airport(flights, home, "destination")
@@ -52,7 +53,7 @@ def timetable_connections(
     minutes = micros_between("departure_date", "arrival_date") / MINUTE
     return (
         inbound.join(outbound, ["transfer_airport", "stretch"])
-        .where(micros_between("lands", "leaves").between(SHORTEST_TRANSFER, LONGEST_TRANSFER))
+        .where(micros_between("lands", "leaves").between(*waits))
         .where("origin_airport <> destination_airport")
         .groupBy("origin_airport", "transfer_airport", "destination_airport")
         .agg(
@@ -87,7 +88,8 @@ def best_new_destinations(
 
     order = F.lit(picks).cast("array<string>")
     picked = candidates.where(F.col("code").isin(picks))
-    earlier = Window.partitionBy("code").orderBy("pick_no").rowsBetween(Window.unboundedPreceding, -1)
+    by_pick = Window.partitionBy("code").orderBy("pick_no")
+    earlier = by_pick.rowsBetween(Window.unboundedPreceding, -1)
     reached = targets_within(candidates.drop("country"), picked, "distance_km").withColumn(
         "pick_no", F.array_position(order, F.col("target")).cast("int")
     )

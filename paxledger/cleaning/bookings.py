@@ -139,7 +139,7 @@ def booking_rows(checked: DataFrame, *carried: str) -> DataFrame:
 
 
 def booking_outcomes(checked: DataFrame) -> DataFrame:
-    """``booking_rows`` and rejects in one pass: a rejected line gives one row with its ``error``."""
+    """``booking_rows`` and rejects in one pass: a rejected line is a row with its ``error``."""
     flat = _flattened(checked, F.inline_outer, ["raw_line"])
     return flat.select(*BOOKINGS.names, "raw_line", "error")
 

@@ -83,14 +83,14 @@ def _wishes(requests: DataFrame) -> DataFrame:
 
 
 def _judged(rows: DataFrame, wishes: DataFrame, how: str) -> DataFrame:
-    """Add to rows with a ``uci`` and an ``event_time``: ``is_removed``, and else a ``pseudonym``."""
+    """Add ``is_removed``, and else a ``pseudonym``, to rows with ``uci`` and ``event_time``."""
     moment = F.coalesce(F.unix_micros("event_time"), F.lit(_EARLIEST))
     covering = F.filter("pseudonyms", lambda request: request["until"] >= moment)
-    verdicts = {
+    outcomes = {
         "is_removed": (F.col("removed_until") >= moment).eqNullSafe(True),
         "pseudonym": F.concat(F.lit(PSEUDONYM_PREFIX), F.get(covering, 0)["erasure_id"]),
     }
-    return rows.join(wishes, "uci", how).withColumns(verdicts)
+    return rows.join(wishes, "uci", how).withColumns(outcomes)
 
 
 def _is_covered() -> Column:
@@ -106,7 +106,8 @@ def _months_of(rows: DataFrame, column: str) -> tuple[list[dt.date | None], Colu
 
 def _erase_bookings(content: warehouse.Content, wishes: DataFrame) -> None:
     stored = table_changes.rows_with_origin(wishes.sparkSession, content)
-    months, touched = _months_of(_judged(stored, wishes, "inner").where(_is_covered()), ARRIVAL_MONTH)
+    covered = _judged(stored, wishes, "inner").where(_is_covered())
+    months, touched = _months_of(covered, ARRIVAL_MONTH)
     if months:
         kept = (
             _judged(stored.where(touched), wishes, "left")

@@ -37,7 +37,9 @@ class LatestLegs:
         """A ``grain`` of departures helps ``merge_with_changes`` where the history is long."""
         columns = StructType.fromDDL(schema)
         self._names = columns.fieldNames()
-        self._state = StructType([columns[name] for name in ("event_time", "booking_status", *ties)])
+        self._state = StructType(
+            [columns[name] for name in ("event_time", "booking_status", *ties)]
+        )
         self._rank = precedence(*ties)
         self._periods = Periods("departure_date", grain) if grain else None
         columns.add("replaced", self._state)

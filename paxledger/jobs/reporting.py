@@ -70,7 +70,8 @@ def publish_enriched_bookings(bookings: DataFrame, airports: DataFrame, table: s
     The table has the layout of the bookings table, so a date range reads only its own files.
     """
     primary = one_per_code(airports)
-    # Ranging before the joins shuffles ten columns rather than sixteen. The sort has to follow them.
+    # Ranging before the joins shuffles ten columns rather than sixteen. The sort has to follow
+    # them.
     rows = warehouse.laid_out(bookings, BOOKINGS)
     for role in ("origin", "destination"):
         rows = join_airport(rows, primary, role, "country", "zone", how="left")

@@ -73,4 +73,5 @@ def _minutes_by_geography(routes: DataFrame) -> Column:
     rule = _GROUND_MINUTES + F.col("km") / _CRUISE_KM_PER_MINUTE
     terms = [F.lit(1.0), F.col("km") / 1000, F.col("eastward_km") / 1000]
     penalties = [_RULE_WEIGHT_IN_ROUTES] * len(terms)
-    return rule + combined(terms, fit_ridge(routes, terms, F.col("usual_minutes") - rule, penalties))
+    corrections = fit_ridge(routes, terms, F.col("usual_minutes") - rule, penalties)
+    return rule + combined(terms, corrections)

@@ -75,7 +75,7 @@ def _month_and_weekday() -> dict[str, Column]:
 
 
 def _active_days(history: DataFrame) -> DataFrame:
-    """The days with traffic and those soon after: their ``passengers``, and ``activity`` up to 1."""
+    """The days with traffic or soon after it: their ``passengers``, and ``activity`` up to 1."""
     passengers, volume = F.col("passengers"), F.col("volume")
     days = (
         history.groupBy(_DAY)
@@ -96,12 +96,14 @@ def _yearly_growth(calendar: DataFrame, years_ahead: Column) -> float:
     earlier = calendar.select(F.date_add(_DAY, YEAR_IN_DAYS), "passengers", "activity")
     pairs = calendar.where(years_ahead >= -1).join(earlier.toDF(_DAY, "before", "then"), _DAY)
     totals = (F.sum(F.col("activity") * F.col("then") * F.col(c)) for c in ("passengers", "before"))
-    recent, before = ((total or 0) + _GROWTH_PRIOR_PASSENGERS for total in pairs.agg(*totals).first())
+    recent, before = (
+        (total or 0) + _GROWTH_PRIOR_PASSENGERS for total in pairs.agg(*totals).first()
+    )
     return recent / before
 
 
 def _cells(history: DataFrame, calendar: DataFrame, trend: Column) -> DataFrame:
-    """Each country's 84 months and weekdays: passengers ``seen``, ``exposure`` and a first ``rate``.
+    """Each country's 84 months and weekdays: passengers ``seen``, ``exposure`` and a ``rate``.
 
     The trend is taken out of whichever side it would enlarge, so no distant day can dominate.
     """
@@ -124,7 +126,9 @@ def _cells(history: DataFrame, calendar: DataFrame, trend: Column) -> DataFrame:
 def _dispersion(history: DataFrame) -> float:
     """How many times noisier than single passengers the counts are, since people go in parties."""
     totals = history.groupBy(_DAY).agg(F.sum("passengers").alias("passengers"))
-    week_before = totals.select(F.date_add(_DAY, 7).alias(_DAY), F.col("passengers").alias("before"))
+    week_before = totals.select(
+        F.date_add(_DAY, 7).alias(_DAY), F.col("passengers").alias("before")
+    )
     now, before = F.col("passengers"), F.col("before")
     ratio = F.sum(F.pow(now - before, 2)) / F.sum(now + before)
     return max(totals.join(week_before, _DAY).agg(ratio).first()[0] or 1.0, 1.0)

@@ -1,7 +1,8 @@
 """Countries to suggest to each traveller, learned from where similar travellers go.
 
-A country's score is the share of fellow visitors who went there too, summed over the traveller's own
-countries. A rarely visited country says little, so its shares are drawn towards general popularity.
+A country's score is the share of fellow visitors who went there too, summed over the traveller's
+own countries. A rarely visited country says little, so its shares are drawn towards general
+popularity.
 
 Travellers with the same set of countries get the same suggestions, so all counting and scoring is
 done once per distinct set. Nothing is collected, and the number of countries is not limited.

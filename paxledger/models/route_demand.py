@@ -21,9 +21,11 @@ from paxledger.models.regression import combined, fit_poisson
 from paxledger.sources.scratch import Stored
 
 _TERMS = ("strength", "attraction", "competition", "remoteness", "is_domestic")
-# A route with passengers on so many days is as likely a mistyped code as a service, and weighs half.
+# A route with passengers on so many days is as likely a mistyped code as a service, and weighs
+# half.
 _DOUBTFUL_DAYS = 3
-# Keeps the effects of the terms small until enough passengers bear them out, but leaves the level free.
+# Keeps the effects of the terms small until enough passengers bear them out, but leaves the level
+# free.
 _LEVEL_PENALTY, _TERM_PENALTY = 1e-6, 10.0
 # The passengers that a country needs before its own calendar counts for half.
 _CALENDAR_PRIOR_PASSENGERS = 500

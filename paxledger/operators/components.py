@@ -79,7 +79,9 @@ def _followed(merges: Stored, onward: Stored) -> Stored:
     further = onward.rows.select(F.col("node").alias("into"), F.col("into").alias("further"))
     targets = onward.replaced_by(sizes.join(further, "into", "left"))
     joined = join_group_facts(merges.rows, targets.rows, "into", "size")
-    followed = merges.replaced_by(joined.select("node", F.coalesce("further", "into").alias("into")))
+    followed = merges.replaced_by(
+        joined.select("node", F.coalesce("further", "into").alias("into"))
+    )
     targets.release()
     return followed
 

@@ -46,7 +46,7 @@ def nearest_targets(places: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def targets_within(places: DataFrame, targets: DataFrame, reach: str) -> DataFrame:
-    """Each place with every ``target`` code whose ``target_km`` is less than its column ``reach``."""
+    """Each place with every ``target`` code whose ``target_km`` is below its column ``reach``."""
     # A straight line is shorter than the way over the surface, and than the Earth is wide.
     radius = F.least(reach, F.lit(2 * EARTH_RADIUS_KM)) + _SLACK_KM
     bounded = places.withColumns({"point": _corner_distances(), "radius": radius})

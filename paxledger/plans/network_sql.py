@@ -94,7 +94,8 @@ ROUTE_LAUNCH_RAMP_UP = f"""WITH weeks AS (
     GROUP BY origin_airport, destination_airport
 ),
 held AS (
-    SELECT origin_airport, destination_airport, {utc_day("departure_date")} AS day FROM launch_bookings
+    SELECT origin_airport, destination_airport, {utc_day("departure_date")} AS day
+    FROM launch_bookings
     QUALIFY row_number() OVER (PARTITION BY {LEG} ORDER BY event_time DESC, booking_status) = 1
         AND booking_status = 'CONFIRMED'
 )

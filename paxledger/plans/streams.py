@@ -33,7 +33,7 @@ def stream_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bookings table per arrival day: after a load, the live feed, a backfill, and as reported."""
+    """A table's rows per arrival day after a load, the live feed, a backfill, and as reported."""
     database = warehouse.scratch_database(spark)
     table, day = f"{database}.bookings", utc_date("arrival_date").alias("arrival_day")
     counts: dict[str, DataFrame] = {}

@@ -84,13 +84,13 @@ held AS MATERIALIZED (
         SELECT 'booking_events' AS table_name, event_id AS source_id, event_time, p.*
         FROM (SELECT *, unnest(passengers) AS p FROM booking_events)
     )
-), verdicts AS (
+), decisions AS (
     SELECT held_no, min(erasure_id) AS lowest,
         bool_or(action IS DISTINCT FROM 'pseudonymise') AS removed
     FROM held JOIN wishes USING (uci) WHERE (event_time > requested_at) IS NOT TRUE GROUP BY ALL
 ), remaining AS (
     SELECT held.* REPLACE (coalesce('ERASED-' || lowest, uci) AS uci)
-    FROM held LEFT JOIN verdicts USING (held_no) WHERE removed IS NOT TRUE
+    FROM held LEFT JOIN decisions USING (held_no) WHERE removed IS NOT TRUE
 )
 SELECT table_name, source_id, {BOOKING_COLUMNS} FROM remaining
 UNION ALL BY NAME
@@ -100,6 +100,7 @@ UNION ALL BY NAME
 SELECT 'bookings_error' AS table_name, line_id AS source_id FROM checked_lines
 WHERE error IS NOT NULL AND line_id NOT IN (
     SELECT line_id
-    FROM (SELECT line_id, unnest(regexp_split_to_array(raw_line, '[''"]')) AS uci FROM booking_lines)
+    FROM (SELECT line_id, unnest(regexp_split_to_array(raw_line, '[''"]')) AS uci
+          FROM booking_lines)
     JOIN wishes USING (uci)
 )"""

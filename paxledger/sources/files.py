@@ -102,7 +102,10 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, partition_by: str | None = None, overwrite_partitions: bool = False
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    overwrite_partitions: bool = False,
 ) -> None:
     """Write a new folder, or else replace just the partitions for which there are rows."""
     writer = rows.write

@@ -71,7 +71,10 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Give the file ``target`` the content of ``source``, all at once."""
     filesystem, located = _locate(spark, source)
-    with contextlib.closing(filesystem.open(located)) as content, _replacing(spark, target) as stream:
+    with (
+        contextlib.closing(filesystem.open(located)) as content,
+        _replacing(spark, target) as stream,
+    ):
         content.transferTo(stream)
 
 

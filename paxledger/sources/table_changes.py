@@ -33,7 +33,9 @@ def settled(spark: SparkSession, table: str) -> Content:
 def rows_with_origin(spark: SparkSession, content: Content) -> DataFrame:
     """The rows with the ``line_id`` and ``file_name`` that files of appended rows also hold."""
     schema = spark.table(content.table).schema
-    origin = [field for field in StructType.fromDDL(ORIGIN_SCHEMA) if field.name not in schema.names]
+    origin = [
+        field for field in StructType.fromDDL(ORIGIN_SCHEMA) if field.name not in schema.names
+    ]
     return spark.read.schema(StructType([*origin, *schema])).parquet(content.folder)
 
 

@@ -122,7 +122,9 @@ class _VersionedTable:
         paths: dict[Period, str] = {} if self._periods else {None: folder}
         for period in partition_values(entries, _PERIOD):
             paths[period] = f"{folder}/{partition_folder(_PERIOD, period)}"
-        counts = (int(entry.split("-")[1]) for entry in entries if entry.startswith(_BUCKETS_MARKER))
+        counts = (
+            int(entry.split("-")[1]) for entry in entries if entry.startswith(_BUCKETS_MARKER)
+        )
         size = filesystem.size_of(self._spark, folder)
         return _Part(first, last, folder, paths, size, next(counts, None))
 
@@ -164,7 +166,9 @@ class Snapshots(_VersionedTable):
     def publish(self, version: int, rows: DataFrame, covered: Collection[Period] = ()) -> None:
         """Replace the periods that have rows, and empty the ``covered`` ones that have none."""
         if version >= self.next_version():
-            self._write(self._new_folder(version, version), rows.select(*self._schema.names), covered)
+            self._write(
+                self._new_folder(version, version), rows.select(*self._schema.names), covered
+            )
         self._remove_own(self.superseded(before=version + 1 - self._GRACE_VERSIONS))
 
     def read(self, before: int | None = None, periods: PeriodFilter = None) -> DataFrame:
@@ -226,7 +230,7 @@ class Journal(_VersionedTable):
         return self._rows(parts).drop(_KEY_HASH)
 
     def read_reduced(self) -> DataFrame:
-        """All rows, reduced. Those of the oldest part that nothing later touches pass as they are."""
+        """All rows, reduced. Those of the oldest part that nothing later touches just pass."""
         parts = list(self._newest_first())
         if len(parts) < 2:
             return self.read()
@@ -275,7 +279,9 @@ class Journal(_VersionedTable):
     def superseded(self) -> list[str]:
         """The folders that have been compacted into others, or were never completed."""
         in_use = {part.folder for part in self._newest_first()}
-        return [path for path in filesystem.list_paths(self._spark, self._folder) if path not in in_use]
+        return [
+            path for path in filesystem.list_paths(self._spark, self._folder) if path not in in_use
+        ]
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self._schema.names)
@@ -303,7 +309,8 @@ class Journal(_VersionedTable):
         columns = self._stored_schema.toDDL()
         clauses = [f"CLUSTERED BY ({_KEY_HASH}) INTO {part.buckets} BUCKETS"]
         if self._periods:
-            columns, clauses = f"{columns}, {_PERIOD} date", [f"PARTITIONED BY ({_PERIOD})", *clauses]
+            columns += f", {_PERIOD} date"
+            clauses.insert(0, f"PARTITIONED BY ({_PERIOD})")
         location = filesystem.qualified(self._spark, part.folder)
         with catalog.passing_name(self._spark) as name:
             catalog.register(self._spark, name, columns, location, *clauses)

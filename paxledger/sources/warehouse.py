@@ -278,7 +278,7 @@ def _point_catalog_at(spark: SparkSession, content: Content) -> None:
             return
         spark.sql(f"DROP TABLE {sql_name(table)}")
     clauses = [f"PARTITIONED BY ({content.partition_by})"] if content.partition_by else []
-    if pairs := [f"{sql_text(key)} = {sql_text(text)}" for key, text in definition.properties.items()]:
+    if pairs := [" = ".join(map(sql_text, pair)) for pair in definition.properties.items()]:
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     catalog.register(spark, table, definition.columns, content.folder, *clauses)
 

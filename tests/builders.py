@@ -134,7 +134,9 @@ def received(lines: Iterable[tuple[str, dt.datetime]]) -> list[dict]:
 def segment(number: int | None, status: str = "CONFIRMED", cabin: str = "Y", **changes) -> dict:
     """The product of a nested event that holds the flight of ``booking()``."""
     flight = booking(marketing_airline="KL", flight_number="861") | changes
-    return {"segment_no": number, "booking_status": status, "transport_class": cabin, "flight": flight}
+    return {
+        "segment_no": number, "booking_status": status, "transport_class": cabin, "flight": flight
+    }
 
 
 def version(
@@ -150,7 +152,9 @@ def version(
         "record_id": record_id,
         "envelope_number": envelope_number,
         "event_time": booking()["event_time"],
-        "passengers": [uci and {"uci": uci, "age": 40, "passenger_type": "ADT"} for uci in passengers],
+        "passengers": [
+            uci and {"uci": uci, "age": 40, "passenger_type": "ADT"} for uci in passengers
+        ],
         "products": [segment(1)] if products is None else list(products),
     }
 

@@ -180,7 +180,9 @@ def test_recovery_returns_just_the_lost_rows(spark):
 
 
 def test_numeric_ids_keep_38_whole_digits_and_otherwise_take_a_normal_form(spark):
-    stored = {"1" * 38: "1" * 38, "100.0": "100", "1e3": "1000.0", "1" * 40: "1.1111111111111112E39"}
+    stored = {
+        "1" * 38: "1" * 38, "100.0": "100", "1e3": "1000.0", "1" * 40: "1.1111111111111112E39"
+    }
     lines = raw_lines(spark, [GOOD.replace('"P1"', number) for number in stored])
     rows = rules.booking_rows(rules.check_booking_lines(lines), "line_id")
     assert_same_rows(rows.select("line_id", "uci"), enumerate(stored.values()))

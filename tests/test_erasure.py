@@ -32,7 +32,8 @@ def tables(spark, database):
         *(booking(uci="masked", event_time=f"2019-0{month}-01") for month in (1, 3, 5)),
     ]
     warehouse.store_clustered(names.bookings, frame(spark, "bookings", bookings), BOOKINGS)
-    events = [version(1, 1, 1, ["other", "gone", None, "masked"])] * 2 + [version(2, 2, 1, ["gone"])]
+    party = version(1, 1, 1, ["other", "gone", None, "masked"])
+    events = [party, party, version(2, 2, 1, ["gone"])]
     events.append(version(3, 3, 1) | {"passengers": None})
     erasure.store_events(names.events, frame(spark, "booking_events", events))
     lines = raw_lines(spark, ["{'uci': 'gone'", '{"uci": "masked', '{"uci": "other", ""'])

@@ -47,7 +47,9 @@ def test_estimates_are_laid_over_the_days_of_service_and_calibrated_by_other_rou
         booking(uci=uci, destination_airport=code, departure_date=str(saturday))
         for uci, code in flown
     ]
-    a_day = [("NRT", "Friday", 1), ("NRT", "Saturday", 3), ("NRT", "Sunday", 9), ("LIM", "Friday", 5)]
+    a_day = [
+        ("NRT", "Friday", 1), ("NRT", "Saturday", 3), ("NRT", "Sunday", 9), ("LIM", "Friday", 5)
+    ]
     demand = [("AMS", code, "Winter", day, count * 365.25 / 28) for code, day, count in a_day]
     assert_same_rows(
         against_estimates(

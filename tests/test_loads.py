@@ -90,7 +90,9 @@ def test_a_load_refuses_somebody_elses_table_and_input_within_its_own(spark, dat
     with pytest.raises(warehouse.ForeignTableError):
         loads.load_table(spark, loads.booking_feed(), "anywhere", f"{database}.theirs")
     with pytest.raises(ValueError, match="own output"):
-        loads.load_table(spark, loads.booking_feed(), f"{warehouse.own_home(spark, table)}/*", table)
+        loads.load_table(
+            spark, loads.booking_feed(), f"{warehouse.own_home(spark, table)}/*", table
+        )
 
 
 def test_readers_keep_the_old_rows_through_a_failed_write_and_a_good_one(spark, database):
@@ -110,7 +112,9 @@ def test_a_report_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
     path, numbers = tmp_path / "report.csv", spark.range(2).selectExpr("id", "id AS row_no")
     reporting.write_report(numbers, str(path))
     with pytest.raises(Exception, match="on purpose"):
-        reporting.write_report(numbers.where("assert_true(id = 0, 'on purpose') IS NULL"), str(path))
+        reporting.write_report(
+            numbers.where("assert_true(id = 0, 'on purpose') IS NULL"), str(path)
+        )
     with path.open() as reader:
         reporting.write_report(numbers, str(path), limit=0)
         assert (reader.read(), path.read_text()) == ("id\n0\n1\n", "id\n0\n")
@@ -119,7 +123,9 @@ def test_a_report_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_a_byte_order_mark_may_open_a_file_but_not_a_later_line(spark, table, tmp_path):
     marked = f"\ufeff{event_line()}"
-    loads.load_table(spark, loads.booking_feed(), write_lines(tmp_path / "feed", [marked] * 2), table)
+    loads.load_table(
+        spark, loads.booking_feed(), write_lines(tmp_path / "feed", [marked] * 2), table
+    )
     assert spark.table(table).count() == 1
     assert tuples(spark.table(f"{table}_error")) == [(marked, "Invalid json")]
 

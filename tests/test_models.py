@@ -229,11 +229,11 @@ def test_gravity_model_predicts_routes_that_it_never_saw(spark, data_dir):
     primary = one_per_code(airports)
     totals = route_demand.route_totals(route_demand.route_calendar(bookings, primary))
     routes = Stored(route_demand.with_gravity_terms(totals, primary)).rows
-    is_regular_from_home = "operating_airline = 'KL' AND origin_country = 'Netherlands' AND days >= 3"
+    is_from_home = "operating_airline = 'KL' AND origin_country = 'Netherlands'"
     first_half, pairs = F.col("destination_airport") < "N", []
     for held_out in (first_half, ~first_half):
         prediction = route_demand.fit_gravity(routes.where(~held_out))
-        own = routes.where(held_out).where(is_regular_from_home)
+        own = routes.where(held_out).where(is_from_home).where("days >= 3")
         pairs += tuples(own.select("passengers", prediction))
     actual, predicted = np.array(pairs).T
 
@@ -259,9 +259,13 @@ def test_new_routes_are_unflown_and_add_up(spark, data_root):
 
 
 @pytest.mark.parametrize("year", [1, 1970, 9999])
-def test_a_stray_date_hardly_moves_the_demand_models(spark, data_dir, tmp_path, demand_totals, year):
+def test_a_stray_date_hardly_moves_the_demand_models(
+    spark, data_dir, tmp_path, demand_totals, year
+):
     bookings, airports = (pq.read_table(table_path(data_dir, n)) for n in ("bookings", "airports"))
-    route = exact(data_dir, "SELECT origin_airport, destination_airport FROM reported ORDER BY ALL")[0]
+    route = exact(
+        data_dir, "SELECT origin_airport, destination_airport FROM reported ORDER BY ALL"
+    )[0]
     times = {"departure_date": f"{year:04}-01-05", "arrival_date": f"{year:04}-01-06"}
     stray = arrow_table("bookings", [booking(**dict(zip(ROUTE, route, strict=True)), **times)])
     changed, with_stray = write_dataset(tmp_path), [bookings.cast(stray.schema), stray]
@@ -277,7 +281,9 @@ def test_one_more_route_does_not_change_the_kind_of_model(spark, sizes):
         abroad = [airport(10 + n, f"X{n:02}", "Peru", "UTC", 0, 20 + n) for n in range(size)]
         days = [f"2019-05-2{last}" for last in range(9)]
         bookings = [
-            booking(destination_airport=row["iata"], departure_date=day, arrival_date=f"{day} 20:00")
+            booking(
+                destination_airport=row["iata"], departure_date=day, arrival_date=f"{day} 20:00"
+            )
             for row in abroad
             for day in days
         ]
@@ -298,7 +304,9 @@ def test_two_thin_routes_already_teach_that_distance_matters(spark, days):
     abroad = [airport(10 + east, code, "Peru", "UTC", 52, east) for code, east in places.items()]
     flown = [("KL", "AAA", 90), ("KL", "BBB", 10), ("AF", "CCC", 1), ("AF", "DDD", 1)]
     bookings = [
-        booking(uci=str(seat), operating_airline=airline, destination_airport=code, departure_date=day)
+        booking(
+            uci=str(seat), operating_airline=airline, destination_airport=code, departure_date=day
+        )
         for airline, code, seats in flown
         for seat in range(seats)
         for day in [f"2019-05-2{seat % days}"]

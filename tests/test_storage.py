@@ -46,7 +46,9 @@ def test_many_small_versions_are_read_from_few_folders(spark, tmp_path):
 
 
 @pytest.mark.parametrize("bucket_bytes", [1000, 10**9])
-def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, set_conf, tmp_path, bucket_bytes):
+def test_a_stop_during_compaction_loses_and_doubles_nothing(
+    spark, set_conf, tmp_path, bucket_bytes
+):
     def reopened():
         return Journal(spark, str(tmp_path), "id bigint", keys=["id"])
 

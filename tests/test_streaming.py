@@ -83,7 +83,9 @@ def test_each_file_is_loaded_once(spark, database, tmp_path):
 
 def test_one_table_serves_load_stream_backfill_and_report(spark, database, tmp_path):
     def arriving(*days):
-        return event_line(productsList=[product(arrivalDate=f"2019-{day}T00:00:00Z") for day in days])
+        return event_line(
+            productsList=[product(arrivalDate=f"2019-{day}T00:00:00Z") for day in days]
+        )
 
     def reported(start, end):
         return sum(row[3] for row in tuples(reporting.run_report(spark, *tables, start, end)))

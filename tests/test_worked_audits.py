@@ -50,7 +50,9 @@ def test_schema_drift_at_any_depth(spark, depth):
 
     good = nested(' 1 , 2, {"z": {}} ')
     broken = [*map(nested, ["1,", ",1", "1 2", "NaN", "{1: 2}", '{"z"}']), good[:-1], f"{good}{{}}"]
-    found = schema_inventory(frame(spark, "booking_lines", received((t, EARLY) for t in [good, *broken])))
+    found = schema_inventory(
+        frame(spark, "booking_lines", received((t, EARLY) for t in [good, *broken]))
+    )
     rows = found.select(F.length("json_path"), "json_type", "occurrences", "line_count").collect()
     assert sorted(map(tuple, rows)) == [
         *((1 + 2 * level, "array", 1, 1) for level in range(depth)),
@@ -128,7 +130,9 @@ def test_airport_code_audit(expect):
 
 
 def test_missing_zone_suggestions(expect):
-    changes = [{}, {"operating_airline": "AF"}, {"booking_status": "CANCELLED"}, {"arrival_date": None}]
+    changes = [
+        {}, {"operating_airline": "AF"}, {"booking_status": "CANCELLED"}, {"arrival_date": None}
+    ]
     bookings = [booking(), *(booking(destination_airport="NOZ", **change) for change in changes)]
     expect(audits.missing_zone_suggestions, bookings=bookings)(
         "iata string, country string, confirmed_rows bigint, lost_passengers bigint,"

@@ -41,7 +41,9 @@ def test_top_country_per_day(expect):
 def test_leading_countries_keep_a_tie_at_rank_ten(expect):
     sizes = dict(zip("ABCDEFGHIJKL", [5] * 9 + [2, 2, 1], strict=True))
     abroad = [airport(10 + ord(name), name * 3, name, "UTC") for name in sizes]
-    bookings = [booking(destination_airport=c * 3) for c, size in sizes.items() for _ in range(size)]
+    bookings = [
+        booking(destination_airport=c * 3) for c, size in sizes.items() for _ in range(size)
+    ]
     airports = [EQUATOR_AIRPORTS[0], *abroad]
     expect(reports.leading_countries_by_weekday, bookings=bookings, airports=airports)(
         "season string, destination_country string, country_rank int, passengers bigint,"
@@ -92,7 +94,8 @@ def test_country_demand_trend(expect):
         ("Japan", dt.date(2019, 1, 26), 0, 0, 1, 2, -0.5),
     ]
     expect(some_days, bookings=[booking(arrival_date=day) for day in arrivals])(
-        "destination_country string, local_arrival_date date, passengers bigint, last_7_days bigint,"
+        "destination_country string, local_arrival_date date, passengers bigint,"
+        " last_7_days bigint,"
         " last_28_days bigint, year_before_28_days bigint, growth double",
         *rows,
     )
@@ -137,8 +140,8 @@ def test_departure_day_markets(expect):
         *[booking(origin_airport="NOZ"), booking(uci="gone"), booking(uci="gone", **CANCELLATION)],
     ]
     expect(reports.departure_day_markets, bookings=bookings)(
-        "operating_airline string, origin_country string, destination_country string, season string,"
-        " weekday string, passengers bigint, market_share double",
+        "operating_airline string, origin_country string, destination_country string,"
+        " season string, weekday string, passengers bigint, market_share double",
         ("KL", "Netherlands", "Japan", "Spring", "Friday", 1, 0.5),
         ("AF", "Netherlands", "Japan", "Spring", "Friday", 1, 0.5),
         ("KL", "Netherlands", "Japan", "Summer", "Saturday", 1, 1.0),
@@ -148,7 +151,8 @@ def test_departure_day_markets(expect):
 def test_route_traffic(expect):
     bookings = [
         *[booking(), booking(), booking(uci="P2"), booking(departure_date=None)],
-        *[booking(operating_airline="AF"), booking(origin_airport="ZZZ"), booking(origin_airport=None)],
+        booking(operating_airline="AF"),
+        *[booking(origin_airport="ZZZ"), booking(origin_airport=None)],
     ]
     expect(reports.route_traffic, bookings=bookings)(
         "operating_airline string, origin_airport string, destination_airport string,"
@@ -166,7 +170,10 @@ def test_enrich_bookings(expect):
     local_times = dt.datetime(2019, 3, 31, 3), dt.datetime(2019, 6, 1, 5)
     expect(upkeep.enrich_bookings, bookings=[clocks_change, clocks_change, unknown])(
         f"{BOOKINGS.schema}, origin_country string, destination_country string,"
-        " local_departure timestamp_ntz, local_arrival timestamp_ntz, season string, weekday string",
-        *[(*clocks_change.values(), "Netherlands", "Japan", *local_times, "Summer", "Saturday")] * 2,
+        " local_departure timestamp_ntz, local_arrival timestamp_ntz,"
+        " season string, weekday string",
+        *[
+            (*clocks_change.values(), "Netherlands", "Japan", *local_times, "Summer", "Saturday")
+        ] * 2,
         (*unknown.values(), None, "Atlantis", None, None, None, None),
     )

@@ -9,7 +9,9 @@ from tests.builders import EQUATOR_AIRPORTS, QUARTER_KM, airport, at, booking, s
 
 ROUTE = ("KL", "AMS", "NRT")
 DEPARTURE, ARRIVAL = at("2019-05-31 09:00"), at("2019-05-31 20:00")
-UNDATED_LEG = "uci string, operating_airline string, origin_airport string, destination_airport string"
+UNDATED_LEG = (
+    "uci string, operating_airline string, origin_airport string, destination_airport string"
+)
 STATUS_CHANGES = [
     booking(booking_status=status, event_time=f"2019-05-01 {time}")
     for status, time in (
@@ -24,7 +26,8 @@ def test_overlapping_legs_but_not_those_that_only_touch(expect):
     bookings = [
         *[booking(), booking(), booking(operating_airline="AF")],
         booking(departure_date=ARRIVAL, arrival_date=later),
-        *[booking(uci="P2"), booking(uci="P2", departure_date="2019-05-31 19:59", arrival_date=later)],
+        booking(uci="P2"),
+        booking(uci="P2", departure_date="2019-05-31 19:59", arrival_date=later),
     ]
     expect(travel.overlapping_passenger_legs, bookings=bookings)(
         f"{LEG_SCHEMA}, arrival_date timestamp, overlapping_legs bigint",
@@ -125,7 +128,9 @@ def test_record_version_changes(expect):
         segment(4, arrival_date=None),
         *[segment(5, "confirmed"), segment(None)],
     ]
-    events = [version(9, 1, 1, products=map(segment, range(1, 6))), version(7, 1, 2, products=changed)]
+    events = [
+        version(9, 1, 1, products=map(segment, range(1, 6))), version(7, 1, 2, products=changed)
+    ]
     expect(travel.record_version_changes, booking_events=events * 2)(
         "event_id bigint, segment_no int, record_id bigint, change_type string, old_status string,"
         " new_status string, old_departure timestamp, new_departure timestamp",
@@ -163,7 +168,8 @@ def test_flight_loads(expect):
     expect(travel.flight_loads, booking_events=events)(
         "operating_airline string, flight_number string, origin_airport string,"
         " destination_airport string, departure_date timestamp, seats bigint, parties bigint,"
-        " economy_seats bigint, premium_seats bigint, business_seats bigint, codeshare_seats bigint",
+        " economy_seats bigint, premium_seats bigint, business_seats bigint,"
+        " codeshare_seats bigint",
         ("KL", "861", "AMS", "NRT", DEPARTURE, 4, 3, 1, 0, 2, 2),
     )
 
@@ -195,8 +201,8 @@ def test_new_destinations_do_not_serve_one_region_twice(expect):
         bookings += [booking(operating_airline="AF", destination_airport=code)] * passengers
     degree = QUARTER_KM / 90
     expect(network.choose_new_destinations, bookings=bookings, airports=airports)(
-        "pick_no int, iata string, country string, saved_passenger_km double, airports_closer bigint,"
-        " passengers_closer bigint",
+        "pick_no int, iata string, country string, saved_passenger_km double,"
+        " airports_closer bigint, passengers_closer bigint",
         (1, "BBB", "Peru", 600 * degree, 3, 6),
         (2, "DDD", "Peru", 80 * degree, 1, 1),
         (3, "CCC", "Peru", 6 * degree, 2, 3),
