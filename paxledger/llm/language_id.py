@@ -106,6 +106,9 @@ def identify_languages(
     is 1 less that distance as a share of the runner-up's. Of equally near languages the first in
     code point order wins. A text that is null or has no letter is ``und`` with score and margin 0,
     as is every text if no language was learned. Nothing is shuffled.
+
+    Every row is judged by itself, whatever its id and length. Other columns are kept unless they
+    are named like an added one, and an empty table gives no rows.
     """
     records = Records(docs, id_col, text_col)
     return records.result(_identified(records, profiles), "lang_pred", "score", "margin")
@@ -116,25 +119,25 @@ def keep_identified(
     profiles: LanguageProfiles,
     *,
     min_score: float = 0.3,
-    min_margin: float = 0.05,
-    sure_score: float = 0.75,
+    min_margin: float = 0.1,
+    sure_score: float = 0.55,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The documents that are clearly in one learned language.
+    """The documents that are in the learned languages, with their columns as they were.
 
-    Rejected are texts without letters, texts that fit no profile with ``min_score``, and texts that
-    fit two within ``min_margin`` of each other, as an even mix of languages does. From
-    ``sure_score`` on a text stays regardless: a mix fits no profile that well, but a short text may
-    fit several.
+    Rejected are texts that are null or have no letters, and those that fit no profile with
+    ``min_score``. Below ``sure_score`` a text must also lead by ``min_margin``, since one in an
+    unknown language fits all profiles about equally badly. From there on it stays regardless, so
+    that a good text is not lost for being short or for quoting another language.
 
     If no language was learned there is nothing to hold a text against, so all with letters stay.
     """
     records = Records(docs, id_col, text_col)
     if not profiles.languages:
         return records.result(records.rows.where(F.col("body").rlike(r"\p{L}")))
-    is_unmixed = (F.col("margin") >= min_margin) | (F.col("score") >= sure_score)
-    is_clear = (F.col("score") >= min_score) & is_unmixed
+    stands_out = (F.col("margin") >= min_margin) | (F.col("score") >= sure_score)
+    is_clear = (F.col("score") >= min_score) & stands_out
     identified = _identified(records, profiles).where(F.col("lang_pred") != UNDETERMINED)
     return records.result(identified.where(is_clear))
 

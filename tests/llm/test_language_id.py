@@ -1,8 +1,11 @@
+import codecs
+import itertools
 import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paxledger.llm.language_id import (
     count_grams,
@@ -90,13 +93,26 @@ def test_texts_without_letters_ties_repeated_rows_and_extra_columns(spark):
     assert_same_rows(keep_identified(docs, profiles), map(tuple, docs.tail(2)))
 
 
-def test_an_even_mix_of_two_languages_is_rejected(spark):
+def test_a_poor_and_even_fit_to_two_languages_is_rejected(spark):
     first, second = prose(random.Random(0), 400, "abcdef"), prose(random.Random(0), 400, "uvwxyz")
     profiles = learn_profiles(labelled(spark, [(first, "aa"), (second, "zz")]))
     docs = documents(spark, [first, f"{first} {second}", f"{first[:50]} {second}"])
     assert_same_rows(keep_identified(docs, profiles).select("doc_id"), [(0,), (2,)])
 
 
+def test_documents_with_a_foreign_passage_stay_and_unknown_languages_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    profiles = learn_profiles(docs)
+    assert keep_identified(docs, profiles).count() == docs.count()
+
+    long = docs.where("n_chars > 1000").groupBy("lang").agg(F.min_by("text", "doc_id")).collect()
+    texts = [text[:1000] for _, text in long]
+    mixed = list(map(" ".join, itertools.combinations(texts, 2)))
+    # Rotating the letters makes up a language of the same alphabet.
+    unknown = [codecs.encode(text, "rot13") for text in texts]
+    assert_same_rows(keep_identified(documents(spark, mixed + unknown), profiles), enumerate(mixed))
+
+
 def test_without_anything_to_learn_from(spark):
     profiles = learn_profiles(labelled(spark, []))
     docs = documents(spark, ["words", "123"])
