@@ -5,7 +5,7 @@ A key is the pre-token itself with its size, in three 64-bit numbers, so a hit i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ LONGEST_KEY = 23
 # The ids of some texts in one array, and the bounds of each text's.
 Ids = tuple[np.ndarray, np.ndarray]
 
+# A lookup takes some 200 bytes per pre-token, so a very long text is looked up block by block.
+_BLOCK_SIZE = 2**17
 _KEY_MASKS = np.where(np.tri(LONGEST_KEY + 2, LONGEST_KEY + 1, -1), 255, 0).astype(np.uint8)
 # 2^64 divided by the golden ratio, the usual multiplier for hashing into a power of two.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,6 +42,9 @@ class LengthTable:
 
     def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token, or -1 if the table lacks it."""
+        return np.concatenate(list(map(self._probe, _blocks(pre_tokens))))
+
+    def _probe(self, pre_tokens: pa.Array) -> np.ndarray:
         keys = _keys(pre_tokens)
         found = np.full(len(keys), -1)
         waiting, slots = np.arange(len(keys)), _slots(keys, self._bits)
@@ -66,7 +71,14 @@ class IdCache:
         self._rows = np.zeros((2**bits, 1 + self._MOST_IDS), id_type)
 
     def ids(self, pre_tokens: pa.Array, encode: Callable[[pa.Array], Ids]) -> Ids:
-        """The ids of the pre-tokens. ``encode`` gets each distinct one that is missing, once."""
+        """The ids of the pre-tokens. ``encode`` gets the distinct ones that are missing."""
+        found = [self._probe(block, encode) for block in _blocks(pre_tokens)]
+        ids, lengths = map(np.concatenate, zip(*found, strict=True))
+        return ids, bounds_of(lengths)
+
+    def _probe(
+        self, pre_tokens: pa.Array, encode: Callable[[pa.Array], Ids]
+    ) -> tuple[np.ndarray, np.ndarray]:
         keys = _keys(pre_tokens)
         slots = _slots(keys, self._bits)
         rows = self._rows.take(slots, 0)
@@ -85,7 +97,12 @@ class IdCache:
         stored = fitting[first]
         self._keys[taken], self._rows[taken, 0] = keys[stored], lengths[stored]
         self._rows[taken, 1:] = pool[starts[stored, None] + np.arange(self._MOST_IDS)]
-        return pool[ranges(starts, lengths)], bounds_of(lengths)
+        return pool[ranges(starts, lengths)], lengths
+
+
+def _blocks(pre_tokens: pa.Array) -> Iterator[pa.Array]:
+    """At least one, even if it is empty."""
+    return (pre_tokens.slice(at, _BLOCK_SIZE) for at in range(0, len(pre_tokens) or 1, _BLOCK_SIZE))
 
 
 def _keys(pre_tokens: pa.Array) -> np.ndarray:
