@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given, with ``n_chars`` kept in step with the text. The last returns the packed pieces.
 
+Every stage reads whole texts of any length, and gives no rows for an empty table. Further columns
+may have any name and hold nulls. A null ``doc_id`` stays null, and loses wherever ids decide.
+
 As a program, it writes the finished sequences: ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
@@ -26,27 +29,43 @@ from paxledger.sources.scratch import Stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or are not clearly in one of the ``lang``s."""
+    """Drop texts that are null, have no letters, or fit none of the languages in ``lang``.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other, as is a repeated row.
+    """
     return keep_identified(spread_over_cores(docs), learn_profiles(docs))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that three documents share in only one; drop the documents left blank."""
+    """Keep a line that three documents share only under the largest id.
+
+    Repeats of a row are one document, and are treated alike. Texts that are null or blank by then
+    are dropped.
+    """
     return _rewritten(drop_repeated_lines(docs, min_documents=3, min_chars=20, report=False))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of close SimHash fingerprints.
+
+    A repeated row stays once, and so does one of all the texts that are null or blank.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a passage of 20 words or more only where it first occurs; drop documents left blank."""
+    """Keep a passage of 20 words or more only where it first occurs, by id and then position.
+
+    A repeated row is not earlier than itself. Texts that are null or blank by then are dropped.
+    """
     return _rewritten(remove_repeated_passages(docs, window=20, report=False))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and pack their ids into sequences."""
+    """Encode the documents, and pack their ids into sequences.
+
+    Every row is packed, a null or empty text as the separator alone. Equal lengths go by id.
+    """
     return with_checksums(pack_documents(docs, window=CONTEXT_TOKENS))
 
 
