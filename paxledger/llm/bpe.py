@@ -48,6 +48,8 @@ def encode_texts(
 
     A text of up to ``leaf_chars`` is a tree of one leaf, and is encoded where it is read. Only
     longer ones are shuffled: by leaf to be encoded, and by document to be joined.
+
+    A null id stays null. Other columns are ignored, and an empty table gives no rows.
     """
     if leaf_chars < 1:
         raise ValueError("a leaf holds at least one character")

@@ -56,6 +56,8 @@ def embedding_groups(
 
     Equal vectors are compared once. A task holds two bands of about ``band_bytes``, and reports
     counts and a spanning forest, never the pairs themselves.
+
+    A null id is never the smallest. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -31,6 +31,9 @@ def drop_repeated_lines(
 
     Only hashes and positions are counted and joined. Texts are shuffled once, whole, to meet the
     positions that they lose, and everything runs in the JVM.
+
+    Texts of any length are read whole. Other columns are kept unless they are named like an added
+    one, and an empty table gives no rows.
     """
     records = Records(docs, id_col, text_col, null_id=LONG_MIN)
     dropped = _dropped_positions(records.rows, min_documents, min_chars)

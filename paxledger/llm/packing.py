@@ -47,6 +47,8 @@ def pack_documents(
     Texts are encoded once, and their ids shuffled once, to shards of about ``shard_documents``.
     Each shard is packed as a stream, and costs about one partly filled sequence. Unless rows
     repeat, the result depends neither on the cluster nor on how they are partitioned.
+
+    Other columns are ignored, and an empty table gives no pieces.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")

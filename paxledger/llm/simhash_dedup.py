@@ -56,6 +56,10 @@ def simhash_groups(
     ``component_id`` is the smallest id that links lead to. No link is missed.
 
     A shard holds about ``shard_rows`` fingerprints at most.
+
+    Every shingle of a text counts, however long that is. A repeated row comes back as often as it
+    came, and a null id is never the smallest. Other columns are ignored, and an empty table gives
+    no rows.
     """
     prints = Stored(_fingerprinted(Records(docs, id_col, text_col), shingle_words)).rows
     classes = Stored(_led_classes(prints, max_distance, shard_rows)).rows
@@ -75,7 +79,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row of each group of ``simhash_groups``: that with the smallest id, even if repeated."""
+    """One row of each group of ``simhash_groups``, with all its columns: that with the smallest id.
+
+    A repeated row stays once, and of different texts under that id, a hash picks one. All texts
+    without words are one group. An empty table gives no rows.
+    """
     records = Records(docs, id_col, text_col)
     classes = _led_classes(_fingerprinted(records, shingle_words), max_distance, shard_rows)
     leaders = classes.where(F.col("node") == F.col("leader")).select("leader.*")

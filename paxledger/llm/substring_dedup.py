@@ -89,6 +89,9 @@ def remove_repeated_passages(
     repeated row is not earlier than itself.
 
     Windows are compared by 128-bit hashes. Texts are shuffled once, and that shuffle is read twice.
+
+    Texts of any length are searched whole. A null id is later than all others. Other columns are
+    kept unless they are named like an added one, and an empty table gives no rows.
     """
     cover = Cover.for_window(window)
     records = Records(docs, id_col, text_col)

@@ -37,6 +37,8 @@ def count_tokens(
     and blank texts have none. Every row is counted by itself, whatever its id.
 
     The broadcast holds at most ``table_entries`` pre-tokens, at 50 to 100 bytes each.
+
+    Other columns are kept, but for one that is named ``n_tokens``. An empty table gives no rows.
     """
     spark = docs.sparkSession
     records = Records(docs, id_col, text_col)

@@ -52,6 +52,8 @@ def top_inner_products(
     the range of a long is given as the nearest one within it.
 
     A task holds a shard of about ``shard_bytes`` and a block of queries half that size.
+
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k is at least 1")

@@ -66,6 +66,9 @@ def write_archives(
 
     A new archive is begun after ``archive_bytes``. Each gets its name only once it is complete, and
     a task that is run again writes the same names, so none is ever seen in part or twice.
+
+    A page of any size is one record. Other columns are ignored, and an empty table gives no
+    archives.
     """
     spark = pages.sparkSession
     if filesystem.list_names(spark, folder):

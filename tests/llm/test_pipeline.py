@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.samples import CLASHING_NAMES, prose, with_clashes
@@ -44,6 +47,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert docs.count() == len(seen[-1])
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("line_dedup", [None, 3, 3, 4]),
+        ("simhash_near_dedup", [None, 0, 3, 4]),
+        ("substring_dedup", [None, 3, 3, 4]),
+        ("packing", [None, 0, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, name, ids):
+    rng = random.Random(1)
+    texts = [(0, None), (1, ""), (2, " \n"), *[(3, prose(rng, 40))] * 2, (4, prose(rng, 100_000))]
+    rows = [(None, prose(rng, 900), "xx", None, None), *((*row, None, None, None) for row in texts)]
+    docs = with_clashes(spark.createDataFrame(rows, SCHEMA).coalesce(2), "start", "fingerprint")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()
+    if name == "packing":
+        result = [row for row in result if row.start == 0]
+    else:
+        assert {row[:2] for row in result} <= {row[:2] for row in rows}
+    assert Counter(row.doc_id for row in result) == Counter(ids)
+
+
 def test_a_run_packs_the_documents_that_are_left(spark, tmp_path):
     texts, docs = planted(spark)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
