@@ -75,11 +75,11 @@ def learn_profiles(
     """
     records = Records(docs, id_col, text_col)
     label = records.column(label_col).cast("string").alias("label")
-    labelled = records.rows.select(*KEY, label, "body").where("label is not null and body != ''")
+    labelled = records.rows.select(*KEY, label, "body").where(F.col("label").isNotNull())
     totals = labelled.groupBy("label").count().collect()
     sizes = F.create_map(*(F.lit(value) for total in totals or [("", 1)] for value in total))
     is_drawn = F.pmod(F.xxhash64(*KEY), sizes[F.col("label")]) < sample_documents
-    sample = labelled.where(is_drawn).select("label", "body").distinct()
+    sample = labelled.where(is_drawn & (F.col("body") != "")).select("label", "body").distinct()
 
     by_frequency = Window.partitionBy("label").orderBy(F.desc("count"), "gram")
     ranked = (
