@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from paxledger.analytics.destinations import HOME_MARKET, Market
 from paxledger.functions.times import DateRange, compact_date
-from paxledger.jobs import loads, reporting
+from paxledger.jobs import erasure, loads, reporting
 from paxledger.jobs.backfill import backfill
 from paxledger.jobs.daily_run import run_daily
 from paxledger.plans import all_queries
+from paxledger.schemas import ERASURE_REQUESTS_SCHEMA
 from paxledger.session import build_session
 from paxledger.sources import table_changes, warehouse
 from paxledger.sources.files import timestamp_statistics
@@ -40,7 +41,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, with its table names resolved in ``--warehouse`` if that is given."""
     if getattr(arguments, "warehouse", None):
         database = warehouse.database_in(spark, arguments.warehouse)
-        for option in ("table", "bookings_table", "airports_table"):
+        for option in ("table", "bookings_table", "airports_table", "events_table"):
             if getattr(arguments, option, None):
                 setattr(arguments, option, f"{database}.{getattr(arguments, option)}")
     arguments.job(spark, arguments)
@@ -120,6 +121,17 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     compact_bookings(spark, arguments.table)
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Remove or pseudonymise passengers in a bookings table, its rejects and stored events."""
+    rejects = warehouse.error_table(arguments.table)
+    tables = erasure.PassengerTables(arguments.table, arguments.events_table, rejects)
+    requests = spark.read.schema(ERASURE_REQUESTS_SCHEMA).parquet(arguments.requests)
+    if leftovers := erasure.erase(tables, requests):
+        raise SystemExit(
+            "\n".join(["to complete the erasure, delete these old folders:", *leftovers])
+        )
+
+
 def _leftovers(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List a table's old folders, which can be deleted once no reader needs them."""
     for folder in table_changes.leftover_folders(spark, arguments.table):
@@ -193,6 +205,11 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--files-per-batch", type=int)
     ingest.add_argument("--poll-every", help='keep running at this interval, such as "1 minute"')
 
+    erase = command("erase", _erase, home)
+    erase.add_argument("requests", help="Parquet with erasure_id, uci, requested_at and action")
+    erase.add_argument("--table", default="bookings")
+    erase.add_argument("--events-table", help="table of nested booking events, if there is one")
+
     command("compact", _compact, home).add_argument("--table", default="bookings")
     command("leftovers", _leftovers, home).add_argument("--table", default="bookings")
 

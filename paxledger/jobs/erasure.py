@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paxledger.functions.times import utc_month
 from paxledger.operators.joins import broadcast_if_small
 from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
-from paxledger.sources import table_changes, warehouse
+from paxledger.sources import filesystem, table_changes, warehouse
 from paxledger.sources.scratch import Stored, releasing_stored
 
 EVENT_MONTH = "event_month"
@@ -27,10 +27,10 @@ _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
 @dataclass(frozen=True)
 class PassengerTables:
-    """The warehouse tables that hold passenger ids. ``events`` is made by ``store_events``."""
+    """The warehouse tables that hold passenger ids. Any ``events`` come from ``store_events``."""
 
     bookings: str
-    events: str
+    events: str | None
     rejects: str
 
 
@@ -53,10 +53,15 @@ def erase(tables: PassengerTables, requests: DataFrame) -> list[str]:
     with releasing_stored():
         wishes = broadcast_if_small(Stored(_wishes(requests)).rows)
         _erase_bookings(table_changes.settled(spark, tables.bookings), wishes)
-        _erase_events(table_changes.settled(spark, tables.events), wishes)
+        if tables.events:
+            _erase_events(table_changes.settled(spark, tables.events), wishes)
         _erase_rejects(table_changes.settled(spark, tables.rejects), wishes)
-    names = vars(tables).values()
-    return [folder for table in names for folder in table_changes.leftover_folders(spark, table)]
+    return [
+        folder
+        for table in filter(None, vars(tables).values())
+        for folder in table_changes.leftover_folders(spark, table)
+        if filesystem.size_of(spark, folder)
+    ]
 
 
 def _wishes(requests: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """The command line, from raw files to the report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from paxledger import cli
 from paxledger.sources.warehouse import database_in
-from tests.builders import AIRPORTS, airport_line, event_line, passenger, write_lines
+from tests.builders import AIRPORTS, airport_line, deliver, event_line, passenger, write_lines
 
 
 @pytest.fixture
@@ -51,6 +52,21 @@ def test_separate_sessions_share_a_warehouse_folder(run_in_new_session, tmp_path
     assert capsys.readouterr().out.count("/warehouse/bookings/content-") == 2
 
 
+def test_an_erasure_fails_while_an_old_content_may_hold_the_passenger(run_in_new_session, tmp_path):
+    run, bookings = run_in_new_session, write_lines(tmp_path / "bookings.json", [event_line()])
+    deliver(tmp_path / "requests", "erasure_requests", [{"erasure_id": 1, "uci": "P1"}])
+    run("create-tables")
+    run("load-bookings", bookings, "--table", "bookings")
+    run("erase", tmp_path / "requests")
+    stored = (tmp_path / "warehouse").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == 0
+
+    for _ in range(2):
+        run("load-bookings", bookings, "--table", "bookings")
+    with pytest.raises(SystemExit, match="/bookings/content-000000002"):
+        run("erase", tmp_path / "requests")
+
+
 def test_files_are_the_default_sink_and_strictness_an_option(spark, run, tmp_path):
     line = event_line(passengersList=[passenger(age=999)])
     bookings = write_lines(tmp_path / "bookings.json", [line])
