@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
@@ -21,6 +22,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_EXPORT_FILE = re.compile(r"_SUCCESS|_temporary|part-\d+-[0-9a-f-]{36}-c\d+\.json(\.\w+)?")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -67,9 +69,13 @@ def export_folder(folder: str, name: str) -> str:
 def write_json_lines(rows: DataFrame, folder: str, name: str) -> None:
     """Write sharded JSON lines to ``folder/export=<name>``, replacing that export only.
 
-    Whatever else the folder holds, another job's export included, is left alone.
+    Whatever else the folder holds, another job's export included, is left alone. If other files
+    have been put into the export itself, it is not replaced.
     """
-    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(export_folder(folder, name))
+    target = export_folder(folder, name)
+    if not all(map(_EXPORT_FILE.fullmatch, filesystem.list_names(rows.sparkSession, target))):
+        raise FileExistsError(f"{target} holds files that are not part of an export")
+    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(target)
 
 
 def read_json_lines(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

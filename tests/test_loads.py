@@ -195,6 +195,14 @@ def test_exports_lose_nothing_and_replace_only_themselves(spark, tmp_path):
     assert bystander.exists()
 
 
+def test_an_export_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    notes = Path(write_lines(tmp_path / "export=bookings" / "NOTES.md", ["mine"]))
+    feed = write_lines(tmp_path / "feed.json", [event_line()])
+    with pytest.raises(FileExistsError):
+        loads.export_files(spark, loads.booking_feed(), feed, str(tmp_path), str(tmp_path))
+    assert notes.read_text() == "mine\n"
+
+
 def test_issues_are_logged_with_their_counts(spark, database):
     lines = raw_lines(spark, [event_line(passengersList=[passenger(age=200)] * 2)] * 2)
     for _ in range(2):
