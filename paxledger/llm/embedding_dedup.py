@@ -216,7 +216,8 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 def _places(axes: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Positions on the first axis, each nudged a little so that equal ones can be cut apart."""
     nudges = batch["draw"].to_numpy() * (_SLACK / 2**64)
-    return _units(_scaled(batch["body"], len(axes))) @ axes[:, 0] + nudges
+    # A matrix product may round differently on another machine, and move a vector across a cut.
+    return (_units(_scaled(batch["body"], len(axes))) * axes[:, 0]).sum(axis=1) + nudges
 
 
 def _blocks(axes: np.ndarray, matrix: np.ndarray, chosen: np.ndarray) -> Iterator[Block]:
