@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from paxledger.sources import filesystem
 from paxledger.sources.dataset import read_table, table_path
@@ -27,12 +28,12 @@ def as_deliveries(spark: SparkSession, data_dir: str, inbox: str, count: int) ->
     """Put the booking feed's files into ``inbox`` in ``count`` deliveries, pausing after each."""
     waiting = f"{new_workspace(spark, 'feed')}/waiting"
     lines = read_table(spark, data_dir, "booking_lines").select("file_name", "raw_line")
-    lines.write.partitionBy("file_name").text(waiting)
-    names = [name for name in filesystem.list_names(spark, waiting) if "=" in name]
+    delivery = F.pmod(F.xxhash64("file_name"), count)
+    lines.withColumn("delivery", delivery).write.partitionBy("delivery", "file_name").text(waiting)
     filesystem.make_folder(spark, inbox)
     for number in range(count):
-        for name in names[number * len(names) // count : (number + 1) * len(names) // count]:
-            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        if filesystem.exists(spark, files := f"{waiting}/delivery={number}"):
+            filesystem.move(spark, files, f"{inbox}/delivery-{number}")
         yield
 
 
