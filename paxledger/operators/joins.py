@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paxledger.sources.scratch import Stored
+
 BROADCAST_BYTES_SETTING = "spark.paxledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 _HASH_BYTES = 8
@@ -54,6 +56,29 @@ def join_group_facts(
     return rows.join(hot, key).unionByName(others)
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1000
+) -> DataFrame:
+    """An inner join in which one key may have a great many pairs. ``left`` is read twice.
+
+    Adaptive execution splits a key for the bytes that it reads, not for the pairs that it makes. So
+    a key's left rows are cut into blocks of about ``block_rows``, and each meets a copy of the
+    right.
+    """
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded = broadcast_if_small(Stored(sizes.where(F.col("_blocks") > 1)).rows)
+    blocks = F.coalesce("_blocks", F.lit(1))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(crowded, [*keys], "left").withColumn("_block", block).drop("_blocks")
+
+    cut = in_blocks(left, F.pmod(F.xxhash64(*left.columns), blocks))
+    copied = in_blocks(right, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # Naming the number of tasks keeps Spark from merging the blocks again for being small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut.repartition(tasks, *keys, "_block").join(copied, [*keys, "_block"]).drop("_block")
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from paxledger.analytics.legs import LEG, LEG_SCHEMA, ROUTE, ignoring_status_cas
 from paxledger.functions.codes import CANCELLED, CONFIRMED
 from paxledger.functions.columns import all_known
 from paxledger.functions.times import DAY, MINUTE, micros_between, shifted, utc_date
+from paxledger.operators.joins import join_many_to_many
 from paxledger.operators.timeline import Timeline, along_timelines
 from paxledger.schemas import BOOKING_EVENTS_SCHEMA, BOOKINGS
 from paxledger.sources.inbox import Inbox
@@ -63,7 +64,7 @@ def live_quick_cancellations(
         delivered = marks.read_since(batch_id)
         touched = periods.touched_by(delivered, *around)
         known = marks.matching(delivered, batch_id, touched)
-        with cached(_with_known_flag(known, delivered)) as flagged:
+        with releasing_stored(), cached(_with_known_flag(known, delivered)) as flagged:
             alerts.append(batch_id, _new_quick_cancellations(flagged))
 
     stream = (
@@ -131,11 +132,9 @@ def _new_quick_cancellations(marks: DataFrame) -> DataFrame:
         .select(*LEG, F.explode(F.array(day, F.date_sub(day, 1))), is_known, "event_time")
     )
     keys = [*LEG, "day", "confirmation_is_known"]
-    return (
-        confirmations.toDF(*keys, "confirmed_at")
-        .join(cancellations.toDF(*keys, "cancelled_at"), keys)
-        .where(micros_between("confirmed_at", "cancelled_at").between(1, DAY))
-    )
+    sides = confirmations.toDF(*keys, "confirmed_at"), cancellations.toDF(*keys, "cancelled_at")
+    pairs = join_many_to_many(*sides, keys)
+    return pairs.where(micros_between("confirmed_at", "cancelled_at").between(1, DAY))
 
 
 def _extend_sessions(sessions: Journal, periods: Periods, events: DataFrame, version: int) -> None:

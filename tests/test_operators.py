@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paxledger.operators.communities import modularity_communities
 from paxledger.operators.components import connected_components
-from paxledger.operators.joins import join_group_facts
+from paxledger.operators.joins import join_group_facts, join_many_to_many
 from paxledger.operators.medians import median_summary
 from paxledger.operators.nearest import nearest_targets
 from paxledger.operators.pagerank import pagerank
@@ -192,6 +192,15 @@ def assert_is_pagerank(found, edges):
     assert np.abs(exact - [found[node] for node in nodes]).sum() < 1e-9
 
 
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
+    left = spark.range(900).selectExpr("if(id < 800, 0, id) AS key", "id AS a")
+    right = spark.range(790, 820).selectExpr("if(id < 800, 0, id) AS key", "id AS b")
+    joined = join_many_to_many(left, right, ["key"], block_rows=20)
+    pairs = tuples(joined.select("*", F.spark_partition_id()))
+    assert_same_rows([pair[:-1] for pair in pairs], tuples(left.join(right, "key")))
+    assert max(Counter(pair[-1] for pair in pairs).values()) < len(pairs) / 3
+
+
 @pytest.mark.parametrize(
     "edges",
     [
