@@ -37,6 +37,7 @@ _MARKER = "_COMPLETE"
 _BUCKETS_MARKER = "_BUCKETS-"
 _PERIOD = "period"
 _KEY_HASH = "key_hash"
+_BUCKET = "_bucket"
 
 # A period is named by its first day. Rows without a time have a period of their own, None.
 Period = dt.date | None
@@ -293,10 +294,11 @@ class Journal(_VersionedTable):
 
     def _write_buckets(self, folder: str, rows: DataFrame, buckets: int) -> None:
         location = filesystem.qualified(self._spark, folder)
-        rows = rows.repartition(buckets, _KEY_HASH)
-        writer = rows.write
-        if self._periods:
-            writer = rows.withColumn(_PERIOD, self._periods.of()).write.partitionBy(_PERIOD)
+        periods = {_PERIOD: self._periods.of()} if self._periods else {}
+        places = periods | {_BUCKET: F.pmod(F.hash(_KEY_HASH), F.lit(buckets))}
+        # Rebalancing gives a bucket one file per period, or several tasks if it is large there.
+        rows = rows.withColumns(places).hint("rebalance", *places).drop(_BUCKET)
+        writer = rows.write.partitionBy(*periods)
         with catalog.passing_name(self._spark) as name, timestamp_statistics(rows):
             writer.bucketBy(buckets, _KEY_HASH).saveAsTable(name, "parquet", path=location)
         filesystem.make_marker(self._spark, f"{folder}/{_BUCKETS_MARKER}{buckets}")
