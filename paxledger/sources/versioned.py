@@ -29,6 +29,7 @@ from paxledger.sources.files import (
     timestamp_statistics,
     write_parquet,
 )
+from paxledger.sources.sizing import tasks_to_sort
 
 BUCKET_BYTES_SETTING = "spark.paxledger.bucketBytes"
 DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
@@ -269,11 +270,7 @@ class Journal(_VersionedTable):
         rows = self._hashed(self._reduce(rows) if count > 1 else rows)
         folder = self._new_folder(merged[-1].first, merged[0].last, "compacted")
         if self._keys and size > limit:
-            # Enough buckets for files of the limit's size, and for all cores if the size allows.
-            periods = len({period for part in merged for period in part.paths}) or 1
-            cores = self._spark.sparkContext.defaultParallelism
-            buckets = max(size / periods / limit, min(cores, size / limit))
-            self._write_buckets(folder, rows, math.ceil(buckets))
+            self._write_buckets(folder, rows, self._bucket_count(merged, limit))
         else:
             self._write(folder, rows if self._periods else rows.hint("rebalance"))
 
@@ -292,6 +289,12 @@ class Journal(_VersionedTable):
         paths = [path for part in parts for path in part.paths_of(periods).values()]
         return self._scan(paths, self._stored_schema)
 
+    def _bucket_count(self, parts: Sequence[_Part], limit: int) -> int:
+        """A join sorts a bucket in one task, all periods together. Bound its bytes and its rows."""
+        by_size = math.ceil(sum(part.size for part in parts) / limit)
+        allowed = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(by_size, tasks_to_sort(self._rows(parts))), allowed)
+
     def _write_buckets(self, folder: str, rows: DataFrame, buckets: int) -> None:
         location = filesystem.qualified(self._spark, folder)
         periods = {_PERIOD: self._periods.of()} if self._periods else {}
