@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from paxledger.operators.joins import join_matching_nulls
 from paxledger.sources.scratch import Stored
+from paxledger.sources.sizing import tasks_to_sort
 
 HOT_KEY_ROWS_SETTING = "spark.paxledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# What is collected and broadcast is bounded by the number of shuffle partitions, not by the rows.
+# What is collected and broadcast is a few values for each partition of a shuffle.
 _HOT_KEYS_PER_PARTITION = 2
 _CUTS_PER_PARTITION = 16
 _SAMPLES_PER_HOT_KEY = 50
@@ -108,7 +109,7 @@ def along_timelines(
 
     ``steps`` must treat each key by itself, and do everything that depends on order through the
     timeline that it is handed. If ``rows`` is costly, name the table that it comes from as
-    ``sample_from``; that need only have the key columns.
+    ``sample_from``; that need only have the key columns, and about as many rows or more.
 
     ``reduce`` is an aggregation whose groups lie within the keys. For ordinary keys it shares one
     shuffle with the windows. For hot keys it comes first, so that their copies collapse.
@@ -116,14 +117,23 @@ def along_timelines(
     conf = rows.sparkSession.conf
     hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*timeline.keys)
-    hot_keys = _hot_keys(rows if sample_from is None else sample_from, key_hash, hot_rows)
+    source = rows if sample_from is None else sample_from
+    tasks = tasks_to_sort(source)
+    partitions = max(tasks, int(conf.get("spark.sql.shuffle.partitions")))
+    hot_keys = _hot_keys(source, key_hash, hot_rows, partitions)
     others = rows.where(~key_hash.isin(hot_keys)) if hot_keys else rows
-    ordinary = steps(reduce(others.repartition(*timeline.keys)) if reduce else others, timeline)
+    if tasks > 1:
+        # Left to itself, Spark merges partitions by their compressed size and never adds any.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        others = others.repartition(max(tasks, cores), *timeline.keys)
+    elif reduce:
+        others = others.repartition(*timeline.keys)
+    ordinary = steps(reduce(others) if reduce else others, timeline)
     if not hot_keys:
         return ordinary
     hot = rows.where(key_hash.isin(hot_keys))
     hot = Stored(reduce(hot) if reduce else hot).rows
-    sliced = _sliced(timeline, hot, rows_per_slice=hot_rows / 4)
+    sliced = _sliced(timeline, hot, partitions, rows_per_slice=hot_rows / 4)
     return ordinary.union(steps(hot, sliced).select(*ordinary.columns))
 
 
@@ -168,7 +178,7 @@ def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
+def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int, partitions: int) -> list[int]:
     """The hashes of the keys that seem to have at least so many rows.
 
     If those outnumber the partitions twice over, the rest need no cutting: none of them can hold
@@ -177,10 +187,12 @@ def _hot_keys(rows: DataFrame, key_hash: Column, hot_rows: int) -> list[int]:
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     hits = rows.sample(fraction, _SEED).groupBy(key_hash).count()
     hottest = hits.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [key for key, _ in hottest.take(_HOT_KEYS_PER_PARTITION * _partitions(rows))]
+    return [key for key, _ in hottest.take(_HOT_KEYS_PER_PARTITION * partitions)]
 
 
-def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timeline:
+def _sliced(
+    timeline: Timeline, rows: DataFrame, partitions: int, rows_per_slice: float
+) -> Timeline:
     """Cut the timelines at randomly chosen rows.
 
     A row's slice is the number of cuts that sort at or before it, found by binary search.
@@ -188,7 +200,7 @@ def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timel
     types = dict(rows.dtypes)
     times = (F.unix_micros(time) if types[time] == "timestamp" else time for time in timeline.times)
     position = F.array(F.xxhash64(*timeline.keys), *times)
-    most_cuts = _CUTS_PER_PARTITION * _partitions(rows)
+    most_cuts = _CUTS_PER_PARTITION * partitions
     chosen = (
         rows.sample(1 / max(rows_per_slice, rows.count() / most_cuts, 1), _SEED)
         .select(position.alias("position"))
@@ -206,9 +218,5 @@ def _sliced(timeline: Timeline, rows: DataFrame, rows_per_slice: float) -> Timel
     return _SlicedTimeline(
         **vars(timeline),
         slice_no=F.aggregate(F.lit(strides), F.lit(0), advance),
-        tasks=min(len(cuts) + 1, _partitions(rows)),
+        tasks=min(len(cuts) + 1, partitions),
     )
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
