@@ -16,6 +16,7 @@ from paxledger.cleaning.airports import airport_rows, check_airport_lines
 from paxledger.cleaning.rejects import rejected_lines
 from paxledger.schemas import AIRPORT_LINES_SCHEMA, AIRPORTS, BOOKING_UPDATES_SCHEMA
 from paxledger.sources.scratch import cached
+from paxledger.sources.sizing import enough_partitions, tasks_to_sort
 from paxledger.sources.versioned import Journal, Periods, Snapshots
 
 
@@ -54,7 +55,7 @@ class LatestLegs:
 
         Their latest row per leg is appended. Reading and compacting settle which row wins.
         """
-        self.changes.append(self.changes.next_version(), self._latest(delivery))
+        self._append(self.changes.next_version(), self._latest(delivery), delivery)
 
     def merge_with_changes(self, delivery: DataFrame) -> int:
         """Like ``merge``, but append only rows that win, each with the row that it ``replaced``.
@@ -78,9 +79,14 @@ class LatestLegs:
             .where(~new.eqNullSafe(old))
             .select(*LEG, "new.*", replaced.alias("replaced"))
         )
-        self.changes.append(version, winners)
+        self._append(version, winners, delivery)
         return version
 
+    def _append(self, version: int, winners: DataFrame, delivery: DataFrame) -> None:
+        """Count the delivery, so that a larger one gets more tasks to find its winners."""
+        with enough_partitions(winners.sparkSession, tasks_to_sort(delivery)):
+            self.changes.append(version, winners)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = rows.groupBy(*LEG).agg(F.min(self._rank).alias("new"))
         return latest.select(*LEG, "new.*", F.lit(None).cast(self._state).alias("replaced"))

@@ -3,14 +3,41 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from paxledger.session import setting
 
 TASK_ROWS_SETTING = "spark.paxledger.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def tasks_to_sort(rows: DataFrame) -> int:
     """The tasks that it takes to sort the rows in even shares of bounded size. This counts them."""
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     return math.ceil(rows.count() / task_rows)
+
+
+def enough_partitions(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """A block in which shuffles have at least ``tasks`` partitions. Spark never adds any itself.
+
+    Unlike ``repartition``, this lets an aggregation collapse a frequent key before the shuffle.
+    """
+    too_few = tasks > _partitions(spark)
+    return setting(spark, _PARTITIONS_SETTING, tasks) if too_few else nullcontext()
+
+
+def in_enough_partitions(rows: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    """The rows, ready to be grouped by ``keys`` in at least ``tasks`` partitions.
+
+    This is for results that are computed later, outside any block. No key may have many rows.
+    """
+    return rows.repartition(tasks, *keys) if tasks > _partitions(rows.sparkSession) else rows
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_PARTITIONS_SETTING))

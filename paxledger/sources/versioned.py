@@ -29,7 +29,7 @@ from paxledger.sources.files import (
     timestamp_statistics,
     write_parquet,
 )
-from paxledger.sources.sizing import tasks_to_sort
+from paxledger.sources.sizing import enough_partitions, in_enough_partitions, tasks_to_sort
 
 BUCKET_BYTES_SETTING = "spark.paxledger.bucketBytes"
 DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
@@ -238,7 +238,9 @@ class Journal(_VersionedTable):
             return self.read()
         later, oldest = self._rows(parts[:-1]), self._in_buckets(parts[-1])
         untouched, touched = (_joined(oldest, later, how) for how in ("left_anti", "left_semi"))
-        changed = self._reduce(touched.unionByName(later).drop(_KEY_HASH))
+        rivals = touched.unionByName(later).drop(_KEY_HASH)
+        # Each part is reduced already, so a later row meets about one row of the oldest.
+        changed = self._reduce(in_enough_partitions(rivals, 2 * tasks_to_sort(later), self._keys))
         return untouched.select(*self._schema.names).union(changed.select(*self._schema.names))
 
     def matching(self, delivery: DataFrame, before: int, periods: PeriodFilter = None) -> DataFrame:
@@ -267,12 +269,14 @@ class Journal(_VersionedTable):
         self._remove_own(self.superseded())
         merged = parts[:count]
         rows = self._rows(merged).drop(_KEY_HASH)
+        tasks = tasks_to_sort(rows)
         rows = self._hashed(self._reduce(rows) if count > 1 else rows)
         folder = self._new_folder(merged[-1].first, merged[0].last, "compacted")
-        if self._keys and size > limit:
-            self._write_buckets(folder, rows, self._bucket_count(merged, limit))
-        else:
-            self._write(folder, rows if self._periods else rows.hint("rebalance"))
+        with enough_partitions(self._spark, tasks):
+            if self._keys and size > limit:
+                self._write_buckets(folder, rows, self._bucket_count(size, limit, tasks))
+            else:
+                self._write(folder, rows if self._periods else rows.hint("rebalance"))
 
     def superseded(self) -> list[str]:
         """The folders that have been compacted into others, or were never completed."""
@@ -289,11 +293,10 @@ class Journal(_VersionedTable):
         paths = [path for part in parts for path in part.paths_of(periods).values()]
         return self._scan(paths, self._stored_schema)
 
-    def _bucket_count(self, parts: Sequence[_Part], limit: int) -> int:
+    def _bucket_count(self, size: int, limit: int, tasks: int) -> int:
         """A join sorts a bucket in one task, all periods together. Bound its bytes and its rows."""
-        by_size = math.ceil(sum(part.size for part in parts) / limit)
         allowed = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(max(by_size, tasks_to_sort(self._rows(parts))), allowed)
+        return min(max(math.ceil(size / limit), tasks), allowed)
 
     def _write_buckets(self, folder: str, rows: DataFrame, buckets: int) -> None:
         location = filesystem.qualified(self._spark, folder)
