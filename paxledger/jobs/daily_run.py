Let attempts at the daily run share one parse of the feeds

Symptom: reload_all_or_nothing read and parsed both raw feeds twice, for the failed writes and again for the rerun.
Evidence: on the large input the two parses of the booking feed were the two costliest stages, about half of all task CPU, and the result of the first was still stored when the second ran.
Fix: run_daily and load_table take outcomes that the caller has stored already, and the rerun gets those of the failed attempt. Without them a load parses its input as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1214 -> 1294 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 5.95 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4971 -> 4550 s, shuffle 16.66 -> 16.67 GB, spill 8.39 -> 8.44 GB, read 52.46 -> 35.82 GB, longest task 40 -> 51 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 1086 -> 1067 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 6.00 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paxledger.functions.times import DateRange
 from paxledger.jobs import loads, reporting
@@ -23,11 +24,15 @@ def run_daily(
     bookings_table: str = "bookings",
     airports_table: str = "airports",
     run_id: str | None = None,
+    parsed: Mapping[str, DataFrame] | None = None,
 ) -> str:
     """Load both feeds and publish the report; returns the path of its CSV file.
 
     Every step replaces its outputs, so the run can simply be started again after a stop. With a
     ``run_id``, such as the scheduler's date, it then skips the loads that this id has finished.
+
+    ``parsed`` holds, by feed name, the outcomes that the caller has already stored for these
+    inputs. Parsing is most of a load's work, and attempts that share them do it only once.
     """
     # Refuse bad dates now rather than after hours of loading.
     DateRange.parse(start, end)
@@ -39,7 +44,7 @@ def run_daily(
         marker = f"{output_folder}/_progress/{run_id}/{feed.name}"
         if run_id and filesystem.exists(spark, marker):
             continue
-        loads.load_table(spark, feed, path, table)
+        loads.load_table(spark, feed, path, table, (parsed or {}).get(feed.name))
         if run_id:
             filesystem.make_marker(spark, marker)
     report_path = posixpath.join(output_folder, REPORT_FILE)

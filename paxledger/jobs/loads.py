@@ -68,12 +68,22 @@ def set_up_warehouse(spark: SparkSession, bookings_table: str, airports_table: s
     warehouse.create_table(spark, airports_table, AIRPORTS)
 
 
-def load_table(spark: SparkSession, feed: Feed, input_path: str | list[str], table: str) -> None:
-    """Replace the rows of ``table``, which must exist, and create or replace its error twin."""
+def load_table(
+    spark: SparkSession,
+    feed: Feed,
+    input_path: str | list[str],
+    table: str,
+    outcomes: DataFrame | None = None,
+) -> None:
+    """Replace the rows of ``table``, which must exist, and create or replace its error twin.
+
+    A caller that has stored the ``outcomes`` of this input passes them, to spare a second parse.
+    """
     files.refuse_input_within(spark, input_path, *_homes(spark, table))
     warehouse.open_table(spark, table)
     with releasing_stored():
-        outcomes = _staged(spark, feed, input_path)
+        if outcomes is None:
+            outcomes = _staged(spark, feed, input_path)
         warehouse.replace_rows(table, outcomes.where(F.col("error").isNull()), feed.spec)
         quarantine(outcomes, table)
 

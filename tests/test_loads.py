@@ -19,6 +19,7 @@ from paxledger.plans.loading import create_warehouse_tables
 from paxledger.schemas import BOOKINGS
 from paxledger.sources import files, table_changes, warehouse
 from paxledger.sources.dataset import read_table
+from paxledger.sources.scratch import Stored
 from tests.builders import (
     AIRPORTS,
     airport_line,
@@ -232,6 +233,24 @@ def test_the_daily_run_resumes_after_its_last_finished_load(spark, database, tmp
     assert Path(run()).read_text().splitlines()[1:] == ["Summer,Saturday,Japan,2"]
 
 
+def test_attempts_at_the_daily_run_share_one_parse(spark, database, tmp_path):
+    feed, tables = loads.booking_feed(), (f"{database}.bookings", f"{database}.airports")
+    nameless = event_line(passengersList=[passenger(uci=None)])
+    bookings = write_lines(tmp_path / "feed", [event_line(), event_line(), nameless, "", "{"])
+    airports = write_lines(tmp_path / "airports.dat", map(airport_line, AIRPORTS))
+    parsed = {feed.name: Stored(feed.outcomes(feed.check(files.read_lines(spark, bookings)))).rows}
+    write_lines(tmp_path / "feed", ["would empty the table if it were parsed again"])
+    arguments = bookings, airports, "20190501", "20190531", str(tmp_path / "output"), *tables
+
+    with stopped_at(loads, "quarantine", call=2):
+        run_daily(spark, *arguments, parsed=parsed)
+    report = Path(run_daily(spark, *arguments, parsed=parsed))
+
+    assert report.read_text().splitlines()[1:] == ["Summer,Saturday,Japan,2"]
+    rejects = spark.table(f"{database}.bookings_error").select("raw_line")
+    assert_same_rows(rejects, [(nameless,), ("",), ("{",)])
+
+
 def test_a_backfill_replaces_its_range_only_and_survives_a_stop(spark, table, tmp_path):
     stored = {
         "march": "2019-03-31 23:59",
