@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import itertools
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -231,6 +232,19 @@ class Journal(_VersionedTable):
             raise LookupError(f"version {first} has been compacted with earlier ones")
         return self._rows(parts).drop(_KEY_HASH)
 
+    def periods_around(self, version: int, *instants: Column) -> set[Period]:
+        """The periods that a version wrote, and the stored ones that its rows' ``instants`` lie in.
+
+        An instant may be at most one period away from its row. The version's own periods are known
+        from its folders, so only those that lie next to another stored period have to be read.
+        """
+        newest, *older = self._newest_first(version + 1)
+        own = set(newest.paths)
+        stored = own.union(*(part.paths for part in older))
+        neighbours = itertools.pairwise(sorted(stored - {None}))
+        borders = {period for pair in neighbours if not own.issuperset(pair) for period in pair}
+        return own | (stored & self._periods.touched_by(self._rows([newest], borders), *instants))
+
     def read_reduced(self) -> DataFrame:
         """All rows, reduced. Those of the oldest part that nothing later touches just pass."""
         parts = list(self._newest_first())

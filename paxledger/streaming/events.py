@@ -62,7 +62,7 @@ def live_quick_cancellations(
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         marks.append(batch_id, batch.distinct())
         delivered = marks.read_since(batch_id)
-        touched = periods.touched_by(delivered, *around)
+        touched = marks.periods_around(batch_id, *around)
         known = marks.matching(delivered, batch_id, touched)
         with releasing_stored(), cached(_with_known_flag(known, delivered)) as flagged:
             alerts.append(batch_id, _new_quick_cancellations(flagged))

@@ -15,6 +15,7 @@ from paxledger.schemas import BOOKINGS
 from paxledger.sources import filesystem, table_changes, warehouse
 from paxledger.sources.inbox import Inbox
 from paxledger.sources.replay import as_inbox
+from paxledger.sources.versioned import Periods
 from paxledger.streaming import events, monitors, reports
 from paxledger.streaming.ingest import load_new_files, loaded_files
 from tests.builders import AIRPORTS, at, booking, deliver, event_line, frame, product, write_lines
@@ -221,6 +222,43 @@ def test_quick_cancellations_in_either_order(run_in_turn):
     assert_same_rows(alerts.select("confirmed_at"), [(at(times[1]),), (at(times[2]),)])
 
 
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_a_batch_reads_only_its_bordering_periods_to_find_its_history(
+    spark, monkeypatch, tmp_path, grain
+):
+    def alerts_after(rows):
+        deliver(tmp_path / "inbox", "bookings", rows)
+        inbox = Inbox(str(tmp_path / "inbox"))
+        return events.live_quick_cancellations(spark, inbox, str(tmp_path), grain).when_finished()
+
+    def cancelled(time, **changes):
+        return booking(booking_status="CANCELLED", event_time=time, **changes)
+
+    def counting(periods, rows, *instants):
+        rows_read.append(rows.count())
+        return touched_by(periods, rows, *instants)
+
+    rows_read, touched_by = [], Periods.touched_by
+    monkeypatch.setattr(Periods, "touched_by", counting)
+    odd = [cancelled(None), booking(uci=None), cancelled("2019-05-01 10:00", uci=None)]
+    history = [booking(event_time="2019-02-28 09:00"), booking(), cancelled("2019-08-01 08:00")]
+    inner = [booking(), *[cancelled("2019-05-01 10:00")] * 2]
+    bordering = [cancelled("2019-03-01 09:00"), booking(event_time="2019-07-31 09:00")]
+    alerts_after([booking(departure_date=None)])
+    alerts_after(history + odd)
+    alerts = alerts_after(inner + bordering + odd)
+
+    assert_same_rows(
+        alerts.select("uci", "confirmed_at", "cancelled_at"),
+        [
+            ("P1", at("2019-02-28 09:00"), at("2019-03-01 09:00")),
+            ("P1", at("2019-05-01 09:00"), at("2019-05-01 10:00")),
+            ("P1", at("2019-07-31 09:00"), at("2019-08-01 08:00")),
+        ],
+    )
+    assert rows_read == [0, 0, len(bordering)]
+
+
 def test_a_late_event_joins_two_sessions_across_a_month_end(run_in_turn):
     deliveries = [
         [event(1, "2019-04-30 23:30"), event(2, "2019-05-01 00:30"), event(3, "2019-05-01 01:01")],
