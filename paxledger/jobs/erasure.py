@@ -2,7 +2,8 @@
 
 A request covers what its passenger booked up to the moment of the request; a missing time on either
 side covers too. What is covered is removed, unless every request that covers it asks for a
-pseudonym. Only the months that hold something to erase are rewritten.
+pseudonym. Only the months that hold something to erase are rewritten, and they are clustered anew
+only if there is so much to erase that the join has to shuffle them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxledger.functions.times import utc_month
-from paxledger.operators.joins import broadcast_if_small
+from paxledger.operators.joins import broadcast_if_small, fits_broadcast
 from paxledger.schemas import ARRIVAL_MONTH, BOOKINGS
 from paxledger.sources import filesystem, table_changes, warehouse
 from paxledger.sources.scratch import Stored, releasing_stored
@@ -51,7 +52,7 @@ def erase(tables: PassengerTables, requests: DataFrame) -> list[str]:
     """
     spark = requests.sparkSession
     with releasing_stored():
-        wishes = broadcast_if_small(Stored(_wishes(requests)).rows)
+        wishes = Stored(_wishes(requests)).rows
         _erase_bookings(table_changes.settled(spark, tables.bookings), wishes)
         if tables.events:
             _erase_events(table_changes.settled(spark, tables.events), wishes)
@@ -95,7 +96,7 @@ def _judged(rows: DataFrame, wishes: DataFrame, how: str) -> DataFrame:
         "is_removed": (F.col("removed_until") >= moment).eqNullSafe(True),
         "pseudonym": F.concat(F.lit(PSEUDONYM_PREFIX), F.get(covering, 0)["erasure_id"]),
     }
-    return rows.join(wishes, "uci", how).withColumns(outcomes)
+    return rows.join(broadcast_if_small(wishes), "uci", how).withColumns(outcomes)
 
 
 def _is_covered() -> Column:
@@ -120,7 +121,8 @@ def _erase_bookings(content: warehouse.Content, wishes: DataFrame) -> None:
             .withColumn("uci", F.coalesce("pseudonym", "uci"))
             .select(*stored.columns)
         )
-        table_changes.replace_months(content, kept, months, BOOKINGS.cluster_by)
+        recluster = not fits_broadcast(wishes)
+        table_changes.replace_months(content, kept, months, BOOKINGS.cluster_by, recluster)
 
 
 def _erase_events(content: warehouse.Content, wishes: DataFrame) -> None:
@@ -156,14 +158,15 @@ def _erase_events(content: warehouse.Content, wishes: DataFrame) -> None:
         .withColumn("passengers", F.transform(F.filter("passengers", stays), renamed))
         .select(*stored.columns)
     )
-    table_changes.replace_months(content, kept, months)
+    table_changes.replace_months(content, kept, months, recluster=not fits_broadcast(changes))
 
 
 def _erase_rejects(content: warehouse.Content, wishes: DataFrame) -> None:
     stored = table_changes.rows_with_origin(wishes.sparkSession, content)
     lines = stored.withColumn("line", F.sha2("raw_line", 256))
     quoted = lines.select("line", F.explode(F.split("raw_line", "['\"]")).alias("uci"))
-    doomed = Stored(quoted.join(wishes, "uci", "left_semi").select("line").distinct()).rows
+    requested = quoted.join(broadcast_if_small(wishes), "uci", "left_semi")
+    doomed = Stored(requested.select("line").distinct()).rows
     if not doomed.isEmpty():
         kept = lines.join(broadcast_if_small(doomed), "line", "left_anti").drop("line")
         table_changes.replace_months(content, kept, [])

@@ -25,6 +25,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= _broadcast_bytes(rows) else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``broadcast_if_small`` marks the rows, so a join leaves the other side in place."""
+    return broadcast_if_small(rows) is not rows
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their keys with a row of the batch, and possibly others.
 

@@ -52,15 +52,23 @@ def append_once(table: str, rows: DataFrame, batch: str) -> None:
 
 
 def replace_months(
-    content: Content, rows: DataFrame, months: Collection[dt.date | None], order: Sequence[str] = ()
+    content: Content,
+    rows: DataFrame,
+    months: Collection[dt.date | None],
+    order: Sequence[str] = (),
+    recluster: bool = True,
 ) -> None:
     """Replace the months that have ``rows``, and empty those among ``months`` that have none.
 
     The rows may come from the table itself. One that is not split by month is replaced as a whole.
     Unlike a full load, this leaves no earlier copy of the replaced rows.
+
+    Rows that come from the table's files without a shuffle still lie together as they were stored.
+    Turn ``recluster`` off for those, and they are only sorted where they are.
     """
     covered = [partition_folder(content.partition_by, month) for month in months]
-    _change(content, rows, {"covered": covered, "order": order, "schema": rows.schema.toDDL()})
+    layout = {"order": order, "recluster": recluster}
+    _change(content, rows, {"covered": covered, "schema": rows.schema.toDDL(), **layout})
 
 
 def leftover_folders(spark: SparkSession, table: str) -> list[str]:
@@ -102,7 +110,8 @@ def _apply(spark: SparkSession, content: Content, staging: str) -> None:
         filesystem.make_marker(spark, _receipt(content, plan["batch"]))
     else:
         rows = spark.read.schema(plan["schema"]).parquet(staging)
-        _overwrite(content, rows, set(plan["covered"]) - set(names), plan["order"])
+        emptied = set(plan["covered"]) - set(names)
+        _overwrite(content, rows, emptied, plan["order"], plan.get("recluster", True))
     filesystem.make_marker(spark, f"{staging}/{_APPLIED}")
     spark.catalog.refreshTable(content.table)
 
@@ -116,9 +125,12 @@ def _move_in(spark: SparkSession, staged: str, folder: str) -> None:
             _move_in(spark, f"{staged}/{name}", f"{folder}/{name}")
 
 
-def _overwrite(content: Content, rows: DataFrame, emptied: set[str], order: list[str]) -> None:
+def _overwrite(
+    content: Content, rows: DataFrame, emptied: set[str], order: list[str], recluster: bool
+) -> None:
     if content.partition_by:
-        rows = warehouse.clustered(rows, [content.partition_by, *order])
+        keys = [content.partition_by, *order]
+        rows = warehouse.clustered(rows, keys) if recluster else rows.sortWithinPartitions(*keys)
     write_parquet(rows, content.folder, content.partition_by, overwrite_partitions=True)
     for name in emptied:
         nothing = rows.drop(content.partition_by).limit(0)

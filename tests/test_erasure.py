@@ -1,12 +1,14 @@
 """Erasing made-up passengers from the stored tables."""
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from paxledger.jobs import erasure, loads
+from paxledger.operators.joins import BROADCAST_BYTES_SETTING
 from paxledger.schemas import BOOKINGS
 from paxledger.sources import table_changes, warehouse
 from tests.builders import at, booking, frame, raw_lines, version
@@ -77,3 +79,29 @@ def test_a_rerun_completes_a_stopped_erasure_and_names_what_earlier_runs_left(sp
     leftovers = erase(spark, tables)
     assert_erased(spark, tables)
     assert len(leftovers) == 2 and leftovers[0] == old and "/events/_staging/" in leftovers[1]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_months_are_clustered_anew_only_after_a_shuffle(spark, set_conf, tables, shuffled):
+    if shuffled:
+        set_conf(BROADCAST_BYTES_SETTING, 0)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    with mock.patch.object(warehouse, "clustered", wraps=warehouse.clustered) as clustered:
+        erase(spark, tables)
+    assert_erased(spark, tables)
+    assert clustered.call_count == (2 if shuffled else 0)
+
+
+def test_rewritten_files_stay_sorted_and_an_erased_month_is_emptied(spark, tables):
+    kept = [booking(uci=f"P{n}", arrival_date=f"2019-05-{n * 11 % 28 + 1:02}") for n in range(50)]
+    kept += [kept[0], booking(uci=None), booking(destination_airport=None)]
+    gone = [booking(uci="gone"), booking(uci="gone", arrival_date="2019-07-01")]
+    warehouse.store_clustered(tables.bookings, frame(spark, "bookings", kept + gone), BOOKINGS)
+    erase(spark, tables)
+
+    stored = spark.table(tables.bookings)
+    assert_same_rows(stored.select(*BOOKINGS.names), [tuple(row.values()) for row in kept])
+    (may,) = (path for path in stored.inputFiles() if "2019-05" in path)
+    keys = pq.ParquetFile(urlparse(may).path).read(list(BOOKINGS.cluster_by))
+    order = [(name, "ascending") for name in BOOKINGS.cluster_by]
+    assert keys == keys.sort_by(order, null_placement="at_start")
